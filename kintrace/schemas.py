@@ -40,6 +40,11 @@ def joined(*schemas: StructType) -> StructType:
     return StructType([field for schema in schemas for field in schema])
 
 
+def without(schema: StructType, *names: str) -> StructType:
+    """A schema's columns other than the named ones."""
+    return StructType([field for field in schema if field.name not in names])
+
+
 # Tables that each facility's database holds. They grow with the population.
 CLINICAL_TABLES = {
     "obs": columns(
@@ -104,6 +109,36 @@ FACILITY_TABLES = {
 
 SOURCE_TABLES = CLINICAL_TABLES | FACILITY_TABLES
 
+# Columns that the plans rely on never being null. Any other column may be.
+REQUIRED_COLUMNS = {
+    "obs": ("obs_id", "us", "person_id", "concept_id", "obs_datetime", "voided", "date_created"),
+    "encounter": (
+        "encounter_id",
+        "us",
+        "patient_id",
+        "encounter_type",
+        "encounter_datetime",
+        "voided",
+        "date_created",
+    ),
+    "person": ("person_id", "us"),
+    "relationship": ("person_a", "us", "person_b", "relationship"),
+    "person_name": ("person_name_id", "us", "person_id", "voided"),
+    "patient_identifier": ("patient_identifier_id", "us", "patient_id", "voided"),
+    "person_address": ("person_address_id", "us", "voided"),
+    "person_attribute": ("person_id", "us", "person_attribute_type_id", "voided"),
+    "cohort_member": ("patient_id", "us", "cohort_id"),
+    "user_account": ("user_id", "us", "system_id", "person_id"),
+    "facility": ("us",),
+    "org_units": (),
+}
+
+
+def at_source(name: str) -> StructType:
+    """A table's columns at its own facility, where nothing needs to say which facility that is."""
+    return without(SOURCE_TABLES[name], "us")
+
+
 # Column names, spellings included, are those that the report's readers already use.
 LINE_LIST = columns(
     patient_id=ID,

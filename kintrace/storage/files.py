@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -65,3 +67,13 @@ class SharedPath:
         self._system.mkdirs(folder._path)
         self._system.deleteOnExit(folder._path)
         return folder
+
+    @contextmanager
+    def holding_folder(self) -> Iterator[SharedPath]:
+        """Make a uniquely named subfolder that readers skip, and remove it when the block ends."""
+        folder = self / f"_holding-{uuid.uuid4().hex}"
+        self._system.mkdirs(folder._path)
+        try:
+            yield folder
+        finally:
+            self._system.delete(folder._path, True)

@@ -19,6 +19,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from kintrace import schemas
 from kintrace.operators.joins import skew_join
+from kintrace.operators.shape import empty_table
 from kintrace.storage.files import SharedPath
 
 _UPDATE_COLUMNS = schemas.columns(_cleared=BooleanType(), _version=schemas.INT)
@@ -71,7 +72,7 @@ class VersionedTable:
         """The current rows. Later writes do not disturb the returned DataFrame."""
         version = self.version()
         if version.base is None:
-            return self.spark.range(0).select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in self.schema])
+            return empty_table(self.spark, self.schema)
         base = self._scan(self.schema, [version.base])
         if not version.updates:
             return base
