@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kintrace.functions.observations import stands
+from kintrace.operators.forest import Forest
 from kintrace.operators.shape import stack
 from kintrace.sources.records import Records
 
@@ -48,3 +50,12 @@ def orphan_references(records: Records) -> DataFrame:
             F.count_if(orphaned).alias("missing_ids"),
         )
     )
+
+
+def obs_group_roots(obs: DataFrame) -> DataFrame:
+    """Each grouped observation's top observation, or whether its chain of parents breaks off or loops."""
+    nodes = obs.select(
+        "us", F.col("obs_id").alias("node"), F.col("obs_group_id").alias("parent"), (~stands()).alias("is_voided")
+    )
+    names = {"node": "obs_id", "root": "root_id", "flagged": "under_voided"}
+    return Forest(nodes, ["us"], flag="is_voided").ancestry().withColumnsRenamed(names)

@@ -32,6 +32,11 @@ def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.orphan_references(read_records(spark, folder))
 
 
+def obs_group_roots(spark: SparkSession, folder: str) -> DataFrame:
+    """Nested observations resolved to their top one, showing those under a voided or missing parent."""
+    return integrity.obs_group_roots(read_records(spark, folder).obs)
+
+
 def report_width_violations(spark: SparkSession, folder: str, dates: ReportDates = STANDARD_DATES) -> DataFrame:
     """Report values too long for a destination table's declared columns."""
     return report_checks.width_violations(report_rows(read_records(spark, folder), dates))
