@@ -14,6 +14,7 @@ NOT_FOUND = 2031
 CARD_NUMBER = 23781
 REFERRAL = 1460
 TREATMENT_START = 1190
+VISIT_QUESTIONS = (NOT_FOUND, TEST_OFFERED, TEST_ACCEPTED, *HIV_TESTS)
 
 # Answers (obs.value_coded).
 POSITIVE = 703

@@ -27,10 +27,10 @@ _UPDATE_COLUMNS = schemas.columns(_cleared=BooleanType(), _version=schemas.INT)
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: a full copy, the updates made since, and the writer's notes on its progress."""
+    """One state of a table: folders of rows, folders of updates to them, and the writer's notes."""
 
     number: int = 0
-    base: str | None = None
+    base: Sequence[str] = ()
     updates: Sequence[str] = ()
     notes: dict[str, Any] = field(default_factory=dict)
 
@@ -39,9 +39,9 @@ class Version:
 
 
 class VersionedTable:
-    """A table that is replaced as a whole, or updated by `key`, whose columns must not be null.
+    """A table that is replaced as a whole, appended to, or updated by `key`, whose columns must not be null.
 
-    An update writes only the rows it changes. After `max_updates` of them the table is rewritten in one piece.
+    An append or update writes only its own rows. Past `max_folders`, the table is rewritten in one piece.
     """
 
     def __init__(
@@ -50,13 +50,13 @@ class VersionedTable:
         path: str,
         schema: StructType,
         key: Sequence[str] = (),
-        max_updates: int = 24,
+        max_folders: int = 24,
     ):
         self.spark = spark
-        self.schema = schema
+        self.schema = schema.toNullable()
         self.key = list(key)
         self._root = SharedPath(spark, path)
-        self._max_updates = max_updates
+        self._max_folders = max_folders
 
     def version(self) -> Version:
         """The latest committed version; number 0 for a table that was never written."""
@@ -64,6 +64,10 @@ class VersionedTable:
         committed = [name for name in folder.names() if name.endswith(".json")]
         return Version(**json.loads((folder / committed[-1]).read_text())) if committed else Version()
 
+    def exists(self) -> bool:
+        """Whether rows, even none, were ever committed."""
+        return bool(self.version().base)
+
     def note(self, name: str, default: Any = None) -> Any:
         """A value that a writer committed together with its rows."""
         return self.version().notes.get(name, default)
@@ -71,9 +75,9 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The current rows. Later writes do not disturb the returned DataFrame."""
         version = self.version()
-        if version.base is None:
+        if not version.base:
             return empty_table(self.spark, self.schema)
-        base = self._scan(self.schema, [version.base])
+        base = self._scan(self.schema, version.base)
         if not version.updates:
             return base
         updates = self._scan(schemas.joined(self.schema, _UPDATE_COLUMNS), version.updates)
@@ -86,6 +90,13 @@ class VersionedTable:
         """Make `rows` the whole table."""
         self.commit(self._stage_replacement(rows), **notes)
 
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add rows, matched by column name, to a table without a key."""
+        if self.key:
+            raise ValueError("a table with a key takes new rows through update")
+        version = self.version()
+        self.commit(version.successor(base=[*version.base, self._write(rows.to(self.schema))]), **notes)
+
     def update(self, rows: DataFrame, cleared: DataFrame | None = None, **notes: Any) -> None:
         """Put `rows` in place of the stored rows with their keys. Other keys in `cleared` lose their rows."""
         self.commit(self.stage_update(rows, cleared), **notes)
@@ -93,7 +104,7 @@ class VersionedTable:
     def stage_update(self, rows: DataFrame, cleared: DataFrame | None = None) -> Version:
         """Write an update without showing it. Unless the returned version is committed, it never counts."""
         version = self.version()
-        if version.base is None:
+        if not version.base:
             return self._stage_replacement(rows)
         changes = rows.to(self.schema).withColumn("_cleared", F.lit(False))
         if cleared is not None:
@@ -106,17 +117,17 @@ class VersionedTable:
         """Show a staged version to readers, together with `notes`. Fails if the table changed meanwhile."""
         version = replace(version, notes={**version.notes, **notes})
         (self._root / f"versions/{version.number:012d}.json").create_text(json.dumps(asdict(version)))
-        if len(version.updates) > self._max_updates:
+        if len(version.base) + len(version.updates) > self._max_folders:
             self.replace(self.read())
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or interrupted writes, for the site's retention policy to expire."""
         version = self.version()
-        in_use = {version.base, *version.updates}
+        in_use = {*version.base, *version.updates}
         return [self._folder(name) for name in (self._root / "data").names() if name not in in_use]
 
     def _stage_replacement(self, rows: DataFrame) -> Version:
-        return self.version().successor(base=self._write(rows.to(self.schema)), updates=[])
+        return self.version().successor(base=[self._write(rows.to(self.schema))], updates=[])
 
     def _folder(self, name: str) -> str:
         return f"{self._root}/data/{name}"

@@ -26,12 +26,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return str(SharedPath(spark, shared_folder(spark)).new_temporary_folder(f"kintrace-{purpose}"))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once into a scratch table and read them from there.
 
-    This cuts the lineage, and later steps get column pruning and a measured size to choose joins by.
+    This cuts the lineage, and later steps get column pruning and a measured size to choose joins by. Passing
+    `spark` moves a streaming batch out of its stream's session, where adaptive execution is switched off.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = scratch_folder(spark, "step")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
