@@ -67,9 +67,6 @@ def origin_service_yield(records: Records, dates: ReportDates) -> DataFrame:
 
 def eligibility_attrition(records: Records, dates: ReportDates) -> DataFrame:
     """Per facility, the contacts left after each eligibility test. A contact gets as far as their best link."""
-    cases = eligibility.with_index_demographics(index_cases(records, dates.cutoff), records, dates).join(
-        eligibility.enrolments(records.cohort_member, dates), PATIENT_KEY, "left"
-    )
     enrolled = F.col("registered") & F.col("enrolled_on").isNotNull()
     stages = {
         "linked": F.lit(True),
@@ -79,7 +76,7 @@ def eligibility_attrition(records: Records, dates: ReportDates) -> DataFrame:
         "eligible": enrolled & F.col("qualifies"),
     }
     counts = (
-        eligibility.assessed_links(cases, records, dates)
+        eligibility.assessed_links(eligibility.index_patients(records, dates), records, dates)
         .groupBy(CONTACT_KEY)
         .agg(*[F.bool_or(passed).alias(stage) for stage, passed in stages.items()])
         .groupBy("us")

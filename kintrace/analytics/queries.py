@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kintrace.analytics import activity, cascade, estimates, index_patients, results, workers
+from kintrace.analytics import activity, cascade, estimates, index_patients, restatement, results, workers
 from kintrace.dates import STANDARD_DATES, ReportDates
 from kintrace.plans.queries import contact_line_list
 from kintrace.plans.report import report_rows
@@ -98,6 +98,11 @@ def period_close_backfill(spark: SparkSession, folder: str, dates: ReportDates =
     return results.period_close_backfill(read_records(spark, folder).obs, dates)
 
 
+def period_restatement(spark: SparkSession, folder: str, dates: ReportDates = STANDARD_DATES) -> DataFrame:
+    """Each facility's figures as known on the monitoring date, beside what later entries made of them."""
+    return restatement.period_restatement(read_records(spark, folder), dates)
+
+
 def period_activity_trend(spark: SparkSession, folder: str, dates: ReportDates = STANDARD_DATES) -> DataFrame:
     """Patients allocated per facility and reporting period, empty periods included."""
     return activity.period_activity_trend(read_records(spark, folder), dates)

@@ -13,7 +13,7 @@ AGE_BANDS = (0, 5, 15, 25, 50)
 
 def sex(gender: ColumnOrName) -> Column:
     """'F' or 'M', whatever the case and padding; 'unknown' for anything else."""
-    cleaned = F.upper(F.trim(gender))
+    cleaned = F.translate(F.trim(gender), "fm", "FM")
     return F.when(cleaned.isin("F", "M"), cleaned).otherwise("unknown")
 
 

@@ -1,5 +1,6 @@
 """Names, labels and the comparison keys made from hand-typed text."""
 
+import string
 import unicodedata
 from collections.abc import Mapping
 from functools import cache
@@ -31,26 +32,36 @@ def label_of(code: ColumnOrName, labels: Mapping[int, str]) -> Column:
     return F.coalesce(*[F.when(code == value, label) for value, label in labels.items()])
 
 
-def names_that_hold(conditions: Mapping[str, Column]) -> Column:
-    """An array of the names whose condition is true, in the mapping's order."""
-    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
-
-
 def comma_list(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition is true, joined by commas in the mapping's order; null if there is none."""
     listed = F.concat_ws(",", *[F.when(holds, name) for name, holds in conditions.items()])
     return F.nullif(listed, F.lit(""))
 
 
+def names_that_hold(conditions: Mapping[str, Column]) -> Column:
+    """`comma_list` as an array."""
+    return F.split(comma_list(conditions), ",")
+
+
+def loose_key(text: ColumnOrName) -> Column:
+    """Text as a database compares it when its collation ignores case, accents and trailing spaces."""
+    return F.rtrim(F.translate(text, *_base_letters()))
+
+
 def match_key(text: ColumnOrName, keep: str = "a-z") -> Column:
     """Text as it is after Unicode decomposition (NFD), lower-casing and dropping all but the class `keep`."""
     return F.regexp_replace(F.translate(text, *_base_letters()), f"[^{keep}]", "")
 
 
+def is_card(identifier: ColumnOrName) -> Column:
+    """False for the fillers that clerks enter when there is no card. Those have no digit 1-9."""
+    return as_column(identifier).rlike("[1-9]")
+
+
 def card_key(identifier: ColumnOrName) -> Column:
-    """A card number's ASCII letters and digits, upper-cased; null for fillers, which have no digit 1-9."""
-    identifier = as_column(identifier)
-    return F.when(identifier.rlike("[1-9]"), F.upper(F.regexp_replace(identifier, "[^A-Za-z0-9]", "")))
+    """A card number's ASCII letters and digits, upper-cased; null unless it `is_card`."""
+    plain = F.regexp_replace(identifier, "[^A-Za-z0-9]+", "")
+    return F.when(is_card(identifier), F.translate(plain, string.ascii_lowercase, string.ascii_uppercase))
 
 
 @cache

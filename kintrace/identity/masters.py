@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kintrace.functions.observations import stands
-from kintrace.functions.text import card_key
+from kintrace.functions.text import card_key, is_card
 from kintrace.operators.graph import connected_components
 from kintrace.operators.joins import skew_join
 from kintrace.storage.workspace import materialize
@@ -36,11 +36,8 @@ def cross_facility_identities(patient_identifier: DataFrame) -> DataFrame:
     A card's holders are each linked to its first holder, so a card on n records makes n - 1 links.
     """
     holder = F.struct("us", "patient_id")
-    cards = materialize(
-        patient_identifier.where(stands())
-        .select("us", "patient_id", card_key("identifier").alias("card"))
-        .where(F.col("card").isNotNull())
-    )
+    standing = patient_identifier.where(stands() & is_card("identifier"))
+    cards = materialize(standing.select("us", "patient_id", card_key("identifier").alias("card")))
     shared = cards.groupBy("card").agg(F.min(holder).alias("neighbour"), F.count("*").alias("holders"))
     links = skew_join(cards, shared.where(F.col("holders") > 1), ["card"]).select(holder.alias("node"), "neighbour")
     return with_identities(cards.select("us", "patient_id").distinct(), links, "patient_id")

@@ -2,12 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kintrace import schemas
-from kintrace.functions.calendar import day_of
-from kintrace.functions.observations import greatest_row, stands
+from kintrace.functions.observations import greatest_row, stood_on
 from kintrace.operators.joins import skew_join
 from kintrace.operators.latest import latest_per_key
 from kintrace.storage.versioned import VersionedTable
@@ -35,12 +34,6 @@ def latest_answers_table(spark: SparkSession, target: str) -> VersionedTable:
     return VersionedTable(spark, f"{target}/latest_answers", LATEST_ANSWERS, KEY)
 
 
-def stood_on(day: date) -> Column:
-    """The observation had been entered, and not yet voided, by the end of `day`. Never null."""
-    voided_later = F.coalesce(day_of("date_voided") > day, F.lit(False))
-    return (day_of("date_created") <= day) & (stands() | voided_later)
-
-
 def _latest_on(obs: DataFrame, day: date) -> DataFrame:
     return latest_per_key(obs.where(stood_on(day)).select(*KEY, *ANSWER), KEY, RECENCY)
 

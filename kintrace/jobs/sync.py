@@ -1,23 +1,19 @@
-"""The whole daily job: from the facilities' own databases to one computed report."""
+"""The first half of the daily job: from the facilities' own sources to one complete folder of records."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from kintrace.dates import ReportDates
-from kintrace.jobs.report_run import ReportRun, compute_report
 from kintrace.schemas import CLINICAL_TABLES
-from kintrace.sources.ingest import Source, ingest
+from kintrace.sources.ingest import Ingested, Source, ingest
 from kintrace.sources.records import table_path
 
 
-def sync_report(
-    sources: Mapping[str, Source], org_units: DataFrame, staging: str, dates: ReportDates
-) -> ReportRun:
-    """Stage every source that can be read and run the report over them. The others are audited as failed.
+def stage_sources(sources: Mapping[str, Source], org_units: DataFrame, staging: str) -> Ingested:
+    """Stage every source that can be read, dictionaries included, so that any query can run over `staging`.
 
-    Afterwards `staging` is a complete folder of records, which any query can read.
+    Pass the result's failures to `compute_report`, and its audit will list those facilities too.
     """
     ingested = ingest(org_units.sparkSession, sources, staging, tables=(*CLINICAL_TABLES, "facility"))
     org_units.write.parquet(table_path(staging, "org_units"))
-    return compute_report(ingested.records, dates, unreadable=ingested.failures)
+    return ingested

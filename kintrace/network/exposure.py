@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kintrace import codes
-from kintrace.functions.calendar import on_days
-from kintrace.functions.observations import answered, asks, stands
 from kintrace.operators import graph
 from kintrace.operators.joins import skew_join
+from kintrace.plans.followup import first_positives
 from kintrace.sources.records import Records
 from kintrace.storage.workspace import materialize
 
@@ -24,9 +23,7 @@ def _edges(records: Records) -> DataFrame:
 
 
 def _positives(records: Records, through: date) -> DataFrame:
-    positive = stands() & asks(*codes.HIV_TESTS) & answered(codes.POSITIVE)
-    tests = records.obs.where(positive & on_days("obs_datetime", last=through))
-    return tests.select(F.col("person_id").alias("node"), "us").distinct()
+    return first_positives(records.obs, None, through).select(F.col("person_id").alias("node"), "us")
 
 
 def contact_clusters(records: Records, through: date) -> DataFrame:

@@ -29,14 +29,16 @@ def both_ways(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each linked `node` with its `component`, which is the id of one of the component's nodes.
 
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): every node moves to whichever of itself and its
-    neighbours has the lowest hash, and the links that still join different nodes form the next graph. The graph
-    shrinks by a constant factor each time, whatever its diameter, and finished components drop out.
+    Randomised contraction (Boegeholz, Brand and Todor, 2020): every node moves to the node with the lowest hash
+    within its reach, and the links that still join different nodes form the next graph. The graph shrinks by a
+    constant factor each time, whatever its diameter, and finished components drop out. As it shrinks, looking
+    further becomes cheap, so the reach grows.
     """
     links = materialize(both_ways(edges, scope))
     moves = []
     while not moves or not links.isEmpty():
-        moves.append(materialize(_lowest_in_reach(links, scope, salt=len(moves))))
+        hops = min(2 * len(moves) + 1, _STEPS_PER_PLAN)
+        moves.append(materialize(_lowest_in_reach(links, scope, hops, salt=len(moves))))
         links = materialize(both_ways(_contracted(links, moves[-1], scope), scope))
     components = moves.pop()
     for move in reversed(moves):
@@ -47,10 +49,14 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     return components
 
 
-def _lowest_in_reach(links: DataFrame, scope: Sequence[str], salt: int) -> DataFrame:
-    own, other = (F.xxhash64(end, F.lit(salt)) for end in ("node", "neighbour"))
-    lower_end = F.when(own <= other, F.col("node")).otherwise(F.col("neighbour"))
-    return links.groupBy("node", *scope).agg(F.min_by(lower_end, F.least(own, other)).alias("component"))
+def _lowest_in_reach(links: DataFrame, scope: Sequence[str], hops: int, salt: int) -> DataFrame:
+    own, offered = (F.xxhash64(candidate, F.lit(salt)) for candidate in ("node", "component"))
+    lower = F.when(own <= offered, F.col("node")).otherwise(F.col("component"))
+    offers = links.withColumn("component", F.col("neighbour"))
+    for _ in range(hops):
+        lowest = offers.groupBy("node", *scope).agg(F.min_by(lower, F.least(own, offered)).alias("component"))
+        offers = skew_join(links, lowest.withColumnRenamed("node", "neighbour"), ["neighbour", *scope])
+    return lowest
 
 
 def _contracted(links: DataFrame, move: DataFrame, scope: Sequence[str]) -> DataFrame:

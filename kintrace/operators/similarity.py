@@ -53,7 +53,7 @@ def _each_tile(tiles: str) -> Column:
 
 def _sharing_a_signature(values: DataFrame, tile_size: int) -> DataFrame:
     signed = values.select("value_id", F.explode("signatures").alias("signature"))
-    sizes = signed.groupBy("signature").count().where(F.col("count") > 1)
+    sizes = materialize(signed.groupBy("signature").count().where(F.col("count") > 1))
     shared = materialize(skew_join(signed, sizes, ["signature"]).withColumn("tiles", _tiles("count", tile_size)))
     tiled = shared.select("signature", F.pmod(F.xxhash64("value_id"), "tiles"), _each_tile("tiles"), "value_id")
     left = tiled.toDF("signature", "tile_a", "tile_b", "id_a")

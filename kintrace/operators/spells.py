@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kintrace.functions.calendar import day_of
+from kintrace.storage.workspace import materialize
 
 
 def spells(events: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
@@ -16,7 +17,7 @@ def spells(events: DataFrame, keys: Sequence[str], time: str, value: str) -> Dat
     """
     day_key = [*keys, "_day"]
     in_day = Window.partitionBy(*day_key).orderBy(time)
-    runs = (
+    runs = materialize(
         events.withColumn("_day", day_of(time))
         .withColumn("_starts", ~F.lag(value).over(in_day).eqNullSafe(F.col(value)))
         .where("_starts")

@@ -9,6 +9,7 @@ from kintrace.functions.observations import is_allocation, latest_obs, obs_day,
 from kintrace.functions.text import full_name
 from kintrace.operators.joins import skew_join
 from kintrace.operators.latest import latest_per_key
+from kintrace.plans.people import NAME_PARTS, NAME_PREFERENCE, best_names
 from kintrace.schemas import OBS_KEY, PERSON_KEY
 from kintrace.sources.records import Records
 
@@ -46,21 +47,12 @@ def worker_directory(records: Records) -> DataFrame:
 
     A voided name still serves if there is no other. Of two accounts with one id, the better named wins.
     """
-    names = records.person_name.select(
-        *PERSON_KEY,
-        stands().alias("name_stands"),
-        "person_name_id",
-        full_name("given_name", "middle_name", "family_name").alias("worker_name"),
-    )
-    preference = ["name_stands", "person_name_id"]
-    staff = records.user_account.select(PERSON_KEY).distinct()
-    best_names = latest_per_key(skew_join(names, staff, PERSON_KEY, "left_semi"), PERSON_KEY, preference)
-    accounts = skew_join(records.user_account, best_names, PERSON_KEY).select(
-        *WORKER_KEY, *preference, "user_id", "username", "worker_name"
-    )
-    return latest_per_key(accounts, WORKER_KEY, [*preference, "user_id"]).select(
-        "us", "system_id", "username", "worker_name"
+    preference = [*NAME_PREFERENCE, "user_id"]
+    staff = records.user_account.select(PERSON_KEY).distinct().join(best_names(records.person_name), PERSON_KEY)
+    accounts = skew_join(records.user_account, staff, PERSON_KEY).select(
+        *WORKER_KEY, *preference, "username", full_name(*NAME_PARTS).alias("worker_name")
     )
+    return latest_per_key(accounts, WORKER_KEY, preference).select("us", "system_id", "username", "worker_name")
 
 
 def current_allocations(allocations: DataFrame, parents: DataFrame, workers: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kintrace import codes
 from kintrace.dates import ReportDates
-from kintrace.functions.calendar import day_of, on_days
+from kintrace.functions.calendar import age_in_years, day_of, on_days
 from kintrace.operators.joins import skew_join
 from kintrace.plans.contacts import LINK_COLUMNS, links_of
 from kintrace.plans.followup import baseline_tests
@@ -18,7 +18,6 @@ from kintrace.plans.people import demographics
 from kintrace.schemas import CONTACT_KEY, PATIENT_KEY, PERSON_KEY
 from kintrace.sources.records import Records
 
-AS_INDEX = {"person_id": "patient_id", "age": "personIndexAge", "gender": "personIndexGender"}
 AS_CONTACT = {"person_id": "conviventePersonId", "age": "personContactAge", "gender": "personContactGender"}
 
 
@@ -80,16 +79,19 @@ def enrolments(cohort_member: DataFrame, dates: ReportDates) -> DataFrame:
     )
 
 
-def with_index_demographics(patients: DataFrame, records: Records, dates: ReportDates) -> DataFrame:
-    """Add the age and gender of each index patient."""
-    return patients.join(demographics(records.person, dates.as_of).withColumnsRenamed(AS_INDEX), PATIENT_KEY)
+def index_patients(records: Records, dates: ReportDates, answers: DataFrame | None = None) -> DataFrame:
+    """`index_cases` with age and gender under the report's names, and `enrolled_on` if they are enrolled."""
+    return (
+        index_cases(records, dates.cutoff, answers)
+        .join(enrolments(records.cohort_member, dates), PATIENT_KEY, "left")
+        .withColumn("personIndexAge", age_in_years("birthdate", dates.as_of))
+        .withColumnRenamed("gender", "personIndexGender")
+    )
 
 
 def enrolled_cases(records: Records, dates: ReportDates, answers: DataFrame | None = None) -> DataFrame:
-    """The enrolled among `index_cases`, with their day of enrolment, age and gender."""
-    cases = index_cases(records, dates.cutoff, answers)
-    enrolled = cases.join(enrolments(records.cohort_member, dates), PATIENT_KEY)
-    return with_index_demographics(enrolled, records, dates)
+    """The enrolled among `index_patients`."""
+    return index_patients(records, dates, answers).where(F.col("enrolled_on").isNotNull())
 
 
 def assessed_links(patients: DataFrame, records: Records, dates: ReportDates) -> DataFrame:

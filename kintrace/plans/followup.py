@@ -199,3 +199,10 @@ def result_days(obs: DataFrame, first: date | None, last: date) -> DataFrame:
             F.bool_or(answered(codes.NEGATIVE)).alias("negative"),
         )
     )
+
+
+def first_positives(obs: DataFrame, first: date | None, last: date) -> DataFrame:
+    """Each person with a positive test on the given days, and the time of their `first_positive`."""
+    positive = stands() & asks(*codes.HIV_TESTS) & answered(codes.POSITIVE)
+    tests = obs.where(positive & on_days("obs_datetime", first, last))
+    return tests.groupBy(PERSON_KEY).agg(F.min("obs_datetime").alias("first_positive"))

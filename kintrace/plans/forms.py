@@ -45,11 +45,11 @@ def own_index_forms(records: Records, cutoff: date) -> DataFrame:
 
 
 def index_cases(records: Records, cutoff: date, answers: DataFrame | None = None) -> DataFrame:
-    """One row per patient whose latest index form names a test site. Older forms never stand in.
+    """Each patient whose latest index form names a test site, with their `gender` and `birthdate`.
 
-    Forms filled in at the same instant are read together: the test date is the greatest among those with a
-    site, and the one with the highest id gives the site and the service. `answers` is `form_answers`, for a
-    caller that already has it.
+    Older forms never stand in. Forms filled in at the same instant are read together: the test date is the
+    greatest among those with a site, and the one with the highest id gives the site and the service. `answers`
+    is `form_answers`, for a caller that already has it.
     """
     answers = form_answers(records.obs) if answers is None else answers
     has_site = F.col("site").isNotNull()
@@ -64,7 +64,7 @@ def index_cases(records: Records, cutoff: date, answers: DataFrame | None = None
             greatest_row("encounter_datetime", "test_date", where=has_site).alias("tested"),
         )
         .where(F.col("form.encounter_datetime") == F.col("data_aceita"))
-        .join(patients, PATIENT_KEY, "left_semi")
+        .join(patients, PATIENT_KEY)
         .select(
             "us",
             "patient_id",
@@ -72,6 +72,8 @@ def index_cases(records: Records, cutoff: date, answers: DataFrame | None = None
             F.col("tested.test_date").alias("data_testagem"),
             label_of("form.site.value_coded", codes.SITE_LABELS).alias("local_teste"),
             label_of("form.origin.value_coded", codes.SERVICE_LABELS).alias("indexOrigemCi"),
+            "gender",
+            "birthdate",
         )
     )
 

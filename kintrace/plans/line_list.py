@@ -6,6 +6,7 @@ by left joins to one row per person, so Spark drops the scans and joins behind c
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -51,7 +52,7 @@ def index_preference() -> list[Column]:
     return [newest_first("data_aceita").alias("recency"), F.col("patient_id")]
 
 
-def _best_link_per_rule(links: DataFrame) -> DataFrame:
+def _best_link_per_rule(links: DataFrame, rules: Mapping[str, eligibility.Rule]) -> DataFrame:
     """Per contact, the preferred link that each rule could admit.
 
     Reducing to one row per contact before anything is known about the contact keeps a record that thousands of
@@ -65,18 +66,27 @@ def _best_link_per_rule(links: DataFrame) -> DataFrame:
         *["data_aceita", "data_testagem", "local_teste", "indexOrigemCi"],
         *["personIndexAge", "personIndexGender"],
     )
-    best = [F.min(F.when(rule.link, link)).alias(name) for name, rule in eligibility.rules().items()]
-    return links.groupBy(CONTACT_KEY).agg(*best)
+    best = [F.min(F.when(rule.link, link)).alias(name) for name, rule in rules.items()]
+    return links.groupBy(F.col("conviventePersonId").alias("person_id"), "us").agg(*best)
 
 
-def _contact_details(records: Records, dates: ReportDates, digest: ObsDigest) -> DataFrame:
-    registered = people.with_name(people.demographics(records.person, dates.as_of), records)
-    return (
-        registered.join(digest.contact_facts, PERSON_KEY, "left")
-        .withColumns(
-            followup.baseline_columns() | followup.followup_test_columns() | followup.tracing_columns()
-        )
-        .withColumnsRenamed(eligibility.AS_CONTACT | {"full_name": "personContactName"})
+def _listed_contacts(records: Records, dates: ReportDates, digest: ObsDigest) -> DataFrame:
+    """One row per eligible contact, with their own details and the link under which they are listed."""
+    rules = eligibility.rules()
+    links = links_of(eligibility.enrolled_cases(records, dates, digest.form_answers), records)
+    admitted = [F.when(rule.needs_test & rule.contact_age, F.col(name)) for name, rule in rules.items()]
+    listed = (
+        _best_link_per_rule(links, rules)
+        .join(people.demographics(records.person, dates.as_of), PERSON_KEY)
+        .withColumnsRenamed({"age": "personContactAge", "gender": "personContactGender"})
+        .join(digest.contact_facts, PERSON_KEY, "left")
+        .withColumns(followup.baseline_columns() | followup.followup_test_columns() | followup.tracing_columns())
+        .withColumn("chosen", F.least(*admitted))
+        .where(F.col("chosen").isNotNull())
+        .select("*", "chosen.*")
+    )
+    return people.with_name(listed, records).withColumnsRenamed(
+        {"person_id": "conviventePersonId", "full_name": "personContactName"}
     )
 
 
@@ -106,17 +116,7 @@ def _index_details(records: Records, dates: ReportDates, digest: ObsDigest) -> D
 def contact_line_list(records: Records, dates: ReportDates, digest: ObsDigest | None = None) -> DataFrame:
     """The line list of all facilities in `records`. With a `digest`, the observation log is not read."""
     digest = digest or ObsDigest.of(records.obs, dates)
-    cases = eligibility.enrolled_cases(records, dates, digest.form_answers)
-    admitted = [
-        F.when(rule.needs_test & rule.contact_age, F.col(name)) for name, rule in eligibility.rules().items()
-    ]
-    listed = (
-        _best_link_per_rule(links_of(cases, records))
-        .join(_contact_details(records, dates, digest), CONTACT_KEY)
-        .withColumn("chosen", F.least(*admitted))
-        .where(F.col("chosen").isNotNull())
-        .select("*", "chosen.*")
-    )
+    listed = _listed_contacts(records, dates, digest)
     return (
         skew_join(listed, _index_details(records, dates, digest), PATIENT_KEY, "left")
         .withColumns(

@@ -14,6 +14,7 @@ from kintrace.schemas import PERSON_KEY
 from kintrace.sources.records import Records
 
 NAME_PARTS = ("given_name", "middle_name", "family_name")
+NAME_PREFERENCE = ("name_stands", "person_name_id")
 # Neighbourhood, block and street.
 ADDRESS_PARTS = ("address6", "address5", "address1")
 
@@ -26,9 +27,15 @@ def _current(versions: DataFrame, version_id: str, *values: str) -> DataFrame:
     )
 
 
+def best_names(person_name: DataFrame) -> DataFrame:
+    """Each person's current name or, failing that, their last voided one. `name_stands` tells which."""
+    names = person_name.select(*PERSON_KEY, stands().alias("name_stands"), "person_name_id", *NAME_PARTS)
+    return latest_per_key(names, PERSON_KEY, NAME_PREFERENCE)
+
+
 def current_names(person_name: DataFrame) -> DataFrame:
     """The parts of each person's current name."""
-    return _current(person_name, "person_name_id", *NAME_PARTS)
+    return best_names(person_name).where("name_stands").select("us", "person_id", *NAME_PARTS)
 
 
 def current_identifiers(patient_identifier: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def facility_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_cases(spark: SparkSession, folder: str, dates: ReportDates = STANDARD_DATES) -> DataFrame:
     """Each index patient's latest index-testing form."""
-    return forms.index_cases(read_records(spark, folder), dates.cutoff)
+    return forms.index_cases(read_records(spark, folder), dates.cutoff).drop("gender", "birthdate")
 
 
 def index_form_pivot(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,7 +56,7 @@ def validate_obs(records: Records, target: str) -> Screened:
     checked = skew_join(obs, births, PERSON_KEY, "left").select(
         *records.obs.columns, names_that_hold(_rules()).alias("rules")
     )
-    return write_screened(checked, target, F.size("rules") > 0, ["rules"])
+    return write_screened(checked, target, F.col("rules").isNotNull(), ["rules"])
 
 
 def same_day_conflicts(obs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kintrace.dates import STANDARD_DATES, ReportDates
 from kintrace.plans.queries import contact_line_list
 from kintrace.plans.report import report_rows
-from kintrace.quality import integrity, observations, report_checks
+from kintrace.quality import integrity, observations, omissions, report_checks
 from kintrace.sources.records import read_records
 from kintrace.storage.workspace import scratch_folder
 
@@ -50,3 +50,24 @@ def cascade_inconsistencies(spark: SparkSession, folder: str, dates: ReportDates
 def chart_audit_sample(spark: SparkSession, folder: str, dates: ReportDates = STANDARD_DATES) -> DataFrame:
     """A repeatable 5% sample of the line list per facility and test outcome."""
     return report_checks.chart_audit_sample(contact_line_list(spark, folder, dates))
+
+
+def untraced_enrolments(spark: SparkSession, folder: str, dates: ReportDates = STANDARD_DATES) -> DataFrame:
+    """Enrolled patients whose contacts are never traced because they do not count as index patients, and why."""
+    return omissions.untraced_enrolments(read_records(spark, folder), dates)
+
+
+def unknown_worker_ids(spark: SparkSession, folder: str, dates: ReportDates = STANDARD_DATES) -> DataFrame:
+    """Mistyped worker ids that leave patients unallocated in the report, with the likely correction."""
+    return omissions.unknown_worker_ids(read_records(spark, folder), dates)
+
+
+def listed_known_positives(spark: SparkSession, folder: str, dates: ReportDates = STANDARD_DATES) -> DataFrame:
+    """Contacts who are listed for a test although they had already tested positive."""
+    obs = read_records(spark, folder).obs
+    return omissions.listed_known_positives(contact_line_list(spark, folder, dates), obs, dates)
+
+
+def undecided_family_contacts(spark: SparkSession, folder: str, dates: ReportDates = STANDARD_DATES) -> DataFrame:
+    """Parents and children turned away where an age is unknown or exactly 15, for a clinician to decide."""
+    return omissions.undecided_family_contacts(read_records(spark, folder), dates)

@@ -8,7 +8,11 @@ SETTINGS = {
     # Catch-all records make hot join keys, which adaptive execution splits over several tasks.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every expression doubles the time it takes to build a wide plan.
+    # Joins skip their sorts once every partition of one side has been measured and found this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One line list generates more classes than the default cache holds, so each would be compiled repeatedly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

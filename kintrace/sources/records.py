@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Collection
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kintrace import codes
+from kintrace.functions.observations import asks
+from kintrace.functions.text import loose_key
 from kintrace.schemas import SOURCE_TABLES
 
 
@@ -38,6 +41,23 @@ class Records:
 
         return Records(narrowed)
 
+    def with_loose_text_keys(self) -> Records:
+        """The same records, with worker ids and location names that match whatever their case or accents.
+
+        Plans compare text exactly. This suits sites whose databases do not, and whose clerks rely on that.
+        """
+        worker = F.when(asks(codes.ALLOCATION), loose_key("value_text")).otherwise(F.col("value_text"))
+
+        def loosened(entries: str, field: str) -> Column:
+            return F.transform(entries, lambda entry: entry.withField(field, loose_key(entry[field])))
+
+        places = {"properties": loosened("properties", "property_value"), "locations": loosened("locations", "name")}
+        return self.replacing(
+            obs=self.obs.withColumn("value_text", worker),
+            user_account=self.user_account.withColumn("system_id", loose_key("system_id")),
+            facility=self.facility.withColumns(places),
+        )
+
     def facility_names(self) -> list[str]:
         """The name of each source database, in code point order."""
         return sorted(row.us for row in self.facility.select("us").collect())

@@ -70,8 +70,8 @@ class SharedPath:
 
     @contextmanager
     def holding_folder(self) -> Iterator[SharedPath]:
-        """Make a uniquely named subfolder that readers skip, and remove it when the block ends."""
-        folder = self / f"_holding-{uuid.uuid4().hex}"
+        """Make a uniquely named subfolder, and remove that subfolder when the block ends."""
+        folder = self / f"kintrace-holding-{uuid.uuid4().hex}"
         self._system.mkdirs(folder._path)
         try:
             yield folder

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -58,11 +59,18 @@ class VersionedTable:
         self._root = SharedPath(spark, path)
         self._max_folders = max_folders
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> VersionedTable:
+        """An existing table, with the columns and the key that it was last written with."""
+        described = _latest_description(SharedPath(spark, path))
+        if described is None:
+            raise FileNotFoundError(f"no table was ever committed in {path}")
+        return cls(spark, path, StructType.fromJson(described["schema"]), described["key"])
+
     def version(self) -> Version:
         """The latest committed version; number 0 for a table that was never written."""
-        folder = self._root / "versions"
-        committed = [name for name in folder.names() if name.endswith(".json")]
-        return Version(**json.loads((folder / committed[-1]).read_text())) if committed else Version()
+        described = _latest_description(self._root)
+        return Version(**described["version"]) if described else Version()
 
     def exists(self) -> bool:
         """Whether rows, even none, were ever committed."""
@@ -116,7 +124,8 @@ class VersionedTable:
     def commit(self, version: Version, **notes: Any) -> None:
         """Show a staged version to readers, together with `notes`. Fails if the table changed meanwhile."""
         version = replace(version, notes={**version.notes, **notes})
-        (self._root / f"versions/{version.number:012d}.json").create_text(json.dumps(asdict(version)))
+        described = {"version": asdict(version), "key": self.key, "schema": self.schema.jsonValue()}
+        _version_file(self._root, version.number).create_text(json.dumps(described))
         if len(version.base) + len(version.updates) > self._max_folders:
             self.replace(self.read())
 
@@ -139,3 +148,24 @@ class VersionedTable:
 
     def _scan(self, schema: StructType, names: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self._folder, names))
+
+
+def _latest_description(root: SharedPath) -> dict[str, Any] | None:
+    """The newest version file. Versions count up without gaps, so bisection finds it without listing them."""
+
+    def missing(number: int) -> bool:
+        return not _version_file(root, number).exists()
+
+    beyond = 1
+    while not missing(beyond):
+        beyond *= 2
+    latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
+    if latest:
+        return json.loads(_version_file(root, latest).read_text())
+    if any(name.endswith(".json") for name in (root / "versions").names()):
+        raise FileNotFoundError(f"{root} has lost its first version files; they must never be expired")
+    return None
+
+
+def _version_file(root: SharedPath, number: int) -> SharedPath:
+    return root / f"versions/{number:012d}.json"

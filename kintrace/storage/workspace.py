@@ -1,6 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +12,8 @@ from kintrace.storage.files import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[SharedPath | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a single-machine session may go without."""
@@ -22,10 +28,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder inside the shared folder, which lasts as long as the application."""
+    """A new folder inside the shared folder. It lasts as long as the application, or the `scratch_scope`."""
+    if scope := _scope.get():
+        return f"{scope}/{purpose}-{uuid.uuid4().hex}"
     return str(SharedPath(spark, shared_folder(spark)).new_temporary_folder(f"kintrace-{purpose}"))
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that endless jobs do not pile them up."""
+    with SharedPath(spark, shared_folder(spark)).holding_folder() as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once into a scratch table and read them from there.
 

@@ -4,11 +4,10 @@ Each batch is folded into a stored `ObsDigest`. The batch plan is then run for j
 could affect, and their rows are replaced. Both steps give the same result if a batch comes again.
 """
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kintrace.concurrency import side_by_side
 from kintrace.dates import ReportDates
 from kintrace.jobs.line_list_merge import line_list_table
 from kintrace.operators.joins import skew_join
@@ -50,9 +49,8 @@ def keep_line_list(obs: DataFrame, records: Records, dates: ReportDates, target:
         return _fold_into(table, part), table.read()
 
     def refresh(batch: DataFrame, _: int) -> None:
-        with ThreadPoolExecutor(len(_DIGEST_KEYS)) as pool:
-            parts = pool.map(absorb, ObsDigest._fields, ObsDigest.of(batch, dates))
-            arrived, known = (ObsDigest(*digest) for digest in zip(*parts))
+        parts = side_by_side(spark, absorb, ObsDigest._fields, ObsDigest.of(batch, dates))
+        arrived, known = (ObsDigest(*digest) for digest in zip(*parts))
         if not listed.exists():
             listed.replace(contact_line_list(records, dates, known))
         else:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from kintrace.schemas import SOURCE_TABLES
 from kintrace.storage.files import SharedPath
 from kintrace.storage.versioned import VersionedTable
+from kintrace.storage.workspace import scratch_scope
 
 
 def read_obs_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -38,8 +39,7 @@ class Target:
     folder: str
     every: str | None = None
 
-    def run(self, writer: DataStreamWriter) -> None:
-        """Run a streaming write from this target's checkpoint until it ends."""
+    def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
         try:
@@ -49,7 +49,12 @@ class Target:
 
     def for_each_batch(self, changes: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
         """Hand each batch of new or changed rows to `apply`. After a stop, the last one may come again."""
-        self.run(changes.writeStream.outputMode("update").foreachBatch(apply))
+
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(changes.sparkSession):
+                apply(batch, batch_id)
+
+        self._run(changes.writeStream.outputMode("update").foreachBatch(apply_and_tidy))
 
     def upsert(self, changes: DataFrame, name: str, key: list[str]) -> DataFrame:
         """Keep a table of the latest row per key, and return it. Writing a batch twice changes nothing."""

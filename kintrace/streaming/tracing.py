@@ -9,12 +9,12 @@ from pyspark.sql.types import BooleanType
 
 from kintrace import codes, schemas
 from kintrace.dates import ReportDates
-from kintrace.functions.calendar import day_of, on_days
+from kintrace.functions.calendar import day_of
 from kintrace.functions.observations import answered, asks, is_test_result, obs_day, stands
 from kintrace.operators.joins import skew_join
 from kintrace.plans.contacts import traced_links
 from kintrace.plans.eligibility import enrolments
-from kintrace.plans.followup import followup_snapshot
+from kintrace.plans.followup import first_positives, followup_snapshot
 from kintrace.schemas import PATIENT_KEY, PERSON_KEY
 from kintrace.sources.records import Records
 from kintrace.storage.versioned import VersionedTable
@@ -69,7 +69,8 @@ def keep_distinct_answers(obs: DataFrame, target: Target) -> DataFrame:
     table = VersionedTable(obs.sparkSession, f"{target.folder}/distinct_answers", visits.schema)
 
     def append_unseen(batch: DataFrame, _: int) -> None:
-        arrived, seen = batch.groupBy(answer).agg(F.min("obs_id").alias("obs_id")), table.read()
+        arrived = materialize(batch.groupBy(answer).agg(F.min("obs_id").alias("obs_id")), table.spark)
+        seen = table.read().join(arrived, [*PERSON_KEY, "obs_datetime"], "left_semi")
         same = [arrived[name].eqNullSafe(seen[name]) for name in (*PERSON_KEY, *answer[2:])]
         table.append(arrived.join(seen, same, "left_anti"))
 
@@ -88,17 +89,12 @@ def keep_positive_contact_alerts(obs: DataFrame, records: Records, dates: Report
         .groupBy(table.key)
         .agg(F.bool_or(F.col("relationship") == codes.PARTNER_LINK).alias("partner"))
     )
-    in_window = on_days("obs_datetime", dates.start, dates.monitoring)
-    first_positives = (
-        obs.where(stands() & asks(*codes.HIV_TESTS) & answered(codes.POSITIVE) & in_window)
-        .groupBy(F.col("person_id").alias("contact_id"), "us")
-        .agg(F.min("obs_datetime").alias("first_positive"))
-    )
+    positives = first_positives(obs, dates.start, dates.monitoring).withColumnRenamed("person_id", "contact_id")
 
     def raise_alerts(batch: DataFrame, _: int) -> None:
         table.update(skew_join(watched, materialize(batch, spark), contact_key))
 
-    target.for_each_batch(first_positives, raise_alerts)
+    target.for_each_batch(positives, raise_alerts)
     return table.read()
 
 
