@@ -69,5 +69,10 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_records(spark: SparkSession, folder: str) -> Records:
-    """Open a folder of Parquet tables against the declared schemas."""
-    return Records(lambda name: spark.read.schema(SOURCE_TABLES[name]).parquet(table_path(folder, name)))
+    """Open a folder of Parquet tables against the declared schemas. A table may be partitioned in any way."""
+
+    def open_table(name: str) -> DataFrame:
+        schema = SOURCE_TABLES[name]
+        return spark.read.schema(schema).parquet(table_path(folder, name)).to(schema)
+
+    return Records(open_table)

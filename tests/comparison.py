@@ -1,16 +1,29 @@
-"""Compare a Spark result with what DuckDB computes from the same Parquet files."""
+"""Build small DataFrames, and compare results with expected rows or with what DuckDB computes."""
 
 import math
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Collection, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from kintrace.operators.shape import small_table
 from kintrace.schemas import SOURCE_TABLES
 
 
+def table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+    """Rows under a list of columns such as 'id int, name string'."""
+    return small_table(spark, rows, StructType.fromDDL(columns))
+
+
+def rows_of(result: DataFrame) -> Counter:
+    """The rows in no order, with repeats counted."""
+    return Counter(map(tuple, result.collect()))
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a statement over views of the folder's tables."""
     with duckdb.connect() as database:

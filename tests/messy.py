@@ -3,7 +3,6 @@
 Everything here is made up for the tests, including the deliberately mangled text.
 """
 
-from datetime import timedelta
 from random import Random
 
 from kintrace import codes
