@@ -18,6 +18,7 @@ from kintrace.plans.contacts import contact_pairs
 from kintrace.plans.followup import result_days
 from kintrace.schemas import CONTACT_KEY, PATIENT_KEY, PERSON_KEY
 from kintrace.sources.records import Records
+from kintrace.storage.workspace import materialize
 
 
 def caseload_counts(line_list: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def overdue_contacts(line_list: DataFrame, today: date, grace_days: int = 30) ->
         F.datediff(F.lit(today), "allocationDate").alias("days_waiting"),
         *locators,
     )
-    queued = number_within(overdue, ["allocatedToUserName", "us"], [F.desc("days_waiting"), "conviventePersonId"])
+    queued = number_within(overdue, ["us", "allocatedToUserName"], [F.desc("days_waiting"), "conviventePersonId"])
     return queued.select(
         "us",
         "conviventePersonId",
@@ -98,17 +99,21 @@ def _holders_by_day(obs: DataFrame, dates: ReportDates) -> DataFrame:
 def tests_credited_to_workers(records: Records, dates: ReportDates) -> DataFrame:
     """Contacts' test days, credited to whoever held the index patient on that day.
 
-    Holders and tests are first cut down to one row per person and day, so a link meets at most a window's worth
-    of either, however many observations lie behind them.
+    Holders and tests are first cut down to one row per person and day, however many observations lie behind
+    them. A link then keeps only the holders from between its contact's first and last test.
     """
+    tests = result_days(records.obs, dates.start, dates.monitoring)
+    tests = materialize(tests.withColumnRenamed("person_id", "conviventePersonId"))
+    spans = tests.groupBy(CONTACT_KEY).agg(F.min("day").alias("first_test"), F.max("day").alias("last_test"))
+    tested_pairs = skew_join(contact_pairs(records, dates.cutoff), spans, CONTACT_KEY)
     cover = (
-        skew_join(contact_pairs(records, dates.cutoff), _holders_by_day(records.obs, dates), PATIENT_KEY)
+        skew_join(tested_pairs, _holders_by_day(records.obs, dates), PATIENT_KEY)
+        .where((F.col("held_from") <= F.col("last_test")) & (F.col("held_until") > F.col("first_test")))
         .groupBy(*CONTACT_KEY, "system_id", "held_until")
         .agg(F.min("held_from").alias("held_from"))
     )
-    tests = result_days(records.obs, dates.start, dates.monitoring)
     return (
-        skew_join(cover, tests.withColumnRenamed("person_id", "conviventePersonId"), CONTACT_KEY)
+        skew_join(cover, tests, CONTACT_KEY)
         .where((F.col("day") >= F.col("held_from")) & (F.col("day") < F.col("held_until")))
         .select(*CONTACT_KEY, "system_id", "day", "positive")
         .distinct()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 PROGRAMME_START = date(2024, 1, 1)
@@ -24,6 +24,9 @@ class ReportDates:
     monitoring: date
     as_of: date
 
+    def __str__(self) -> str:
+        return " ".join(f"{name}={day}" for name, day in asdict(self).items())
+
     @classmethod
     def through(cls, day: date, start: date = PROGRAMME_START) -> ReportDates:
         """The usual run, in which one day ends enrolment and follow-up and fixes ages."""

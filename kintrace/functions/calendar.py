@@ -20,7 +20,8 @@ def on_days(time: ColumnOrName, first: date | None = None, last: date | None = N
     """Whether a timestamp falls on a day from `first` through `last`. A missing bound is open."""
     day = day_of(time)
     if first and last:
-        return day.between(first, last)
+        # A constant lets Spark drop, unread, everything that depends on an empty window.
+        return day.between(first, last) if first <= last else F.lit(False)
     if first:
         return day >= first
     return day <= last if last else day.isNotNull()

@@ -1,7 +1,8 @@
 """Signatures that similar words share, and the measures that confirm a match. Words hold only a-z."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,9 +14,8 @@ def with_one_deletion(word: Column) -> Column:
 
 
 def trigrams(word: Column) -> Column:
-    """The distinct three-letter substrings of a word that has at least three letters."""
-    starts = F.sequence(F.lit(1), F.length(word) - 2)
-    return F.array_distinct(F.transform(starts, lambda start: word.substr(start, F.lit(3))))
+    """The distinct three-letter substrings of a word."""
+    return F.array_distinct(F.regexp_extract_all(word, F.lit("(?=(...))")))
 
 
 def trigram_similarity(left: Column, right: Column) -> Column:
@@ -24,27 +24,27 @@ def trigram_similarity(left: Column, right: Column) -> Column:
     return F.size(F.array_intersect(left, right)) / F.size(F.array_union(left, right))
 
 
-def trigram_bands(word: Column, bands: int, hashes_per_band: int) -> Column:
-    """MinHash bands of a word's `trigrams`. Words of similarity s share each with chance s^hashes_per_band.
+def trigram_bands(word: Column, group: Column, bands: int, hashes_per_band: int) -> Column:
+    """MinHash bands of a word's `trigrams`, which differ between `group`s. A word has at least three letters.
 
-    Spark interprets functions over arrays element by element. For some hundred hashes of every trigram, table
-    lookups on whole Arrow batches are an order of magnitude faster.
+    Two words of similarity s share each band with the chance s ** hashes_per_band. Spark interprets functions
+    over arrays element by element, so the hundreds of hashes per trigram are looked up on whole Arrow batches.
     """
 
-    @F.pandas_udf("array<bigint>")
-    def band_hashes(words: pd.Series) -> pd.Series:
-        lengths = words.str.len().to_numpy()
+    @F.arrow_udf("array<bigint>")
+    def band_hashes(words: pa.Array, groups: pa.Array) -> pa.Array:
+        lengths = pc.binary_length(words).to_numpy()
         ends = lengths.cumsum()
-        letters = np.frombuffer("".join(words).encode("ascii"), np.uint8).astype(np.int32) - ord("a")
+        letters = np.frombuffer("".join(words.to_pylist()).encode("ascii"), np.uint8).astype(np.intp) - ord("a")
         grams = (letters * 26 + np.roll(letters, -1)) * 26 + np.roll(letters, -2)
         # A word's last two positions reach into the next word. Repeating its first trigram there is harmless.
         grams[ends - 1] = grams[ends - 2] = grams[ends - lengths]
-        random = np.random.RandomState(0)
-        signed = np.tile(np.arange(bands, dtype=np.int64)[:, None], len(words))
-        for band in signed:
-            for _ in range(hashes_per_band):
+        tables = np.random.RandomState(0).randint(2**31, size=(bands, hashes_per_band, 26**3), dtype=np.int32)
+        signed = np.tile(groups.to_numpy(), (bands, 1))
+        for band, band_tables in zip(signed, tables):
+            for table in band_tables:
                 band *= 1_000_003
-                band += np.minimum.reduceat(random.permutation(26**3).astype(np.int16)[grams], ends - lengths)
-        return pd.Series(list(signed.T))
+                band += np.minimum.reduceat(table[grams], ends - lengths)
+        return pa.ListArray.from_arrays(np.arange(len(words) + 1) * bands, signed.T.ravel())
 
-    return band_hashes(word)
+    return band_hashes(word, group.cast("long"))

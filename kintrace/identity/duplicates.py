@@ -5,9 +5,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kintrace.functions.signatures import trigram_bands, trigram_similarity, with_one_deletion
+from kintrace.functions.signatures import trigram_bands, trigram_similarity, trigrams, with_one_deletion
 from kintrace.functions.text import match_key
-from kintrace.operators.similarity import similar_records
+from kintrace.operators.similarity import rarest_elements, similar_records
 from kintrace.plans.people import NAME_PARTS, current_names
 from kintrace.schemas import PERSON_KEY
 from kintrace.sources.records import Records
@@ -55,11 +55,12 @@ def similar_names(person_name: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
     value = F.col("value")
     shares_a_band = min(threshold**_HASHES_PER_BAND, 1 - _MISS_RATE)
-    bands = trigram_bands(value["name"], math.ceil(math.log(_MISS_RATE, 1 - shares_a_band)), _HASHES_PER_BAND)
+    bands = math.ceil(math.log(_MISS_RATE, 1 - shares_a_band))
     pairs = similar_records(
         people,
-        signatures=F.transform(bands, lambda band: F.xxhash64(value["us"], band)),
+        signatures=trigram_bands(value["name"], F.xxhash64(value["us"]), bands, _HASHES_PER_BAND),
         score=lambda a, b: F.when(a["us"] == b["us"], trigram_similarity(a["name"], b["name"])),
         accept=lambda similarity: similarity >= threshold,
+        subkeys=lambda values: rarest_elements(values, trigrams(value["name"]), threshold),
     )
     return pairs.select("value.us", "a", "b", "score").toDF("us", "person_a", "person_b", "similarity")

@@ -21,6 +21,7 @@ from kintrace.identity.masters import with_identities
 from kintrace.identity.match_model import MatchModel, exact_patterns
 from kintrace.operators.joins import skew_join
 from kintrace.operators.shape import small_table, stack
+from kintrace.operators.spelling import usual_spellings
 from kintrace.plans.people import NAME_PARTS, current_names, phone_numbers
 from kintrace.schemas import PERSON_KEY
 from kintrace.sources.records import Records
@@ -37,35 +38,40 @@ def _without_remark(text: str) -> Column:
     return F.substring_index(text, "(", 1)
 
 
-def _field_values(records: Records) -> DataFrame:
-    """One row per person, `field` number and hashed `value`. Addresses, phones and cards may have several."""
+def _field_texts(rows: DataFrame, **texts: Column) -> DataFrame:
+    """One row per person, `field` number and non-empty `text`."""
+    entries = [F.struct(F.lit(FIELDS.index(field)).alias("field"), text.alias("text")) for field, text in texts.items()]
+    return rows.select(*PERSON_KEY, F.inline(F.array(*entries))).where(F.col("text") != "")
+
+
+def _name_texts(person_name: DataFrame) -> DataFrame:
+    """The parts of current names in their usual spelling, so that a typing slip still agrees."""
+    parts = _field_texts(current_names(person_name), **{part: match_key(part) for part in NAME_PARTS})
+    words = materialize(parts.withColumnRenamed("text", "word"))
+    corrected = skew_join(words, materialize(usual_spellings(words)), ["word"], "left")
+    return corrected.select(*PERSON_KEY, "field", F.coalesce("usual", "word").alias("text"))
 
-    def values(rows: DataFrame, **texts: Column) -> DataFrame:
-        entries = [
-            F.struct(F.lit(FIELDS.index(field)).alias("field"), text.alias("text")) for field, text in texts.items()
-        ]
-        return rows.select(*PERSON_KEY, F.inline(F.array(*entries))).where(F.col("text") != "")
 
+def _field_values(records: Records) -> DataFrame:
+    """One row per person, `field` number and hashed `value`. Addresses, phones and cards may have several."""
+    birthdate = F.nullif(F.col("birthdate").cast("string"), F.lit(_UNKNOWN_BIRTHDATE))
+    addresses = records.person_address.where(stands() & F.col("person_id").isNotNull())
     street, neighbourhood = match_key("address1", "a-z0-9"), match_key("address6", "a-z0-9")
-    digits = F.regexp_replace(_without_remark("phone"), "[^0-9]", "")
+    phones, digits = phone_numbers(records.person_attribute), F.regexp_replace(_without_remark("phone"), "[^0-9]", "")
     cards = records.patient_identifier.where(stands()).withColumnRenamed("patient_id", "person_id")
-    return stack(
-        [
-            values(current_names(records.person_name), **{part: match_key(part) for part in NAME_PARTS}),
-            values(records.person, birthdate=F.nullif(F.col("birthdate").cast("string"), F.lit(_UNKNOWN_BIRTHDATE))),
-            values(
-                records.person_address.where(stands() & F.col("person_id").isNotNull()),
-                address=F.when(street != "", F.concat_ws("|", street, neighbourhood)),
-            ),
-            values(phone_numbers(records.person_attribute), phone=F.when(digits.rlike("[1-9][0-9]{4}"), digits)),
-            values(cards, card=card_key(_without_remark("identifier"))),
-        ]
-    ).select(*PERSON_KEY, "field", F.xxhash64("field", "text").alias("value"))
+    texts = [
+        _name_texts(records.person_name),
+        _field_texts(records.person, birthdate=birthdate),
+        _field_texts(addresses, address=F.when(street != "", F.concat_ws("|", street, neighbourhood))),
+        _field_texts(phones, phone=F.when(digits.rlike("[1-9][0-9]{4}"), digits)),
+        _field_texts(cards, card=card_key(_without_remark("identifier"))),
+    ]
+    return stack(texts).select(*PERSON_KEY, "field", F.xxhash64("field", "text").alias("value"))
 
 
 def _profiles(records: Records) -> DataFrame:
     """Per person, the fields `present`, and for each field the value that most others hold too, if any do."""
-    held = materialize(_field_values(records).join(records.person, PERSON_KEY, "left_semi").distinct())
+    held = materialize(_field_values(records).distinct())
     shared = held.groupBy("value").count().where(F.col("count") > 1)
     commonest = [
         F.max(F.when((F.col("field") == number) & F.col("count").isNotNull(), F.struct("count", "value")))["value"]
@@ -78,6 +84,7 @@ def _profiles(records: Records) -> DataFrame:
             F.bit_or(F.expr("shiftleft(1, field)")).alias("present"),
             *[value.alias(field) for value, field in zip(commonest, FIELDS)],
         )
+        .join(records.person, PERSON_KEY, "left_semi")
     )
 
 
@@ -104,7 +111,7 @@ def _class_meetings(memberships: DataFrame) -> DataFrame:
     others = classes.toDF("block", "agreeing", "other_present", "other_size")
     itself = (F.col("present") == F.col("other_present")).cast("long")
     return (
-        classes.join(others, ["block", "agreeing"])
+        classes.join(others.hint("merge"), ["block", "agreeing"])
         .where(F.col("other_size") > itself)
         .select(
             *_CLASS,
@@ -137,7 +144,7 @@ class Linkage:
     def identities(self, threshold: float = 0.9) -> DataFrame:
         """Every person record with its identity, and the probability of its best link if it has one."""
         matched = self._meetings.join(self._matching_patterns(threshold), ["agreeing", "both_present"])
-        best = matched.groupBy(_CLASS).agg(F.max("probability").alias("probability"))
+        best = materialize(matched.groupBy(_CLASS).agg(F.max("probability").alias("probability")))
         members = materialize(skew_join(self._memberships, best, _CLASS))
         heads = members.groupBy(_CLASS).agg(F.min("node").alias("neighbour"))
         other_heads = heads.toDF("block", "agreeing", "other_present", "node")

@@ -4,7 +4,6 @@ It has no `id`, because numbering all rows would make every facility depend on t
 """
 
 from collections.abc import Collection, Sequence
-from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,8 +60,7 @@ class Attempt:
 
     def __init__(self, table: VersionedTable, records: Records, dates: ReportDates):
         self._table, self._records, self._dates = table, records, dates
-        run = [day.isoformat() for day in astuple(dates)]
-        version = table.version()
+        run, version = str(dates), table.version()
         progress = version.notes if version.notes.get("run") == run else {"attempt": 0, "finished": []}
         self.number = progress["attempt"] + 1
         table.commit(version.successor(), run=run, attempt=self.number, finished=progress["finished"])

@@ -2,26 +2,33 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kintrace.operators.joins import skew_join
 from kintrace.storage.workspace import materialize
 
+# A signature is crowded if more values than this have it.
+_CROWDED = 32
+
 
 def similar_records(
     records: DataFrame,
     signatures: Column,
     score: Callable[[Column, Column], Column],
     accept: Callable[[Column], Column],
-    tile_size: int = 1_000,
+    subkeys: Callable[[DataFrame], DataFrame] | None = None,
+    tile_size: int = 200,
 ) -> DataFrame:
     """The pairs of `record`s, `a` < `b`, whose `value`s match, with the `score` and one of the two values.
 
-    Copies of a value are collapsed first, so each value is signed and compared once. Two values are compared
-    only if their `signatures`, an array of hashes computed from `value`, have an element in common. Equal values
-    always match. Many values with one signature, or many records with one value, are cut into tiles that
-    different tasks handle; nothing is capped or left out.
+    Copies of a value are collapsed first, so each value is signed and compared once. Equal values always match.
+    Other values are compared only if their `signatures`, an array of hashes computed from `value`, have an
+    element in common.
+
+    Nothing is capped or left out. Values that crowd one signature are parted further by `subkeys`, which gives
+    each `value_id` some `subkey` rows, of which matching values share at least one. Whatever is still larger than
+    `tile_size`, be it values with a signature or records with a value, is cut into tiles for different tasks.
     """
     records = materialize(records.select("record", "value"))
     values = materialize(
@@ -30,7 +37,7 @@ def similar_records(
         .withColumns({"value_id": F.monotonically_increasing_id(), "signatures": signatures})
     )
     described = F.struct("value", _tiles("copies", tile_size).alias("tiles"))
-    candidates = _sharing_a_signature(values, tile_size)
+    candidates = _pairs_within(_buckets(values, subkeys), tile_size)
     for side in ("a", "b"):
         lookup = values.select(F.col("value_id").alias(f"id_{side}"), described.alias(f"value_{side}"))
         candidates = skew_join(candidates, lookup, [f"id_{side}"]).drop(f"id_{side}")
@@ -43,6 +50,19 @@ def similar_records(
     return _with_records(materialize(matches), records, values, tile_size)
 
 
+def rarest_elements(values: DataFrame, elements: Column, threshold: float) -> DataFrame:
+    """`subkeys` for sets that match from a Jaccard similarity of `threshold` up, by prefix filtering.
+
+    A set has only so many elements that a match may lack. Among one more than that, taken rarest first, it
+    must share one with each match, and the common elements that crowd a signature are seldom among them.
+    """
+    held = values.select("value_id", F.size(elements).alias("size"), F.explode(elements).alias("subkey"))
+    may_lack = F.floor((1 - threshold) * F.col("size") + 1e-9)
+    rarity = F.row_number().over(Window.partitionBy("value_id").orderBy("count", "subkey"))
+    ranked = skew_join(held, held.groupBy("subkey").count(), ["subkey"]).withColumn("rarity", rarity)
+    return ranked.where(F.col("rarity") <= may_lack + 1).select("value_id", "subkey")
+
+
 def _tiles(size: str, tile_size: int) -> Column:
     return F.ceil(F.col(size) / tile_size)
 
@@ -51,11 +71,27 @@ def _each_tile(tiles: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(tiles) - 1))
 
 
-def _sharing_a_signature(values: DataFrame, tile_size: int) -> DataFrame:
-    signed = values.select("value_id", F.explode("signatures").alias("signature"))
+def _shared(signed: DataFrame) -> DataFrame:
+    """The rows whose `signature` occurs more than once, with its `count`."""
     sizes = materialize(signed.groupBy("signature").count().where(F.col("count") > 1))
-    shared = materialize(skew_join(signed, sizes, ["signature"]).withColumn("tiles", _tiles("count", tile_size)))
-    tiled = shared.select("signature", F.pmod(F.xxhash64("value_id"), "tiles"), _each_tile("tiles"), "value_id")
+    return materialize(skew_join(signed, sizes, ["signature"]))
+
+
+def _buckets(values: DataFrame, subkeys: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
+    shared = _shared(values.select("value_id", F.explode("signatures").alias("signature")))
+    crowded = shared.where(F.col("count") > _CROWDED)
+    if subkeys is None or crowded.isEmpty():
+        return shared
+    parted = crowded.join(subkeys(values.join(crowded, "value_id", "left_semi")), "value_id").select(
+        "value_id", F.xxhash64("signature", "subkey").alias("signature")
+    )
+    return shared.where(F.col("count") <= _CROWDED).unionByName(_shared(materialize(parted)))
+
+
+def _pairs_within(buckets: DataFrame, tile_size: int) -> DataFrame:
+    tiled = buckets.withColumn("tiles", _tiles("count", tile_size)).select(
+        "signature", F.pmod(F.xxhash64("value_id"), "tiles"), _each_tile("tiles"), "value_id"
+    )
     left = tiled.toDF("signature", "tile_a", "tile_b", "id_a")
     right = tiled.toDF("signature", "tile_b", "tile_a", "id_b")
     return (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kintrace.dates import ReportDates
 from kintrace.functions.calendar import on_days, reporting_period
-from kintrace.functions.observations import is_allocation, latest_obs, obs_day, stands
+from kintrace.functions.observations import is_allocation, latest_obs, obs_day
 from kintrace.functions.text import full_name
 from kintrace.operators.joins import skew_join
 from kintrace.operators.latest import latest_per_key

@@ -18,23 +18,19 @@ def default_locations(facility: DataFrame) -> DataFrame:
     return facility.select("us", _default_location())
 
 
-def facility_lookup(facility: DataFrame, org_units: DataFrame) -> DataFrame:
-    """Each facility's own location and its district. Only a facility listed exactly once has a district."""
-    listings = org_units.groupBy(F.col("us_names").alias("us")).agg(
-        F.count("*").alias("district_rows"), F.max("orgunit_parent").alias("distrito")
-    )
-    return (
-        default_locations(facility)
-        .join(listings, "us", "left")
-        .select(
-            "us",
-            "location_id",
-            F.coalesce("district_rows", F.lit(0)).alias("district_rows"),
-            F.when(F.col("district_rows") == 1, F.col("distrito")).alias("distrito"),
-        )
+def district_listings(org_units: DataFrame) -> DataFrame:
+    """How often the org-unit list names each facility. Only one that it names exactly once has a district."""
+    listed = F.count("*")
+    return org_units.groupBy(F.col("us_names").alias("us")).agg(
+        listed.alias("district_rows"), F.when(listed == 1, F.max("orgunit_parent")).alias("distrito")
     )
 
 
+def facility_lookup(facility: DataFrame, org_units: DataFrame) -> DataFrame:
+    """Each facility's own location and its district."""
+    return default_locations(facility).join(district_listings(org_units), "us", "left").fillna(0, ["district_rows"])
+
+
 def index_form_types(facility: DataFrame) -> DataFrame:
     """The `encounter_type` that each facility gives the index-testing form, with its own `location_id`."""
     types = F.filter("encounter_types", lambda entry: entry["uuid"] == codes.INDEX_FORM_UUID)

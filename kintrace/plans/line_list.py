@@ -126,7 +126,7 @@ def contact_line_list(records: Records, dates: ReportDates, digest: ObsDigest |
                 "notFoundReason": followup.reasons_since("allocationDate"),
             }
         )
-        .select(schemas.LINE_LIST.names)
+        .to(schemas.LINE_LIST)
     )
 
 

@@ -5,23 +5,22 @@ from pyspark.sql import functions as F
 
 from kintrace.dates import ReportDates
 from kintrace.functions.calendar import reporting_period
-from kintrace.plans.facilities import facility_lookup
+from kintrace.plans.facilities import district_listings, facility_lookup
 from kintrace.plans.line_list import contact_line_list
 from kintrace.sources.records import Records
 
 
 def publishable() -> Column:
     """The org-unit list places the facility exactly once."""
-    return F.col("district_rows") == 1
+    return F.col("district_rows").eqNullSafe(1)
 
 
 def placed_line_list(records: Records, dates: ReportDates) -> DataFrame:
     """The line list with district and reporting period, including facilities that are not `publishable`."""
     return (
         contact_line_list(records, dates)
-        .join(facility_lookup(records.facility, records.org_units), "us")
+        .join(district_listings(records.org_units), "us", "left")
         .withColumn("periodo_alocacao", reporting_period("allocationDate"))
-        .drop("location_id")
     )
 
 

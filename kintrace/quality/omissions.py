@@ -9,13 +9,14 @@ from kintrace import codes
 from kintrace.dates import ReportDates
 from kintrace.functions.calendar import on_days
 from kintrace.functions.observations import obs_day, stands
-from kintrace.functions.text import loose_key
+from kintrace.functions.text import comma_list, has_text, is_card, loose_key, or_empty
 from kintrace.operators.joins import skew_join
 from kintrace.plans import eligibility
 from kintrace.plans.allocations import WORKER_KEY, window_allocations, worker_directory
 from kintrace.plans.facilities import index_form_types
 from kintrace.plans.followup import first_positives
 from kintrace.plans.forms import index_cases
+from kintrace.plans.people import with_locators
 from kintrace.schemas import CONTACT_KEY, PATIENT_KEY
 from kintrace.sources.records import Records
 
@@ -65,6 +66,41 @@ def unknown_worker_ids(records: Records, dates: ReportDates) -> DataFrame:
     )
 
 
+def locator_gaps(records: Records, dates: ReportDates) -> DataFrame:
+    """Enrolled index patients who lack a card number, an address or a phone, by which workers find contacts."""
+    patients = eligibility.enrolled_cases(records, dates).withColumnRenamed("patient_id", "person_id")
+    missing = comma_list(
+        {
+            "address": ~has_text(F.translate("address", ";", "")),
+            "card": ~is_card(or_empty("identifier")),
+            "phone": F.col("phone").isNull(),
+        }
+    )
+    return (
+        with_locators(patients, records)
+        .select("us", F.col("person_id").alias("patient_id"), "enrolled_on", missing.alias("missing"))
+        .where(F.col("missing").isNotNull())
+    )
+
+
+def unlisted_contacts(records: Records, dates: ReportDates) -> DataFrame:
+    """Every contact of an index patient who is not on the line list, with the test at which their best link fails."""
+    failures = {
+        "not_registered": ~F.col("registered"),
+        "index_not_enrolled": F.col("enrolled_on").isNull(),
+        "status_already_known": ~eligibility.needs_test(),
+        "ages_do_not_fit": ~F.col("qualifies"),
+    }
+    first_failure = [F.when(fails, passed) for passed, fails in enumerate(failures.values())]
+    return (
+        eligibility.assessed_links(eligibility.index_patients(records, dates), records, dates)
+        .groupBy(CONTACT_KEY)
+        .agg(F.max(F.coalesce(*first_failure, F.lit(len(failures)))).alias("tests_passed"))
+        .where(F.col("tests_passed") < len(failures))
+        .select("us", "conviventePersonId", F.get(F.lit(list(failures)), "tests_passed").alias("reason"))
+    )
+
+
 def listed_known_positives(line_list: DataFrame, obs: DataFrame, dates: ReportDates) -> DataFrame:
     """Listed contacts who had tested positive before the window. A later test day hid that from the baseline."""
     earlier = first_positives(obs, None, dates.start - timedelta(days=1))

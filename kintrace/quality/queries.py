@@ -62,6 +62,16 @@ def unknown_worker_ids(spark: SparkSession, folder: str, dates: ReportDates = ST
     return omissions.unknown_worker_ids(read_records(spark, folder), dates)
 
 
+def locator_gaps(spark: SparkSession, folder: str, dates: ReportDates = STANDARD_DATES) -> DataFrame:
+    """Enrolled index patients whose card number, address or phone should be asked for at the next visit."""
+    return omissions.locator_gaps(read_records(spark, folder), dates)
+
+
+def unlisted_contacts(spark: SparkSession, folder: str, dates: ReportDates = STANDARD_DATES) -> DataFrame:
+    """Named contacts who are not on the line list, each with the reason."""
+    return omissions.unlisted_contacts(read_records(spark, folder), dates)
+
+
 def listed_known_positives(spark: SparkSession, folder: str, dates: ReportDates = STANDARD_DATES) -> DataFrame:
     """Contacts who are listed for a test although they had already tested positive."""
     obs = read_records(spark, folder).obs

@@ -1,5 +1,6 @@
 """The Spark session that the command line starts. The library itself works in any session."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -10,10 +11,17 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Joins skip their sorts once every partition of one side has been measured and found this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Streaming state has a row per person, so it belongs on disk rather than on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One line list generates more classes than the default cache holds, so each would be compiled repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage, whether or not anyone looks.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -25,3 +33,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
+    """A session on this machine alone, for tests and trial runs. It uses all cores unless told otherwise."""
+    cores = cores or os.cpu_count()
+    # Java 17 can report a false lack of memory while many tasks compress at once, unless it may retry.
+    collector = "-XX:+UseParallelGC -XX:+UnlockDiagnosticVMOptions -XX:GCLockerRetryAllocationCount=100"
+    settings = {
+        "spark.sql.shuffle.partitions": str(max(cores, 8)),
+        "spark.buffer.pageSize": "2m",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": collector,
+    }
+    return build_session(f"local[{cores}]", settings)

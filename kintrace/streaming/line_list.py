@@ -42,6 +42,7 @@ _OWNER = {
 def keep_line_list(obs: DataFrame, records: Records, dates: ReportDates, target: Target) -> DataFrame:
     """Keep the stored list equal to the line list over all observations received so far."""
     spark = obs.sparkSession
+    target.pin(spark, dates)
     listed = line_list_table(spark, target.folder)
 
     def absorb(name: str, part: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from kintrace.dates import ReportDates
 from kintrace.schemas import SOURCE_TABLES
 from kintrace.storage.files import SharedPath
 from kintrace.storage.versioned import VersionedTable
@@ -39,6 +40,14 @@ class Target:
     folder: str
     every: str | None = None
 
+    def pin(self, spark: SparkSession, dates: ReportDates) -> None:
+        """Record the dates of a new job, and refuse others later: its state holds only what those dates let in."""
+        recorded, wanted = SharedPath(spark, f"{self.folder}/dates.txt"), str(dates)
+        if not recorded.exists():
+            recorded.create_text(wanted)
+        elif recorded.read_text() != wanted:
+            raise ValueError(f"{self.folder} was built with {recorded.read_text()}; other dates need a new folder")
+
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()

@@ -39,6 +39,7 @@ _BLOCK_DAYS = 62 - RESULT_WITHIN_DAYS
 
 def keep_followup_snapshot(obs: DataFrame, dates: ReportDates, target: Target) -> DataFrame:
     """Keep `followup_snapshot` current. The latest observation wins, not the last to arrive."""
+    target.pin(obs.sparkSession, dates)
     return target.upsert(followup_snapshot(obs, dates), "followup_snapshot", PERSON_KEY)
 
 
@@ -81,6 +82,7 @@ def keep_distinct_answers(obs: DataFrame, target: Target) -> DataFrame:
 def keep_positive_contact_alerts(obs: DataFrame, records: Records, dates: ReportDates, target: Target) -> DataFrame:
     """Keep one alert per enrolled patient and linked contact who has a positive test in the window."""
     spark, contact_key = obs.sparkSession, ["contact_id", "us"]
+    target.pin(spark, dates)
     table = VersionedTable(spark, f"{target.folder}/alerts", ALERTS, [*contact_key, "patient_id"])
     links = traced_links(records.relationship).withColumnRenamed("conviventePersonId", "contact_id")
     watched = materialize(

@@ -7,14 +7,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from kintrace.session import build_session
+from kintrace.session import local_session
 from tests.clinic import write_records
 from tests.messy import messy_clinics
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = local_session(cores=8)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -66,12 +66,12 @@ class MessyClinic(Clinic):
         address = {part: self.pick(NAMES) for part in ("address1", "address5", "address6")}
         card = self.pick([*TEXTS[:3], "0000"] + [f"z{self.random.randint(1, 150)}/01"] * 3)
         phone = {"person_attribute_type_id": self.pick([codes.PHONE_ATTRIBUTE, 2]), "value": self.pick(TEXTS)}
-        enrolment = {"cohort_id": self.pick([8, 8, 8, 3]), "date_created": self.pick([None] + [at(self.sometime())] * 5)}
+        enrolled = self.pick([None] + [at(self.sometime())] * 5)
         self.add("person_name", person_id=self.someone(), **name, **self.maybe_voided())
         self.add("person_address", person_id=self.pick([None] + [self.someone()] * 5), **address, **self.maybe_voided())
         self.add("patient_identifier", patient_id=self.someone(), identifier=card, **self.maybe_voided())
         self.add("person_attribute", person_id=self.someone(), **phone, **self.maybe_voided())
-        self.add("cohort_member", patient_id=self.someone(), **enrolment)
+        self.add("cohort_member", patient_id=self.someone(), cohort_id=self.pick([8, 8, 8, 3]), date_created=enrolled)
         self.link(self.someone(), self.someone(), self.pick([*codes.TRACED_LINKS, 21, 21, 21, 9, 77]))
 
     def add_form(self) -> None:
@@ -101,7 +101,8 @@ class MessyClinic(Clinic):
 
 def messy_clinics(seed: int = 0) -> list[Clinic]:
     """Three ordinary facilities, one without any dictionary and one that the facility list does not know."""
-    clinics = [MessyClinic(us, seed * 10 + n) for n, us in enumerate(["007", "Messy", "são/josé=1", "bare", "unlisted"])]
+    names = ["007", "Messy", "são/josé=1", "bare", "unlisted"]
+    clinics = [MessyClinic(us, seed * 10 + n) for n, us in enumerate(names)]
     clinics[3].rows["facility"] = [{"us": "bare"}]
     clinics[4].rows["facility"] = []
     return clinics

@@ -94,6 +94,6 @@ def test_groups_for_counting_people(evaluate):
 
 
 def test_bands_depend_only_on_a_words_own_trigrams(evaluate):
-    bands = signatures.trigram_bands(F.col("x"), 12, 4)
+    bands = signatures.trigram_bands(F.col("x"), F.lit(0), 12, 4)
     first, _, same_trigrams, other = evaluate(bands, ["abcabc", "zzz", "bcabca", "abcabd"], "string")
     assert first == same_trigrams != other

@@ -37,8 +37,8 @@ def not_found_four_times(clinic: Clinic) -> Clinic:
     return clinic
 
 
-def second_index(us: str) -> Clinic:
-    return couple(us).person(3).form(3, "2024-03-01").link(3, CONTACT)
+def second_index(us: str, kind: int = codes.PARTNER_LINK) -> Clinic:
+    return couple(us).person(3).form(3, "2024-03-01").link(3, CONTACT, kind)
 
 
 CASES = [
@@ -132,13 +132,13 @@ CASES = [
         .add("person_name", person_id=CONTACT, given_name="Voided", voided=1),
         {"personContactName": "Current  Name"},
     ),
-    (couple("partial address").add("person_address", person_id=INDEX, address1="Rua", address6=""), {"indexAddress": "; Rua"}),
-    (second_index("newer index patient").enrol(3), {"patient_id": 3}),
-    (second_index("newer index patient not enrolled"), {"patient_id": INDEX}),
     (
-        couple("newer index patient's link does not qualify").person(3).enrol(3).form(3, "2024-03-01").link(3, CONTACT, 3),
-        {"patient_id": INDEX},
+        couple("partial address").add("person_address", person_id=INDEX, address1="Rua", address6=""),
+        {"indexAddress": "; Rua"},
     ),
+    (second_index("newer index patient").enrol(3), {"patient_id": 3}),
+    (second_index("newer index patient not enrolled"), {"patient_id": INDEX}),
+    (second_index("newer index patient's link does not qualify", kind=6).enrol(3), {"patient_id": INDEX}),
     (
         couple("blank phone").add("person_attribute", person_id=INDEX, person_attribute_type_id=9, value="  "),
         {"telefone": None},

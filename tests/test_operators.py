@@ -9,14 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from kintrace import schemas
-from kintrace.functions.signatures import with_one_deletion
+from kintrace.functions.signatures import trigram_similarity, trigrams, with_one_deletion
 from kintrace.operators import graph
 from kintrace.operators.changes import compare
 from kintrace.operators.forest import Forest
 from kintrace.operators.latest import latest_per_key, latest_with_ties
 from kintrace.operators.numbering import number_rows, number_within, rank_by_count
 from kintrace.operators.shape import SchemaMismatch, conform, require_columns, stack
-from kintrace.operators.similarity import similar_records
+from kintrace.operators.similarity import rarest_elements, similar_records
+from kintrace.operators.spelling import usual_spellings
 from kintrace.operators.spells import spells
 from tests.clinic import at
 from tests.comparison import rows_of, table
@@ -180,3 +181,26 @@ def test_crowded_values_and_signatures_lose_no_pair(spark, as_if_large):
     )
     distances = [(a, b, edit_distance(words[a], words[b])) for a, b in combinations(range(len(words)), 2)]
     assert rows_of(pairs.select("a", "b", "score")) == Counter(pair for pair in distances if pair[2] <= 1)
+
+
+def test_parting_a_crowded_signature_by_rare_elements_loses_no_pair(spark):
+    random = Random(6)
+    words = ["desconhecido" + "".join(random.choices("abc", k=random.randint(0, 6))) for _ in range(200)]
+    pairs = similar_records(
+        table(spark, enumerate(words), "record int, value string"),
+        signatures=F.array(F.lit(0).cast("long")),
+        score=trigram_similarity,
+        accept=lambda similarity: similarity >= 0.8,
+        subkeys=lambda values: rarest_elements(values, trigrams(F.col("value")), 0.8),
+    )
+    sets = [{word[start : start + 3] for start in range(len(word) - 2)} for word in words]
+    scores = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(range(len(words)), 2)]
+    assert rows_of(pairs.select("a", "b", "score")) == Counter(pair for pair in scores if pair[2] >= 0.8)
+
+
+def test_rare_slips_are_corrected_but_common_and_short_words_are_not(spark):
+    # Made-up names with deliberate slips.
+    slips = ["mraia", "mara", "mariia", "naria"]
+    words = ["maria"] * 30 + ["marta"] * 20 + ["ana"] * 30 + ["ama", "olivia", *slips]
+    corrected = usual_spellings(table(spark, [(word,) for word in words], "word string"))
+    assert rows_of(corrected) == Counter((slip, "maria") for slip in slips)

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from kintrace import codes, read_records
+from kintrace import ReportDates, codes, read_records
 from kintrace.dates import STANDARD_DATES as DATES
 from kintrace.definitions import sql_definition
 from kintrace.storage.versioned import VersionedTable
@@ -68,6 +68,14 @@ def test_shuffled_batches_and_a_stop_in_mid_batch_change_nothing(spark, messy_fo
     assert_matches_sql(deliveries.deliver(last_few), sql_definition(job), messy_folder)
 
 
+def test_a_job_cannot_be_resumed_with_other_dates(spark, tmp_path):
+    target = Target(str(tmp_path))
+    for _ in range(2):
+        target.pin(spark, DATES)
+    with pytest.raises(ValueError, match="monitoring=2025-02-28"):
+        target.pin(spark, ReportDates.through(day("2025-03-01")))
+
+
 def follow(spark, job: str, clinic: Clinic, folder: Path):
     """A function that delivers the observations added to the clinic since it was last called."""
     deliveries, sent = Deliveries(spark, job, write_records(folder / "records", [clinic]), folder), 0
