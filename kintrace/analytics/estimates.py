@@ -12,7 +12,7 @@ from kintrace.storage.versioned import VersionedTable
 # HyperLogLog with 2^14 registers: at most 16 kB per summary, for a standard error under 1%.
 _REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2_000
+_QUANTILE_ACCURACY = 1_000
 # With this many counters, an item's count is off by less than 0.2% of all rows.
 _TRACKED_ITEMS = 2_000
 # Task summaries are merged in this many groups first, so that no task has to merge them all.

@@ -31,6 +31,11 @@ FIELDS = (*NAME_PARTS, "birthdate", "address", "phone", "card")
 
 # Clerks enter this for a birthdate they do not know.
 _UNKNOWN_BIRTHDATE = "1900-01-01"
+# A value that more records than this hold may be a placeholder, such as the clinic's own phone. A name or a
+# birthdate is shared by chance as well, and must also be held by this share of everyone.
+_PLACEHOLDER_RECORDS, _PLACEHOLDER_SHARE = 50, 0.05
+_SHARED_BY_CHANCE = (*NAME_PARTS, "birthdate")
+
 _CLASS = ["block", "agreeing", "present"]
 
 
@@ -69,8 +74,17 @@ def _field_values(records: Records) -> DataFrame:
     return stack(texts).select(*PERSON_KEY, "field", F.xxhash64("field", "text").alias("value"))
 
 
+def _is_placeholder(people: int) -> Column:
+    by_chance = F.col("field").isin(*map(FIELDS.index, _SHARED_BY_CHANCE))
+    limit = F.greatest(F.lit(_PLACEHOLDER_RECORDS), F.when(by_chance, int(_PLACEHOLDER_SHARE * people)))
+    return F.coalesce(F.col("count") > limit, F.lit(False))
+
+
 def _profiles(records: Records) -> DataFrame:
-    """Per person, the fields `present`, and for each field the value that most others hold too, if any do."""
+    """Per person, the fields `present`, and for each field the value that most others hold too, if any do.
+
+    Placeholders count as missing. Otherwise the model would learn that the many who share them are one person.
+    """
     held = materialize(_field_values(records).distinct())
     shared = held.groupBy("value").count().where(F.col("count") > 1)
     commonest = [
@@ -79,6 +93,7 @@ def _profiles(records: Records) -> DataFrame:
     ]
     return (
         skew_join(held, shared, ["value"], "left")
+        .where(~_is_placeholder(records.person.count()))
         .groupBy(PERSON_KEY)
         .agg(
             F.bit_or(F.expr("shiftleft(1, field)")).alias("present"),

@@ -36,10 +36,12 @@ def _as_bits(patterns: Sequence[Pattern], fields: int) -> tuple[np.ndarray, np.n
 
 @dataclass(frozen=True)
 class MatchModel:
-    """Attributes:
-    prior: The share of all pairs that are one person.
-    same: Per field, how often it agrees between two records of one person.
-    chance: Per field, how often it agrees between different people.
+    """What agreement on each field says about a pair.
+
+    Attributes:
+        prior: The share of all pairs that are one person.
+        same: Per field, how often it agrees between two records of one person.
+        chance: Per field, how often it agrees between different people.
     """
 
     prior: float

@@ -1,11 +1,12 @@
 """Everyone's latest answer to every question, kept current from batches of late entries and voidings."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kintrace import schemas
+from kintrace.functions.calendar import on_days
 from kintrace.functions.observations import greatest_row, stood_on
 from kintrace.operators.joins import skew_join
 from kintrace.operators.latest import latest_per_key
@@ -56,8 +57,10 @@ def _changes(stored: DataFrame, obs: DataFrame, since: date, day: date) -> tuple
 
     A new entry only has to beat the stored row. History is searched just for the keys that lost that row.
     """
+    first = since + timedelta(days=1)
     batch = (
-        obs.where(stood_on(since) != stood_on(day))
+        obs.where(on_days("date_created", first, day) | on_days("date_voided", first, day))
+        .where(stood_on(since) != stood_on(day))
         .groupBy(KEY)
         .agg(
             greatest_row(*ANSWER, where=stood_on(day)).alias("entered"),

@@ -34,7 +34,7 @@ def allocation_forecast(records: Records, months: Sequence[date]) -> DataFrame:
     return (
         every_period(records.facility, counts, months)
         .join(shares, "us", "left")
-        .select("us", month_label("month"), "patients", forecast)
+        .select("us", month_label("month"), "patients", F.round(forecast, 2))
         .toDF("us", "period", "actual", "forecast")
     )
 

@@ -68,7 +68,7 @@ def _contracted(links: DataFrame, move: DataFrame, scope: Sequence[str]) -> Data
 
 
 def nearest_seeds(links: DataFrame, seeds: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each `node` within reach of `seeds`, its fewest `hops` to one, and the smallest seed that `nearest`.
+    """Each `node` within reach of `seeds`, its fewest `hops` to one, and as `nearest` the smallest that near.
 
     `links` is `both_ways`. The search is breadth-first, with one step per hop. A neighbour of the frontier that
     was reached before lies in one of the last two levels, so it never reads further back. Most nodes are near a

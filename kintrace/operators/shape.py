@@ -16,7 +16,7 @@ class SchemaMismatch(ValueError):
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A few settings or outcomes as a table. Spark knows its size, and needs no Python worker to read it."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -13,6 +13,7 @@ from kintrace.jobs.line_list_merge import line_list_table
 from kintrace.operators.joins import skew_join
 from kintrace.operators.shape import stack
 from kintrace.plans.contacts import traced_links
+from kintrace.plans.forms import own_index_forms
 from kintrace.plans.line_list import ObsDigest, contact_line_list
 from kintrace.schemas import CONTACT_KEY, ENCOUNTER_KEY, OBS_KEY, PERSON_KEY
 from kintrace.sources.records import Records
@@ -28,9 +29,9 @@ _DIGEST_KEYS = {
     "group_parents": OBS_KEY,
 }
 
-# The column by which each table's rows belong to a person.
+# The column by which each table's rows belong to a person. Both ends of a link that matters are kept anyway.
 _OWNER = {
-    "encounter": "patient_id",
+    "relationship": "person_a",
     "person": "person_id",
     "patient_identifier": "patient_id",
     "person_address": "person_id",
@@ -75,7 +76,7 @@ def _fold_into(table: VersionedTable, part: DataFrame) -> DataFrame:
     return arrived
 
 
-def _owned_by(people: DataFrame, rows: DataFrame, owner: str) -> DataFrame:
+def _owned_by(people: DataFrame, rows: DataFrame, owner: str = "person_id") -> DataFrame:
     return skew_join(rows, people.toDF(owner, "us"), [owner, "us"], "left_semi")
 
 
@@ -98,17 +99,24 @@ def _affected_contacts(records: Records, arrived: ObsDigest, known: ObsDigest) -
 
 
 def _list_for(contacts: DataFrame, records: Records, dates: ReportDates, known: ObsDigest) -> DataFrame:
-    """A line list that is right for `contacts`, built from only them and the people they are linked to."""
+    """A line list that is right for `contacts`, built from only them and the people they are linked to.
+
+    Every table is cut down by keys whose size Spark has measured. For a small batch it can broadcast them, so
+    the tables are scanned but not shuffled.
+    """
     people = materialize(stack([contacts, _linked_to(contacts, records)]).distinct())
-    people_and_staff = stack([people, records.user_account.select(PERSON_KEY)])
+    forms = materialize(_owned_by(people, own_index_forms(records, dates.cutoff), "patient_id"))
+    allocations = materialize(_owned_by(people, known.allocations))
     narrowed = records.replacing(
         **{name: _owned_by(people, records.table(name), owner) for name, owner in _OWNER.items()},
-        relationship=_owned_by(people, records.relationship, "person_a"),
-        person_name=_owned_by(people_and_staff, records.person_name, "person_id"),
+        encounter=forms,
+        person_name=_owned_by(stack([people, records.user_account.select(PERSON_KEY)]), records.person_name),
     )
-    digest = known._replace(
-        contact_facts=_owned_by(contacts, known.contact_facts, "person_id"),
-        treatment_facts=_owned_by(people, known.treatment_facts, "person_id"),
-        allocations=_owned_by(people, known.allocations, "person_id"),
+    digest = ObsDigest(
+        form_answers=known.form_answers.join(forms, ENCOUNTER_KEY, "left_semi"),
+        contact_facts=_owned_by(contacts, known.contact_facts),
+        treatment_facts=_owned_by(people, known.treatment_facts),
+        allocations=allocations,
+        group_parents=known.group_parents.join(allocations, OBS_KEY, "left_semi"),
     )
     return contact_line_list(narrowed, dates, digest)

@@ -8,15 +8,17 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kintrace.operators.shape import small_table
 from kintrace.schemas import SOURCE_TABLES
 
 
 def table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
-    """Rows under a list of columns such as 'id int, name string'."""
-    return small_table(spark, rows, StructType.fromDDL(columns))
+    """Rows under a list of columns such as 'id int, name string', in order and in several partitions."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def rows_of(result: DataFrame) -> Counter:

@@ -1,7 +1,9 @@
 """Every query with a fixed result agrees with its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 import kintrace
@@ -25,11 +27,26 @@ UNFIXED = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENT_OF)
-def test_query_matches_its_statement(spark, configure, mixed_folder, name):
+@pytest.fixture(scope="module")
+def result_of(request, spark, mixed_folder):
+    """A query's result by name. The selected batch queries run ahead, a few at a time, since each is small."""
+    session = spark.newSession()
     # Clocks in this zone skip midnight once a year, which would show any slip from local to absolute time.
-    configure({"spark.sql.session.timeZone": "America/Santiago"})
+    session.conf.set("spark.sql.session.timeZone", "America/Santiago")
+
+    def compute(name: str) -> pa.Table:
+        return QUERIES[name](session, mixed_folder).drop(*UNFIXED.get(name, [])).toArrow()
+
+    selected = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    running = {name: pool.submit(compute, name) for name in selected if not name.startswith("stream_")}
+    yield lambda name: running[name].result() if name in running else compute(name)
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENT_OF)
+def test_query_matches_its_statement(result_of, mixed_folder, name):
     dates = PAST_QUARTER if name == "line_list_past_period" else STANDARD_DATES
     expected = run_sql(sql_definition(STATEMENT_OF[name], dates), mixed_folder)
     assert expected.num_rows > 0
-    assert_same_table(QUERIES[name](spark, mixed_folder).drop(*UNFIXED.get(name, [])).toArrow(), expected)
+    assert_same_table(result_of(name), expected)

@@ -39,7 +39,7 @@ def registrations():
 
 
 @pytest.fixture(scope="module")
-def linkage(spark, registrations, tmp_path_factory):
+def clinics(registrations):
     clinics = {us: Clinic(us) for us in "ab"}
     for (us, person), (_, entered) in registrations.items():
         spelled = str.upper if person % 2 else " {}".format
@@ -49,7 +49,12 @@ def linkage(spark, registrations, tmp_path_factory):
         clinic.add("patient_identifier", patient_id=person, identifier=entered["card"])
         phone = entered["phone"] and f"+{entered['phone']} (call after {person})"
         clinic.add("person_attribute", person_id=person, person_attribute_type_id=codes.PHONE_ATTRIBUTE, value=phone)
-    return Linkage(read_records(spark, write_records(tmp_path_factory.mktemp("linkage"), clinics.values())))
+    return list(clinics.values())
+
+
+@pytest.fixture(scope="module")
+def linkage(spark, clinics, tmp_path_factory):
+    return Linkage(read_records(spark, write_records(tmp_path_factory.mktemp("linkage"), clinics)))
 
 
 @pytest.fixture(scope="module")
@@ -103,6 +108,16 @@ def test_the_model_recovers_how_often_fields_agree(linkage):
     assert learned.agreement_weight[["given_name", "birthdate", "card"]].is_monotonic_increasing
 
 
+def test_walk_ins_entered_under_the_same_placeholders_stay_apart(spark, tmp_path, clinics):
+    walk_ins = Clinic("c")
+    for person in range(400):
+        walk_ins.person(person, "1990-01-01").add("person_name", person_id=person, given_name="Desconhecido")
+        walk_ins.add("patient_identifier", patient_id=person, identifier="123")
+    identities = Linkage(read_records(spark, write_records(tmp_path, [*clinics, walk_ins]))).identities().collect()
+    assert {row.records for row in identities if row.us == "c"} == {1}
+    assert sum(row.records > 1 for row in identities) >= 1.5 * REGISTERED_AGAIN
+
+
 def test_people_about_whom_nothing_is_known_stay_apart(spark, tmp_path):
     clinic = Clinic("a").person(1, None).person(2, "1900-01-01").person(3, "1900-01-01")
     identities = Linkage(read_records(spark, write_records(tmp_path, [clinic]))).identities()
