@@ -13,7 +13,7 @@ from kintrace.plans.line_list import contact_line_list
 from kintrace.plans.report import run_audit
 from kintrace.sources.records import read_records
 from kintrace.storage.database import Database, in_process_database
-from kintrace.storage.workspace import scratch_folder
+from kintrace.storage.workspace import materialize, scratch_folder
 
 OCTOBER_CLOSE = ReportDates.through(date(2024, 10, 20))
 YEAR_END = ReportDates.through(date(2024, 12, 31))
@@ -64,7 +64,7 @@ def report_database_load(spark: SparkSession, folder: str, database: Database |
         report_run.compute_report(records, dates).load(database)
     if not database.has_table(report_run.DATABASE_TABLE):
         return empty_table(spark, schemas.REPORT)
-    return database.read(report_run.DATABASE_TABLE, schemas.REPORT, split_by="id")
+    return materialize(database.read(report_run.DATABASE_TABLE, schemas.REPORT, split_by="id"))
 
 
 def report_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:

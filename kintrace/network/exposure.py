@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kintrace import codes
 from kintrace.operators import graph
+from kintrace.operators.distances import nearest_seeds
 from kintrace.operators.joins import skew_join
 from kintrace.plans.followup import first_positives
 from kintrace.sources.records import Records
@@ -47,7 +48,7 @@ def contact_clusters(records: Records, through: date) -> DataFrame:
 def exposure_distance(records: Records, through: date) -> DataFrame:
     """Each linked person's fewest links to a known positive, and who that is. Null if none can be reached."""
     links = materialize(graph.both_ways(_edges(records), _SCOPE))
-    reached = graph.nearest_seeds(links, _positives(records, through), _SCOPE)
+    reached = nearest_seeds(links, _positives(records, through), _SCOPE)
     return (
         links.select(_NODE)
         .distinct()

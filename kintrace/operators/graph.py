@@ -1,4 +1,4 @@
-"""Components, distances and scores on undirected graphs.
+"""Components and scores on undirected graphs.
 
 A graph is a table with the columns `node` and `neighbour`. If ids are only unique within something else, such
 as a facility, `scope` names those columns. Every step is a join and an aggregation by node, so neither a scope
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kintrace.operators.joins import skew_join
-from kintrace.operators.shape import stack
 from kintrace.storage.workspace import materialize
 
 _STEPS_PER_PLAN = 5
@@ -67,30 +66,6 @@ def _contracted(links: DataFrame, move: DataFrame, scope: Sequence[str]) -> Data
     return links
 
 
-def nearest_seeds(links: DataFrame, seeds: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each `node` within reach of `seeds`, its fewest `hops` to one, and as `nearest` the smallest that near.
-
-    `links` is `both_ways`. The search is breadth-first, with one step per hop. A neighbour of the frontier that
-    was reached before lies in one of the last two levels, so it never reads further back. Most nodes are near a
-    seed; links to them are dropped now and then, so that the last steps scan only what is still unreached.
-    """
-    key = ["node", *scope]
-    levels = [materialize(seeds.select(*key, F.col("node").alias("nearest"), F.lit(0).alias("hops")))]
-    while not levels[-1].isEmpty():
-        hops = len(levels)
-        if hops % _STEPS_PER_PLAN == 0:
-            settled = stack(levels[-_STEPS_PER_PLAN:]).withColumnRenamed("node", "neighbour")
-            links = materialize(skew_join(links, settled, ["neighbour", *scope], "left_anti"))
-        reached = (
-            skew_join(links, levels[-1], key)
-            .groupBy(F.col("neighbour").alias("node"), *scope)
-            .agg(F.min("nearest").alias("nearest"))
-            .join(stack(levels[-2:]), key, "left_anti")
-        )
-        levels.append(materialize(reached.withColumn("hops", F.lit(hops))))
-    return stack(levels)
-
-
 def spread_from_seeds(
     links: DataFrame, seeds: DataFrame, scope: Sequence[str] = (), steps: int = 15, restart: float = 0.15
 ) -> DataFrame:

@@ -109,7 +109,7 @@ FACILITY_TABLES = {
 
 SOURCE_TABLES = CLINICAL_TABLES | FACILITY_TABLES
 
-# Columns that the plans rely on never being null. Any other column may be.
+# Columns that delivered files must fill. Any other column may be null.
 REQUIRED_COLUMNS = {
     "obs": ("obs_id", "us", "person_id", "concept_id", "obs_datetime", "voided", "date_created"),
     "encounter": (

@@ -1,4 +1,4 @@
-"""Tracing answers, test counts and alerts, kept current with Spark's own streaming state.
+"""Tracing answers, test counts and alerts, kept current as observations arrive.
 
 Streaming aggregations are combined inside each task before the shuffle, so a hot person is one state row.
 """

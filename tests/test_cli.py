@@ -36,7 +36,7 @@ def fill_facility_database(database: Database, records) -> None:
     tables["person"] = tables["person"].drop("patient_voided")
     tables |= {name: records.facility.select(F.inline(entries)) for entries, name in DICTIONARY_TABLES.items()}
     for name, rows in tables.items():
-        database.append(rows, name, connections=1)
+        database.append(rows, name)
 
 
 def test_sync_reads_facility_databases_and_skips_one_that_is_down(spark, run, tmp_path):

@@ -11,9 +11,15 @@ from kintrace.identity.queries import approx_similar_names
 from tests.comparison import rows_of, run_sql
 
 
+@pytest.fixture(scope="module", params=["messy", "sf0.1"])
+def folder(request, messy_folder, sample) -> str:
+    """Odd rows, and then enough rows to fill the sketches."""
+    return messy_folder if request.param == "messy" else sample(request.param)
+
+
 @pytest.fixture(scope="module")
-def exact(sample) -> pd.DataFrame:
-    obs = pd.read_parquet(f"{sample('sf0.1')}/obs.parquet").query("voided == 0")
+def exact(folder) -> pd.DataFrame:
+    obs = pd.read_parquet(f"{folder}/obs.parquet").query("voided == 0")
     return obs[["us"]].assign(
         person=obs.us + ":" + obs.person_id.astype(str),
         concept=obs.concept_id.astype(str),
@@ -24,13 +30,13 @@ def exact(sample) -> pd.DataFrame:
 
 
 @pytest.fixture
-def scattered_obs(spark, sample):
+def scattered_obs(spark, folder):
     """The log in many partitions, so that summaries really have to be merged."""
-    return read_records(spark, sample("sf0.1")).obs.repartition(20)
+    return read_records(spark, folder).obs.repartition(20)
 
 
-def test_people_seen_is_within_five_percent_at_every_level(spark, sample, exact):
-    estimated = {tuple(row[:3]): row[3:] for row in queries.approx_people_seen(spark, sample("sf0.1")).collect()}
+def test_people_seen_is_within_five_percent_at_every_level(spark, folder, exact):
+    estimated = {tuple(row[:3]): row[3:] for row in queries.approx_people_seen(spark, folder).collect()}
     levels = {"facility_month": ["us", "month"], "facility": ["us"], "month": ["month"], "total": []}
     for level, keys in levels.items():
         for values, people in exact.assign(level=level).groupby(["level", *keys]).person:

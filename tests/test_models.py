@@ -7,12 +7,13 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from kintrace import codes, read_records
+from kintrace import codes, read_records, schemas
 from kintrace.analytics.workers import caseload_counts
 from kintrace.functions.calendar import months_from
 from kintrace.models.contact_risk import not_found_risk, positivity_risk
 from kintrace.models.forecast import allocation_forecast
 from kintrace.models.worker_segments import SHARES, worker_segments
+from kintrace.operators.shape import conform
 from kintrace.plans.queries import contact_line_list
 from kintrace.storage.workspace import materialize
 from tests.clinic import Clinic, write_records
@@ -52,6 +53,18 @@ def test_not_found_scores_hold_up_in_a_later_quarter(line_list):
     assert area_under_roc(scored[scored.split == "holdout"]) >= 0.65
 
 
+def test_a_planted_effect_is_learned_and_odd_rows_still_get_a_score(spark):
+    columns = "conviventePersonId int, allocationDate date, telefone string, notFoundReason string, us string"
+    spring, autumn = date(2024, 4, 1), date(2024, 11, 1)
+    known = [(n, autumn if n > 150 else spring, *(("1", None) if n % 3 else (None, "Viajou")), "a") for n in range(200)]
+    odd = [(200, None, None, None, "never seen"), (201, date(2025, 1, 1), "", "Viajou", "")]
+    listed = conform(table(spark, known + odd, columns), schemas.LINE_LIST)
+    scores = not_found_risk(listed, date(2024, 9, 30), date(2024, 12, 31))
+    without_phone, with_phone = scores.contacts.where("split = 'unlabelled'").orderBy("conviventePersonId").collect()
+    assert (scores.quality.rows, scores.quality.area_under_roc) == (49, 1)
+    assert 0 < with_phone.score < without_phone.score < 1
+
+
 @pytest.mark.parametrize("result", [codes.NEGATIVE, None])
 def test_without_both_outcomes_all_scores_are_equal(line_list, result):
     scores = positivity_risk(line_list.withColumn("hivTestResultIdAfter", F.lit(result).cast("int")))

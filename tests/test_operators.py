@@ -12,6 +12,7 @@ from kintrace import schemas
 from kintrace.functions.signatures import trigram_similarity, trigrams, with_one_deletion
 from kintrace.operators import graph
 from kintrace.operators.changes import compare
+from kintrace.operators.distances import nearest_seeds
 from kintrace.operators.forest import Forest
 from kintrace.operators.latest import latest_per_key, latest_with_ties
 from kintrace.operators.numbering import number_rows, number_within, rank_by_count
@@ -120,15 +121,17 @@ def test_components_match_a_plain_search(spark, links):
     assert set(map(frozenset, found.values())) == {frozenset(distances_from(n, neighbours)) for n in neighbours}
 
 
-def test_nearest_seed_is_the_smallest_at_the_least_distance(spark, links):
+@pytest.mark.parametrize(("seed_spacing", "patience"), [(14, 15), (100, 1)], ids=["hop by hop", "by bypassing"])
+def test_nearest_seed_is_the_smallest_at_the_least_distance(spark, links, seed_spacing, patience):
+    links = [*links, *[("grid", n, n + step) for n in range(110) for step in (1, 10)]]
     neighbours = neighbours_of(links)
-    seeds = [node for node in neighbours if node[1] % 14 == 0]
+    seeds = [node for node in neighbours if node[1] % seed_spacing == 0]
     best = {}
     for seed in seeds:
         for node, hops in distances_from(seed, neighbours).items():
             best[node] = min(best.get(node, (hops, seed[1])), (hops, seed[1]))
     both_ways = graph.both_ways(as_edges(spark, links), ["scope"])
-    reached = graph.nearest_seeds(both_ways, table(spark, seeds, "scope string, node bigint"), ["scope"])
+    reached = nearest_seeds(both_ways, table(spark, seeds, "scope string, node bigint"), ["scope"], patience)
     assert rows_of(reached.select("scope", "node", "hops", "nearest")) == Counter((*k, *v) for k, v in best.items())
 
 
