@@ -108,7 +108,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Write a named query's result to a new folder."""
+    """Write a named query's result to a new folder. A query with fixed dates, or none, ignores the dates."""
     _write(args, _call(named_queries()[args.name], spark=spark, folder=args.records, dates=_dates(args)))
 
 

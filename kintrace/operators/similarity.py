@@ -94,6 +94,7 @@ def _pairs_within(buckets: DataFrame, tile_size: int) -> DataFrame:
     )
     left = tiled.toDF("signature", "tile_a", "tile_b", "id_a")
     right = tiled.toDF("signature", "tile_b", "tile_a", "id_b")
+    # A broadcast would leave all of a bucket's tiles in the task that read them.
     return (
         left.join(right.hint("merge"), ["signature", "tile_a", "tile_b"])
         .where(F.col("id_a") < F.col("id_b"))

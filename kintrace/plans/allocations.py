@@ -48,6 +48,7 @@ def worker_directory(records: Records) -> DataFrame:
     A voided name still serves if there is no other. Of two accounts with one id, the better named wins.
     """
     preference = [*NAME_PREFERENCE, "user_id"]
+    # Narrowing the names to staff first spares everyone else's a second shuffle.
     staff = records.user_account.select(PERSON_KEY).distinct().join(best_names(records.person_name), PERSON_KEY)
     accounts = skew_join(records.user_account, staff, PERSON_KEY).select(
         *WORKER_KEY, *preference, "username", full_name(*NAME_PARTS).alias("worker_name")

@@ -63,7 +63,7 @@ def result_facts(dates: ReportDates) -> dict[str, Fact]:
 
 
 def tracing_facts(dates: ReportDates) -> dict[str, Fact]:
-    """The latest offer, acceptance, card number and referral inside the reporting window."""
+    """The latest offer, acceptance, card number and referral in the window, even where its value is null."""
     in_window = on_days("obs_datetime", dates.start, dates.monitoring)
     return {
         "offer": _latest_value(codes.TEST_OFFERED, "value_coded", in_window),

@@ -23,6 +23,9 @@ from kintrace.plans.forms import form_answers
 from kintrace.schemas import CONTACT_KEY, PATIENT_KEY, PERSON_KEY
 from kintrace.sources.records import Records
 
+# What a link carries over from its index patient.
+_INDEX_COLUMNS = ("data_aceita", "data_testagem", "local_teste", "indexOrigemCi", "personIndexAge", "personIndexGender")
+
 
 class ObsDigest(NamedTuple):
     """All that the line list needs from the observation log."""
@@ -63,8 +66,7 @@ def _best_link_per_rule(links: DataFrame, rules: Mapping[str, eligibility.Rule])
         "relationship",
         F.col("relacionamentoComIndice").isNull().alias("unlabelled"),
         "relacionamentoComIndice",
-        *["data_aceita", "data_testagem", "local_teste", "indexOrigemCi"],
-        *["personIndexAge", "personIndexGender"],
+        *_INDEX_COLUMNS,
     )
     best = [F.min(F.when(rule.link, link)).alias(name) for name, rule in rules.items()]
     return links.groupBy(F.col("conviventePersonId").alias("person_id"), "us").agg(*best)

@@ -15,7 +15,20 @@ from kintrace.schemas import SOURCE_TABLES
 
 
 class Records:
-    """One DataFrame attribute per source table, such as `records.obs`. A table is opened on first use."""
+    """The source tables as attributes. A table is opened on first use, so a plan lists only the files it reads."""
+
+    obs: DataFrame
+    encounter: DataFrame
+    person: DataFrame
+    relationship: DataFrame
+    person_name: DataFrame
+    patient_identifier: DataFrame
+    person_address: DataFrame
+    person_attribute: DataFrame
+    cohort_member: DataFrame
+    user_account: DataFrame
+    facility: DataFrame
+    org_units: DataFrame
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
         self.table = cache(open_table)
