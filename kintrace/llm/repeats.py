@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kintrace.llm import blocks
@@ -27,7 +27,10 @@ from kintrace.llm.spans import bytes_between, bytes_outside, merged_spans, total
 from kintrace.operators.joins import skew_join
 from kintrace.storage.workspace import materialize
 
-_EXCERPTS = "doc_key struct<id: long, hash: long>, start long, end long, anchor long, content long, divisible boolean"
+_EXCERPTS = (
+    "doc_key struct<id: long, hash: long>, start long, end long, "
+    "anchor long, content long, periodic boolean, divisible boolean"
+)
 _EXCERPT_KEY = ["anchor", "content"]
 _SAMPLES_PER_ANCHOR = 16
 _FAMILIAR = np.iinfo(np.uint64).max
@@ -78,11 +81,11 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
 def _repeated_spans(texts: DataFrame, excerpts: DataFrame, rules: RepeatRules) -> DataFrame:
     """Spans, by `doc_key`, that together cover the repeated strings of `texts`, given all their excerpts."""
     excerpts = materialize(excerpts)
-    recurring = excerpts.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
+    recurring = excerpts.groupBy("anchor").agg(_may_match().alias("recurs")).where("recurs").select("anchor")
     excerpts = materialize(sparse_join(excerpts, materialize(recurring), "left_semi", key="anchor"))
     distinct = materialize(_distinct_excerpts(excerpts, rules))
 
-    bodies = _with_bytes(distinct.where("has_rival"), texts)
+    bodies = _with_bytes(distinct.where("indexed"), texts)
     whole = [F.lit(0).alias("first"), (F.col("end") - F.col("start")).alias("last")]
     matches = distinct.where(F.col("copies") > 1).select(*_EXCERPT_KEY, *whole)
     matches = matches.unionByName(_indexed_matches(bodies.where(~F.col("crowded")), rules))
@@ -92,15 +95,18 @@ def _repeated_spans(texts: DataFrame, excerpts: DataFrame, rules: RepeatRules) -
     return skew_join(excerpts, matches, _EXCERPT_KEY).select("doc_key", start.alias("start"), end.alias("end"))
 
 
+def _may_match() -> Column:
+    """Aggregate over an anchor's excerpts. A `periodic` one holds its anchor twice, and so may match itself."""
+    return (F.count("*") > 1) | F.bool_or("periodic")
+
+
 def _distinct_excerpts(excerpts: DataFrame, rules: RepeatRules) -> DataFrame:
-    """One place of each excerpt and its number of `copies`; whether it `has_rival`s, and its anchor is `crowded`."""
+    """One place of each excerpt and its number of `copies`; whether its anchor is `indexed`, and `crowded`."""
     place = F.min(F.struct("doc_key", "start", "end")).alias("place")
-    distinct = excerpts.groupBy(*_EXCERPT_KEY, "divisible").agg(F.count("*").alias("copies"), place)
+    distinct = excerpts.groupBy(*_EXCERPT_KEY, "periodic", "divisible").agg(F.count("*").alias("copies"), place)
     distinct = distinct.select("*", "place.*").drop("place")
-    has_rival, size = F.count("*") > 1, F.sum(F.col("end") - F.col("start"))
-    anchors = distinct.groupBy("anchor").agg(
-        has_rival.alias("has_rival"), (has_rival & F.every("divisible") & (size > rules.index_bytes)).alias("crowded")
-    )
+    crowded = _may_match() & F.every("divisible") & (F.sum(F.col("end") - F.col("start")) > rules.index_bytes)
+    anchors = distinct.groupBy("anchor").agg(_may_match().alias("indexed"), crowded.alias("crowded"))
     return skew_join(distinct, anchors, ["anchor"])
 
 
@@ -172,6 +178,8 @@ def _cut_batches(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> Itera
             crowds = np.zeros(len(rows), np.uint64)
         least = sliding_minima(grams, rules.min_length - rules.gram + 1)
         texts, starts, ends = _runs_of_windows(least, bounds, rules.min_length)
+        # If the least gram leaves the window and the excerpt goes on, the next window holds that gram as well.
+        leaving = np.flatnonzero(grams[: len(least)] == least)
         yield pa.record_batch(
             {
                 "doc_key": rows["doc_key"].take(texts),
@@ -179,6 +187,7 @@ def _cut_batches(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> Itera
                 "end": ends - bounds[texts],
                 "anchor": mix(least[starts] + crowds[texts]).view(np.int64),
                 "content": span_hashes(data, starts, ends - starts).view(np.int64),
+                "periodic": np.searchsorted(leaving, starts) < np.searchsorted(leaving, ends - rules.min_length),
                 "divisible": least[starts] != _FAMILIAR,
             }
         )
