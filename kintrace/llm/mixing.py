@@ -64,9 +64,10 @@ def mix_documents(docs: DataFrame, weights: DataFrame, rules: MixRules = MixRule
     word taken, and `n_chars`, if there is such a column, follows it. The plan is boiled down to one cut per source
     first, so that Spark need not shuffle the texts.
     """
-    spent = F.col("before") + F.col("size") > F.col("remainder")
-    cuts = _placed(docs, weights, rules).where(spent).groupBy("source", "epochs")
-    cuts = cuts.agg(F.min("draw").alias("cut"), F.max(F.col("remainder") - F.col("before")).alias("left"))
+    draws = _placed(docs, weights, rules).groupBy("source", "range", "draw", "epochs")
+    draws = draws.agg(F.max(F.col("remainder") - F.col("before")).alias("left"), F.sum("size").alias("size"))
+    beyond = draws.where(F.col("size") > F.col("left"))
+    cuts = beyond.groupBy("source", "epochs").agg(F.min("draw").alias("cut"), F.max("left").alias("left"))
     rows = docs.select(_source(), _draw(rules), whole_text(), F.struct("*").alias("row")).where(has_word(F.col("text")))
     rows = skew_join(rows, materialize(cuts), ["source"])
 
