@@ -1,10 +1,15 @@
-"""Joins whose left side may hold a hot key."""
+"""Joins whose left side may hold a hot key, and lookups of a few keys in a large table."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many keys are written into the filter of a scan.
+_LISTED_KEYS = 500
+# Parquet skips pages by each value of a list this short, but only by the least and the greatest of a longer one.
+_VALUES_PER_LIST = 10
+
 
 def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join so that adaptive execution can spread a hot key of `rows` over many tasks.
@@ -14,6 +19,43 @@ def skew_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     condition, an aggregation after the join fails the second, and the hot key lands in one task. Joining on
     a hash of the keys as well meets both. A lookup that Spark measures as small is still broadcast.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.xxhash64(*_in_common_types(rows, lookup, keys))
     left, right = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def _in_common_types(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Sequence[Column | str]:
+    """The keys in the types in which Spark would compare them, since equal values of two types hash differently."""
+    left, right = ({field.name.lower(): field.dataType for field in side.schema} for side in (rows, lookup))
+    if all(left.get(key.lower()) == right.get(key.lower()) for key in keys):
+        return keys
+    common = rows.select(*keys).union(lookup.select(*keys)).schema
+    return [F.col(field.name).cast(field.dataType) for field in common]
+
+
+class KeySet:
+    """The keys that a batch touches, for picking their rows out of large tables.
+
+    `keys` is a stored table with an id as its first column, and with `us`. Scans are told its `facilities` and, while
+    they are few, its ids, so that they skip the other files and pages. The rows picked are the same either way.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self._keys, id_column = keys, keys.columns[0]
+        listed = keys.select(id_column, "us").distinct().take(_LISTED_KEYS + 1)
+        few = len(listed) <= _LISTED_KEYS
+        self.facilities = {row.us for row in (listed if few else keys.select("us").distinct().collect())}
+        self._likely = F.col("us").isin(self.facilities)
+        if few:
+            self._likely &= _any_of(F.col(id_column), [row[0] for row in listed])
+
+    def pick(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return skew_join(rows.where(self._likely), self._keys, self._keys.columns, "left_semi")
+
+
+def _any_of(column: Column, values: Sequence) -> Column:
+    if len(values) <= _VALUES_PER_LIST:
+        return column.isin(values)
+    middle = len(values) // 2
+    return _any_of(column, values[:middle]) | _any_of(column, values[middle:])

@@ -49,15 +49,15 @@ def number_within(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnO
 
 
 def rank_by_count(rows: DataFrame, group: Sequence[str], count: str, name: str) -> DataFrame:
-    """Add `name`: 1 plus the number of rows in the group with a greater `count`.
+    """Add `name`: 1 plus the number of rows in the group with a greater `count`. Null is a group like any other.
 
     The window runs over distinct counts, of which there are fewer than the square root of twice their sum.
     """
-    rows = materialize(rows)
-    greater = Window.partitionBy(*group).orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
+    counted = materialize(rows).withColumn("_group", F.struct(*group))
+    greater = Window.partitionBy("_group").orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
     ranks = (
-        rows.groupBy(count, *group)
+        counted.groupBy(count, "_group")
         .agg(F.count("*").alias("_rows"))
-        .select(count, *group, (F.coalesce(F.sum("_rows").over(greater), F.lit(0)) + 1).alias(name))
+        .select(count, "_group", (F.coalesce(F.sum("_rows").over(greater), F.lit(0)) + 1).alias(name))
     )
-    return skew_join(rows, ranks, [count, *group]).select(*rows.columns, name)
+    return skew_join(counted, ranks, [count, "_group"]).select(*rows.columns, name)

@@ -8,8 +8,8 @@ from kintrace.storage.workspace import materialize
 
 # In shorter words, one changed letter makes another word rather than a slip.
 _MIN_LETTERS = 4
-# A spelling is taken for a slip if it occurs at most twice, or if a near one is ten times as common.
-_RARE, _OUTNUMBERED = 2, 10
+# A spelling is taken for a slip if a near one is this many times as common.
+_OUTNUMBERED = 10
 
 
 def usual_spellings(words: DataFrame) -> DataFrame:
@@ -26,6 +26,6 @@ def usual_spellings(words: DataFrame) -> DataFrame:
         stems.join(commonest.hint("merge"), "stem")
         .groupBy("word", "count")
         .agg(F.max(near).alias("near"))
-        .where((near["word"] != F.col("word")) & ((count <= _RARE) | (count * _OUTNUMBERED <= near["count"])))
+        .where(count * _OUTNUMBERED <= near["count"])
         .select("word", near["word"].alias("usual"))
     )

@@ -14,6 +14,7 @@ from kintrace.operators import graph
 from kintrace.operators.changes import compare
 from kintrace.operators.distances import nearest_seeds
 from kintrace.operators.forest import Forest
+from kintrace.operators.joins import KeySet, skew_join
 from kintrace.operators.latest import latest_per_key, latest_with_ties
 from kintrace.operators.numbering import number_rows, number_within, rank_by_count
 from kintrace.operators.shape import SchemaMismatch, conform, require_columns, stack
@@ -48,6 +49,26 @@ def test_equal_counts_share_a_rank(spark):
     assert rows_of(rank_by_count(rows, ["g"], "n", "rank")) == Counter([("a", 5, 1)] * 2 + [("a", 1, 3), ("b", 0, 1)])
 
 
+def test_null_is_ranked_as_a_group_of_its_own(spark):
+    rows = table(spark, [(None, 1), (None, 2), ("a", 1)], "g string, n bigint")
+    assert rows_of(rank_by_count(rows, ["g"], "n", "rank")) == Counter([(None, 1, 2), (None, 2, 1), ("a", 1, 1)])
+
+
+@pytest.mark.parametrize("other_type", ["bigint", "double", "decimal(20,0)", "string"])
+def test_a_skew_join_matches_keys_of_different_types_as_a_plain_join_does(spark, other_type):
+    rows = table(spark, [(n,) for n in (*range(5), None)], "id int")
+    lookup = spark.range(3, 9).select(F.col("id").cast(other_type), F.lit("found").alias("note"))
+    assert rows_of(skew_join(rows, lookup, ["id"])) == Counter([(3, "found"), (4, "found")])
+
+
+@pytest.mark.parametrize("count", [0, 3, 40, 700])
+def test_a_key_set_picks_the_same_rows_however_many_keys_it_has(spark, count):
+    rows = [(n, us) for n in range(1000) for us in "abc"]
+    keys = Random(count).sample([row for row in rows if row[1] != "c"], count)
+    picked = KeySet(table(spark, keys * 2, "id long, us string")).pick(table(spark, rows, "id long, us string"))
+    assert rows_of(picked) == Counter(keys)
+
+
 def test_spells_run_across_days_and_change_within_them(spark, as_if_large):
     random, events, expected = Random(2), [], Counter()
     for key in range(30):
@@ -207,3 +228,8 @@ def test_rare_slips_are_corrected_but_common_and_short_words_are_not(spark):
     words = ["maria"] * 30 + ["marta"] * 20 + ["ana"] * 30 + ["ama", "olivia", *slips]
     corrected = usual_spellings(table(spark, [(word,) for word in words], "word string"))
     assert rows_of(corrected) == Counter((slip, "maria") for slip in slips)
+
+
+@pytest.mark.parametrize("copies", [1, 3])
+def test_equally_rare_spellings_both_stay_at_any_size(spark, copies):
+    assert usual_spellings(table(spark, [("marta",), ("marte",), ("marte",)] * copies, "word string")).isEmpty()
