@@ -5,6 +5,8 @@ Every pair of records is weighed, yet no pair is ever formed. Records that agree
 sizes counts the pairs of every pattern exactly, which is all that the model needs to learn. Two classes match if
 the block's fields are enough evidence even when all their other fields disagree. Their records are then tied to
 one record of each class, so a block of any size adds one link per record.
+
+Every standing address, phone and card is compared, and two records agree on a field if they share any of its values.
 """
 
 from functools import reduce
@@ -18,7 +20,7 @@ from kintrace import schemas
 from kintrace.functions.observations import stands
 from kintrace.functions.text import card_key, match_key
 from kintrace.identity.masters import with_identities
-from kintrace.identity.match_model import MatchModel, exact_patterns
+from kintrace.identity.match_model import MatchModel, Pattern, exact_patterns, trust
 from kintrace.operators.joins import skew_join
 from kintrace.operators.shape import small_table, stack
 from kintrace.operators.spelling import usual_spellings
@@ -31,10 +33,9 @@ FIELDS = (*NAME_PARTS, "birthdate", "address", "phone", "card")
 
 # Clerks enter this for a birthdate they do not know.
 _UNKNOWN_BIRTHDATE = "1900-01-01"
-# A value that more records than this hold may be a placeholder, such as the clinic's own phone. A name or a
-# birthdate is shared by chance as well, and must also be held by this share of everyone.
-_PLACEHOLDER_RECORDS, _PLACEHOLDER_SHARE = 50, 0.05
-_SHARED_BY_CHANCE = (*NAME_PARTS, "birthdate")
+# A record has one value at most of the first fields. Of the rest it may have several, which strangers seldom share.
+_TRAITS, _LOCATORS = FIELDS[:4], FIELDS[4:]
+_BIT = {field: 1 << number for number, field in enumerate(FIELDS)}
 
 _CLASS = ["block", "agreeing", "present"]
 
@@ -74,80 +75,137 @@ def _field_values(records: Records) -> DataFrame:
     return stack(texts).select(*PERSON_KEY, "field", F.xxhash64("field", "text").alias("value"))
 
 
-def _is_placeholder(people: int) -> Column:
-    by_chance = F.col("field").isin(*map(FIELDS.index, _SHARED_BY_CHANCE))
-    limit = F.greatest(F.lit(_PLACEHOLDER_RECORDS), F.when(by_chance, int(_PLACEHOLDER_SHARE * people)))
-    return F.coalesce(F.col("count") > limit, F.lit(False))
-
-
-def _profiles(records: Records) -> DataFrame:
-    """Per person, the fields `present`, and for each field the value that most others hold too, if any do.
+def _shared_values(held: DataFrame) -> DataFrame:
+    """Each `node` with the `field`, `value` and number of `holders` of the values that it shares with anyone.
 
-    Placeholders count as missing. Otherwise the model would learn that the many who share them are one person.
+    Values of one field with the very same holders are taken as one, so two records with two phones in common count as
+    one pair.
     """
-    held = materialize(_field_values(records).distinct())
-    shared = held.groupBy("value").count().where(F.col("count") > 1)
-    commonest = [
-        F.max(F.when((F.col("field") == number) & F.col("count").isNotNull(), F.struct("count", "value")))["value"]
-        for number in range(len(FIELDS))
-    ]
-    return (
-        skew_join(held, shared, ["value"], "left")
-        .where(~_is_placeholder(records.person.count()))
-        .groupBy(PERSON_KEY)
-        .agg(
-            F.bit_or(F.expr("shiftleft(1, field)")).alias("present"),
-            *[value.alias(field) for value, field in zip(commonest, FIELDS)],
-        )
-        .join(records.person, PERSON_KEY, "left_semi")
+    holders = F.xxhash64("field", F.bit_xor(F.xxhash64("node"))).alias("holder_set")
+    values = held.groupBy("value", "field").agg(F.count("*").alias("holders"), holders).where(F.col("holders") > 1)
+    shared = skew_join(held, values, ["value", "field"])
+    return shared.select("node", "field", F.col("holder_set").alias("value"), "holders").distinct()
+
+
+def _profiles(held: DataFrame, shared: DataFrame) -> DataFrame:
+    """Per record: the fields `present`, each shared trait's value and holders, and how many locators it shares."""
+    of_field = {field: F.col("field") == number for number, field in enumerate(FIELDS)}
+    sharing = shared.groupBy("node").agg(
+        *[F.max(F.when(of_field[field], F.struct("value", "holders"))).alias(field) for field in _TRAITS],
+        F.struct(*[F.count_if(of_field[field]).alias(field) for field in _LOCATORS]).alias("locators"),
     )
+    present = held.groupBy("node").agg(F.bit_or(F.expr("shiftleft(1, field)")).alias("present"))
+    return present.join(sharing, "node", "left")
+
 
+def _also_sharing(members: DataFrame, shared: DataFrame, field: str) -> DataFrame:
+    """The members of the blocks, of two records or more, that share a value of one more locator.
 
-def _memberships(profiles: DataFrame) -> DataFrame:
-    """Each record once per set of fields on which it could agree with someone, the empty set included."""
-    bits = {field: 1 << number for number, field in enumerate(FIELDS)}
-    shareable = reduce(add, (F.when(F.col(field).isNull(), 0).otherwise(bit) for field, bit in bits.items()))
-    agreeing = F.col("agreeing")
-    block = F.xxhash64(*[F.when(agreeing.bitwiseAND(bit) > 0, F.col(field)) for field, bit in bits.items()])
+    A block's member with the most such values is looked up under the others' values instead of listing its own. So a
+    catch-all record never has all its cards paired with all its phones.
+    """
+    values = shared.where(F.col("field") == FIELDS.index(field)).drop("field")
+    members = members.where(F.col(f"profile.locators.{field}") > 0)
+    richest = F.max(F.struct(f"profile.locators.{field}", "profile"))["profile"].alias("richest")
+    others = skew_join(members, members.groupBy("block").agg(richest), ["block"])
+    others = others.withColumns({"node": F.col("profile.node"), "richest_node": F.col("richest.node")})
+    others = skew_join(others.where(F.col("node") != F.col("richest.node")), values, ["node"])
+    matched = values.select(F.col("node").alias("richest_node"), "value", F.lit(True).alias("richest_has_it"))
+    others = skew_join(others, matched, ["richest_node", "value"], "left")
+    narrower = {
+        "block": F.xxhash64("block", "value"),
+        "profile": F.explode(F.array_compact(F.array("profile", F.when(F.col("richest_has_it"), F.col("richest"))))),
+        field: F.col("holders"),
+    }
+    columns = [narrower.get(name, F.col(name)).alias(name) for name in members.columns]
+    narrowed = materialize(others.select(columns).distinct())
+    company = narrowed.groupBy("block").count().where(F.col("count") > 1)
+    return skew_join(narrowed, company, ["block"], "left_semi")
+
+
+def _memberships(held: DataFrame) -> DataFrame:
+    """Each record once per combination of values that it could share with someone, the empty one included.
+
+    A column per field gives the holders of the combination's value, or null if it has none of that field.
+    """
+    shared = materialize(_shared_values(held))
+    profiles = materialize(_profiles(held, shared))
+    members = profiles.select(F.lit(0).cast("long").alias("block"), F.struct("*").alias("profile"))
+    members = members.withColumns(dict.fromkeys(_LOCATORS, F.lit(None).cast("long")))
+    for field in _LOCATORS:
+        members = stack([members, materialize(_also_sharing(members, shared, field))])
+
+    def bits(columns: dict[str, Column]) -> Column:
+        return reduce(add, (F.when(column.isNull(), 0).otherwise(_BIT[field]) for field, column in columns.items()))
+
+    shareable, subset = bits({field: F.col("profile")[field] for field in _TRAITS}), F.col("subset")
+    chosen = {field: F.when(subset.bitwiseAND(_BIT[field]) > 0, F.col("profile")[field]) for field in _TRAITS}
     return (
-        profiles.withColumn("shareable", shareable)
-        .withColumn("agreeing", F.explode(F.sequence(F.lit(0), "shareable")))
-        .where(agreeing.bitwiseAND(F.col("shareable")) == agreeing)
-        .select(block.alias("block"), "agreeing", "present", F.struct("us", "person_id").alias("node"))
+        members.withColumn("subset", F.explode(F.sequence(F.lit(0), shareable)))
+        .where(subset.bitwiseAND(shareable) == subset)
+        .select(
+            F.xxhash64("block", *[trait["value"] for trait in chosen.values()]).alias("block"),
+            (subset + bits({field: F.col(field) for field in _LOCATORS})).alias("agreeing"),
+            "profile.present",
+            "profile.node",
+            *[trait["holders"].alias(field) for field, trait in chosen.items()],
+            *_LOCATORS,
+        )
     )
 
 
 def _class_meetings(memberships: DataFrame) -> DataFrame:
     """Each class with each class of its block: the fields both have, and their number of ordered record pairs.
 
-    A block has at most one class per subset of the fields, however many records it holds.
+    A block has at most one class per subset of the fields, however many `records` it holds.
     """
-    classes = memberships.groupBy(_CLASS).agg(F.count("*").alias("size"))
-    others = classes.toDF("block", "agreeing", "other_present", "other_size")
-    itself = (F.col("present") == F.col("other_present")).cast("long")
+    classes = memberships.groupBy(*_CLASS, *FIELDS).agg(F.count("*").alias("size"))
+    blocks = classes.groupBy("block", "agreeing", *FIELDS).agg(
+        F.sum("size").alias("records"), F.collect_list(F.struct("present", "size")).alias("classes")
+    )
+    itself = (F.col("present") == F.col("other.present")).cast("long")
     return (
-        classes.join(others.hint("merge"), ["block", "agreeing"])
-        .where(F.col("other_size") > itself)
+        blocks.where(F.col("records") > 1)
+        .select("*", F.inline("classes"))
+        .withColumn("other", F.explode("classes"))
+        .where(F.col("other.size") > itself)
         .select(
             *_CLASS,
-            "other_present",
-            F.col("present").bitwiseAND(F.col("other_present")).alias("both_present"),
-            (F.col("size").cast("decimal(18,0)") * (F.col("other_size") - itself)).alias("pairs"),
+            *FIELDS,
+            "records",
+            F.col("other.present").alias("other_present"),
+            F.col("present").bitwiseAND(F.col("other.present")).alias("both_present"),
+            (F.col("size").cast("decimal(18,0)") * (F.col("other.size") - itself)).alias("pairs"),
         )
     )
 
 
+def _pair_counts(meetings: DataFrame) -> tuple[dict[Pattern, int], dict[Pattern, float]]:
+    """The number of pairs with each pattern, and how many of them to learn from.
+
+    Strangers do share a single trait. But where a crowd shares several, or a locator, its pairs would teach the model
+    that placeholders make one person. They count only as far as the crowd is trusted.
+    """
+    trusted = F.col("pairs") * trust(F.greatest("records", *_LOCATORS))
+    totals = meetings.groupBy("agreeing", "both_present").agg(F.sum("pairs"), F.sum(trusted)).collect()
+    at_least = {(agreeing, present): int(pairs) // 2 for agreeing, present, pairs, _ in totals}
+    counts = exact_patterns(at_least, len(FIELDS))
+    by_chance = {0, *(_BIT[field] for field in _TRAITS)}
+    limits = {(agreeing, present): pairs / 2 for agreeing, present, _, pairs in totals if agreeing not in by_chance}
+    return counts, {pattern: max(min(pairs, limits.get(pattern, pairs)), 0) for pattern, pairs in counts.items()}
+
+
 class Linkage:
     """A match model learned from all pairs of person records, and the identities that it implies."""
 
     def __init__(self, records: Records):
         self._people = records.person.select("us", "person_id")
-        self._memberships = _memberships(materialize(_profiles(records)))
+        values = skew_join(_field_values(records), self._people, PERSON_KEY, "left_semi")
+        held = materialize(values.select(F.struct("us", "person_id").alias("node"), "field", "value").distinct())
+        self._memberships = _memberships(held)
         self._meetings = materialize(_class_meetings(self._memberships))
-        totals = self._meetings.groupBy("agreeing", "both_present").agg(F.sum("pairs")).collect()
-        at_least = {(agreeing, present): int(ordered) // 2 for agreeing, present, ordered in totals}
-        self.pairs_per_pattern = exact_patterns(at_least, len(FIELDS))
-        self.model = MatchModel.fit(self.pairs_per_pattern, len(FIELDS))
+        self.pairs_per_pattern, instructive = _pair_counts(self._meetings)
+        self.model = MatchModel.fit(instructive, len(FIELDS))
 
     def field_weights(self) -> DataFrame:
         """Per field, how often it agrees for one person and by chance, and the evidence that gives, in bits."""
@@ -158,9 +216,12 @@ class Linkage:
 
     def identities(self, threshold: float = 0.9) -> DataFrame:
         """Every person record with its identity, and the probability of its best link if it has one."""
-        matched = self._meetings.join(self._matching_patterns(threshold), ["agreeing", "both_present"])
+        holders, people = [F.col(field) for field in FIELDS], self._people.count()
+        probability = self.model.probability_in_block(holders, F.col("both_present"), F.col("records"), people)
+        matched = self._meetings.withColumn("probability", probability).drop(*FIELDS)
+        matched = matched.where((F.col("agreeing") > 0) & (F.col("probability") >= threshold))
         best = materialize(matched.groupBy(_CLASS).agg(F.max("probability").alias("probability")))
-        members = materialize(skew_join(self._memberships, best, _CLASS))
+        members = materialize(skew_join(self._memberships.drop(*FIELDS), best, _CLASS))
         heads = members.groupBy(_CLASS).agg(F.min("node").alias("neighbour"))
         other_heads = heads.toDF("block", "agreeing", "other_present", "node")
         links = stack(
@@ -173,12 +234,3 @@ class Linkage:
         confidence = members.groupBy("node.person_id", "node.us").agg(F.max("probability").alias("match_probability"))
         identified = with_identities(self._people, links, "person_id")
         return identified.join(confidence, PERSON_KEY, "left").select(*identified.columns, "match_probability")
-
-    def _matching_patterns(self, threshold: float) -> DataFrame:
-        patterns = list(self.pairs_per_pattern)
-        scored = zip(patterns, self.model.probabilities(patterns))
-        return small_table(
-            self._people.sparkSession,
-            [(*pattern, probability) for pattern, probability in scored if pattern[0] and probability >= threshold],
-            schemas.columns(agreeing=schemas.INT, both_present=schemas.INT, probability=DoubleType()),
-        )

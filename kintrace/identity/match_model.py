@@ -3,6 +3,9 @@
 A pair's *pattern* is two sets of fields, held as bits: those on which it agrees, and those that both records
 have. A field that either lacks says nothing. The model is fitted to the number of pairs per pattern, a summary
 whose size depends on the number of fields alone.
+
+One person has only a few records, so values that many records share are a common name or a placeholder. Their
+evidence therefore fades with the number of records that share them, smoothly and whatever the size of the table.
 """
 
 from __future__ import annotations
@@ -11,15 +14,24 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 Pattern = tuple[int, int]
 
 _ITERATIONS = 200
 # Where the data is too thin to say, one person's records are taken to agree this often, as if seen in ten pairs.
 _ASSUMED_AGREEMENT, _ASSUMED_PAIRS = 0.8, 10.0
+# This many records with the same values are as likely to be strangers as to be one person.
+_DOUBTFUL_CROWD = 12
+
 
+def trust(records: Column | float) -> Column | float:
+    """The chance that so many records which share values can be one person's: 0.99 for five, and 0.01 for 26."""
+    return 1 / (1 + (records / _DOUBTFUL_CROWD) ** 6)
 
-def exact_patterns(at_least: Mapping[Pattern, int], fields: int) -> dict[Pattern, int]:
+
+def exact_patterns(at_least: Mapping[Pattern, float], fields: int) -> dict[Pattern, float]:
     """Turn counts of pairs that agree on at least some fields into counts for exactly those fields."""
     counts = dict(at_least)
     for bit in (1 << field for field in range(fields)):
@@ -49,7 +61,7 @@ class MatchModel:
     chance: np.ndarray
 
     @classmethod
-    def fit(cls, counts: Mapping[Pattern, int], fields: int) -> MatchModel:
+    def fit(cls, counts: Mapping[Pattern, float], fields: int) -> MatchModel:
         """Expectation-maximisation, starting from about one second registration in twenty."""
         patterns = sorted(counts)
         pairs = np.array([counts[pattern] for pattern in patterns], dtype=float)
@@ -76,3 +88,19 @@ class MatchModel:
         for_match, against = self.weights()
         log_odds = np.log2(self.prior / (1 - self.prior)) + agreeing @ for_match + (present - agreeing) @ against
         return 1 / (1 + np.exp2(-log_odds))
+
+    def probability_in_block(
+        self, holders: Sequence[Column], both_present: Column, size: Column, people: int
+    ) -> Column:
+        """Like `probabilities`, for two of the `size` records that share some values, out of all `people`.
+
+        Per field, `holders` is the number of records that have the shared value, or null if none is shared. Those of
+        them that must be strangers show how easily that very value agrees by chance.
+        """
+        log_odds = F.lit(float(np.log2(self.prior / (1 - self.prior))))
+        measures = zip(holders, self.same.tolist(), self.chance.tolist(), self.weights()[1].tolist())
+        for field, (sharing, same, chance, against) in enumerate(measures):
+            by_chance = F.greatest(F.lit(chance), (sharing - 1) * (1 - trust(sharing)) / max(people, 1))
+            for_match = F.greatest(F.log2(same / by_chance), F.lit(0))
+            log_odds += F.when(sharing.isNotNull(), for_match).otherwise(against * F.getbit(both_present, F.lit(field)))
+        return trust(size) / (1 + F.pow(2, -log_odds))

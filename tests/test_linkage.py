@@ -10,6 +10,7 @@ import pytest
 
 from kintrace import codes, read_records
 from kintrace.identity.linkage import FIELDS, Linkage
+from kintrace.identity.match_model import trust
 from kintrace.plans.people import NAME_PARTS
 from tests.clinic import Clinic, write_records
 
@@ -86,9 +87,25 @@ def test_pattern_counts_equal_those_of_comparing_all_pairs(linkage, patterns):
 
 
 def test_identities_equal_those_of_scoring_all_pairs(linkage, patterns, registrations, masters):
+    model, holders = linkage.model, defaultdict(set)
+    for record, (_, entered) in registrations.items():
+        for number, field in enumerate(FIELDS):
+            holders[number, entered[field]].add(record)
+
+    def probability(record: tuple, agreeing: int, present: int) -> float:
+        odds, block = model.prior / (1 - model.prior), set(registrations)
+        for number, (field, same, chance) in enumerate(zip(FIELDS, model.same, model.chance)):
+            sharing = holders[number, registrations[record][1][field]]
+            if agreeing >> number & 1:
+                strangers = (len(sharing) - 1) * (1 - trust(len(sharing)))
+                odds, block = odds * max(same / max(chance, strangers / len(registrations)), 1), block & sharing
+            elif present >> number & 1:
+                odds *= (1 - same) / (1 - chance)
+        return trust(len(block)) * odds / (1 + odds)
+
     expected = {record: record for record in registrations}
-    for (a, b), probability in zip(patterns, linkage.model.probabilities(list(patterns.values()))):
-        if probability >= 0.9:
+    for (a, b), (agreeing, present) in patterns.items():
+        if any(probability(a, part, present) >= 0.9 for part in range(1, agreeing + 1) if part & agreeing == part):
             kept, merged = sorted([expected[a], expected[b]])
             expected = {record: kept if master == merged else master for record, master in expected.items()}
     assert masters == expected
@@ -108,14 +125,39 @@ def test_the_model_recovers_how_often_fields_agree(linkage):
     assert learned.agreement_weight[["given_name", "birthdate", "card"]].is_monotonic_increasing
 
 
-def test_walk_ins_entered_under_the_same_placeholders_stay_apart(spark, tmp_path, clinics):
-    walk_ins = Clinic("c")
-    for person in range(400):
-        walk_ins.person(person, "1990-01-01").add("person_name", person_id=person, given_name="Desconhecido")
-        walk_ins.add("patient_identifier", patient_id=person, identifier="123")
-    identities = Linkage(read_records(spark, write_records(tmp_path, [*clinics, walk_ins]))).identities().collect()
-    assert {row.records for row in identities if row.us == "c"} == {1}
-    assert sum(row.records > 1 for row in identities) >= 1.5 * REGISTERED_AGAIN
+def awkward_cases() -> list[Clinic]:
+    """Walk-ins under placeholders, crowds that share a card and a phone, and a record with many cards and phones."""
+    cases = {us: Clinic(us) for us in ("400 walk-ins", "60 walk-ins", "50 holders", "51 holders", "3 holders", "cards")}
+
+    def with_card_and_phone(clinic: Clinic, person: int, number: str) -> None:
+        clinic.add("patient_identifier", patient_id=person, identifier=f"made-up {number}")
+        clinic.add("person_attribute", person_id=person, person_attribute_type_id=9, value=f"5550{number}")
+
+    for count, born in ((400, "1990-01-01"), (60, "1980-01-01")):
+        for person in range(count):
+            walk_ins = cases[f"{count} walk-ins"].person(person, born)
+            walk_ins.add("person_name", person_id=person, given_name="Desconhecido" if count == 400 else "Anonimo")
+            walk_ins.add("patient_identifier", patient_id=person, identifier="123" if count == 400 else "999")
+    for count in (3, 50, 51):
+        for person in range(count):
+            with_card_and_phone(cases[f"{count} holders"].person(person, None), person, f"{count:03}")
+    for person, numbers in enumerate([["701"], ["702"], [str(number) for number in range(700, 760)]]):
+        cases["cards"].person(person, None)
+        for number in numbers:
+            with_card_and_phone(cases["cards"], person, number)
+    return list(cases.values())
+
+
+@pytest.mark.parametrize("on_top_of_the_sample", [False, True])
+def test_crowds_stay_apart_and_every_card_counts_at_any_size(spark, tmp_path, clinics, sample, on_top_of_the_sample):
+    folder = write_records(tmp_path, [*clinics, *awkward_cases()], sample("sf0.1") if on_top_of_the_sample else None)
+    sizes = defaultdict(list)
+    for us, records in Linkage(read_records(spark, folder)).identities().select("us", "records").collect():
+        sizes[us].append(records)
+    for crowd in ("400 walk-ins", "60 walk-ins", "50 holders", "51 holders"):
+        assert set(sizes[crowd]) == {1}
+    assert sizes["3 holders"] == sizes["cards"] == [3, 3, 3]
+    assert sum(records > 1 for records in sizes["a"] + sizes["b"]) >= 1.5 * REGISTERED_AGAIN
 
 
 def test_people_about_whom_nothing_is_known_stay_apart(spark, tmp_path):
