@@ -16,7 +16,8 @@ class SharedPath:
         self._spark = spark
         self._location = str(location).rstrip("/")
         self._path = spark._jvm.org.apache.hadoop.fs.Path(self._location)
-        self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._system = self._path.getFileSystem(self._settings)
 
     def __str__(self) -> str:
         return self._location
@@ -43,6 +44,16 @@ class SharedPath:
         finally:
             stream.close()
 
+    def parquet_columns(self) -> list[str]:
+        """The names of the columns that a Parquet file really has, from its footer."""
+        parquet = self._spark._jvm.org.apache.parquet.hadoop
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(self._path, self._settings))
+        try:
+            schema = reader.getFileMetaData().getSchema()
+            return [schema.getFieldName(number) for number in range(schema.getFieldCount())]
+        finally:
+            reader.close()
+
     def create_text(self, text: str) -> None:
         """Write a new small file that appears whole or not at all."""
         draft = SharedPath(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
@@ -61,6 +72,10 @@ class SharedPath:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    def remove(self) -> None:
+        """Remove a folder with its content. This is only for folders that the caller itself made in this run."""
+        self._system.delete(self._path, True)
+
     def new_temporary_folder(self, prefix: str) -> SharedPath:
         """Make a uniquely named subfolder. That subfolder alone is removed when the application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
@@ -76,4 +91,4 @@ class SharedPath:
         try:
             yield folder
         finally:
-            self._system.delete(folder._path, True)
+            folder.remove()

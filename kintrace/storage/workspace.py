@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,15 +17,19 @@ _scope: ContextVar[SharedPath | None] = ContextVar("scratch_scope", default=None
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only a single-machine session may go without."""
+    """The folder that the session names for checkpoints. Only a session inside one process may go without."""
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can read and write")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="kintrace-"))
-    return context.getCheckpointDir()
+    return _private_local_folder()
+
+
+@cache
+def _private_local_folder() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='kintrace-')}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

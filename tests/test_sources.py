@@ -1,17 +1,22 @@
 """Text dumps, drifted extracts and the tolerant ingest."""
 
 from collections import Counter
+from collections.abc import Sequence
 from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from kintrace import schemas
+from kintrace.operators.shape import SchemaMismatch, conform
 from kintrace.sources.delimited import WHOLE_LINE, load_delimited, parse_delimited, write_delimited
 from kintrace.sources.extracts import read_extracts, read_org_units
 from kintrace.sources.ingest import folder_source, ingest
 from kintrace.sources.records import read_records
+from kintrace.storage.database import Database
 from tests.clinic import Clinic, as_arrow, day
 from tests.comparison import rows_of, table
 from tests.messy import messy_clinics
@@ -60,9 +65,9 @@ def test_org_units_can_be_kept_as_text(spark, tmp_path):
     assert rows_of(read_org_units(spark, str(tmp_path / "units.csv"))) == Counter([("a ", "Vale, Alto"), ("b", None)])
 
 
-def deliver(clinic: Clinic, folder: Path) -> Path:
+def deliver(clinic: Clinic, folder: Path, tables: Sequence[str] = TABLES) -> Path:
     folder.mkdir()
-    for name in TABLES:
+    for name in tables:
         pq.write_table(as_arrow(name, clinic.rows[name]).drop(["us"]), folder / f"{name}.parquet")
     return folder
 
@@ -86,6 +91,56 @@ def test_a_facility_is_staged_with_all_its_tables_or_none(spark, tmp_path, messy
     assert {path.stem for path in (tmp_path / "staging").iterdir()} == {*TABLES, "ingest_log"}
 
 
+def test_one_file_without_a_column_fails_its_facility_but_a_column_of_nulls_does_not(spark, tmp_path):
+    names = ("birthdate", "value_coded", "nulls")
+    clinics = {us: Clinic(us).couple(born=(None, None)) for us in names}
+    folders = {us: deliver(clinic, tmp_path / us) for us, clinic in clinics.items()}
+    for name, column in zip(TABLES, names):
+        rows, files = as_arrow(name, clinics[column].rows[name]), tmp_path / f"{column} in parts" / f"{name}.parquet"
+        folders[column] = deliver(clinics[column], files.parent, [other for other in TABLES if other != name])
+        files.mkdir()
+        for number, part in enumerate([rows, rows.drop([column]), rows]):
+            pq.write_table(part, files / f"{number}.parquet")
+
+    sources = {us: folder_source(spark, str(path)) for us, path in folders.items()}
+    staged = ingest(spark, sources, str(tmp_path / "staging"), TABLES)
+
+    assert staged.failures == {column: f"{name}: {column} is missing" for name, column in zip(TABLES, names)}
+    assert {row.us for name in TABLES for row in staged.records.table(name).collect()} == {"nulls"}
+    with pytest.raises(SchemaMismatch, match="birthdate is missing"):
+        read_records(spark, str(folders["birthdate"])).table("person")
+
+
+def test_a_partition_column_counts_as_present(spark, tmp_path, messy_folder):
+    people = read_records(spark, messy_folder).person
+    people.write.partitionBy("patient_voided").parquet(str(tmp_path / "person.parquet"))
+    assert rows_of(read_records(spark, str(tmp_path)).person) == rows_of(people)
+
+
+def test_a_failing_staging_folder_stops_the_ingest_and_is_no_facilitys_fault(spark, tmp_path, monkeypatch):
+    def refuse(writer, path):
+        raise PySparkException("made-up failure: the disk is full")
+
+    sources = {"healthy": folder_source(spark, str(deliver(Clinic("healthy").couple(), tmp_path / "source")))}
+    monkeypatch.setattr(DataFrameWriter, "parquet", refuse)
+    with pytest.raises(PySparkException, match="disk is full"):
+        ingest(spark, sources, str(tmp_path / "staging"), TABLES)
+
+
+def test_error_texts_quote_neither_values_nor_passwords(spark, tmp_path):
+    # The name and the password are made up for this test.
+    def unreadable_value(name):
+        rows = table(spark, [(1, "Confidential Name")], "person_id long, birthdate string")
+        return conform(rows, schemas.at_source(name))
+
+    def locked_database(name):
+        return Database(spark, "jdbc:derby:memory:absent;password=hunter2").read(name, schemas.at_source(name))
+
+    staged = ingest(spark, {"value": unreadable_value, "database": locked_database}, str(tmp_path), ["person"])
+    assert "CAST_INVALID_INPUT" in staged.failures["value"] and "SQLException" in staged.failures["database"]
+    assert not any(secret in str(staged.failures) for secret in ("Confidential", "hunter2"))
+
+
 def test_ingest_survives_the_loss_of_all_sources_and_never_reuses_a_folder(spark, tmp_path):
     sources, staging = {"gone": folder_source(spark, str(tmp_path / "gone"))}, str(tmp_path / "staging")
     assert ingest(spark, sources, staging, TABLES).records.obs.isEmpty()
