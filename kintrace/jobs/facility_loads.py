@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kintrace import schemas
 from kintrace.dates import ReportDates
 from kintrace.jobs.report_run import with_load_time
-from kintrace.operators.shape import small_table
+from kintrace.operators.shape import empty_table, small_table
 from kintrace.plans.report import report_rows
 from kintrace.sources.records import Records
 from kintrace.storage.versioned import Version, VersionedTable
@@ -32,16 +32,27 @@ def _stamped_rows(records: Records, dates: ReportDates, attempt: int = 1) -> Dat
     return with_load_time(report_rows(records, dates)).withColumns(stamps)
 
 
+def _named(table: VersionedTable, facilities: Collection[str]) -> DataFrame:
+    return small_table(table.spark, [(name,) for name in facilities], schemas.columns(us=schemas.TEXT))
+
+
 def _stage(
     table: VersionedTable, records: Records, dates: ReportDates, facilities: Collection[str], attempt: int = 1
 ) -> Version:
-    names = small_table(table.spark, [(name,) for name in facilities], schemas.columns(us=schemas.TEXT))
-    return table.stage_update(_stamped_rows(records.of_facilities(facilities), dates, attempt), cleared=names)
+    rows = _stamped_rows(records.of_facilities(facilities), dates, attempt)
+    return table.stage_update(rows, cleared=_named(table, facilities))
+
+
+def stage_all_facilities(table: VersionedTable, records: Records, dates: ReportDates) -> Version:
+    """Write one run's rows, to become the whole table when the returned version is committed."""
+    return table.stage_replacement(_stamped_rows(records, dates))
 
 
 def load_all_facilities(table: VersionedTable, records: Records, dates: ReportDates) -> None:
-    """Make one run's rows the whole table."""
-    table.replace(_stamped_rows(records, dates))
+    """Make one run's rows the whole table, unless it finds none."""
+    staged = stage_all_facilities(table, records, dates)
+    if staged.folders:
+        table.commit(staged)
 
 
 def reload_facilities(
@@ -80,7 +91,9 @@ class Attempt:
             self._table.commit(self.write(facilities), finished=[*self._table.note("finished"), *facilities])
 
     def finish_all(self, facilities_per_step: int = 10) -> None:
-        """Finish whatever is left. A stop loses at most one step's work."""
+        """Finish whatever is left, then clear facilities that are no longer listed. A stop loses one step at most."""
         remaining = self.unfinished()
         for first in range(0, len(remaining), facilities_per_step):
             self.finish(remaining[first : first + facilities_per_step])
+        if departed := self._table.facilities() - set(self._records.facility_names()):
+            self._table.update(empty_table(self._table.spark, FACILITY_REPORT), _named(self._table, departed))

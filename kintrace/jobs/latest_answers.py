@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kintrace import schemas
 from kintrace.functions.calendar import on_days
 from kintrace.functions.observations import greatest_row, stood_on
-from kintrace.operators.joins import skew_join
+from kintrace.operators.joins import KeySet
 from kintrace.operators.latest import latest_per_key
 from kintrace.storage.versioned import VersionedTable
 from kintrace.storage.workspace import materialize
@@ -48,17 +48,18 @@ def bring_up_to(table: VersionedTable, obs: DataFrame, day: date) -> None:
     if recorded is None:
         table.replace(_latest_on(obs, day).withColumn("changed_on", F.lit(day)), applied_through=str(day))
     elif date.fromisoformat(recorded) < day:
-        winners, withdrawn = _changes(table.read(), obs, date.fromisoformat(recorded), day)
+        winners, withdrawn = _changes(table, obs, date.fromisoformat(recorded), day)
         table.update(winners.withColumn("changed_on", F.lit(day)), cleared=withdrawn, applied_through=str(day))
 
 
-def _changes(stored: DataFrame, obs: DataFrame, since: date, day: date) -> tuple[DataFrame, DataFrame]:
+def _changes(table: VersionedTable, obs: DataFrame, since: date, day: date) -> tuple[DataFrame, DataFrame]:
     """The rows to write, and the keys whose stored answer was voided.
 
-    A new entry only has to beat the stored row. History is searched just for the keys that lost that row.
+    A new entry only has to beat the stored row. History is searched just for the keys that lost that row. Both
+    scans are told those keys, so they skip the other facilities and people.
     """
     first = since + timedelta(days=1)
-    batch = (
+    batch = materialize(
         obs.where(on_days("date_created", first, day) | on_days("date_voided", first, day))
         .where(stood_on(since) != stood_on(day))
         .groupBy(KEY)
@@ -71,11 +72,12 @@ def _changes(stored: DataFrame, obs: DataFrame, since: date, day: date) -> tuple
     # The stored row was the latest that stood, so if it was voided at all, it is the latest one voided.
     withdrawn = F.coalesce(F.col("voided.obs_id") == F.col("obs_id"), F.lit(False))
     wins = F.col("obs_id").isNull() | (F.struct(*[entered[c].alias(c) for c in RECENCY]) > F.struct(*RECENCY))
+    stored = table.lookup(KeySet(batch.select(KEY)))
     touched = materialize(
         batch.join(stored.select(*KEY, *RECENCY), KEY, "left")
         .where(withdrawn | (entered.isNotNull() & wins))
         .select(*KEY, entered, withdrawn.alias("withdrawn"))
     )
     lost = touched.where("withdrawn").select(KEY)
-    restored = _latest_on(skew_join(obs, lost, KEY, "left_semi"), day)
+    restored = _latest_on(KeySet(lost).pick(obs), day)
     return touched.where(~F.col("withdrawn")).select(*KEY, "entered.*").unionByName(restored), lost

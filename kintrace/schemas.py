@@ -109,6 +109,9 @@ FACILITY_TABLES = {
 
 SOURCE_TABLES = CLINICAL_TABLES | FACILITY_TABLES
 
+# An edit, voiding or deletion of an observation, with the whole observation as it was afterwards.
+OBS_CHANGE = joined(columns(change_id=ID, changed_at=LOCAL_TIME, deleted=INT), CLINICAL_TABLES["obs"])
+
 # Columns that delivered files must fill. Any other column may be null.
 REQUIRED_COLUMNS = {
     "obs": ("obs_id", "us", "person_id", "concept_id", "obs_datetime", "voided", "date_created"),

@@ -2,15 +2,17 @@
 
 Spark's overwrite empties a folder before it fills it, so readers, and a run that dies halfway, see a partial
 table. Here each write goes to a new folder under `data/`, and counts only once a small numbered file under
-`versions/` names it. Nothing is overwritten or removed. A table takes one writer at a time.
+`versions/` names it. Nothing is overwritten. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
@@ -19,11 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from kintrace import schemas
-from kintrace.operators.joins import skew_join
-from kintrace.operators.shape import empty_table
+from kintrace.operators.joins import KeySet, skew_join
+from kintrace.operators.shape import empty_table, stack
 from kintrace.storage.files import SharedPath
 
 _UPDATE_COLUMNS = schemas.columns(_cleared=BooleanType(), _version=schemas.INT)
+# A facility's subfolder is named by this and the bytes of its name in hexadecimal, which suits any file system.
+_FACILITY_FOLDER = "_facility=x"
+# A lookup reads whole Parquet pages, so tables that are looked up in keep theirs short.
+_ROWS_PER_PAGE = 500
 
 
 @dataclass(frozen=True)
@@ -35,14 +41,31 @@ class Version:
     updates: Sequence[str] = ()
     notes: dict[str, Any] = field(default_factory=dict)
 
+    @property
+    def folders(self) -> list[str]:
+        return [*self.base, *self.updates]
+
     def successor(self, **changes: Any) -> Version:
         return replace(self, number=self.number + 1, **changes)
 
+    def only(self, facilities: Collection[str | None]) -> Version:
+        """The same state with just the folders of these facilities."""
+        base = [name for name in self.base if _facility_of(name) in facilities]
+        updates = [name for name in self.updates if _facility_of(name) in facilities]
+        return replace(self, base=base, updates=updates)
+
+    def swapping(self, facilities: Collection[str | None], folders: Sequence[str]) -> Version:
+        """The next state, in which `folders` take the place of all that these facilities had."""
+        others = self.only(set(map(_facility_of, self.folders)) - set(facilities))
+        return others.successor(base=[*others.base, *folders])
+
 
 class VersionedTable:
     """A table that is replaced as a whole, appended to, or updated by `key`, whose columns must not be null.
 
-    An append or update writes only its own rows. Past `max_folders`, the table is rewritten in one piece.
+    An append or update writes only its own rows. They are stored in the order of `index`, by default the key, for
+    `lookup` to skip the rest. If that includes `us`, each facility has folders of its own, and a key of `us` alone
+    swaps them. A facility, or an undivided table, with more than `max_folders` is rewritten in one piece.
     """
 
     def __init__(
@@ -52,20 +75,23 @@ class VersionedTable:
         schema: StructType,
         key: Sequence[str] = (),
         max_folders: int = 24,
+        index: Sequence[str] = (),
     ):
         self.spark = spark
         self.schema = schema.toNullable()
         self.key = list(key)
+        self._index = list(index or key)
         self._root = SharedPath(spark, path)
         self._max_folders = max_folders
+        self._own_folders: set[str] = set()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> VersionedTable:
-        """An existing table, with the columns and the key that it was last written with."""
+        """An existing table, with the columns, key and index that it was last written with."""
         described = _latest_description(SharedPath(spark, path))
         if described is None:
             raise FileNotFoundError(f"no table was ever committed in {path}")
-        return cls(spark, path, StructType.fromJson(described["schema"]), described["key"])
+        return cls(spark, path, StructType.fromJson(described["schema"]), described["key"], index=described["index"])
 
     def version(self) -> Version:
         """The latest committed version; number 0 for a table that was never written."""
@@ -73,83 +99,131 @@ class VersionedTable:
         return Version(**described["version"]) if described else Version()
 
     def exists(self) -> bool:
-        """Whether rows, even none, were ever committed."""
-        return bool(self.version().base)
+        """Whether anything, even no rows, was ever committed."""
+        return self.version().number > 0
 
     def note(self, name: str, default: Any = None) -> Any:
         """A value that a writer committed together with its rows."""
         return self.version().notes.get(name, default)
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not disturb the returned DataFrame."""
-        version = self.version()
-        if not version.base:
-            return empty_table(self.spark, self.schema)
-        base = self._scan(self.schema, version.base)
-        if not version.updates:
-            return base
-        updates = self._scan(schemas.joined(self.schema, _UPDATE_COLUMNS), version.updates)
+    def facilities(self) -> set[str]:
+        """The facilities that have folders of their own."""
+        return set(map(_facility_of, self.version().folders)) - {None}
+
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The current rows, or those of a staged version. Later writes do not disturb the returned DataFrame."""
+        version = version or self.version()
+        pending = version.only(set(map(_facility_of, version.updates)))
+        settled = self._scan(self.schema, sorted(set(version.base) - set(pending.base)))
+        if not pending.updates:
+            return settled
+        updates = self._scan(schemas.joined(self.schema, _UPDATE_COLUMNS), pending.updates)
         newest = updates.groupBy(self.key).agg(F.max("_version").alias("_version"))
         changed = skew_join(updates.where(~F.col("_cleared")), newest, [*self.key, "_version"], "left_semi")
-        unchanged = skew_join(base, newest, self.key, "left_anti")
-        return unchanged.select(self.schema.names).unionByName(changed.select(self.schema.names))
+        unchanged = skew_join(self._scan(self.schema, pending.base), newest, self.key, "left_anti")
+        return stack(rows.select(self.schema.names) for rows in (settled, unchanged, changed))
+
+    def lookup(self, keys: KeySet, version: Version | None = None) -> DataFrame:
+        """The rows with these values of the index's leading columns. Only their facilities' folders are opened."""
+        version = version or self.version()
+        return keys.pick(self.read(version.only(keys.facilities) if "us" in self._index else version))
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make `rows` the whole table."""
-        self.commit(self._stage_replacement(rows), **notes)
+        self.commit(self.stage_replacement(rows), **notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows, matched by column name, to a table without a key."""
         if self.key:
             raise ValueError("a table with a key takes new rows through update")
         version = self.version()
-        self.commit(version.successor(base=[*version.base, self._write(rows.to(self.schema))]), **notes)
+        self.commit(version.successor(base=[*version.base, *self._write(rows.to(self.schema))]), **notes)
 
     def update(self, rows: DataFrame, cleared: DataFrame | None = None, **notes: Any) -> None:
         """Put `rows` in place of the stored rows with their keys. Other keys in `cleared` lose their rows."""
         self.commit(self.stage_update(rows, cleared), **notes)
 
+    def stage_replacement(self, rows: DataFrame) -> Version:
+        """Write the whole table anew without showing it. Unless the returned version is committed, it never counts."""
+        return self.version().successor(base=self._write(rows.to(self.schema)), updates=[])
+
     def stage_update(self, rows: DataFrame, cleared: DataFrame | None = None) -> Version:
         """Write an update without showing it. Unless the returned version is committed, it never counts."""
         version = self.version()
-        if not version.base:
-            return self._stage_replacement(rows)
+        if not version.folders:
+            return self.stage_replacement(rows)
+        if self.key == ["us"]:
+            written = self._write(rows.to(self.schema))
+            emptied = [] if cleared is None else [row.us for row in cleared.select("us").distinct().collect()]
+            return version.swapping({*emptied, *map(_facility_of, written)}, written)
         changes = rows.to(self.schema).withColumn("_cleared", F.lit(False))
         if cleared is not None:
             markers = cleared.select(*self.key, F.lit(True).alias("_cleared"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        folder = self._write(changes.withColumn("_version", F.lit(version.number + 1)))
-        return version.successor(updates=[*version.updates, folder])
+        written = self._write(changes.withColumn("_version", F.lit(version.number + 1)))
+        return version.successor(updates=[*version.updates, *written])
 
     def commit(self, version: Version, **notes: Any) -> None:
         """Show a staged version to readers, together with `notes`. Fails if the table changed meanwhile."""
         version = replace(version, notes={**version.notes, **notes})
-        described = {"version": asdict(version), "key": self.key, "schema": self.schema.jsonValue()}
-        _version_file(self._root, version.number).create_text(json.dumps(described))
-        if len(version.base) + len(version.updates) > self._max_folders:
-            self.replace(self.read())
+        layout = {"key": self.key, "index": self._index, "schema": self.schema.jsonValue()}
+        _version_file(self._root, version.number).create_text(json.dumps({"version": asdict(version), **layout}))
+        folders = Counter(map(_facility_of, version.folders))
+        if scattered := {facility for facility, count in folders.items() if count > self._max_folders}:
+            self.commit(version.swapping(scattered, self._write(self.read(version.only(scattered)))))
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded or interrupted writes, for the site's retention policy to expire."""
-        version = self.version()
-        in_use = {*version.base, *version.updates}
-        return [self._folder(name) for name in (self._root / "data").names() if name not in in_use]
-
-    def _stage_replacement(self, rows: DataFrame) -> Version:
-        return self.version().successor(base=[self._write(rows.to(self.schema))], updates=[])
+        """Folders of superseded or interrupted writes. Whatever else lies in the table's folder is not listed."""
+        writes = [name for name in (self._root / "data").names() if re.fullmatch("[0-9a-f]{32}", name)]
+        in_use = set(self.version().folders)
+        return [self._folder(name) for write in writes for name in self._folders_of(write) if name not in in_use]
+
+    def expire(self) -> list[str]:
+        """Remove the unused folders that this very object wrote, and return those that others left.
+
+        The current version is never touched, so a stop midway does no harm. Readers of older versions, and versions
+        that are staged but not committed yet, lose their files.
+        """
+        for name in self._own_folders - set(self.version().folders):
+            (self._root / f"data/{name}").remove()
+            self._own_folders.remove(name)
+        return self.unused_folders()
 
     def _folder(self, name: str) -> str:
         return f"{self._root}/data/{name}"
 
-    def _write(self, rows: DataFrame) -> str:
-        name = uuid.uuid4().hex
-        rows.write.parquet(self._folder(name))
-        return name
+    def _folders_of(self, write: str) -> list[str]:
+        if "us" not in self._index:
+            return [write]
+        entries = (self._root / f"data/{write}").names()
+        return [f"{write}/{entry}" for entry in entries if entry.startswith(_FACILITY_FOLDER)]
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        write, order, divided_by = uuid.uuid4().hex, [name for name in self._index if name != "us"], []
+        if "us" in self._index:
+            column, mark = _FACILITY_FOLDER.split("=")
+            rows, divided_by = rows.withColumn(column, F.concat(F.lit(mark), F.hex("us"))), [column]
+        options = {"parquet.page.row.count.limit": _ROWS_PER_PAGE} if order else {}
+        if self._index:
+            # Ranges keep the files few. The hash lets a range end inside a large facility or a hot key.
+            ranges = rows.repartitionByRange(*divided_by, *order, F.hash(*rows.columns))
+            rows = ranges.sortWithinPartitions(*divided_by, *order)
+        rows.write.options(**options).partitionBy(divided_by).parquet(self._folder(write))
+        written = self._folders_of(write)
+        self._own_folders.update(written)
+        return written
 
     def _scan(self, schema: StructType, names: Sequence[str]) -> DataFrame:
+        if not names:
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*map(self._folder, names))
 
 
+def _facility_of(folder: str) -> str | None:
+    _, divided, name = folder.partition(_FACILITY_FOLDER)
+    return bytes.fromhex(name).decode() if divided else None
+
+
 def _latest_description(root: SharedPath) -> dict[str, Any] | None:
     """The newest version file. Versions count up without gaps, so bisection finds it without listing them."""
 

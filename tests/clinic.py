@@ -12,7 +12,9 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from kintrace import codes
-from kintrace.schemas import SOURCE_TABLES
+from kintrace.schemas import OBS_CHANGE, SOURCE_TABLES
+
+TABLES = SOURCE_TABLES | {"obs_change": OBS_CHANGE}
 
 INDEX_FORM, OWN_LOCATION, FACILITY_SITE, COMMUNITY_SITE = 1, 1, 21154, 6403
 INDEX, CONTACT = 1, 2
@@ -54,6 +56,11 @@ class Clinic:
         made = {"person_id": person_id, "concept_id": concept, "obs_datetime": at(time), "date_created": at(time)}
         return self.add("obs", **{**made, "value_coded": answer, **values})
 
+    def change(self, obs_id: int, **values: object) -> Clinic:
+        """The facility's next change to an observation, which otherwise stays as it was first entered."""
+        (original,) = (row for row in self.rows["obs"] if row["obs_id"] == obs_id)
+        return self.add("obs_change", **{**original, "change_id": len(self.rows["obs_change"]), "deleted": 0, **values})
+
     def tested(self, time: str, answer: int | None, person_id: int = CONTACT) -> Clinic:
         return self.obs(person_id, codes.HIV_TESTS[0], time, answer)
 
@@ -93,16 +100,17 @@ class Clinic:
 
 
 def as_arrow(name: str, rows: list[dict]) -> pa.Table:
-    return pa.Table.from_pylist(rows, to_arrow_schema(SOURCE_TABLES[name]))
+    return pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name]))
 
 
 def write_records(folder: Path, clinics: Iterable[Clinic], on_top_of: str | None = None) -> str:
     """Write a folder of records with the clinics' rows, after those of another folder if one is given."""
     clinics = list(clinics)
     folder.mkdir(parents=True, exist_ok=True)
-    for name in SOURCE_TABLES:
+    for name in TABLES:
         table = as_arrow(name, [row for clinic in clinics for row in clinic.rows[name]])
         if on_top_of:
-            table = pa.concat_tables([pq.read_table(Path(on_top_of, f"{name}.parquet")).cast(table.schema), table])
+            given = pq.read_table(Path(on_top_of, f"{name}.parquet"), columns=table.column_names)
+            table = pa.concat_tables([given.cast(table.schema), table])
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

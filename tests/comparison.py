@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kintrace.schemas import SOURCE_TABLES
+from tests.clinic import TABLES
 
 
 def table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
@@ -26,10 +26,18 @@ def rows_of(result: DataFrame) -> Counter:
     return Counter(map(tuple, result.collect()))
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """How many rows the scans of files hand over to compute a result. Adaptive execution must be off."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [scan for scan in map(leaves.apply, range(leaves.size())) if scan.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a statement over views of the folder's tables."""
     with duckdb.connect() as database:
-        for name in SOURCE_TABLES:
+        for name in TABLES:
             path = Path(folder, f"{name}.parquet")
             files = path / "**/*.parquet" if path.is_dir() else path
             database.read_parquet(str(files), hive_partitioning=False).create_view(name)

@@ -6,11 +6,13 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from kintrace import schemas
+from kintrace.operators.joins import KeySet
 from kintrace.storage.versioned import VersionedTable
 from kintrace.storage.workspace import materialize, scratch_scope, shared_folder
-from tests.comparison import rows_of, table
+from tests.comparison import rows_of, rows_scanned, table
 
 SCHEMA = schemas.columns(id=schemas.INT, note=schemas.TEXT)
 
@@ -68,6 +70,60 @@ def test_appends_match_columns_by_name_and_the_table_describes_itself(spark, tmp
     assert rows_of(VersionedTable.open(spark, str(tmp_path)).read()) == Counter([(1, "a")] * 2)
 
 
+BY_FACILITY = schemas.columns(id=schemas.ID, us=schemas.TEXT)
+FACILITIES = ["", "a/b=c", "é"]
+
+
+def of_facilities(spark, ids: range, facilities=FACILITIES):
+    return spark.range(ids.start, ids.stop).withColumn("us", F.explode(F.lit(facilities)))
+
+
+def test_a_facility_is_swapped_without_a_join_and_without_touching_the_others(spark, tmp_path, as_if_large):
+    stored = VersionedTable(spark, str(tmp_path), BY_FACILITY, ["us"])
+    stored.replace(of_facilities(spark, range(2)))
+    untouched = stored.version().only([""]).folders
+    stored.update(of_facilities(spark, range(7, 8), ["é"]), cleared=of_facilities(spark, range(1), ["a/b=c"]))
+    assert rows_of(stored.read()) == Counter([(0, ""), (1, ""), (7, "é")])
+    assert (stored.facilities(), stored.version().only([""]).folders) == ({"", "é"}, untouched)
+    assert not any(node in stored.read()._jdf.queryExecution().toString() for node in ("Exchange", "Join"))
+
+
+def test_only_the_facility_with_many_updates_is_compacted(spark, tmp_path):
+    stored = VersionedTable(spark, str(tmp_path), BY_FACILITY, ["id", "us"], max_folders=2)
+    stored.replace(of_facilities(spark, range(2)))
+    untouched = stored.version().only(FACILITIES[:2]).folders
+    for new_id in (2, 3):
+        stored.update(of_facilities(spark, range(new_id, new_id + 1), ["é"]))
+    assert (stored.version().updates, stored.version().only(FACILITIES[:2]).folders) == ([], untouched)
+    assert stored.read().count() == 8
+
+
+def test_a_lookup_reads_a_small_share_of_the_table(spark, tmp_path, configure):
+    stored = VersionedTable(spark, str(tmp_path), BY_FACILITY, ["id", "us"])
+    stored.replace(of_facilities(spark, range(200_000)))
+    keys = [(n, "é") for n in range(5, 200_000, 9000)]
+    stored.update(table(spark, [], "id long, us string"), cleared=table(spark, keys[:1], "id long, us string"))
+    configure({"spark.sql.adaptive.enabled": "false"})
+    found = stored.lookup(KeySet(table(spark, keys, "id long, us string")))
+    assert rows_scanned(found) < 0.02 * 600_000
+    assert rows_of(found) == Counter(keys[1:])
+
+
+def test_expiry_removes_only_the_unused_folders_that_this_writer_made(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), BY_FACILITY, ["us"]).replace(of_facilities(spark, range(100, 101), ["old"]))
+    stored = VersionedTable.open(spark, str(tmp_path))
+    stored.replace(of_facilities(spark, range(1)))
+    stored.update(of_facilities(spark, range(1, 2), ["é"]), cleared=of_facilities(spark, range(1), [""]))
+    stored.stage_replacement(of_facilities(spark, range(5, 6)))
+    (tmp_path / "data/notes.txt").write_text("someone else's")
+    for _ in range(2):
+        (left_by_another,) = stored.expire()
+        assert rows_of(stored.read()) == Counter([(0, "a/b=c"), (1, "é")])
+    on_disk = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet").parquet(str(tmp_path))
+    assert rows_of(on_disk) == rows_of(stored.read()) + rows_of(spark.read.parquet(left_by_another))
+    assert (tmp_path / "data/notes.txt").exists()
+
+
 def test_the_latest_version_is_found_and_lost_history_is_an_error(stored, tmp_path):
     for number in range(1, 12):
         stored.commit(stored.version().successor(), step=number)
