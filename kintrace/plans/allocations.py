@@ -56,14 +56,14 @@ def worker_directory(records: Records) -> DataFrame:
     return latest_per_key(accounts, WORKER_KEY, preference).select("us", "system_id", "username", "worker_name")
 
 
-def current_allocations(allocations: DataFrame, parents: DataFrame, workers: DataFrame) -> DataFrame:
+def current_allocations(records: Records, dates: ReportDates) -> DataFrame:
     """Each person's last day with a childless allocation, and the last known worker named on that day.
 
-    If nobody named that day is in `workers`, the person has no row: older days never stand in.
+    If nobody named that day is in the `worker_directory`, the person has no row: older days never stand in.
     """
-    marked = allocations.join(parents, OBS_KEY, "left")
+    marked = window_allocations(records.obs, dates).join(group_parents(records.obs), OBS_KEY, "left")
     days = (
-        skew_join(marked, workers, WORKER_KEY, "left")
+        skew_join(marked, worker_directory(records), WORKER_KEY, "left")
         .groupBy(*PERSON_KEY, obs_day().alias("allocationDate"))
         .agg(
             F.bool_or(F.col("has_children").isNull()).alias("has_childless"),
@@ -87,7 +87,4 @@ def current_allocations(allocations: DataFrame, parents: DataFrame, workers: Dat
 
 def worker_allocations(records: Records, dates: ReportDates) -> DataFrame:
     """The worker to whom each person was last allocated, and the reporting period of that allocation."""
-    allocated = current_allocations(
-        window_allocations(records.obs, dates), group_parents(records.obs), worker_directory(records)
-    )
-    return allocated.withColumn("periodo_alocacao", reporting_period("allocationDate"))
+    return current_allocations(records, dates).withColumn("periodo_alocacao", reporting_period("allocationDate"))

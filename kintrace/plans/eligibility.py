@@ -79,19 +79,19 @@ def enrolments(cohort_member: DataFrame, dates: ReportDates) -> DataFrame:
     )
 
 
-def index_patients(records: Records, dates: ReportDates, answers: DataFrame | None = None) -> DataFrame:
+def index_patients(records: Records, dates: ReportDates) -> DataFrame:
     """`index_cases` with age and gender under the report's names, and `enrolled_on` if they are enrolled."""
     return (
-        index_cases(records, dates.cutoff, answers)
+        index_cases(records, dates.cutoff)
         .join(enrolments(records.cohort_member, dates), PATIENT_KEY, "left")
         .withColumn("personIndexAge", age_in_years("birthdate", dates.as_of))
         .withColumnRenamed("gender", "personIndexGender")
     )
 
 
-def enrolled_cases(records: Records, dates: ReportDates, answers: DataFrame | None = None) -> DataFrame:
+def enrolled_cases(records: Records, dates: ReportDates) -> DataFrame:
     """The enrolled among `index_patients`."""
-    return index_patients(records, dates, answers).where(F.col("enrolled_on").isNotNull())
+    return index_patients(records, dates).where(F.col("enrolled_on").isNotNull())
 
 
 def assessed_links(patients: DataFrame, records: Records, dates: ReportDates) -> DataFrame:

@@ -23,11 +23,15 @@ def _test_date() -> Column:
     return F.max(F.when(asks(codes.TEST_DATE), F.col("value_datetime"))).alias("test_date")
 
 
+def answers_index_form() -> Column:
+    """A standing answer, on some form, to one of the questions of the index-testing form."""
+    return stands() & F.col("encounter_id").isNotNull() & asks(codes.TEST_SITE, codes.ORIGIN_SERVICE, codes.TEST_DATE)
+
+
 def form_answers(obs: DataFrame) -> DataFrame:
     """Per encounter: its last listed test `site`, its last `origin` service and its greatest `test_date`."""
-    on_form = F.col("encounter_id").isNotNull() & asks(codes.TEST_SITE, codes.ORIGIN_SERVICE, codes.TEST_DATE)
     return (
-        obs.where(stands() & on_form)
+        obs.where(answers_index_form())
         .groupBy(ENCOUNTER_KEY)
         .agg(
             _last_entered(asks(codes.TEST_SITE) & answered(*codes.SITE_LABELS)).alias("site"),
@@ -44,19 +48,17 @@ def own_index_forms(records: Records, cutoff: date) -> DataFrame:
     )
 
 
-def index_cases(records: Records, cutoff: date, answers: DataFrame | None = None) -> DataFrame:
+def index_cases(records: Records, cutoff: date) -> DataFrame:
     """Each patient whose latest index form names a test site, with their `gender` and `birthdate`.
 
     Older forms never stand in. Forms filled in at the same instant are read together: the test date is the
-    greatest among those with a site, and the one with the highest id gives the site and the service. `answers`
-    is `form_answers`, for a caller that already has it.
+    greatest among those with a site, and the one with the highest id gives the site and the service.
     """
-    answers = form_answers(records.obs) if answers is None else answers
     has_site = F.col("site").isNotNull()
     patients = records.person.where(F.col("patient_voided") == 0).withColumnRenamed("person_id", "patient_id")
     return (
         own_index_forms(records, cutoff)
-        .join(answers, ENCOUNTER_KEY, "left")
+        .join(form_answers(records.obs), ENCOUNTER_KEY, "left")
         .groupBy(PATIENT_KEY)
         .agg(
             F.max("encounter_datetime").alias("data_aceita"),

@@ -4,10 +4,7 @@ The observation log is only scanned and aggregated; its rows never enter a join
 by left joins to one row per person, so Spark drops the scans and joins behind columns that nobody selects.
 """
 
-from __future__ import annotations
-
 from collections.abc import Mapping
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +16,6 @@ from kintrace.functions.text import or_empty
 from kintrace.operators.joins import skew_join
 from kintrace.plans import allocations, eligibility, followup, people
 from kintrace.plans.contacts import contact_pairs, links_of
-from kintrace.plans.forms import form_answers
 from kintrace.schemas import CONTACT_KEY, PATIENT_KEY, PERSON_KEY
 from kintrace.sources.records import Records
 
@@ -27,29 +23,6 @@ from kintrace.sources.records import Records
 _INDEX_COLUMNS = ("data_aceita", "data_testagem", "local_teste", "indexOrigemCi", "personIndexAge", "personIndexGender")
 
 
-class ObsDigest(NamedTuple):
-    """All that the line list needs from the observation log."""
-
-    form_answers: DataFrame
-    contact_facts: DataFrame
-    treatment_facts: DataFrame
-    allocations: DataFrame
-    group_parents: DataFrame
-
-    @classmethod
-    def of(cls, obs: DataFrame, dates: ReportDates) -> ObsDigest:
-        about_contacts = (
-            followup.result_facts(dates) | followup.tracing_facts(dates) | followup.reason_facts(dates)
-        )
-        return cls(
-            form_answers=form_answers(obs),
-            contact_facts=followup.gather(obs, about_contacts),
-            treatment_facts=followup.gather(obs, followup.treatment_facts(dates)),
-            allocations=allocations.window_allocations(obs, dates),
-            group_parents=allocations.group_parents(obs),
-        )
-
-
 def index_preference() -> list[Column]:
     """Sorts first the index patient under whom a shared contact is listed: the newest, then the lowest id."""
     return [newest_first("data_aceita").alias("recency"), F.col("patient_id")]
@@ -72,16 +45,17 @@ def _best_link_per_rule(links: DataFrame, rules: Mapping[str, eligibility.Rule])
     return links.groupBy(F.col("conviventePersonId").alias("person_id"), "us").agg(*best)
 
 
-def _listed_contacts(records: Records, dates: ReportDates, digest: ObsDigest) -> DataFrame:
+def _listed_contacts(records: Records, dates: ReportDates) -> DataFrame:
     """One row per eligible contact, with their own details and the link under which they are listed."""
     rules = eligibility.rules()
-    links = links_of(eligibility.enrolled_cases(records, dates, digest.form_answers), records)
+    links = links_of(eligibility.enrolled_cases(records, dates), records)
     admitted = [F.when(rule.needs_test & rule.contact_age, F.col(name)) for name, rule in rules.items()]
+    facts = followup.result_facts(dates) | followup.tracing_facts(dates) | followup.reason_facts(dates)
     listed = (
         _best_link_per_rule(links, rules)
         .join(people.demographics(records.person, dates.as_of), PERSON_KEY)
         .withColumnsRenamed({"age": "personContactAge", "gender": "personContactGender"})
-        .join(digest.contact_facts, PERSON_KEY, "left")
+        .join(followup.gather(records.obs, facts), PERSON_KEY, "left")
         .withColumns(followup.baseline_columns() | followup.followup_test_columns() | followup.tracing_columns())
         .withColumn("chosen", F.least(*admitted))
         .where(F.col("chosen").isNotNull())
@@ -92,16 +66,13 @@ def _listed_contacts(records: Records, dates: ReportDates, digest: ObsDigest) ->
     )
 
 
-def _index_details(records: Records, dates: ReportDates, digest: ObsDigest) -> DataFrame:
+def _index_details(records: Records, dates: ReportDates) -> DataFrame:
     enrolled = eligibility.enrolments(records.cohort_member, dates)
     enrolled = enrolled.withColumnRenamed("patient_id", "person_id")
-    allocated = allocations.current_allocations(
-        digest.allocations, digest.group_parents, allocations.worker_directory(records)
-    )
     return (
         people.with_locators(people.with_name(enrolled, records), records)
-        .join(digest.treatment_facts, PERSON_KEY, "left")
-        .join(allocated, PERSON_KEY, "left")
+        .join(followup.gather(records.obs, followup.treatment_facts(dates)), PERSON_KEY, "left")
+        .join(allocations.current_allocations(records, dates), PERSON_KEY, "left")
         .withColumn("artStartDate", followup.treatment_start())
         .withColumnsRenamed(
             {
@@ -115,12 +86,11 @@ def _index_details(records: Records, dates: ReportDates, digest: ObsDigest) -> D
     )
 
 
-def contact_line_list(records: Records, dates: ReportDates, digest: ObsDigest | None = None) -> DataFrame:
-    """The line list of all facilities in `records`. With a `digest`, the observation log is not read."""
-    digest = digest or ObsDigest.of(records.obs, dates)
-    listed = _listed_contacts(records, dates, digest)
+def contact_line_list(records: Records, dates: ReportDates) -> DataFrame:
+    """The line list of all facilities in `records`."""
+    listed = _listed_contacts(records, dates)
     return (
-        skew_join(listed, _index_details(records, dates, digest), PATIENT_KEY, "left")
+        skew_join(listed, _index_details(records, dates), PATIENT_KEY, "left")
         .withColumns(
             {
                 "personContactId": F.col("conviventePersonId"),

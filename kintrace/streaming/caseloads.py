@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kintrace.functions.observations import latest_obs
-from kintrace.operators.joins import skew_join
+from kintrace.operators.joins import KeySet
 from kintrace.operators.shape import stack
 from kintrace.plans.allocations import WORKER_KEY, named_allocations
 from kintrace.schemas import PERSON_KEY
@@ -30,14 +30,16 @@ def keep_worker_caseloads(obs: DataFrame, target: Target) -> DataFrame:
     """Keep `patients_held` current. A reallocation recounts both workers; one left with nobody loses the row."""
     spark, changes = obs.sparkSession, current_holders(obs)
     holders = VersionedTable(spark, f"{target.folder}/holders", changes.schema, PERSON_KEY)
-    counts = VersionedTable(spark, f"{target.folder}/caseloads", patients_held(holders.read()).schema, WORKER_KEY)
+    rosters = VersionedTable(spark, f"{target.folder}/rosters", changes.schema, [*WORKER_KEY, "person_id"])
+    counts = VersionedTable(spark, f"{target.folder}/caseloads", patients_held(changes).schema, WORKER_KEY)
 
     def recount(batch: DataFrame, _: int) -> None:
-        moved, before = materialize(batch, spark), holders.read()
-        workers = materialize(stack([moved, before.join(moved, PERSON_KEY, "left_semi")]).select(WORKER_KEY).distinct())
-        after = stack([moved, before.join(moved, PERSON_KEY, "left_anti")])
-        # Counts go first: until the holders are committed, a repeated batch still finds the previous workers.
-        counts.update(patients_held(skew_join(after, workers, WORKER_KEY, "left_semi")), cleared=workers)
+        moved = materialize(batch, spark)
+        before = materialize(holders.lookup(KeySet(moved.select(PERSON_KEY))))
+        workers = stack([moved, before]).select(WORKER_KEY).distinct()
+        rosters.update(moved, cleared=before)
+        counts.update(patients_held(rosters.lookup(KeySet(workers))), cleared=workers)
+        # Holders go last: until they are committed, a repeated batch still finds the previous workers.
         holders.update(moved)
 
     target.for_each_batch(changes, recount)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kintrace import codes
 from kintrace.functions.calendar import day_of
 from kintrace.functions.observations import asks, is_test_result, stands
+from kintrace.operators.joins import KeySet
 from kintrace.operators.shape import stack
 from kintrace.schemas import PERSON_KEY
 from kintrace.storage.versioned import VersionedTable
@@ -73,7 +74,7 @@ def keep_tracing_episodes(obs: DataFrame, target: Target) -> DataFrame:
         # Counts add up, so a batch that comes again after a stop must not be applied again.
         if batch_id > table.note("last_batch", -1):
             arrived = materialize(partial_episodes(batch), spark)
-            stored = table.read().join(arrived, PERSON_KEY, "left_semi")
+            stored = table.lookup(KeySet(arrived.select(PERSON_KEY)))
             table.update(whole_episodes(stack([arrived, stored])), last_batch=batch_id)
 
     target.for_each_batch(visits, absorb)

@@ -1,0 +1,164 @@
+"""The records behind the live line list, filed so that those around a few people can be found without a scan.
+
+A *topic* is a hash of a kind and an id: a person, a form, a worker, an observation, or the children of one. A row is
+stored once under each topic by which it may be looked for.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kintrace import codes, schemas
+from kintrace.functions.observations import answered, asks, is_allocation, stands
+from kintrace.operators.joins import KeySet, skew_join
+from kintrace.operators.shape import conform, stack
+from kintrace.plans.facilities import index_form_types
+from kintrace.plans.forms import answers_index_form
+from kintrace.schemas import OBS_KEY, PERSON_KEY, SOURCE_TABLES
+from kintrace.sources.records import Records
+from kintrace.storage.versioned import Version, VersionedTable
+from kintrace.storage.workspace import materialize
+
+# The columns by which each fixed table's rows belong to a person.
+_OWNERS = {
+    "relationship": ("person_a", "person_b"),
+    "encounter": ("patient_id",),
+    "person": ("person_id",),
+    "person_name": ("person_id",),
+    "patient_identifier": ("patient_id",),
+    "person_address": ("person_id",),
+    "person_attribute": ("person_id",),
+    "cohort_member": ("patient_id",),
+}
+_FIXED_TABLES = (*_OWNERS, "user_account")
+_TOPIC_KEY = ["topic", "us"]
+_VERSION = schemas.without(schemas.OBS_CHANGE, "changed_at")
+
+
+def obs_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """The current version of each observation that bears on the line list or was ever changed."""
+    schema = schemas.joined(schemas.columns(topic=schemas.ID), _VERSION)
+    return VersionedTable(spark, f"{folder}/filed_obs", schema, [*_TOPIC_KEY, "obs_id"])
+
+
+def fixed_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """The rows of the other tables, each as a struct in the column named after its table."""
+    schema = schemas.columns(topic=schemas.ID, us=schemas.TEXT, **{name: SOURCE_TABLES[name] for name in _FIXED_TABLES})
+    return VersionedTable(spark, f"{folder}/filed_records", schema, index=_TOPIC_KEY)
+
+
+def topic(kind: str, id_column: str) -> Column:
+    return F.xxhash64(F.lit(kind), id_column).alias("topic")
+
+
+def versions(obs: DataFrame, changes: DataFrame | None) -> DataFrame:
+    """Observations and their changes as one stream. An observation as first entered has no `change_id`."""
+    return stack(conform(rows, _VERSION) for rows in (obs.withColumn("deleted", F.lit(0)), changes) if rows is not None)
+
+
+def concerns_contact() -> Column:
+    """The observation can show in its person's own row of the list."""
+    questions = (*codes.HIV_TESTS, codes.TEST_OFFERED, codes.TEST_ACCEPTED, codes.CARD_NUMBER, codes.REFERRAL)
+    return stands() & (asks(*questions) | answered(*codes.NOT_FOUND_LABELS))
+
+
+def _concerns_patient() -> Column:
+    return is_allocation() | stands() & asks(codes.TREATMENT_START)
+
+
+def _bearings() -> list[Column]:
+    return [
+        F.when(concerns_contact() | _concerns_patient(), topic("person", "person_id")),
+        F.when(answers_index_form(), topic("form", "encounter_id")),
+        F.when(F.col("obs_group_id").isNotNull(), topic("children", "obs_group_id")),
+    ]
+
+
+def worth_filing(arrived: DataFrame) -> DataFrame:
+    """Routine observations are passed over. Every change is kept, since it outranks whatever else may come."""
+    return arrived.where(F.coalesce("change_id", *_bearings()).isNotNull())
+
+
+def filed_obs(current: DataFrame) -> DataFrame:
+    return _under(current, [topic("obs", "obs_id"), *_bearings()])
+
+
+def each_obs_once(filed: DataFrame) -> DataFrame:
+    """The observations of a whole `obs_table` that are not deleted."""
+    return _existing(filed.where(F.col("topic") == topic("obs", "obs_id")))
+
+
+def filed_records(records: Records) -> DataFrame:
+    """The rows of `fixed_table`. Of encounters and links, only index forms and traced links are needed."""
+    forms = records.encounter.join(index_form_types(records.facility), ["us", "encounter_type"], "left_semi")
+    links = records.relationship.where(F.col("relationship").isin(*codes.TRACED_LINKS))
+    records = records.replacing(encounter=forms, relationship=links)
+    staff_names = skew_join(records.user_account.select(*PERSON_KEY, "system_id"), records.person_name, PERSON_KEY)
+
+    def filed(name: str, rows: DataFrame, kind: str, *ids: str) -> DataFrame:
+        topics = [topic(kind, column) for column in ids]
+        return _under(rows, topics).select(*_TOPIC_KEY, F.struct(*SOURCE_TABLES[name].names).alias(name))
+
+    return stack(
+        [
+            *[filed(name, records.table(name), "person", *owners) for name, owners in _OWNERS.items()],
+            filed("encounter", forms, "form", "encounter_id"),
+            filed("user_account", records.user_account, "worker", "system_id"),
+            filed("person_name", staff_names, "worker", "system_id"),
+        ]
+    )
+
+
+class Files:
+    """Lookups in the fixed records and in one version of the observations. People are rows of `person_id` and `us`."""
+
+    def __init__(self, fixed: VersionedTable, obs: VersionedTable, obs_version: Version):
+        self._fixed, self._obs, self._obs_version = fixed, obs, obs_version
+
+    def patients_concerned(self, touched: DataFrame) -> DataFrame:
+        """The people whose side as an index patient these observations can change, also by a form or as a child."""
+        forms = KeySet(touched.where(answers_index_form()).select(topic("form", "encounter_id"), "us"))
+        parents = KeySet(touched.where(F.col("obs_group_id").isNotNull()).select(topic("obs", "obs_group_id"), "us"))
+        people = [
+            touched.where(_concerns_patient()),
+            self._fixed.lookup(forms).withColumn("person_id", F.col("encounter.patient_id")),
+            self._obs.lookup(parents, self._obs_version).where(is_allocation()),
+        ]
+        return materialize(stack(rows.select(PERSON_KEY) for rows in people))
+
+    def linked_to(self, people: DataFrame) -> DataFrame:
+        """The other end of every traced link of these people."""
+        links = self._fixed.lookup(_of_people(people)).select("topic", "relationship.*").dropna()
+        from_a = F.col("topic") == topic("person", "person_a")
+        return links.select(F.when(from_a, F.col("person_b")).otherwise(F.col("person_a")).alias("person_id"), "us")
+
+    def records_of(self, people: DataFrame, records: Records) -> Records:
+        """All that the line list needs to know of these people. `records` supplies only the lists of facilities."""
+        personal = _of_people(materialize(people.distinct()))
+        own_rows = materialize(self._fixed.lookup(personal))
+        own_obs = materialize(self._obs.lookup(personal, self._obs_version))
+        allocations = own_obs.where(is_allocation())
+        workers = KeySet(allocations.select(topic("worker", "value_text"), "us"))
+        children = allocations.select(topic("children", "obs_id"), "us")
+        answers = _rows_of("encounter", own_rows).select(topic("form", "encounter_id"), "us")
+        further_obs = self._obs.lookup(KeySet(stack([children, answers])), self._obs_version)
+        obs = materialize(_existing(stack([own_obs, further_obs])).dropDuplicates(OBS_KEY))
+        fixed = stack([own_rows, materialize(self._fixed.lookup(workers))])
+        return records.replacing(obs=obs, **{name: _rows_of(name, fixed) for name in _FIXED_TABLES})
+
+
+def _under(rows: DataFrame, topics: Sequence[Column]) -> DataFrame:
+    return rows.withColumn("topic", F.explode(F.array_distinct(F.array(*topics)))).where(F.col("topic").isNotNull())
+
+
+def _existing(filed: DataFrame) -> DataFrame:
+    return filed.where(F.col("deleted") == 0).select(SOURCE_TABLES["obs"].names)
+
+
+def _of_people(people: DataFrame) -> KeySet:
+    return KeySet(people.select(topic("person", "person_id"), "us"))
+
+
+def _rows_of(name: str, filed: DataFrame) -> DataFrame:
+    return filed.where(F.col(name).isNotNull()).select(f"{name}.*")

@@ -1,122 +1,104 @@
-"""The line list, kept current as observations arrive. All other tables are taken as fixed.
+"""The line list, kept current as observations arrive, as they are corrected, and as the days pass.
 
-Each batch is folded into a stored `ObsDigest`. The batch plan is then run for just the contacts that the batch
-could affect, and their rows are replaced. Both steps give the same result if a batch comes again.
+A batch is filed by topic, and the batch plan is run again on just the records around the contacts that it could affect.
+So its cost follows its size. A new day can change anyone's age, and has the whole list worked out from what is filed.
+All tables but the observations are taken as fixed.
 """
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections import deque
+from collections.abc import Callable, Iterator
+from datetime import date
+from threading import Lock
+
+from pyspark.sql import DataFrame, SparkSession
 
-from kintrace.concurrency import side_by_side
 from kintrace.dates import ReportDates
 from kintrace.jobs.line_list_merge import line_list_table
-from kintrace.operators.joins import skew_join
+from kintrace.operators.joins import KeySet
+from kintrace.operators.latest import latest_per_key
 from kintrace.operators.shape import stack
-from kintrace.plans.contacts import traced_links
-from kintrace.plans.forms import own_index_forms
-from kintrace.plans.line_list import ObsDigest, contact_line_list
-from kintrace.schemas import CONTACT_KEY, ENCOUNTER_KEY, OBS_KEY, PERSON_KEY
+from kintrace.plans.line_list import contact_line_list
+from kintrace.schemas import CONTACT_KEY, OBS_KEY, PERSON_KEY
 from kintrace.sources.records import Records
-from kintrace.storage.versioned import VersionedTable
+from kintrace.storage.versioned import Version
 from kintrace.storage.workspace import materialize
+from kintrace.streaming import filing
 from kintrace.streaming.runner import Target
 
-_DIGEST_KEYS = {
-    "form_answers": ENCOUNTER_KEY,
-    "contact_facts": PERSON_KEY,
-    "treatment_facts": PERSON_KEY,
-    "allocations": OBS_KEY,
-    "group_parents": OBS_KEY,
-}
-
-# The column by which each table's rows belong to a person. Both ends of a link that matters are kept anyway.
-_OWNER = {
-    "relationship": "person_a",
-    "person": "person_id",
-    "patient_identifier": "patient_id",
-    "person_address": "person_id",
-    "person_attribute": "person_id",
-    "cohort_member": "patient_id",
-}
-
-
-def keep_line_list(obs: DataFrame, records: Records, dates: ReportDates, target: Target) -> DataFrame:
-    """Keep the stored list equal to the line list over all observations received so far."""
-    spark = obs.sparkSession
-    target.pin(spark, dates)
-    listed = line_list_table(spark, target.folder)
-
-    def absorb(name: str, part: DataFrame) -> tuple[DataFrame, DataFrame]:
-        table = VersionedTable(spark, f"{target.folder}/{name}", part.schema, _DIGEST_KEYS[name])
-        return _fold_into(table, part), table.read()
-
-    def refresh(batch: DataFrame, _: int) -> None:
-        parts = side_by_side(spark, absorb, ObsDigest._fields, ObsDigest.of(batch, dates))
-        arrived, known = (ObsDigest(*digest) for digest in zip(*parts))
-        if not listed.exists():
-            listed.replace(contact_line_list(records, dates, known))
-        else:
-            contacts = materialize(_affected_contacts(records, arrived, known))
-            keys = contacts.toDF(*CONTACT_KEY)
-            listed.update(_list_for(contacts, records, dates, known).join(keys, CONTACT_KEY, "left_semi"), keys)
-
-    target.for_each_batch(obs, refresh)
-    return listed.read()
-
-
-def _fold_into(table: VersionedTable, part: DataFrame) -> DataFrame:
-    """Combine a batch's part of the digest with the stored one, and return the batch's part, computed."""
-    if not table.exists():
-        table.replace(part)
-        return table.read()
-    arrived = materialize(part, table.spark)
-    stored = table.read().join(arrived, table.key, "left_semi")
-    greatest = [F.max(name).alias(name) for name in part.columns if name not in table.key]
-    table.update(stack([arrived, stored]).groupBy(table.key).agg(*greatest))
-    return arrived
-
-
-def _owned_by(people: DataFrame, rows: DataFrame, owner: str = "person_id") -> DataFrame:
-    return skew_join(rows, people.toDF(owner, "us"), [owner, "us"], "left_semi")
-
-
-def _linked_to(people: DataFrame, records: Records) -> DataFrame:
-    return _owned_by(people, traced_links(records.relationship), "patient_id").select(CONTACT_KEY).toDF(*PERSON_KEY)
-
-
-def _affected_contacts(records: Records, arrived: ObsDigest, known: ObsDigest) -> DataFrame:
-    """People with new facts of their own, and everyone linked to a patient whose side of a row may change."""
-    patients = [
-        records.encounter.join(arrived.form_answers, ENCOUNTER_KEY, "left_semi").withColumnRenamed(
-            "patient_id", "person_id"
-        ),
-        arrived.treatment_facts,
-        arrived.allocations,
-        known.allocations.join(arrived.group_parents, OBS_KEY, "left_semi"),
-    ]
-    their_contacts = _linked_to(stack(rows.select(PERSON_KEY) for rows in patients).distinct(), records)
-    return stack([arrived.contact_facts.select(PERSON_KEY), their_contacts]).distinct()
-
-
-def _list_for(contacts: DataFrame, records: Records, dates: ReportDates, known: ObsDigest) -> DataFrame:
-    """A line list that is right for `contacts`, built from only them and the people they are linked to.
-
-    Every table is cut down by keys whose size Spark has measured. For a small batch it can broadcast them, so
-    the tables are scanned but not shuffled.
-    """
-    people = materialize(stack([contacts, _linked_to(contacts, records)]).distinct())
-    forms = materialize(_owned_by(people, own_index_forms(records, dates.cutoff), "patient_id"))
-    allocations = materialize(_owned_by(people, known.allocations))
-    narrowed = records.replacing(
-        **{name: _owned_by(people, records.table(name), owner) for name, owner in _OWNER.items()},
-        encounter=forms,
-        person_name=_owned_by(stack([people, records.user_account.select(PERSON_KEY)]), records.person_name),
-    )
-    digest = ObsDigest(
-        form_answers=known.form_answers.join(forms, ENCOUNTER_KEY, "left_semi"),
-        contact_facts=_owned_by(contacts, known.contact_facts),
-        treatment_facts=_owned_by(people, known.treatment_facts),
-        allocations=allocations,
-        group_parents=known.group_parents.join(allocations, OBS_KEY, "left_semi"),
-    )
-    return contact_line_list(narrowed, dates, digest)
+# How often a job to which nothing arrives looks at the clock.
+_CLOCK_SECONDS = 2
+
+
+def _through_today() -> ReportDates:
+    return ReportDates.through(date.today())
+
+
+def keep_line_list(
+    obs: DataFrame,
+    records: Records,
+    dates: ReportDates | Callable[[], ReportDates],
+    target: Target,
+    changes: DataFrame | None = None,
+) -> DataFrame:
+    """Run a `LiveLineList` for as long as the target says, with fixed dates or a function that gives the day's."""
+    live = LiveLineList(obs.sparkSession, records, target, dates if callable(dates) else lambda: dates)
+    return deque(live.follow(obs, changes), maxlen=1).pop()
+
+
+class LiveLineList:
+    """A stored list that equals the line list, for the clock's dates, over the current version of every observation."""
+
+    def __init__(
+        self, spark: SparkSession, records: Records, target: Target, clock: Callable[[], ReportDates] = _through_today
+    ):
+        self._spark, self._records, self._target, self._clock = spark, records, target, clock
+        self._listed = line_list_table(spark, target.folder)
+        self._obs, self._fixed = filing.obs_table(spark, target.folder), filing.fixed_table(spark, target.folder)
+        self._writing = Lock()
+
+    def follow(self, obs: DataFrame, changes: DataFrame | None = None) -> Iterator[DataFrame]:
+        """Run the job, giving the stored list each time that it has caught up with the arrivals and the clock.
+
+        Of an observation's `changes`, that with the highest `change_id` is current, even if it arrives before the
+        observation itself. Closing the iterator stops the job.
+        """
+        if not self._fixed.exists():
+            self._fixed.replace(filing.filed_records(self._records))
+        with self._target.running(filing.versions(obs, changes), self._absorb) as query:
+            take_arrivals = query.processAllAvailable if self._target.every else query.awaitTermination
+            while True:
+                take_arrivals()
+                with self._writing:
+                    self._move_to(self._clock(), self._obs.version())
+                yield self._listed.read()
+                if query.awaitTermination(_CLOCK_SECONDS):
+                    return
+
+    def _absorb(self, batch: DataFrame, _: int) -> None:
+        """The list is committed before the observations, so a batch that comes again still finds what it replaced."""
+        with self._writing:
+            arrived = materialize(filing.worth_filing(batch), self._spark)
+            stored = self._obs.lookup(KeySet(arrived.select(filing.topic("obs", "obs_id"), "us")))
+            old = materialize(stored.select(arrived.columns))
+            new = materialize(latest_per_key(stack([arrived, old]), OBS_KEY, ["change_id"]))
+            staged = self._obs.stage_update(filing.filed_obs(new), cleared=filing.filed_obs(old))
+            dates = self._clock()
+            if not self._move_to(dates, staged):
+                self._refresh(filing.Files(self._fixed, self._obs, staged), stack([old, new]), dates)
+            self._obs.commit(staged)
+
+    def _move_to(self, dates: ReportDates, version: Version) -> bool:
+        """Work out the whole list unless it is for these dates already, and say whether that was done."""
+        if self._listed.note("dates") == str(dates):
+            return False
+        known = self._records.replacing(obs=filing.each_obs_once(self._obs.read(version)))
+        self._listed.replace(contact_line_list(known, dates), dates=str(dates))
+        return True
+
+    def _refresh(self, files: filing.Files, touched: DataFrame, dates: ReportDates) -> None:
+        """Replace the rows of the people whom the observations concern, and of the contacts of any such patient."""
+        own = touched.where(filing.concerns_contact()).select(PERSON_KEY)
+        contacts = materialize(stack([own, files.linked_to(files.patients_concerned(touched))]).distinct())
+        around = files.records_of(stack([contacts, files.linked_to(contacts)]), self._records)
+        keys = contacts.toDF(*CONTACT_KEY)
+        self._listed.update(materialize(contact_line_list(around, dates).join(keys, CONTACT_KEY, "left_semi")), keys)

@@ -1,21 +1,31 @@
 """Reading the observation log as a stream, and applying its batches to stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from kintrace.dates import ReportDates
-from kintrace.schemas import SOURCE_TABLES
+from kintrace.schemas import OBS_CHANGE, SOURCE_TABLES
 from kintrace.storage.files import SharedPath
 from kintrace.storage.versioned import VersionedTable
-from kintrace.storage.workspace import scratch_scope
+from kintrace.storage.workspace import materialize, scratch_scope
 
 
 def read_obs_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that are in, or come into, a folder. A single file is a stream that has ended."""
-    schema = SOURCE_TABLES["obs"]
+    return _read_stream(spark, path, SOURCE_TABLES["obs"], files_per_batch)
+
+
+def read_change_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Like `read_obs_stream`, for the edits, voidings and deletions of observations."""
+    return _read_stream(spark, path, OBS_CHANGE, files_per_batch)
+
+
+def _read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -48,25 +58,29 @@ class Target:
         elif recorded.read_text() != wanted:
             raise ValueError(f"{self.folder} was built with {recorded.read_text()}; other dates need a new folder")
 
-    def _run(self, writer: DataStreamWriter) -> None:
+    @contextmanager
+    def running(self, changes: DataFrame, apply: Callable[[DataFrame, int], None]) -> Iterator[StreamingQuery]:
+        """In the block, hand each batch of new or changed rows to `apply`. After a stop, the last may come again."""
+
+        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(changes.sparkSession):
+                apply(batch, batch_id)
+
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        writer = changes.writeStream.outputMode("update").foreachBatch(apply_and_tidy).trigger(**trigger)
+        query = writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
         try:
-            query.awaitTermination()
+            yield query
         finally:
             query.stop()
 
     def for_each_batch(self, changes: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
-        """Hand each batch of new or changed rows to `apply`. After a stop, the last one may come again."""
-
-        def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(changes.sparkSession):
-                apply(batch, batch_id)
-
-        self._run(changes.writeStream.outputMode("update").foreachBatch(apply_and_tidy))
+        """Keep `running` until the job ends."""
+        with self.running(changes, apply) as query:
+            query.awaitTermination()
 
     def upsert(self, changes: DataFrame, name: str, key: list[str]) -> DataFrame:
         """Keep a table of the latest row per key, and return it. Writing a batch twice changes nothing."""
         table = VersionedTable(changes.sparkSession, f"{self.folder}/{name}", changes.schema, key)
-        self.for_each_batch(changes, lambda batch, _: table.update(batch))
+        self.for_each_batch(changes, lambda batch, _: table.update(materialize(batch, table.spark)))
         return table.read()

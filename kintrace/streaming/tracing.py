@@ -11,7 +11,7 @@ from kintrace import codes, schemas
 from kintrace.dates import ReportDates
 from kintrace.functions.calendar import day_of
 from kintrace.functions.observations import answered, asks, is_test_result, obs_day, stands
-from kintrace.operators.joins import skew_join
+from kintrace.operators.joins import KeySet, skew_join
 from kintrace.plans.contacts import traced_links
 from kintrace.plans.eligibility import enrolments
 from kintrace.plans.followup import first_positives, followup_snapshot
@@ -66,12 +66,13 @@ def keep_distinct_answers(obs: DataFrame, target: Target) -> DataFrame:
     copies inside each task, so a device that resends one answer without end overloads nothing.
     """
     answer = ["us", "person_id", "concept_id", "obs_datetime", "value_coded"]
+    moment = [*PERSON_KEY, "obs_datetime"]
     visits = obs.where(stands() & asks(*codes.VISIT_QUESTIONS)).select(*answer, "obs_id")
-    table = VersionedTable(obs.sparkSession, f"{target.folder}/distinct_answers", visits.schema)
+    table = VersionedTable(obs.sparkSession, f"{target.folder}/distinct_answers", visits.schema, index=moment)
 
     def append_unseen(batch: DataFrame, _: int) -> None:
         arrived = materialize(batch.groupBy(answer).agg(F.min("obs_id").alias("obs_id")), table.spark)
-        seen = table.read().join(arrived, [*PERSON_KEY, "obs_datetime"], "left_semi")
+        seen = table.lookup(KeySet(arrived.select(moment)))
         same = [arrived[name].eqNullSafe(seen[name]) for name in (*PERSON_KEY, *answer[2:])]
         table.append(arrived.join(seen, same, "left_anti"))
 
@@ -80,21 +81,27 @@ def keep_distinct_answers(obs: DataFrame, target: Target) -> DataFrame:
 
 
 def keep_positive_contact_alerts(obs: DataFrame, records: Records, dates: ReportDates, target: Target) -> DataFrame:
-    """Keep one alert per enrolled patient and linked contact who has a positive test in the window."""
+    """Keep one alert per enrolled patient and linked contact who has a positive test in the window.
+
+    Links and enrolments are taken as they are when the job first starts.
+    """
     spark, contact_key = obs.sparkSession, ["contact_id", "us"]
     target.pin(spark, dates)
     table = VersionedTable(spark, f"{target.folder}/alerts", ALERTS, [*contact_key, "patient_id"])
-    links = traced_links(records.relationship).withColumnRenamed("conviventePersonId", "contact_id")
-    watched = materialize(
-        skew_join(links, enrolments(records.cohort_member, dates), PATIENT_KEY, "left_semi")
-        .where(F.col("patient_id") != F.col("contact_id"))
-        .groupBy(table.key)
-        .agg(F.bool_or(F.col("relationship") == codes.PARTNER_LINK).alias("partner"))
-    )
+    watched = VersionedTable(spark, f"{target.folder}/watched", schemas.without(ALERTS, "first_positive"), table.key)
+    if not watched.exists():
+        links = traced_links(records.relationship).withColumnRenamed("conviventePersonId", "contact_id")
+        watched.replace(
+            skew_join(links, enrolments(records.cohort_member, dates), PATIENT_KEY, "left_semi")
+            .where(F.col("patient_id") != F.col("contact_id"))
+            .groupBy(table.key)
+            .agg(F.bool_or(F.col("relationship") == codes.PARTNER_LINK).alias("partner"))
+        )
     positives = first_positives(obs, dates.start, dates.monitoring).withColumnRenamed("person_id", "contact_id")
 
     def raise_alerts(batch: DataFrame, _: int) -> None:
-        table.update(skew_join(watched, materialize(batch, spark), contact_key))
+        arrived = materialize(batch, spark)
+        table.update(skew_join(watched.lookup(KeySet(arrived.select(contact_key))), arrived, contact_key))
 
     target.for_each_batch(positives, raise_alerts)
     return table.read()

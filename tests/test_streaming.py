@@ -1,6 +1,7 @@
 """Streaming jobs end with the batch result, whatever the order of arrival and wherever they are stopped."""
 
 from collections import Counter
+from contextlib import closing
 from datetime import timedelta
 from itertools import count, pairwise, product
 from pathlib import Path
@@ -11,14 +12,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from kintrace import ReportDates, codes, read_records
+from kintrace import Records, ReportDates, codes, read_records
 from kintrace.dates import STANDARD_DATES as DATES
 from kintrace.definitions import sql_definition
+from kintrace.operators.joins import KeySet
 from kintrace.storage.versioned import VersionedTable
 from kintrace.streaming import caseloads, episodes, line_list, tracing
-from kintrace.streaming.runner import Target, read_obs_stream
+from kintrace.streaming.runner import Target, read_change_stream, read_obs_stream
 from tests.clinic import CONTACT, INDEX, Clinic, as_arrow, at, day, write_records
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, rows_of, rows_scanned, run_sql
 
 # Each job under the name of the SQL statement that it must end up agreeing with.
 JOBS = {
@@ -34,6 +36,10 @@ JOBS = {
     "patients_held": lambda obs, _, target: caseloads.keep_worker_caseloads(obs, target),
 }
 
+ONE_LISTED_CONTACT = (
+    f"SELECT us, patient_id, conviventePersonId FROM ({sql_definition('contact_line_list')}) ORDER BY ALL DESC LIMIT 1"
+)
+
 
 class Deliveries:
     """A folder that observations arrive in, and a job that is started anew each time to take them."""
@@ -44,6 +50,10 @@ class Deliveries:
         self._arrivals = folder / "arrivals"
         self._arrivals.mkdir()
 
+    def forbid_clinical_tables(self) -> None:
+        """From now on, the job fails if it opens any source table but the list of facilities."""
+        self._records = Records({"facility": self._records.facility}.__getitem__)
+
     def deliver(self, obs: pa.Table):
         pq.write_table(obs, self._arrivals / f"{next(self._numbers)}.parquet")
         stream = read_obs_stream(self._spark, str(self._arrivals), files_per_batch=1)
@@ -101,6 +111,79 @@ def test_single_late_observations_change_move_and_remove_a_contact(spark, tmp_pa
     assert listed("patient_id") == Counter()
 
 
+def test_corrections_apply_in_their_own_order_whenever_they_arrive(spark, tmp_path):
+    clinic = Clinic("a").couple().person(3).link(INDEX, 3).worker("w1")
+    clinic.obs(CONTACT, codes.HIV_TESTS[0], "2023-01-01", codes.POSITIVE, obs_id=10)
+    clinic.allocate("2024-03-01", "w1", obs_id=11)
+    clinic.obs(77, 900001, "2024-03-02", obs_group_id=11, obs_id=12)
+    clinic.obs(CONTACT, codes.HIV_TESTS[0], "2023-02-01", codes.POSITIVE, obs_id=13)
+    clinic.change(10, voided=1).change(10, person_id=3).change(12, deleted=1).change(13, voided=1).change(10)
+    records, obs, changes = read_records(spark, write_records(tmp_path, [clinic])), tmp_path / "new", tmp_path / "edits"
+
+    def listed_after(number: int, **rows: list[dict]) -> Counter:
+        for name, folder in (("obs", obs), ("obs_change", changes)):
+            folder.mkdir(exist_ok=True)
+            pq.write_table(as_arrow(name, rows.get(name, [])), folder / f"{number}.parquet")
+        streams = read_obs_stream(spark, str(obs)), read_change_stream(spark, str(changes))
+        listed = line_list.keep_line_list(streams[0], records, DATES, Target(str(tmp_path / "target")), streams[1])
+        return rows_of(listed.select("conviventePersonId", "allocationDate"))
+
+    (*early, late), (outdated, *current, restoring) = clinic.rows["obs"], clinic.rows["obs_change"]
+    assert listed_after(1, obs=early) == Counter([(3, None)])
+    assert listed_after(2, obs_change=current) == Counter([(CONTACT, day("2024-03-01"))])
+    assert listed_after(3, obs=[late], obs_change=[outdated, *current]) == Counter([(CONTACT, day("2024-03-01"))])
+    assert listed_after(4, obs_change=[restoring]) == Counter([(3, day("2024-03-01"))])
+
+
+def test_shuffled_batches_of_observations_and_changes_end_with_the_corrected_list(spark, sample, tmp_path):
+    for name in ("obs", "obs_change"):
+        rows = pq.read_table(Path(sample("sf0.01"), f"{name}.parquet"))
+        shuffled = rows.take(Random(8).sample(range(len(rows)), len(rows)))
+        pq.write_to_dataset(shuffled, tmp_path / name, max_rows_per_file=len(rows) * 9 // 20, row_group_size=1000)
+    obs = read_obs_stream(spark, str(tmp_path / "obs"), files_per_batch=1)
+    changes = read_change_stream(spark, str(tmp_path / "obs_change"), files_per_batch=1)
+    records, target = read_records(spark, sample("sf0.01")), Target(str(tmp_path / "target"))
+    listed = line_list.keep_line_list(obs, records, DATES, target, changes)
+    assert_matches_sql(listed, sql_definition("obs_corrections"), sample("sf0.01"))
+
+
+def test_the_list_moves_on_with_the_clock_while_running_and_after_a_restart(spark, tmp_path):
+    clinic = Clinic("a").couple(link=(INDEX, CONTACT, 3), born=("1990-01-01", "2009-06-03")).tested("2024-06-02", 664)
+    folder = write_records(tmp_path / "records", [clinic])
+    records, obs = read_records(spark, folder), read_obs_stream(spark, f"{folder}/obs.parquet")
+    target = str(tmp_path / "live")
+    live = line_list.LiveLineList(spark, records, Target(target, "1 second"), lambda: ReportDates.through(today))
+    with closing(live.follow(obs)) as caught_up:
+        for today, result in ((day("2024-06-01"), ""), (day("2024-06-02"), "Negativo")):
+            assert rows_of(next(caught_up).select("personContactAge", "hivTestResultAfter")) == Counter([(14, result)])
+    assert line_list.keep_line_list(obs, records, ReportDates.through(day("2024-06-03")), Target(target)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["contact_line_list", "distinct_observations", "positive_contact_alerts", "tracing_episodes", "patients_held"],
+)
+def test_a_small_batch_reads_a_small_share_of_what_is_stored(spark, sample, tmp_path, monkeypatch, configure, job):
+    folder = sample("sf0.1")
+    us, patient, contact = run_sql(ONE_LISTED_CONTACT, folder).to_pylist()[0].values()
+    deliveries, lookups, lookup = Deliveries(spark, job, folder, tmp_path), [], VersionedTable.lookup
+    deliveries.deliver(pq.read_table(Path(folder, "obs.parquet")))
+    stored = sum(pq.read_metadata(file).num_rows for file in (tmp_path / "target").glob("*/data/**/*.parquet"))
+
+    def recorded_lookup(table, keys, version=None):
+        with monkeypatch.context() as patch:
+            patch.setattr(KeySet, "pick", lambda _, rows: rows.where(keys._likely))
+            lookups.append(lookup(table, keys, version))
+        return lookup(table, keys, version)
+
+    monkeypatch.setattr(VersionedTable, "lookup", recorded_lookup)
+    deliveries.forbid_clinical_tables()
+    news = Clinic(us).obs(contact, codes.HIV_TESTS[0], "2025-02-28", codes.POSITIVE, obs_id=-1)
+    deliveries.deliver(as_arrow("obs", news.allocate("2025-02-28", "new", patient, obs_id=-2).rows["obs"]))
+    configure({"spark.sql.adaptive.enabled": "false"})
+    assert 0 < sum(map(rows_scanned, lookups)) < 0.1 * stored
+
+
 def test_a_late_visit_unites_two_episodes_at_exactly_the_gap(spark, tmp_path):
     clinic = Clinic("a").tested("2024-01-01", None).tested("2024-03-01", None).tested("2024-03-31 00:00:01", None)
     stored = follow(spark, "tracing_episodes", clinic, tmp_path)
