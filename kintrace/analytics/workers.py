@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kintrace import codes
@@ -18,7 +18,9 @@ from kintrace.plans.contacts import contact_pairs
 from kintrace.plans.followup import result_days
 from kintrace.schemas import CONTACT_KEY, PATIENT_KEY, PERSON_KEY
 from kintrace.sources.records import Records
-from kintrace.storage.workspace import materialize
+
+# As many days as a positive long has bits to spare for.
+_BLOCK_DAYS = 62
 
 
 def caseload_counts(line_list: DataFrame) -> DataFrame:
@@ -99,28 +101,49 @@ def _holders_by_day(obs: DataFrame, dates: ReportDates) -> DataFrame:
 def tests_credited_to_workers(records: Records, dates: ReportDates) -> DataFrame:
     """Contacts' test days, credited to whoever held the index patient on that day.
 
-    Holders and tests are first cut down to one row per person and day, however many observations lie behind
-    them. A link then keeps only the holders from between its contact's first and last test.
+    The calendar is cut into blocks, and the days of a block are held as bits. A contact's tests are one row per
+    block, and so are all the days on which one worker held any of that contact's patients. Credit is where the two
+    overlap, so a contact whom thousands of patients name never has their spells paired with their test days.
     """
-    tests = result_days(records.obs, dates.start, dates.monitoring)
-    tests = materialize(tests.withColumnRenamed("person_id", "conviventePersonId"))
-    spans = tests.groupBy(CONTACT_KEY).agg(F.min("day").alias("first_test"), F.max("day").alias("last_test"))
-    tested_pairs = skew_join(contact_pairs(records, dates.cutoff), spans, CONTACT_KEY)
+    day = F.datediff("day", F.lit(dates.start))
+    tests = (
+        result_days(records.obs, dates.start, dates.monitoring)
+        .withColumn("block", _block_of(day))
+        .groupBy(F.col("person_id").alias("conviventePersonId"), "us", "block")
+        .agg(_days(day, day).alias("tested"), _days(day, day, where=F.col("positive")).alias("positive"))
+    )
+    first, last = F.datediff("held_from", F.lit(dates.start)), F.datediff("held_until", F.lit(dates.start)) - 1
+    held = (
+        _holders_by_day(records.obs, dates)
+        .withColumn("block", F.explode(F.sequence(_block_of(first), _block_of(last))))
+        .groupBy(*PATIENT_KEY, "block", "system_id")
+        .agg(_days(first, last).alias("held"))
+    )
     cover = (
-        skew_join(tested_pairs, _holders_by_day(records.obs, dates), PATIENT_KEY)
-        .where((F.col("held_from") <= F.col("last_test")) & (F.col("held_until") > F.col("first_test")))
-        .groupBy(*CONTACT_KEY, "system_id", "held_until")
-        .agg(F.min("held_from").alias("held_from"))
+        skew_join(contact_pairs(records, dates.cutoff), held, PATIENT_KEY)
+        .groupBy(*CONTACT_KEY, "block", "system_id")
+        .agg(F.bit_or("held").alias("held"))
     )
+    tested, positive = (F.bit_count(F.col("held").bitwiseAND(F.col(days))) for days in ("tested", "positive"))
     return (
-        skew_join(cover, tests, CONTACT_KEY)
-        .where((F.col("day") >= F.col("held_from")) & (F.col("day") < F.col("held_until")))
-        .select(*CONTACT_KEY, "system_id", "day", "positive")
-        .distinct()
+        skew_join(cover, tests, [*CONTACT_KEY, "block"])
+        .where(tested > 0)
         .groupBy("us", "system_id")
         .agg(
-            F.count("*").alias("test_days"),
-            F.count_if("positive").alias("positive_days"),
+            F.sum(tested).alias("test_days"),
+            F.sum(positive).alias("positive_days"),
             F.count_distinct("conviventePersonId").alias("contacts"),
         )
     )
+
+
+def _block_of(day: Column) -> Column:
+    return F.floor(day / _BLOCK_DAYS).cast("int")
+
+
+def _days(first: Column, last: Column, where: Column | None = None) -> Column:
+    """Aggregate: the days of `block` that lie from `first` through `last` in any row, as bits."""
+    start = F.col("block") * _BLOCK_DAYS
+    bounds = (F.greatest(first - start, F.lit(0)), F.least(last - start + 1, F.lit(_BLOCK_DAYS)))
+    low, high = (F.call_function("shiftleft", F.lit(1).cast("long"), bound) for bound in bounds)
+    return F.bit_or(high - low if where is None else F.when(where, high - low).otherwise(0))

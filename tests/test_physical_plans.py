@@ -1,15 +1,20 @@
 """Properties of the plans that decide whether they hold up on a large cluster."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kintrace import read_records
+from kintrace import codes, read_records
+from kintrace.analytics import workers
 from kintrace.dates import STANDARD_DATES
+from kintrace.definitions import sql_definition
 from kintrace.operators.joins import skew_join
 from kintrace.plans.report import report_rows
+from tests.clinic import Clinic, write_records
+from tests.comparison import assert_matches_sql
 
 
 @pytest.fixture
@@ -64,3 +69,22 @@ def test_skew_join_splits_a_hot_key_where_a_plain_join_cannot(spark, configure,
         totals.append(sorted(per_key.collect()))
         assert ("skew=true" in plan_of(per_key)) == splits
     assert totals[0] == totals[1]
+
+
+def test_a_contact_of_many_patients_is_credited_without_pairing_spells_with_test_days(spark, tmp_path, monkeypatch):
+    clinic, hub, days = Clinic("a").person(999), 999, [str(STANDARD_DATES.start + timedelta(n)) for n in range(425)]
+    for number, tested in enumerate(days):
+        clinic.tested(tested, codes.NEGATIVE if number % 7 else codes.POSITIVE, hub)
+    for patient in range(60):
+        clinic.person(patient).form(patient, "2024-01-01").link(patient, hub)
+        clinic.allocate(days[patient * 5], f"w{patient % 3}", patient).allocate(days[patient * 5 + 4], "pool", patient)
+    folder, joins = write_records(tmp_path, [clinic]), []
+
+    def recorded_join(rows, lookup, keys):
+        joins.append((skew_join(rows, lookup, keys), keys))
+        return skew_join(rows, lookup, keys)
+
+    monkeypatch.setattr(workers, "skew_join", recorded_join)
+    credited = workers.tests_credited_to_workers(read_records(spark, folder), STANDARD_DATES)
+    assert_matches_sql(credited, sql_definition("tests_credited_to_workers"), folder)
+    assert max(row["count"] for joined, keys in joins for row in joined.groupBy(keys).count().collect()) <= 8
