@@ -7,7 +7,7 @@ from kintrace import codes
 from kintrace.dates import ReportDates
 from kintrace.functions import outcomes
 from kintrace.functions.observations import stands
-from kintrace.functions.people import age_band, sex
+from kintrace.functions.people import contact_groups
 from kintrace.functions.text import card_key, has_text, match_key
 from kintrace.operators.joins import skew_join
 from kintrace.plans import followup
@@ -47,11 +47,7 @@ def testing_cascade(report: DataFrame) -> DataFrame:
 
 def positivity_by_group(line_list: DataFrame) -> DataFrame:
     """Test results by kind of link, sex and age band. A subtotal reads 'all' in the columns it sums over."""
-    groups = {
-        "link": F.when(F.col("relationship") == codes.PARTNER_LINK, "partner").otherwise("family"),
-        "sex": sex("personContactGender"),
-        "age_band": age_band("personContactAge"),
-    }
+    groups = contact_groups()
     return (
         line_list.where(outcomes.tested())
         .withColumns(groups)

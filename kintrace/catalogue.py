@@ -1,17 +1,19 @@
 """The named queries of all packages, for the command line."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("jobs", "plans", "analytics", "quality", "identity", "network", "models", "streaming")
+# Packages whose queries only read. Those of jobs and streams rehearse work that has a command of its own.
+READING_PACKAGES = ("plans", "analytics", "quality", "identity", "network", "models")
+PACKAGES = ("jobs", *READING_PACKAGES, "streaming")
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
+def named_queries(packages: Sequence[str] = PACKAGES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of each package's `queries` module. All take a session and a folder of records."""
-    modules = [import_module(f"kintrace.{package}.queries") for package in PACKAGES]
+    modules = [import_module(f"kintrace.{package}.queries") for package in packages]
     return {
         name: query
         for module in modules

@@ -7,16 +7,18 @@ import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kintrace.analytics.workers import overdue_contacts, write_handouts
-from kintrace.catalogue import named_queries
+from kintrace.catalogue import READING_PACKAGES, named_queries
 from kintrace.dates import PROGRAMME_START, ReportDates
 from kintrace.jobs import facility_loads, latest_answers
+from kintrace.jobs.deidentify import export_deidentified
 from kintrace.jobs.line_list_merge import merge_line_list
-from kintrace.jobs.report_run import ReportRun, compute_report
-from kintrace.jobs.sync import stage_sources
+from kintrace.jobs.report_run import ReportRun, publish_report
+from kintrace.jobs.sync import NoSourceReadable, run_day
 from kintrace.plans.line_list import contact_line_list
 from kintrace.quality.observations import validate_obs
 from kintrace.schemas import CLINICAL_TABLES
@@ -28,12 +30,15 @@ from kintrace.sources.ingest import Source, folder_source
 from kintrace.sources.records import Records, read_records, table_path
 from kintrace.storage.database import Database
 from kintrace.storage.versioned import VersionedTable
-from kintrace.storage.workspace import scratch_folder
 from kintrace.streaming import caseloads, episodes, line_list, tracing
-from kintrace.streaming.runner import Target, read_obs_stream
+from kintrace.streaming.runner import Target, read_change_stream, read_obs_stream
 
 # JDBC options and the environment variables they come from, which keeps passwords out of process lists.
 CREDENTIALS = {"user": "KINTRACE_DB_USER", "password": "KINTRACE_DB_PASSWORD"}
+TOKEN_SECRET = "KINTRACE_TOKEN_SECRET"
+
+# The last day of a stream that is given none and has no ages to follow. Such a stream can be resumed on any day.
+_OPEN_END = date(9999, 1, 1)
 
 STREAMS = {
     "line-list": line_list.keep_line_list,
@@ -48,17 +53,25 @@ STREAMS = {
 
 
 def sync(spark: SparkSession, args: Namespace) -> None:
-    """Read every facility's own database or folder, then run and deliver the report."""
-    sources = {name: _source(spark, args.source.format(facility=name)) for name in args.facilities}
-    staging = args.staging or scratch_folder(spark, "staging")
-    staged = stage_sources(sources, read_org_units(spark, args.org_units), staging)
-    records = staged.records.with_loose_text_keys() if args.loose_text else staged.records
-    _deliver(spark, args, compute_report(records, _dates(args), unreadable=staged.failures))
+    """Read every facility's own database or folder, then run and deliver the report. Fails if none can be read."""
+    sources = {name: _source(spark, args, args.source.format(facility=name)) for name in args.facilities}
+    org_units, choices = read_org_units(spark, args.org_units), {"staging": args.staging, "loose_text": args.loose_text}
+    try:
+        run = run_day(sources, org_units, args.target, partial(_last_day, args), partial(_dates, args), **choices)
+    except NoSourceReadable as error:
+        raise SystemExit(str(error)) from error
+    _load(spark, args, run)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Run the report over a folder of records and replace the published one."""
-    _deliver(spark, args, compute_report(_records(spark, args).of_facilities(args.facilities), _dates(args)))
+    _load(spark, args, publish_report(_records(spark, args), _dates(args), args.target, args.facilities))
+
+
+def deidentify(spark: SparkSession, args: Namespace) -> None:
+    """Replace the copy of the published report that has tokens instead of people, made with KINTRACE_TOKEN_SECRET."""
+    published, secret = VersionedTable.open(spark, f"{args.target}/report").read(), os.environ.get(TOKEN_SECRET, "")
+    export_deidentified(published, f"{args.target}/deidentified", secret, args.smallest_group)
 
 
 def reload(spark: SparkSession, args: Namespace) -> None:
@@ -81,7 +94,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 def answers(spark: SparkSession, args: Namespace) -> None:
     """Bring the table of everyone's latest answers up to a day."""
     table = latest_answers.latest_answers_table(spark, args.target)
-    latest_answers.bring_up_to(table, _records(spark, args).obs, args.through)
+    latest_answers.bring_up_to(table, _records(spark, args).obs, _last_day(args))
 
 
 def handouts(spark: SparkSession, args: Namespace) -> None:
@@ -103,13 +116,29 @@ def load_text(spark: SparkSession, args: Namespace) -> None:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a stored table current from arriving observation files."""
     obs = read_obs_stream(spark, args.arrivals or table_path(args.records, "obs"), args.files_per_batch)
-    target = Target(args.target, args.every)
-    _call(STREAMS[args.name], obs=obs, records=_records(spark, args), dates=_dates(args), target=target)
+    job, records, target = STREAMS[args.name], _records(spark, args), Target(args.target, args.every)
+    if job is line_list.keep_line_list:
+        changes = read_change_stream(spark, args.changes, args.files_per_batch) if args.changes else None
+        job(obs, records, partial(_dates, args), target, changes)
+    elif args.changes:
+        raise SystemExit("only the line-list stream takes --changes")
+    else:
+        _call(job, obs=obs, records=records, dates=_dates(args, args.through or _OPEN_END), target=target)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Write a named query's result to a new folder. A query with fixed dates, or none, ignores the dates."""
-    _write(args, _call(named_queries()[args.name], spark=spark, folder=args.records, dates=_dates(args)))
+    """Write a named query's result to a new folder."""
+    function = named_queries(READING_PACKAGES)[args.name]
+    dated = any((args.start, args.through, args.cutoff, args.monitoring, args.as_of))
+    if dated and "dates" not in inspect.signature(function).parameters:
+        raise SystemExit(f"{args.name} takes no dates")
+    _write(args, _call(function, spark=spark, folder=args.records, dates=_dates(args)))
+
+
+def unused(spark: SparkSession, args: Namespace) -> None:
+    """List a stored table's superseded and unfinished folders, which may be removed while no job writes to it."""
+    for folder in VersionedTable.open(spark, args.table).unused_folders():
+        print(folder)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -123,9 +152,14 @@ def _call(function: Callable[..., DataFrame], **available: object) -> DataFrame:
     return function(**{name: value for name, value in available.items() if name in taken})
 
 
-def _dates(args: Namespace) -> ReportDates:
+def _last_day(args: Namespace) -> date:
+    return args.through or date.today()
+
+
+def _dates(args: Namespace, last_day: date | None = None) -> ReportDates:
+    last_day = last_day or _last_day(args)
     ends = (args.cutoff, args.monitoring, args.as_of)
-    return ReportDates(args.start, *(day or args.through for day in ends))
+    return ReportDates(args.start or PROGRAMME_START, *(day or last_day for day in ends))
 
 
 def _records(spark: SparkSession, args: Namespace) -> Records:
@@ -133,18 +167,18 @@ def _records(spark: SparkSession, args: Namespace) -> Records:
     return records.with_loose_text_keys() if args.loose_text else records
 
 
-def _database(spark: SparkSession, url: str) -> Database:
-    return Database(spark, url, {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ})
+def _database(spark: SparkSession, args: Namespace, url: str) -> Database:
+    options = {key: os.environ[name] for key, name in CREDENTIALS.items() if name in os.environ}
+    return Database(spark, url, options | dict(args.jdbc_option), args.connections)
 
 
-def _source(spark: SparkSession, place: str) -> Source:
-    return database_source(_database(spark, place)) if place.startswith("jdbc:") else folder_source(spark, place)
+def _source(spark: SparkSession, args: Namespace, place: str) -> Source:
+    return database_source(_database(spark, args, place)) if place.startswith("jdbc:") else folder_source(spark, place)
 
 
-def _deliver(spark: SparkSession, args: Namespace, run: ReportRun) -> None:
-    run.publish(args.target)
+def _load(spark: SparkSession, args: Namespace, run: ReportRun) -> None:
     if args.database:
-        run.load(_database(spark, args.database))
+        run.load(_database(spark, args, args.database))
 
 
 def _write(args: Namespace, rows: DataFrame) -> None:
@@ -163,11 +197,11 @@ def _options(**flags: dict) -> ArgumentParser:
 
 
 def build_parser() -> ArgumentParser:
-    """One subcommand per job. Today's date is read once, here, so that a whole run sees the same day."""
+    """One subcommand per job."""
     day = {"type": date.fromisoformat, "metavar": "DAY"}
-    through = _options(through={**day, "default": date.today(), "help": "last day of the run (today)"})
+    through = _options(through={**day, "help": "last day of the run (today)"})
     window = _options(
-        start={**day, "default": PROGRAMME_START, "help": "first day of the window (%(default)s)"},
+        start={**day, "help": f"first day of the window ({PROGRAMME_START})"},
         cutoff={**day, "help": "last day of enrolment, if not --through"},
         monitoring={**day, "help": "last day of follow-up, if not --through"},
         as_of={**day, "help": "day on which ages are taken, if not --through"},
@@ -177,7 +211,11 @@ def build_parser() -> ArgumentParser:
     target = _options(target={"required": True, "help": "folder in which the job keeps its tables"})
     output = _options(output={"required": True, "help": "new folder to write"})
     layout = _options(format={"choices": ("parquet", "csv"), "default": "parquet"})
-    database = _options(database={"metavar": "URL", "help": "JDBC URL of a database to load as well"})
+    database = _options(
+        database={"metavar": "URL", "help": "JDBC URL of a database to load as well"},
+        jdbc_option={"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")},
+        connections={"type": int, "default": 16, "help": "most connections to one database (%(default)s)"},
+    )
     named = _options(facilities={"nargs": "+", "required": True, "metavar": "NAME"})
     dates, records = (window, through), (folder, loose)
 
@@ -195,6 +233,7 @@ def build_parser() -> ArgumentParser:
     syncing.add_argument("--org-units", required=True, help="CSV or Parquet list of facilities and districts")
     syncing.add_argument("--staging", help="new folder in which to keep the gathered records")
     command(report, *records, target, database, *dates).add_argument("--facilities", nargs="+", metavar="NAME")
+    command(deidentify, target).add_argument("--smallest-group", type=int, default=5)
     command(reload, *records, target, named, *dates)
     command(resume, *records, target, *dates).add_argument("--facilities-per-step", type=int, default=10)
     command(merge, *records, target, *dates)
@@ -207,10 +246,12 @@ def build_parser() -> ArgumentParser:
     streaming = command(stream, *records, target, *dates)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--arrivals", help="folder to watch, if not the records' own obs table")
+    streaming.add_argument("--changes", help="folder to watch for edits, voidings and deletions of observations")
     streaming.add_argument("--every", help="keep running, with a batch this often, such as '5 minutes'")
     streaming.add_argument("--files-per-batch", type=int)
-    command(export, output, layout).add_argument("table", help="a table's folder, such as TARGET/report")
-    queries = named_queries()
+    for reading in (command(export, output, layout), command(unused)):
+        reading.add_argument("table", help="a table's folder, such as TARGET/report")
+    queries = named_queries(READING_PACKAGES)
     querying = command(query, folder, output, layout, *dates)
     querying.add_argument("name", choices=queries, metavar="NAME")
     querying.formatter_class = argparse.RawDescriptionHelpFormatter

@@ -5,6 +5,7 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kintrace import codes
 from kintrace.functions import ColumnOrName, as_column
 
 # The age at which each band begins.
@@ -24,3 +25,12 @@ def age_band(age: ColumnOrName) -> Column:
     for first, following in pairwise(AGE_BANDS):
         band = band.when(age.between(first, following - 1), f"{first}-{following - 1}")
     return band.otherwise("unknown")
+
+
+def contact_groups() -> dict[str, Column]:
+    """A line-list row's kind of `link`, and its contact's `sex` and `age_band`."""
+    return {
+        "link": F.when(F.col("relationship") == codes.PARTNER_LINK, "partner").otherwise("family"),
+        "sex": sex("personContactGender"),
+        "age_band": age_band("personContactAge"),
+    }

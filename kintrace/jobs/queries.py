@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from kintrace import schemas
 from kintrace.dates import STANDARD_DATES, ReportDates
 from kintrace.jobs import facility_loads, latest_answers, report_run
+from kintrace.jobs.deidentify import export_deidentified
 from kintrace.jobs.line_list_merge import line_list_table, merge_line_list
 from kintrace.operators.shape import empty_table
+from kintrace.plans.eligibility import eligible_pairs
 from kintrace.plans.line_list import contact_line_list
 from kintrace.plans.report import run_audit
 from kintrace.sources.records import read_records
@@ -43,10 +45,18 @@ def facility_run_audit(spark: SparkSession, folder: str, dates: ReportDates = ST
     """Which facilities a run loads, finds empty or has to skip, and why."""
     records = read_records(spark, folder)
     audit = report_run.audit_table(spark, scratch_folder(spark, "audit"))
-    audit.replace(run_audit(records, contact_line_list(records, dates)))
+    audit.replace(run_audit(records, eligible_pairs(records, dates).select(schemas.CONTACT_KEY).distinct()))
     return audit.read()
 
 
+def deidentified_report_export(spark: SparkSession, folder: str, secret: str = "example") -> DataFrame:
+    """The report with tokens instead of people, and without the traits of groups of fewer than five contacts.
+
+    The default secret is for trial runs only.
+    """
+    return export_deidentified(index_case_report(spark, folder), scratch_folder(spark, "export"), secret)
+
+
 def report_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The report after three refreshes: a full one, a later one without the first facility, and an empty one."""
     records, target = read_records(spark, folder), scratch_folder(spark, "report")

@@ -52,6 +52,7 @@ def test_sync_reads_facility_databases_and_skips_one_that_is_down(spark, run, tm
         *("sync", "--source", url, "--facilities", "one", "down", "two"),
         *("--org-units", f"{source}/org_units.parquet", "--through", "2025-02-28"),
         *("--target", target, "--database", destination.url),
+        *("--jdbc-option", "driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver", "--connections", 2),
     )
 
     delivered = destination.read("index_case", schemas.REPORT)
@@ -95,3 +96,31 @@ def test_a_query_takes_the_runs_dates_and_can_be_written_as_text(spark, run, fol
         output = tmp_path / through
         run("query", "index_cases", "--records", folder, "--through", through, "--output", output, "--format", "csv")
         assert spark.read.csv(str(output), header=True).count() == rows
+
+
+def test_sync_fails_when_no_source_can_be_read(run, folder, tmp_path):
+    with pytest.raises(SystemExit, match="none of the 1 sources"):
+        run(
+            *("sync", "--source", tmp_path / "{facility}", "--facilities", "down"),
+            *("--org-units", f"{folder}/org_units.parquet", "--target", tmp_path / "target"),
+        )
+
+
+def test_a_query_with_fixed_dates_refuses_others(run, folder, tmp_path):
+    with pytest.raises(SystemExit, match="takes no dates"):
+        run("query", "not_found_risk_model", "--records", folder, "--through", "2024-05-01", "--output", tmp_path / "x")
+
+
+def test_the_report_is_deidentified_and_superseded_copies_are_listed(spark, run, folder, tmp_path, monkeypatch, capsys):
+    monkeypatch.setenv("KINTRACE_TOKEN_SECRET", "made up for this test")
+    run("report", "--records", folder, "--target", tmp_path)
+    for smallest_group in (5, 2):
+        run("deidentify", "--target", tmp_path, "--smallest-group", smallest_group)
+    run("unused", tmp_path / "deidentified")
+    (superseded,) = capsys.readouterr().out.splitlines()
+    assert rows_of(spark.read.parquet(superseded).select("masked")) == Counter([(True,)] * 2)
+
+
+def test_a_stream_without_a_last_day_is_not_tied_to_today(run, folder, tmp_path):
+    run("stream", "followup-snapshot", "--records", folder, "--target", tmp_path)
+    assert "monitoring=9999" in (tmp_path / "dates.txt").read_text()

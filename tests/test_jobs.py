@@ -1,5 +1,6 @@
 """What the batch jobs leave in their targets, also when they are stopped or run again."""
 
+import hashlib
 import logging
 from collections import Counter
 from datetime import UTC, date, datetime
@@ -7,9 +8,11 @@ from datetime import UTC, date, datetime
 import pytest
 
 from kintrace import ReportDates, read_records, schemas
-from kintrace.jobs import facility_loads, latest_answers, report_run
+from kintrace.jobs import facility_loads, latest_answers, report_run, sync
+from kintrace.jobs.deidentify import deidentified, export_deidentified
 from kintrace.jobs.line_list_merge import line_list_table, merge_line_list
 from kintrace.operators.shape import conform
+from kintrace.sources.ingest import folder_source
 from kintrace.storage.database import in_process_database
 from tests.clinic import Clinic, at, day, write_records
 from tests.comparison import rows_of, table
@@ -72,6 +75,47 @@ def test_attempts_go_on_from_the_record_and_other_dates_start_afresh(spark, reco
     assert facility_loads.Attempt(stored, records, TOO_EARLY).unfinished() == records.facility_names()
 
 
+def test_a_finished_run_clears_a_facility_that_is_no_longer_listed(spark, records, tmp_path):
+    stored = facility_loads.facility_report_table(spark, str(tmp_path))
+    facility_loads.load_all_facilities(stored, records, DATES)
+    facility_loads.Attempt(stored, records.of_facilities(["a"]), ReportDates.through(date(2024, 7, 1))).finish_all()
+    assert rows_of(stored.read().select("us", "run_date")) == Counter([("a", date(2024, 7, 1))])
+
+
+def test_daily_runs_follow_the_clock_and_leave_a_log_even_when_every_source_is_down(spark, records, tmp_path):
+    def source(us):
+        return lambda name: records.of_facilities([us]).table(name).drop("us")
+
+    down, target = folder_source(spark, str(tmp_path / "nothing")), str(tmp_path / "target")
+    first, second = date(2024, 2, 1), date(2024, 2, 2)
+    clock = iter([first, second]).__next__
+    sync.run_day({"a": source("a"), "twice": source("twice"), "Z": down}, records.org_units, target, clock)
+    with pytest.raises(sync.NoSourceReadable):
+        sync.run_day({"a": down}, records.org_units, target, clock)
+    assert rows_of(sync.run_log_table(spark, target).read().drop("logged_at")) == Counter(
+        [
+            (first, "a", "loaded", None, None, 1, 1, True),
+            (first, "twice", "failed", "ambiguous_district", "the org-unit list names it more than once", 1, 0, True),
+            (first, "Z", "failed", "unreadable_source", "obs: [PATH_NOT_FOUND]", 0, 0, True),
+            (second, "a", "failed", "unreadable_source", "obs: [PATH_NOT_FOUND]", 0, 1, False),
+        ]
+    )
+
+
+def test_tokens_are_stable_small_groups_are_masked_and_the_secret_stays_out_of_plans(spark, tmp_path):
+    # The secret is made up for this test.
+    secret, columns = "open sesame", "us string, conviventePersonId long, patient_id long, distrito string"
+    rows = [("a", 1, 2, None), ("a", 2, 1, None), ("b", 1, 2, "")]
+    report = conform(table(spark, rows, columns), schemas.REPORT)
+    a1, a2, b1, b2 = (hashlib.sha256(f"{secret}|{us}|{n}".encode()).hexdigest() for us in "ab" for n in (1, 2))
+    shown, hidden = (None, None, "family", "unknown", "unknown", None, False), (None,) * 6 + (True,)
+    exported = export_deidentified(report, str(tmp_path), secret, smallest_group=2)
+    assert rows_of(exported) == Counter([(a1, a2, *shown), (a2, a1, *shown), (b1, b2, *hidden)])
+    planned = deidentified(report, secret)
+    planned.collect()
+    assert secret not in planned._jdf.queryExecution().toString()
+
+
 def test_a_merge_ends_with_the_new_list_and_a_second_changes_nothing(spark, tmp_path):
     def line_list(*rows):
         return conform(table(spark, rows, "us string, conviventePersonId bigint, telefone string"), schemas.LINE_LIST)
