@@ -65,7 +65,8 @@ def encode(values: np.ndarray, widths: Sequence[int]) -> list[Level]:
         return [Level(width, chunks, b"", b"")]
     bitmap = np.packbits(np.pad(continues, (0, -len(continues) % _BITS_PER_RANK)), bitorder="little")
     ranks = bounds_of(np.bitwise_count(bitmap.view("<u8")))[:-1:_WORDS_PER_RANK].astype("<u4")
-    return [Level(width, chunks, bitmap.tobytes(), ranks.tobytes()), *encode(higher.compress(continues), further_widths)]
+    level = Level(width, chunks, bitmap.tobytes(), ranks.tobytes())
+    return [level, *encode(higher.compress(continues), further_widths)]
 
 
 def decode(levels: Sequence[Level], count: int) -> np.ndarray:

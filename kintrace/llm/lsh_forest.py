@@ -34,7 +34,7 @@ def tree_labels(sets: ShingleSets, trees: int) -> pa.Array:
 def forest_leaves(sets: DataFrame, leaf_size: int) -> DataFrame:
     """From each `node` and its `labels`, a row for each `tree` and `region` in which it may have company.
 
-    `leaf` is the least node of its leaf. `divided` says that the region has other leaves, or may go on in another batch.
+    `leaf` is the least node of its leaf. `divided` says that the region has other leaves, or may span two batches.
     The trees are sorted in ranges that end anywhere, so a region of any size is spread evenly over tasks.
     """
     entries = sets.select("node", "labels", F.posexplode("labels").alias("tree", "region"))

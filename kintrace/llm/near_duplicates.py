@@ -68,7 +68,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, unchanged, that `find_near_duplicates` keeps."""
-    losing = _grouped(docs, similarity).groupBy("doc_key").agg(F.count_if("kept").alias("stay"), F.count("*").alias("of"))
+    rows = _grouped(docs, similarity)
+    losing = rows.groupBy("doc_key").agg(F.count_if("kept").alias("stay"), F.count("*").alias("of"))
     losing = materialize(losing.where(F.col("stay") < F.col("of")))
     doubtful, untouched = split_by_key(keyed_rows(docs), losing)
     doubtful = skew_join(doubtful, losing, ["doc_key"], "left")

@@ -88,7 +88,8 @@ def _removals(texts: DataFrame, rules: QualityRules) -> DataFrame:
     hosts = lines.groupBy("host").agg(F.count_distinct("doc_key").alias("host_documents"))
     counted = lines.groupBy("host", "line").agg(F.count_distinct("doc_key").alias("documents"))
     counted = counted.where(documents >= min(rules.min_documents, rules.max_documents))
-    widespread = (documents >= rules.min_documents) & (100 * documents > rules.max_host_percent * F.col("host_documents"))
+    share_limit = rules.max_host_percent * F.col("host_documents")
+    widespread = (documents >= rules.min_documents) & (100 * documents > share_limit)
     frequent = skew_join(counted, hosts, ["host"]).where((documents > rules.max_documents) | widespread)
 
     removed = skew_join(lines, materialize(frequent.select("host", "line")), ["host", "line"], "left_semi")

@@ -25,7 +25,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's main language and mixture of languages, learned from those that are not held out."""
     docs = read_table(spark, folder, "documents")
     found = identify_languages(docs, train_language_model(docs.where(~held_out())))
-    return found.select("doc_id", held_out(), "lang_pred", "score", F.array_join("languages.lang", ",").alias("languages"))
+    languages = F.array_join("languages.lang", ",").alias("languages")
+    return found.select("doc_id", held_out(), "lang_pred", "score", languages)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,14 +60,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     captures = materialize(_captures(records.where(is_full | (F.col("type") == "revisit") & not_modified)))
     responses, revisits = captures.where("is_response"), captures.where("not is_response")
 
-    versions = responses.groupBy("page", "date").agg(F.max(F.struct("record_id", "validators", "content")).alias("earlier"))
+    version = F.max(F.struct("record_id", "validators", "content")).alias("earlier")
+    versions = responses.groupBy("page", "date").agg(version)
     paired = skew_join(revisits, _latest_earlier(revisits, versions.dropna()), ["page", "date"], "left")
     judged = materialize(_judged(paired))
 
     bodies = records.where(is_full).select(_content(), F.col("headers").alias("stored"), "payload")
     resolved = judged.where(F.col("outcome") == "resolved")
     bodies = split_by_key(bodies, resolved, "content")[0].dropDuplicates(["content"])
-    restored = skew_join(resolved, bodies, ["content"]).withColumn("headers", _merged(F.col("stored"), F.col("headers")))
+    headers = _merged(F.col("stored"), F.col("headers"))
+    restored = skew_join(resolved, bodies, ["content"]).withColumn("headers", headers)
     unresolved = judged.where(F.col("outcome") != "resolved").drop("headers")
     columns = ["record_id", "url", F.col("page").alias("canonical_url"), "date", "outcome", "validator"]
     columns += ["response_id", "response_date", "headers", "payload"]
@@ -110,7 +112,8 @@ def _latest_earlier(revisits: DataFrame, versions: DataFrame) -> DataFrame:
     timeline = materialize(timeline)
 
     def before(*order: Column | str, within: list[str]) -> Column:
-        return F.max("version").over(Window.partitionBy(within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+        earlier_rows = Window.partitionBy(within).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.max("version").over(earlier_rows)
 
     days = timeline.groupBy("page", "day").agg(F.max("version").alias("version"))
     days = days.select("page", "day", before("day", within=["page"]).alias("carried"))

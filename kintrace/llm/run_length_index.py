@@ -17,7 +17,7 @@ _TERMINATOR, _FIRST_BYTE, _SYMBOL_BITS = 1, 2, 9
 
 @dataclass(frozen=True)
 class RunLengthIndex:
-    """Runs of the transform: their `symbols`, the `bounds` of their rows, and the suffixes in their first and last rows.
+    """Runs of the transform: their `symbols`, the `bounds` of their rows, and the suffixes at their two ends.
 
     `text` is the strings with a spare byte after each. `ends` gives those bytes' places in the order of their rows,
     which are the first of all.

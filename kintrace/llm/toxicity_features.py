@@ -107,7 +107,8 @@ def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     """A row of `FEATURES` for each text. Densities are per word and rates per byte or word; an empty text has zeros."""
     words = PlainWords.of(texts)
     terms = pa.concat_arrays(list(words.terms()))
-    strong, weak = (_listed(terms, listed).reshape(1 + len(_STEM_LENGTHS), -1) for listed in (lexicon.strong, lexicon.weak))
+    shape = (1 + len(_STEM_LENGTHS), len(words.vocabulary))
+    strong, weak = _listed(terms, lexicon.strong).reshape(shape), _listed(terms, lexicon.weak).reshape(shape)
     kinds = [strong[0], (strong | weak)[0], strong.any(axis=0), (strong | weak).any(axis=0)]
     hits = [words.per_text(kind[words.uses]) for kind in kinds]
     addressing = _listed(words.vocabulary, SECOND_PERSON)[words.uses]

@@ -47,7 +47,8 @@ def test_sliding_hashes_and_minima(text, width):
 
 def test_blocks_hold_whole_texts_in_order():
     texts = pa.array(["aaaa", "", "bb", "c" * 20, "d", ""])
-    assert [texts[part].to_pylist() for part in blocks.block_slices(texts, 5)] == [["aaaa", "", "bb"], ["c" * 20], ["d", ""]]
+    found = [texts[part].to_pylist() for part in blocks.block_slices(texts, 5)]
+    assert found == [["aaaa", "", "bb"], ["c" * 20], ["d", ""]]
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

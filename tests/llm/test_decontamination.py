@@ -49,7 +49,8 @@ def assert_matches_brute_force(spark, rows, items, winnowing=Winnowing()):
 def planted():
     random, rows = Random(11), odd_rows()
     question = prose(random, 25).split()
-    items = [(10, " ".join(question)), (9, " ".join(question[5:])), (3, "Two words"), (3, "two words"), (4, None), (5, "?!")]
+    items = [(10, " ".join(question)), (9, " ".join(question[5:]))]
+    items += [(3, "Two words"), (3, "two words"), (4, None), (5, "?!")]
     items += [(None, rows[7][1][:200]), (6, rows[10][1]), (7, rows[12][1][100:]), (8, "la " * 10)]
     texts = [
         f"{prose(random, 9)} {', '.join(question).upper()}.",
@@ -89,10 +90,12 @@ def test_empty_tables(spark):
 
 def test_digests_of_the_sample(spark, sample):
     folder = sample("sf0.01")
-    found = contamination(sample_rows(folder, "documents", "doc_id", "text"), sample_rows(folder, "benchmark", "item_id", "text"))
-    expected = [
-        (n, words, len(hit), len(items), hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest(), bool(hit))
-        for n, words, hit, items in found
-    ]
+    rows = sample_rows(folder, "documents", "doc_id", "text")
+    found = contamination(rows, sample_rows(folder, "benchmark", "item_id", "text"))
+
+    def digest(items):
+        return hashlib.sha256(",".join(sorted(map(str, items))).encode()).hexdigest()
+
+    expected = [(doc_id, words, len(hit), len(items), digest(items), bool(hit)) for doc_id, words, hit, items in found]
     assert any(contaminated for *_, contaminated in expected)
     assert rows_of(benchmark_contamination(spark, folder)) == Counter(expected)

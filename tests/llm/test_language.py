@@ -5,7 +5,6 @@ from collections import Counter
 from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
 from kintrace.llm.language import identify_languages, keep_identified, train_language_model
 from kintrace.llm.queries import document_languages
@@ -57,7 +56,7 @@ def test_odd_rows_each_get_a_result_and_those_without_letters_are_undetermined(s
 
 def test_bytes_that_are_not_utf8_do_no_harm(spark, model):
     # Deliberately corrupted text, made up for this test.
-    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"kalte \xff\xc3 nistel").cast("string").alias("text"))
+    docs = table(spark, [(1, b"kalte \xff\xc3 nistel")], "doc_id long, text binary")
     assert identify_languages(docs, model).first().lang_pred == "north"
 
 

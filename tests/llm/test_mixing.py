@@ -81,7 +81,8 @@ def test_the_mixed_rows_hold_the_words_that_the_plan_takes(spark, rows):
 def test_unweighted_sources_give_nothing_and_caps_may_leave_the_mix_short(spark):
     docs = documents(spark, [(1, "a b", "small"), (2, "c " * 50, "zero"), (3, "d " * 50, "unlisted")], "source string")
     weights = table(spark, [("small", 0.5), ("zero", 0.0), ("absent", 9.0)], "source string, weight double")
-    assert rows_of(plan_mix(docs, weights).select("doc_id", "target", "taken")) == Counter([(1, 6, 6), (2, 0, 0), (3, 0, 0)])
+    plan = plan_mix(docs, weights).select("doc_id", "target", "taken")
+    assert rows_of(plan) == Counter([(1, 6, 6), (2, 0, 0), (3, 0, 0)])
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):

@@ -60,7 +60,8 @@ def test_only_dense_regions_are_followed_deeper(spark, configure):
     sparse, dense = [(5, 1 << 48), (5, 2 << 48)], [(7, digit << 48) for digit in (1, 1, 1, 2, 2)]
     sets = table(spark, enumerate([(1, 0), *sparse, *dense, (9, 0)]), "node long, labels array<long>")
     leaves = forest_leaves(sets, leaf_size=3).where("tree = 0 and region in (5, 7)").select("node", "leaf", "divided")
-    assert sorted(leaves.collect()) == [(1, 1, False), (2, 1, False), *[(n, 3, True) for n in (3, 4, 5)], (6, 6, True), (7, 6, True)]
+    deepened = [(3, 3, True), (4, 3, True), (5, 3, True), (6, 6, True), (7, 6, True)]
+    assert sorted(leaves.collect()) == [(1, 1, False), (2, 1, False), *deepened]
 
 
 @pytest.fixture(scope="module")

@@ -106,5 +106,8 @@ def test_an_empty_table(spark):
 
 def test_digests_of_the_sample(spark, sample):
     cleaned = without_repeats(sample_rows(sample("sf0.01"), "documents", "doc_id", "text"), 400)
-    expected = [(n, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for n, size, spans, kept in cleaned]
+    expected = [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in cleaned
+    ]
     assert rows_of(repeated_substrings(spark, sample("sf0.01"))) == Counter(expected)

@@ -21,7 +21,8 @@ def record(kind, name, hour, block, url=PAGE, fields=()):
     date = None if hour is None else f"{START + timedelta(hours=hour):%Y-%m-%dT%H:%M:%SZ}"
     named = {"WARC-Type": kind, "WARC-Record-ID": name, "WARC-Target-URI": url, "WARC-Date": date}
     lines = [f"{field}: {value}" for field, value in named.items() if value]
-    return "\r\n".join(["WARC/1.1", *lines, *fields, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
+    head = "\r\n".join(["WARC/1.1", *lines, *fields, f"Content-Length: {len(block)}", "", ""])
+    return head.encode() + block + b"\r\n\r\n"
 
 
 def response(name, hour, *headers, status=200, body=None, **more):
@@ -41,11 +42,15 @@ def resolved(spark, records):
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 def test_files_are_split_by_declared_length_and_payloads_keep_their_bytes(spark, tmp_path, pack):
     body = b"\xff\xe2\r\n\r\nWARC/1.1\r\n" + bytes(range(256)) * 9000
-    records = [record("warcinfo", "info", 0, b"software: none", url=None), response("é", 5, "X-Long: a", "\tb", "x-long:c", body=body)]
+    records = [
+        record("warcinfo", "info", 0, b"software: none", url=None),
+        response("é", 5, "X-Long: a", "\tb", "x-long:c", body=body),
+    ]
     (tmp_path / "crawl.warc").write_bytes(b"".join(map(pack, records)))
     info, page = read_warc(spark, str(tmp_path)).orderBy("date").toArrow().to_pylist()
     assert (info["type"], info["url"], info["status"], info["payload"]) == ("warcinfo", None, None, b"software: none")
-    assert (page["record_id"], page["url"], page["date"], page["status"]) == ("é", PAGE, START + timedelta(hours=5), 200)
+    assert (page["record_id"], page["url"], page["status"]) == ("é", PAGE, 200)
+    assert page["date"] == START + timedelta(hours=5)
     assert page["headers"] == [{"name": "x-long", "value": "a b"}, {"name": "x-long", "value": "c"}]
     assert page["payload"] == body
 
@@ -70,9 +75,11 @@ def test_canonical_urls(spark):
 
 
 def test_only_permitted_headers_are_merged(spark):
-    stored = ['ETag: "1"', "Content-Length: 9", "Content-Type: text/html", "Set-Cookie: a", "Set-Cookie: b", "X-Hop: old"]
+    stored = ['ETag: "1"', "Content-Length: 9", "Content-Type: text/html"]
+    stored += ["Set-Cookie: a", "Set-Cookie: b", "X-Hop: old"]
     fresh = ['etag: W/"1"', "Content-Length: 0", "Set-Cookie: c", "Connection: close, X-Hop", "X-Hop: new", "Age: 4"]
-    (row,) = resolved(spark, [response("a", 0, *stored), revisit("r", 1, *fresh, url="http://www.example.org/page#x")]).collect()
+    records = [response("a", 0, *stored), revisit("r", 1, *fresh, url="http://www.example.org/page#x")]
+    (row,) = resolved(spark, records).collect()
     assert (row.outcome, row.validator, row.response_id, row.payload) == ("resolved", "etag", "a", b"body of a")
     assert [": ".join(header) for header in row.headers] == [
         *["content-length: 9", "content-type: text/html", "x-hop: old"],
@@ -84,7 +91,10 @@ def test_outcomes_of_ties_mismatches_and_odd_records(spark):
     profile = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/"
     records = [
         response("old", 0, 'ETag: "old"'),
-        *[response(name, 30, 'ETag: "new"', "Last-Modified: Monday", fields=["WARC-Payload-Digest: sha1:AB"]) for name in "xyy"],
+        *[
+            response(name, 30, 'ETag: "new"', "Last-Modified: Monday", fields=["WARC-Payload-Digest: sha1:AB"])
+            for name in ("x", "y", "y")
+        ],
         response("gone", 31, status=404),
         response("cut", 32, fields=["WARC-Truncated: length"]),
         revisit("too early", 0),
@@ -95,9 +105,11 @@ def test_outcomes_of_ties_mismatches_and_odd_records(spark):
         revisit("other record", 40, fields=["WARC-Refers-To: old"]),
         record("revisit", None, 900, b"", fields=[f"{profile}server-not-modified"]),
         record("revisit", "other profile", 40, b"", fields=[f"{profile}identical-payload-digest"]),
-        *[revisit("undated", None), revisit("nowhere", 40, url=None), response("undated", None), None, b"", b"\xff junk"],
+        *[revisit("undated", None), revisit("nowhere", 40, url=None), response("undated", None)],
+        *[None, b"", b"\xff junk"],
     ]
-    assert rows_of(resolved(spark, records).select("record_id", "outcome", "validator", "response_id", "payload")) == Counter(
+    found = resolved(spark, records).select("record_id", "outcome", "validator", "response_id", "payload")
+    assert rows_of(found) == Counter(
         [
             ("too early", "no_earlier_response", None, None, None),
             ("same instant", "resolved", "etag", "old", b"body of old"),
@@ -117,7 +129,8 @@ def test_the_as_of_join_equals_searching_each_history(spark, as_if_large):
     pages = [f"{PAGE}/{number}" for number in random.choices(range(30), [60] + [1] * 29, k=900)]
     visits = [(f"{number:03}", random.randrange(400), page) for number, page in enumerate(pages)]
     full, later = visits[:120], visits[120:]
-    records = [make(name, hour, url=url) for make, own in ((response, full), (revisit, later)) for name, hour, url in own]
+    records = [response(name, hour, url=url) for name, hour, url in full]
+    records += [revisit(name, hour, url=url) for name, hour, url in later]
     expected = [
         (name, max(((at, other) for other, at, page in full if page == url and at < hour), default=(0, None))[1])
         for name, hour, url in later

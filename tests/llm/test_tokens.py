@@ -23,7 +23,8 @@ from kintrace.llm.token_store import CHUNK_WIDTHS, read_token_store, tokens_at,
 from tests.comparison import rows_of, table
 from tests.llm.texts import documents, odd_rows, prose, sample_rows
 
-TRICKY = st.lists(st.sampled_from([*" \n\t\r'.,1aZé×日🙂 \u0085 ́\x1c", "  ", "'s", "'ll", "the"]), max_size=25)
+PIECES = [*" \n\t\r\x1c\x85\xa0\u2003\u3000\u0301'.,1aZé×日🙂", "  ", "'s", "'ll", "the"]
+TRICKY = st.lists(st.sampled_from(PIECES), max_size=25)
 
 
 def plain_tokenizer(name=TOKENIZER):
@@ -75,7 +76,8 @@ def test_the_store_round_trips_odd_rows_and_gives_any_token(spark, encode, tmp_p
     rows = [*odd_rows(), *[(number, prose(random, 30)) for number in random.sample(range(10**12), 300)]]
     write_token_store(documents(spark, rows), path, tokenizer_file(TOKENIZER), end_id=70_000)
     stored = read_token_store(spark, path).orderBy("start").collect()
-    assert Counter((row.doc_id, *row.ids) for row in stored) == Counter((n, *encode(text).ids, 70_000) for n, text in rows)
+    expected = Counter((doc_id, *encode(text).ids, 70_000) for doc_id, text in rows)
+    assert Counter((row.doc_id, *row.ids) for row in stored) == expected
     assert [row.doc_id for row in stored] == sorted((n for n, _ in rows), key=lambda n: (n is None, n or 0))
     assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored)][:-1]
 
@@ -115,15 +117,18 @@ def allocated_one_by_one(offsets, parts, rule):
     return [(*span, round(share, 6), crossed) for span, share, crossed in zip(spans, tokens, crossing)]
 
 
-@pytest.mark.parametrize(("name", "rule"), [*[(TOKENIZER, rule) for rule in Allocation], ("word_bpe_49k.json", "split")])
+@pytest.mark.parametrize(
+    ("name", "rule"), [*[(TOKENIZER, rule) for rule in Allocation], ("word_bpe_49k.json", Allocation.SPLIT)]
+)
 def test_tokens_across_borders_are_allocated_by_the_rule(spark, name, rule):
     random, encode = Random(5), plain_tokenizer(name)
     texts = [f"{prose(random, 8)} international  information 日本 🙂" for _ in range(40)]
-    cut = [[text[a:b] for a, b in pairwise([0, *sorted(random.choices(range(len(text)), k=14)), None])] for text in texts]
+    borders = [sorted(random.choices(range(len(text)), k=14)) for text in texts]
+    cut = [[text[start:end] for start, end in pairwise([0, *own, None])] for text, own in zip(texts, borders)]
     rows = [(number, [("part", part or None) for part in parts]) for number, parts in enumerate(cut)]
     docs = table(spark, rows, "doc_id long, parts array<struct<name: string, text: string>>")
     counted = count_tokens(docs, F.col("parts"), tokenizer_file(name), rule).orderBy("doc_id", "section").collect()
-    expected = [row for text, parts in zip(texts, cut) for row in allocated_one_by_one(encode(text).offsets, parts, rule)]
+    expected = [row for parts in cut for row in allocated_one_by_one(encode("".join(parts)).offsets, parts, rule)]
     assert [(row.start, row.end, round(row.tokens, 6), row.crossing_tokens) for row in counted] == expected
 
 
@@ -142,5 +147,6 @@ def test_fields_and_paragraphs_as_sections(spark):
         return [(row.name, row.start, row.end, row.tokens) for row in counted.collect()]
 
     assert spans(paragraphs()) == [("lead", 0, 5, 3), ("body", 5, 15, 3), ("lead", 0, 0, 0)]
-    assert spans(fields(["title", "text"], " ")) == [("title", 0, 1, 0), ("text", 1, 16, 6), ("title", 0, 8, 3), ("text", 8, 8, 0)]
+    by_field = [("title", 0, 1, 0), ("text", 1, 16, 6), ("title", 0, 8, 3), ("text", 8, 8, 0)]
+    assert spans(fields(["title", "text"], " ")) == by_field
     assert spans(F.when(F.col("doc_id") == 1, F.slice(paragraphs(), 1, 0))) == [(None, 0, 0, 0)] * 2
