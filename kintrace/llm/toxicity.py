@@ -12,20 +12,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kintrace.llm import blocks
 from kintrace.llm.corpus import doc_id, readable_text
-from kintrace.llm.toxicity_features import FEATURES, Lexicon, dense_features, term_holders
+from kintrace.llm.toxicity_features import FEATURES, Lexicon, dense_features, term_uses
 from kintrace.storage.workspace import materialize
 
 _FOLDS = 4
-# How far a term's share of toxic texts must safely lie from the share among all examples towards 1.
+# How far the toxic share of a term's uses must safely lie from that of all examples towards 1.
 _STRONG_LIFT, _WEAK_LIFT = 0.5, 0.25
 _EXAMPLES_PER_TASK = 20_000
+# Calibration maps whole ranges of the trees' output to one value. This trace of that output keeps their order.
+_TIE_BREAK = 0.001
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
     fitting, calibrating = (rows.where("fold > 0"), rows.where("fold = 0")) if can_spare_a_fold else (rows, rows)
     boosting = GBTClassifier(maxIter=training.trees, maxDepth=training.depth, stepSize=training.learning_rate)
     trees = boosting.setMaxBins(128).setSeed(0).fit(fitting)
-    calibration = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="score")
+    calibration = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="calibrated")
     return ToxicityModel(base_rate, lexicon, Pipeline(stages=[trees, calibration]).fit(calibrating))
 
 
@@ -90,7 +92,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     if model.stages is None:
         return docs.select(doc_id(), F.lit(model.base_rate).alias("score"))
     rows = _with_features(docs.select(doc_id(), F.lit(0).alias("fold"), readable_text()), [model.lexicon])
-    return model.stages.transform(rows).select("doc_id", "score")
+    score = (1 - _TIE_BREAK) * F.col("calibrated") + _TIE_BREAK * vector_to_array("probability")[1]
+    return model.stages.transform(rows).select("doc_id", score.alias("score"))
 
 
 def _with_features(rows: DataFrame, lexicons: Sequence[Lexicon]) -> DataFrame:
@@ -112,23 +115,23 @@ def _with_features(rows: DataFrame, lexicons: Sequence[Lexicon]) -> DataFrame:
 def _lexicons(examples: DataFrame, base_rate: float, training: Training) -> list[Lexicon]:
     """A lexicon without each fold, and last the lexicon of all folds."""
 
-    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in blocks.row_blocks(batches, 2 * blocks.BLOCK_BYTES):
             kind_of_text = 2 * rows["fold"].to_numpy() + rows["label"].to_numpy()
-            for terms, term, text in term_holders(rows["text"]):
+            for terms, term, text in term_uses(rows["text"]):
                 counts = np.bincount(kind_of_text[text] * len(terms) + term, minlength=len(kinds) * len(terms))
                 yield pa.record_batch([terms, *counts.reshape(len(kinds), -1)], ["term", *kinds])
 
     kinds = [f"{label}_{fold}" for fold in range(_FOLDS) for label in ("clean", "toxic")]
-    holders = examples.mapInArrow(count_holders, ", ".join(["term string", *[f"{kind} long" for kind in kinds]]))
-    holders = holders.groupBy("term").agg(*[F.sum(kind).alias(kind) for kind in kinds])
+    uses = examples.mapInArrow(count_uses, ", ".join(["term string", *[f"{kind} long" for kind in kinds]]))
+    uses = uses.groupBy("term").agg(*[F.sum(kind).alias(kind) for kind in kinds])
 
     def lift_without(left_out: int) -> Column:
         folds = [fold for fold in range(_FOLDS) if fold != left_out]
         clean, toxic = (sum(F.col(f"{label}_{fold}") for fold in folds) for label in ("clean", "toxic"))
         return (_least_share(toxic, clean) - base_rate) / (1 - base_rate)
 
-    terms = holders.select("term", F.array(*map(lift_without, range(_FOLDS + 1))).alias("lifts"))
+    terms = uses.select("term", F.array(*map(lift_without, range(_FOLDS + 1))).alias("lifts"))
     best = F.array_max("lifts")
     terms = terms.where(best >= _WEAK_LIFT).orderBy(best.desc(), "term").take(training.max_terms)
     return [

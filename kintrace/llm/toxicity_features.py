@@ -92,15 +92,18 @@ class PlainWords:
         return _marks_within(marks, self.bounds)
 
 
-def term_holders(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """For each kind of term: the distinct terms, and as two arrays of numbers the distinct pairs of term and text."""
+def term_uses(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """For each kind of term: the distinct terms, and for each use the numbers of its term and of its text.
+
+    A text uses a word once however often it repeats it, and a stem once for each different word that begins with it.
+    """
     words = PlainWords.of(texts)
-    text_of_word = blocks.owners(words.bounds)
+    pairs = np.sort(words.uses.astype(np.int64) * len(texts) + blocks.owners(words.bounds))
+    word, text = np.divmod(pairs[blocks.run_starts(pairs)], len(texts))
     for terms in words.terms():
         encoded = terms.dictionary_encode()
-        term_of_word = encoded.indices.fill_null(-1).to_numpy().astype(np.int64)[words.uses]
-        pairs = np.sort((term_of_word * len(texts) + text_of_word)[term_of_word >= 0])
-        yield encoded.dictionary, *np.divmod(pairs[blocks.run_starts(pairs)], len(texts))
+        term = encoded.indices.fill_null(-1).to_numpy()[word]
+        yield encoded.dictionary, term[term >= 0], text[term >= 0]
 
 
 def dense_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
