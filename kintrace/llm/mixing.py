@@ -123,19 +123,20 @@ def _budgets(sources: DataFrame, weights: DataFrame, rules: MixRules) -> DataFra
 
     Sources fill up in the order of their cap per weight. Capping the first few and sharing the rest never gives too
     high a level of words per weight, and gives the right one for the right few. So resharing until nothing is above
-    its cap comes to the highest of those levels, which one pass over the weighted sources finds.
+    its cap comes to the highest of those levels. Sources of equal weight and size fill up together, so the one window
+    runs over those kinds, of which a weight has fewer than the square root of twice the corpus's words.
     """
     weights = weights.groupBy(_source()).agg(F.max(F.col("weight").cast("double")).alias("weight"))
-    weight, cap = F.col("weight"), F.col("cap")
-    sources = sources.join(weights.where(weight > 0), "source", "left")
-    sources = sources.withColumn("cap", F.col("source_size") * rules.max_epochs)
-
-    filling = Window.partitionBy(F.lit(0)).orderBy(F.asc_nulls_last(cap / weight), "source")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    to_share = F.sum("source_size").over(everything) * rules.total_share - _sum_before("cap", filling)
-    sharing_weight = F.sum(weight).over(everything) - _sum_before("weight", filling)
-    sources = sources.withColumn("level", F.try_divide(to_share, sharing_weight))
-    target = F.least(cap, F.coalesce(weight * F.max("level").over(everything), F.lit(0.0)))
+    weight, cap = F.col("weight"), F.col("source_size") * rules.max_epochs
+    sources = materialize(sources.join(weights.where(weight > 0), "source", "left"))
+
+    kinds = sources.groupBy("weight", "source_size").agg(F.sum(weight).alias("weights"), F.sum(cap).alias("caps"))
+    filling = Window.partitionBy(F.lit(0)).orderBy(F.asc_nulls_last(cap / weight), weight, cap)
+    all_kinds = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    to_share = sources.agg(F.sum("source_size")).scalar() * rules.total_share - _sum_before("caps", filling)
+    sharing_weight = F.sum("weights").over(all_kinds) - _sum_before("weights", filling)
+    level = kinds.select(F.try_divide(to_share, sharing_weight).alias("level")).agg(F.max("level")).first()[0]
+    target = F.least(cap, F.coalesce(weight * F.lit(level), F.lit(0.0)))
 
     budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
     return sources.select("source", "source_size", target.alias("target")).withColumns(
