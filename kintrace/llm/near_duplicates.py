@@ -155,21 +155,23 @@ def _is_outsider() -> Column:
     return F.col("component") != F.col("cell")
 
 
-def _block_counts(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each cell's number of `outer` and `inner` blocks. A small cell is a single outer block."""
+def _block_counts(members: DataFrame, similarity: Similarity, *measures: Column) -> DataFrame:
+    """Each cell's number of `outer` and `inner` blocks, and other `measures`. A small cell is a single outer block."""
     load = F.greatest(F.col("n_shingles") / similarity.block_shingles, F.lit(1 / _MAX_NODES_PER_BLOCK))
     load = F.least(load, F.lit(1.0))
     outer, inner = (F.ceil(F.sum(F.when(side, load))).cast("int") for side in (_is_outsider(), ~_is_outsider()))
     counts = [outer.alias("outer"), F.coalesce(F.when(F.sum(load) > 1, inner), F.lit(0)).alias("inner")]
-    return members.groupBy("cell").agg(*counts).where(F.col("outer") > 0)
+    return members.groupBy("cell").agg(*counts, *measures).where(F.col("outer") > 0)
 
 
 def _able_to_link(members: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
     """Leave out of large cells the nodes that share too little with all other components together to link with any.
 
-    That loses no link. It takes linear time, and empties the cells of different texts around a common passage.
+    That loses no link and takes linear time. It removes the copies of a crowd that have strayed too far from it, and
+    different texts around a common passage.
     """
-    large = materialize(_block_counts(members, similarity).where(F.col("outer") > 2).select("cell"))
+    large = _block_counts(members, similarity, F.min("n_shingles").alias("smallest")).where(F.col("outer") > 2)
+    large = materialize(large.select("cell", "smallest"))
     if large.isEmpty():
         return members
 
@@ -184,8 +186,10 @@ def _able_to_link(members: DataFrame, bodies: DataFrame, similarity: Similarity)
     held = materialize(crowds.mapInArrow(explode, "cell long, node long, component long, shingle long"))
     bridging = held.groupBy("cell", "shingle").agg((F.min("component") < F.max("component")).alias("bridges"))
     shared = skew_join(held, bridging.where("bridges"), ["cell", "shingle"]).groupBy("cell", "node").count()
-    able = members.join(shared, ["cell", "node"]).where(similarity.reached(F.col("count"), F.col("n_shingles")))
-    return materialize(skew_join(members, large, ["cell"], "left_anti").unionByName(able.drop("count")))
+    least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("count"), F.lit(0))
+    able = skew_join(members, large, ["cell"]).join(shared, ["cell", "node"])
+    able = able.where(similarity.reached(F.col("count"), least_union)).select(members.columns)
+    return materialize(skew_join(members, large, ["cell"], "left_anti").unionByName(able))
 
 
 def _confirmed_links(members: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
