@@ -1,8 +1,7 @@
 """Removing long repeated substrings, by matching statistics over run-length indexes.
 
 One index of a whole corpus fits no machine, so the corpus is dealt into shards such that equal strings always meet.
-Every window of the minimum length has an *anchor*, the least hash among its short grams, and consecutive windows with
-one anchor form an *excerpt*. Equal windows have equal anchors, so each anchor can be settled on its own:
+Texts are cut into excerpts such that equal strings have equal anchors, and each anchor is settled on its own:
 
 * Most anchors occur once, and nothing in their excerpts repeats. Only their hashes are ever shuffled.
 * Equal excerpts are counted, and one stands for all, however many copies there are.
@@ -20,20 +19,15 @@ from pyspark.sql import functions as F
 
 from kintrace.llm import blocks
 from kintrace.llm.corpus import doc_id, doc_key, whole_text
-from kintrace.llm.hashing import byte_gram_hashes, mix, sliding_minima, span_hashes
+from kintrace.llm.excerpts import WHOLE_WINDOW, cut_excerpts
 from kintrace.llm.key_filter import sparse_join, split_by_key
 from kintrace.llm.run_length_index import RunLengthIndex
 from kintrace.llm.spans import bytes_between, bytes_outside, merged_spans, total_length
 from kintrace.operators.joins import skew_join
 from kintrace.storage.workspace import materialize
 
-_EXCERPTS = (
-    "doc_key struct<id: long, hash: long>, start long, end long, "
-    "anchor long, content long, periodic boolean, divisible boolean"
-)
 _EXCERPT_KEY = ["anchor", "content"]
 _SAMPLES_PER_ANCHOR = 16
-_FAMILIAR = np.iinfo(np.uint64).max
 
 
 @dataclass(frozen=True)
@@ -46,11 +40,6 @@ class RepeatRules:
     min_length: int = 400
     index_bytes: int = 2 << 20
 
-    @property
-    def gram(self) -> int:
-        """Long enough for unrelated texts to share no gram, and short enough for an excerpt to hold many windows."""
-        return max(min(self.min_length // 2, 64), 1)
-
 
 def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFrame:
     """Each row's `doc_id` and `n_bytes`, the maximal `spans` of removed bytes, `n_removed`, and the `kept` bytes.
@@ -62,8 +51,7 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     A null text is empty. Repeated rows repeat each other, and each gets its result. Null ids pass through.
     """
     texts = docs.select(doc_id(), doc_key(), whole_text().cast("binary").alias("text"))
-    excerpts = texts.drop("doc_id").mapInArrow(lambda batches: _cut_batches(batches, rules), _EXCERPTS)
-    found = _repeated_spans(texts.drop("doc_id"), excerpts, rules)
+    found = _repeated_spans(texts.drop("doc_id"), rules)
     found = found.groupBy("doc_key").agg(merged_spans(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
     text, spans = F.col("text"), F.coalesce("spans", F.array())
@@ -78,14 +66,14 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     )
 
 
-def _repeated_spans(texts: DataFrame, excerpts: DataFrame, rules: RepeatRules) -> DataFrame:
-    """Spans, by `doc_key`, that together cover the repeated strings of `texts`, given all their excerpts."""
-    excerpts = materialize(excerpts)
+def _repeated_spans(texts: DataFrame, rules: RepeatRules) -> DataFrame:
+    """Spans, by `doc_key`, that together cover the repeated strings of texts as `cut_excerpts` takes them."""
+    excerpts = materialize(cut_excerpts(texts, rules.min_length))
     recurring = excerpts.groupBy("anchor").agg(_may_match().alias("recurs")).where("recurs").select("anchor")
     excerpts = materialize(sparse_join(excerpts, materialize(recurring), "left_semi", key="anchor"))
     distinct = materialize(_distinct_excerpts(excerpts, rules))
 
-    bodies = _with_bytes(distinct.where("indexed"), texts)
+    bodies = _with_bytes(distinct.where("indexed"), texts.select("doc_key", "text"))
     whole = [F.lit(0).alias("first"), (F.col("end") - F.col("start")).alias("last")]
     matches = distinct.where(F.col("copies") > 1).select(*_EXCERPT_KEY, *whole)
     matches = matches.unionByName(_indexed_matches(bodies.where(~F.col("crowded")), rules))
@@ -103,9 +91,9 @@ def _may_match() -> Column:
 def _distinct_excerpts(excerpts: DataFrame, rules: RepeatRules) -> DataFrame:
     """One place of each excerpt and its number of `copies`; whether its anchor is `indexed`, and `crowded`."""
     place = F.min(F.struct("doc_key", "start", "end")).alias("place")
-    distinct = excerpts.groupBy(*_EXCERPT_KEY, "periodic", "divisible").agg(F.count("*").alias("copies"), place)
+    distinct = excerpts.groupBy(*_EXCERPT_KEY, "periodic", "kind").agg(F.count("*").alias("copies"), place)
     distinct = distinct.select("*", "place.*").drop("place")
-    crowded = _may_match() & F.every("divisible") & (F.sum(F.col("end") - F.col("start")) > rules.index_bytes)
+    crowded = (F.max("kind") != WHOLE_WINDOW) & (F.sum(F.col("end") - F.col("start")) > rules.index_bytes)
     anchors = distinct.groupBy("anchor").agg(_may_match().alias("indexed"), crowded.alias("crowded"))
     return skew_join(distinct, anchors, ["anchor"])
 
@@ -113,7 +101,7 @@ def _distinct_excerpts(excerpts: DataFrame, rules: RepeatRules) -> DataFrame:
 def _with_bytes(excerpts: DataFrame, texts: DataFrame) -> DataFrame:
     """Cut the excerpts out of their texts. A text is shuffled once at most, and only if something is wanted of it."""
     wanted = excerpts.groupBy("doc_key").agg(
-        F.collect_list(F.struct(*_EXCERPT_KEY, "crowded", "start", "end")).alias("excerpts")
+        F.collect_list(F.struct(*_EXCERPT_KEY, "kind", "crowded", "start", "end")).alias("excerpts")
     )
     holders = split_by_key(texts, excerpts)[0].dropDuplicates(["doc_key"]).join(wanted, "doc_key")
     cut = F.transform("excerpts", lambda at: at.withField("text", bytes_between(F.col("text"), at["start"], at["end"])))
@@ -153,63 +141,11 @@ def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _crowded_matches(bodies: DataFrame, rules: RepeatRules) -> DataFrame:
     """Like `_indexed_matches`, for anchors with a crowd of different excerpts, as many near copies make.
 
-    The excerpts are treated as a corpus of their own. This time a window is anchored by its least gram that a few
-    sample excerpts of the crowd lack, which is where a copy departs from the rest. That still depends on the window's
-    content alone. Windows without such a gram are made of the samples, so they come in few forms and stay together.
+    The excerpts are treated as a corpus of their own, which is cut by finer anchors.
     """
     slot = F.pmod("content", F.lit(_SAMPLES_PER_ANCHOR)).alias("slot")
     samples = bodies.groupBy("anchor", slot).agg(F.min_by("text", "content").alias("text"))
     samples = materialize(samples.groupBy("anchor").agg(F.collect_list("text").alias("samples")))
     as_document = F.struct(F.col("anchor").alias("id"), F.col("content").alias("hash")).alias("doc_key")
-    sampled = skew_join(bodies, samples, ["anchor"]).select(as_document, "text", "samples")
-    excerpts = sampled.mapInArrow(lambda batches: _cut_batches(batches, rules), _EXCERPTS)
-    spans = _repeated_spans(bodies.select(as_document, "text"), excerpts, rules)
-    return spans.select("doc_key.*", "start", "end").toDF(*_EXCERPT_KEY, "first", "last")
-
-
-def _cut_batches(batches: Iterator[pa.RecordBatch], rules: RepeatRules) -> Iterator[pa.RecordBatch]:
-    for rows in blocks.row_blocks(batches, blocks.BLOCK_BYTES // 8):
-        data, bounds = blocks.flat_bytes(rows["text"])
-        grams = byte_gram_hashes(data, rules.gram)
-        if "samples" in rows.schema.names:
-            crowds = rows["doc_key"].field("id").to_numpy().view(np.uint64)
-            _mark_familiar(grams, crowds[blocks.owners(bounds)[: len(grams)]], crowds, rows["samples"], rules.gram)
-        else:
-            crowds = np.zeros(len(rows), np.uint64)
-        least = sliding_minima(grams, rules.min_length - rules.gram + 1)
-        texts, starts, ends = _runs_of_windows(least, bounds, rules.min_length)
-        # If the least gram leaves the window and the excerpt goes on, the next window holds that gram as well.
-        leaving = np.flatnonzero(grams[: len(least)] == least)
-        yield pa.record_batch(
-            {
-                "doc_key": rows["doc_key"].take(texts),
-                "start": starts - bounds[texts],
-                "end": ends - bounds[texts],
-                "anchor": mix(least[starts] + crowds[texts]).view(np.int64),
-                "content": span_hashes(data, starts, ends - starts).view(np.int64),
-                "periodic": np.searchsorted(leaving, starts) < np.searchsorted(leaving, ends - rules.min_length),
-                "divisible": least[starts] != _FAMILIAR,
-            }
-        )
-
-
-def _mark_familiar(grams: np.ndarray, crowd_at: np.ndarray, crowds: np.ndarray, samples: pa.Array, gram: int) -> None:
-    """Give the highest hash to every gram that occurs in a sample of its own crowd."""
-    known = [
-        byte_gram_hashes(np.frombuffer(sample, np.uint8), gram) + crowd
-        for crowd, row in zip(*np.unique(crowds, return_index=True))
-        for sample in samples[row].as_py()
-    ]
-    grams[np.isin(grams + crowd_at, np.concatenate(known))] = _FAMILIAR
-
-
-def _runs_of_windows(least: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, first byte and end of each run of windows with equal `least`. A run has at most `length` windows."""
-    opens = blocks.run_starts(least)
-    opens[bounds[bounds < len(opens)]] = True
-    starts = np.flatnonzero(opens)
-    texts = np.searchsorted(bounds, starts, side="right") - 1
-    stops = np.minimum(np.append(starts, len(least))[1:], bounds[texts + 1] - length + 1)
-    pieces = np.maximum(-((starts - stops) // length), 0)
-    starts = np.repeat(starts, pieces) + length * blocks.ranges(np.zeros_like(pieces), pieces)
-    return np.repeat(texts, pieces), starts, np.minimum(np.repeat(stops, pieces), starts + length) + length - 1
+    sampled = skew_join(bodies, samples, ["anchor"], "left").select(as_document, "text", "kind", "samples")
+    return _repeated_spans(sampled, rules).select("doc_key.*", "start", "end").toDF(*_EXCERPT_KEY, "first", "last")

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from kintrace.llm import blocks, repeats
 from kintrace.llm.queries import repeated_substrings
@@ -100,6 +101,20 @@ def test_a_crowd_of_near_copies_is_split_without_changing_the_result(spark, monk
     assert 1 <= len(splits) <= 2
 
 
+def test_no_index_outgrows_its_limit_even_on_many_cuts_of_one_text(spark, monkeypatch):
+    random, sizes, match = Random(21), [], repeats._indexed_matches
+
+    def measured(bodies, rules):
+        sizes.extend(size for _, size in bodies.groupBy("anchor").agg(F.sum(F.length("text"))).collect())
+        return match(bodies, rules)
+
+    monkeypatch.setattr(repeats, "_indexed_matches", measured)
+    original = prose(random, 40, "abcdefgh") + "-" * 45
+    cuts = {original[random.randrange(100) :][: random.randrange(40, 300)] for _ in range(3000)}
+    assert_matches_brute_force(spark, list(enumerate([*cuts, original[::-1]])), RepeatRules(40, index_bytes=600))
+    assert max(sizes) <= 600
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
