@@ -1,19 +1,33 @@
-"""Reading web archives in the WARC format (ISO 28500) into columns."""
+"""Reading web archives in the WARC format (ISO 28500) into columns.
+
+Records are taken apart once, on Arrow batches. As Spark expressions, that work would be repeated inside every filter
+that is pushed down to it.
+"""
 
 import gzip
 import io
-import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from datetime import datetime
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from kintrace.llm.blocks import BLOCK_BYTES
-from kintrace.llm.corpus import once
 
-_BLANK_LINE = "\r\n\r\n"
+_RECORD = pa.schema(
+    {
+        **dict.fromkeys(("record_id", "type", "url", "profile", "refers_to", "payload_digest"), pa.string()),
+        "date": pa.timestamp("us", "UTC"),
+        "truncated": pa.bool_(),
+        "status": pa.int32(),
+        "headers": pa.list_(pa.struct({"name": pa.string(), "value": pa.string()})),
+        "payload": pa.binary(),
+    }
+)
+_BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 
 
@@ -23,46 +37,33 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     Each file is one task's work, and is unpacked record by record. A damaged file fails the read and is named.
     """
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"]):
+                stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
+                unpacked = gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream
                 try:
-                    yield from _record_batches(content.as_buffer())
+                    yield from _parsed(_split_file(unpacked))
                 except (EOFError, OSError, ValueError) as error:
                     raise ValueError(f"{name} is not a whole WARC file: {error}") from error
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return parse_records(files.mapInArrow(split, "record binary"))
+    return files.mapInArrow(read, from_arrow_schema(_RECORD))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Take apart the bytes in each row's `record`.
 
-    From the WARC fields come `record_id`, `type`, `url`, `date`, `profile`, `refers_to`, `payload_digest` and whether
+    From the WARC fields come `record_id`, `type`, `url`, `profile`, `refers_to`, `payload_digest`, `date` and whether
     it is `truncated`. If the record holds an HTTP response, it has a `status` and `headers`, an array of lower-case
     `name` and `value`, and `payload` is the body as it was sent. Otherwise `payload` is the whole block. Whatever is
     missing or unreadable is null.
     """
-    rows = records.select(_head_and_rest(F.col("record").cast("binary")).alias("warc"))
-    rows = rows.select(_fields(F.col("warc.head")).alias("fields"), F.col("warc.rest").alias("rest"))
-    fields = F.col("fields")
-    length = F.coalesce(header_value(fields, "content-length").try_cast("int"), F.length("rest"))
-    rows = rows.select("fields", F.substring("rest", F.lit(1), length).alias("block"))
-    is_http = F.startswith("block", F.lit(b"HTTP/"))
-    rows = rows.select("fields", "block", F.when(is_http, _head_and_rest(F.col("block"))).alias("http"))
-    return rows.select(
-        header_value(fields, "warc-record-id").alias("record_id"),
-        F.lower(header_value(fields, "warc-type")).alias("type"),
-        F.btrim(header_value(fields, "warc-target-uri"), F.lit("<>")).alias("url"),
-        header_value(fields, "warc-date").try_cast("timestamp").alias("date"),
-        header_value(fields, "warc-profile").alias("profile"),
-        header_value(fields, "warc-refers-to").alias("refers_to"),
-        header_value(fields, "warc-payload-digest").alias("payload_digest"),
-        header_value(fields, "warc-truncated").isNotNull().alias("truncated"),
-        F.regexp_extract("http.head", r"^\S+ +(\d{3})", 1).try_cast("int").alias("status"),
-        _fields(F.col("http.head")).alias("headers"),
-        F.coalesce("http.rest", "block").alias("payload"),
-    )
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _parsed(record.as_py() or b"" for batch in batches for record in batch["record"])
+
+    return records.select(F.col("record").cast("binary")).mapInArrow(parse, from_arrow_schema(_RECORD))
 
 
 def header_value(headers: Column, name: str) -> Column:
@@ -70,41 +71,7 @@ def header_value(headers: Column, name: str) -> Column:
     return F.get(headers["value"], (F.array_position(headers["name"], name) - 1).cast("int"))
 
 
-def _head_and_rest(message: Column) -> Column:
-    """The text before the first blank line, and the bytes after it."""
-
-    def divided(head: Column) -> Column:
-        rest = F.substring(message, F.octet_length(head) + len(_BLANK_LINE) + 1, F.length(message))
-        return F.struct(F.make_valid_utf8(head).alias("head"), rest.alias("rest"))
-
-    return once(F.substring_index(message.cast("string"), _BLANK_LINE, 1), divided)
-
-
-def _fields(head: Column) -> Column:
-    """The `name: value` lines after a head's first line. A line that starts with white space continues the last."""
-
-    def field(line: Column) -> Column:
-        name, value = F.substring_index(line, ":", 1), F.substr(line, F.instr(line, ":") + 1)
-        return F.struct(F.lower(F.trim(name)).alias("name"), F.btrim(value, F.lit(" \t\r")).alias("value"))
-
-    unfolded = F.replace(F.replace(head, F.lit("\r\n "), F.lit(" ")), F.lit("\r\n\t"), F.lit(" "))
-    return F.transform(F.filter(F.split(unfolded, "\n"), lambda line, at: (at > 0) & line.contains(":")), field)
-
-
-def _record_batches(content: pa.Buffer) -> Iterator[pa.RecordBatch]:
-    stream = io.BufferedReader(pa.BufferReader(content))
-    records, size = [], 0
-    for record in _records(gzip.GzipFile(fileobj=stream) if stream.peek(2)[:2] == _GZIP_MAGIC else stream):
-        records.append(record)
-        size += len(record)
-        if size >= BLOCK_BYTES:
-            yield pa.record_batch({"record": records})
-            records, size = [], 0
-    if records:
-        yield pa.record_batch({"record": records})
-
-
-def _records(stream: BinaryIO) -> Iterator[bytes]:
+def _split_file(stream: BinaryIO) -> Iterator[bytes]:
     for head in stream:
         if not head.strip():
             continue
@@ -112,7 +79,56 @@ def _records(stream: BinaryIO) -> Iterator[bytes]:
             raise ValueError("a record does not start with its version")
         while (line := stream.readline()).strip():
             head += line
-        declared = re.search(rb"(?im)^content-length:\s*(\d+)", head)
-        if not declared or len(block := stream.read(int(declared[1]))) < int(declared[1]):
+        length = _number(dict(_fields(head)).get("content-length", ""))
+        if length is None or len(block := stream.read(length)) < length:
             raise ValueError("a record does not have its declared length")
-        yield head + line + block
+        yield head.rstrip() + _BLANK_LINE + block
+
+
+def _parsed(records: Iterable[bytes]) -> Iterator[pa.RecordBatch]:
+    rows, size = [], 0
+    for record in records:
+        rows.append(_parse(record))
+        size += len(record) + len(_RECORD)
+        if size >= BLOCK_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, _RECORD)
+            rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, _RECORD)
+
+
+def _parse(record: bytes) -> dict:
+    head, _, rest = record.partition(_BLANK_LINE)
+    fields = dict(_fields(head))
+    row = {
+        "record_id": fields.get("warc-record-id"),
+        "type": fields.get("warc-type", "").lower() or None,
+        "url": fields.get("warc-target-uri", "").strip("<>") or None,
+        "profile": fields.get("warc-profile"),
+        "refers_to": fields.get("warc-refers-to"),
+        "payload_digest": fields.get("warc-payload-digest"),
+        "date": _instant(fields.get("warc-date", "")),
+        "truncated": "warc-truncated" in fields,
+        "payload": rest[: _number(fields.get("content-length", ""))],
+    }
+    if row["payload"].startswith(b"HTTP/"):
+        head, _, row["payload"] = row["payload"].partition(_BLANK_LINE)
+        row["status"], row["headers"] = _number(head.partition(b" ")[2][:3].decode("latin-1")), _fields(head)
+    return row
+
+
+def _fields(head: bytes) -> list[tuple[str, str]]:
+    """The `name: value` lines after a head's first line. A line that starts with white space continues the last."""
+    lines = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\n")[1:]
+    pairs = [line.split(":", 1) for line in lines if ":" in line]
+    return [(name.strip().lower(), value.strip()) for name, value in pairs]
+
+
+def _number(text: str) -> int | None:
+    return int(text) if text.isdecimal() and len(text) < 19 else None
+
+
+def _instant(text: str) -> datetime | None:
+    try:
+        return datetime.fromisoformat(text)
+    except ValueError:
+        return None
