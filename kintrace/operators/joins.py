@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # Up to this many keys are written into the filter of a scan.
@@ -36,26 +36,28 @@ def _in_common_types(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) ->
 class KeySet:
     """The keys that a batch touches, for picking their rows out of large tables.
 
-    `keys` is a stored table with an id as its first column, and with `us`. Scans are told its `facilities` and, while
-    they are few, its ids, so that they skip the other files and pages. The rows picked are the same either way.
+    `keys` comes from stored rows, and has an id as its first column, and `us`. Scans are told its `facilities` and,
+    while they are few, its ids, so that they skip the other files and pages. The rows picked are the same either way.
     """
 
     def __init__(self, keys: DataFrame):
         self._keys, id_column = keys, keys.columns[0]
-        listed = keys.select(id_column, "us").distinct().take(_LISTED_KEYS + 1)
+        listed = keys.select("us", id_column).dropna().distinct().take(_LISTED_KEYS + 1)
         few = len(listed) <= _LISTED_KEYS
         self.facilities = {row.us for row in (listed if few else keys.select("us").distinct().collect())}
-        self._likely = F.col("us").isin(self.facilities)
-        if few:
-            self._likely &= _any_of(F.col(id_column), [row[0] for row in listed])
+        self._filter = _any_of(id_column, sorted(listed)) if few else F.col("us").isin(self.facilities)
+        self._filter_is_exact = few and len(keys.columns) == 2
 
     def pick(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        return skew_join(rows.where(self._likely), self._keys, self._keys.columns, "left_semi")
+        likely = rows.where(self._filter)
+        return likely if self._filter_is_exact else skew_join(likely, self._keys, self._keys.columns, "left_semi")
 
 
-def _any_of(column: Column, values: Sequence) -> Column:
-    if len(values) <= _VALUES_PER_LIST:
-        return column.isin(values)
-    middle = len(values) // 2
-    return _any_of(column, values[:middle]) | _any_of(column, values[middle:])
+def _any_of(id_column: str, keys: Sequence[Row]) -> Column:
+    """Whether a row has one of the sorted pairs of facility and id. Halving keeps the expression shallow."""
+    facilities = {us for us, _ in keys}
+    if len(facilities) <= 1 and len(keys) <= _VALUES_PER_LIST:
+        return F.col("us").isin(facilities) & F.col(id_column).isin([value for _, value in keys])
+    middle = len(keys) // 2
+    return _any_of(id_column, keys[:middle]) | _any_of(id_column, keys[middle:])

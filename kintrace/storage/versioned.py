@@ -91,11 +91,14 @@ class VersionedTable:
         described = _latest_description(SharedPath(spark, path))
         if described is None:
             raise FileNotFoundError(f"no table was ever committed in {path}")
-        return cls(spark, path, StructType.fromJson(described["schema"]), described["key"], index=described["index"])
+        schema = StructType.fromJson(described["schema"])
+        return cls(spark, path, schema, described["key"], index=described.get("index", ()))
 
     def version(self) -> Version:
         """The latest committed version; number 0 for a table that was never written."""
         described = _latest_description(self._root)
+        if described and described.get("index", []) != self._index:
+            raise ValueError(f"{self._root} is not laid out by {self._index}; write the table to a new folder")
         return Version(**described["version"]) if described else Version()
 
     def exists(self) -> bool:

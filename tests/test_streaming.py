@@ -172,7 +172,7 @@ def test_a_small_batch_reads_a_small_share_of_what_is_stored(spark, sample, tmp_
 
     def recorded_lookup(table, keys, version=None):
         with monkeypatch.context() as patch:
-            patch.setattr(KeySet, "pick", lambda _, rows: rows.where(keys._likely))
+            patch.setattr(KeySet, "pick", lambda _, rows: rows.where(keys._filter))
             lookups.append(lookup(table, keys, version))
         return lookup(table, keys, version)
 
