@@ -10,6 +10,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kintrace.llm.blocks import BLOCK_BYTES
 from kintrace.llm.corpus import held_out, read_table
 from kintrace.llm.decontamination import drop_contaminated
 from kintrace.llm.language import keep_identified, train_language_model
@@ -19,19 +20,33 @@ from kintrace.llm.queries import SOURCE_WEIGHTS, store_and_verify
 from kintrace.session import build_session
 from kintrace.storage.workspace import materialize, scratch_folder
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have texts reach Python in batches not much larger than its blocks.
+
+    Executors hold on to the buffers of their largest batches, outside the heap, through all later stages.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, 2 * BLOCK_BYTES)
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the texts that are mostly in one of the languages learned from `lang`. Null and letterless texts go."""
+    _use_small_batches(spark)
     return keep_identified(docs, train_language_model(docs.where(~held_out())))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the least id, of each group of texts whose five-word shingles are 80% alike."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that share ten consecutive words with a benchmark item, or hold the whole of a shorter one."""
+    _use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -45,6 +60,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, store: str |
 
     Without a `store`, the files last as long as the application.
     """
+    _use_small_batches(spark)
     return store_and_verify(docs, store or scratch_folder(spark, "tokens"))
 
 

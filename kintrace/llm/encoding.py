@@ -61,13 +61,12 @@ class RememberingEncoder(Encoder):
     and the library encodes only the pieces that a fixed-size table does not remember.
     """
 
-    def __init__(self, definition: str, slots: int = 1 << 22, capacity: int = 1 << 23):
+    def __init__(self, definition: str, slots: int = 3 << 20, capacity: int = 1 << 23):
         super().__init__(definition)
         self._table = np.zeros(slots, [("tag", np.uint64), ("start", np.int32), ("size", np.int32)])
         self._pool, self._used = np.empty(capacity, np.uint32), 0
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._token_bytes = np.fromiter(map(len, tokens), np.int64)
 
     @staticmethod
     def suits(definition: str) -> bool:
@@ -77,7 +76,10 @@ class RememberingEncoder(Encoder):
         alterations += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
         alterations += [not token["special"] for token in settings["added_tokens"]]
         byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        return byte_level and model.get("type") == "BPE" and not any(alterations)
+        if not byte_level or model.get("type") != "BPE" or any(alterations):
+            return False
+        ids = {*model["vocab"].values(), *(token["id"] for token in settings["added_tokens"])}
+        return len(ids) == max(ids) + 1
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = blocks.flat_bytes(texts)
@@ -122,12 +124,13 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     A `path` without a scheme is a file on the machine that submits the job.
     """
     location = path if "://" in path else f"file://{os.path.abspath(path)}"
-    shared = spark.sparkContext.broadcast({"definition": SharedPath(spark, location).read_text()})
+    definition = SharedPath(spark, location).read_text()
+    kind = RememberingEncoder if RememberingEncoder.suits(definition) else Encoder
+    shared = spark.sparkContext.broadcast({"definition": definition})
 
     def workers_encoder() -> Encoder:
         workers_copy = shared.value
         if "encoder" not in workers_copy:
-            kind = RememberingEncoder if RememberingEncoder.suits(workers_copy["definition"]) else Encoder
             workers_copy["encoder"] = kind(workers_copy["definition"])
         return workers_copy["encoder"]
 
