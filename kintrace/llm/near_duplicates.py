@@ -24,6 +24,7 @@ from kintrace.llm.lsh_forest import forest_leaves, tree_labels, trees_needed
 from kintrace.llm.shingles import ShingleSets
 from kintrace.operators.graph import connected_components
 from kintrace.operators.joins import skew_join
+from kintrace.operators.shape import stack
 from kintrace.storage.workspace import materialize
 
 # How many leaves of dense regions a node visits in step 2. Step 3 makes up for the others.
@@ -74,8 +75,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     doubtful, untouched = split_by_key(keyed_rows(docs), losing)
     doubtful = skew_join(doubtful, losing, ["doc_key"], "left")
     once_each = doubtful.where(F.col("stay") > 0).dropDuplicates(["doc_key"])
-    kept = [rows.select("row") for rows in (untouched, doubtful.where(F.col("stay").isNull()), once_each)]
-    return kept[0].union(kept[1]).union(kept[2]).select("row.*")
+    return stack([untouched, doubtful.where(F.col("stay").isNull()), once_each]).select("row.*")
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -86,10 +86,10 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = materialize(nodes.agg(F.min(rank).alias("rank"), F.first("labels").alias("labels")))
     nodes = nodes.select("*", "rank.doc_key", "rank.node")
 
-    linked = skew_join(nodes, _components(nodes, texts, similarity), ["node"]).select("digest", "component", "rank")
-    leaders = linked.groupBy("component").agg(F.min("rank").alias("leader"))
-    leaders = skew_join(linked, leaders, ["component"]).select("digest", "leader")
-    leaders = nodes.join(leaders, "digest", "left").select("digest", F.coalesce("leader", "rank").alias("leader"))
+    grouped = nodes.join(_components(nodes, texts, similarity), "node", "left")
+    grouped = grouped.select("digest", "rank", F.coalesce("component", "node").alias("component"))
+    leaders = grouped.groupBy("component").agg(F.min("rank").alias("leader"))
+    leaders = skew_join(grouped, leaders, ["component"]).select("digest", "leader")
     leader = F.coalesce("leader", rank)
     verdict = [leader["doc_key"]["id"].alias("component_id"), (leader["node"] == F.col("node")).alias("kept")]
     return skew_join(rows, leaders, ["digest"], "left").select("doc_key", "n_shingles", *verdict)
