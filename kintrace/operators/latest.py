@@ -11,7 +11,8 @@ from kintrace.operators.joins import skew_join
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per key: the last in `order`. The other columns settle any tie, so reruns agree."""
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    return rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_row")).select(*keys, "_row.*")
+    fields = ", ".join(f"`{name}`" for name in (*order, *others))
+    return rows.groupBy(*keys).agg(F.expr(f"max(struct({fields})) AS _row")).select(*keys, "_row.*")
 
 
 def latest_with_ties(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

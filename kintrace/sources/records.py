@@ -100,7 +100,7 @@ def read_declared(spark: SparkSession, folder: str, name: str, schema: StructTyp
         present |= set(re.findall(r"/(\w+)=", file.lower()))
         if missing := [column for column in schema.names if column.lower() not in present]:
             raise SchemaMismatch(f"{name}: {'; '.join(f'{column} is missing' for column in missing)}")
-    return rows.to(schema)
+    return rows if rows.columns == schema.names else rows.to(schema)
 
 
 def read_records(spark: SparkSession, folder: str) -> Records:

@@ -6,16 +6,22 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class by its full name. Going through `spark._jvm` would ask the JVM about every part of that name."""
+    return JavaClass(name, spark.sparkContext._gateway._gateway_client)
+
+
 class SharedPath:
     """A path on a file system that the whole cluster sees. `str(path)` is what Spark's readers take."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._location = str(location).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._location)
+        self._path = _java_class(spark, "org.apache.hadoop.fs.Path")(self._location)
         self._settings = spark._jsc.hadoopConfiguration()
         self._system = self._path.getFileSystem(self._settings)
 
@@ -46,13 +52,11 @@ class SharedPath:
 
     def parquet_columns(self) -> list[str]:
         """The names of the columns that a Parquet file really has, from its footer."""
-        parquet = self._spark._jvm.org.apache.parquet.hadoop
-        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromPath(self._path, self._settings))
-        try:
-            schema = reader.getFileMetaData().getSchema()
-            return [schema.getFieldName(number) for number in range(schema.getFieldCount())]
-        finally:
-            reader.close()
+        reader = _java_class(self._spark, "org.apache.parquet.hadoop.ParquetFileReader")
+        converter = _java_class(self._spark, "org.apache.parquet.format.converter.ParquetMetadataConverter")
+        footer = reader.readFooter(self._settings, self._path, converter.SKIP_ROW_GROUPS)
+        schema = footer.getFileMetaData().getSchema()
+        return [schema.getFieldName(number) for number in range(schema.getFieldCount())]
 
     def create_text(self, text: str) -> None:
         """Write a new small file that appears whole or not at all."""
