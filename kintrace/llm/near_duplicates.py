@@ -18,11 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kintrace.llm import blocks
+from kintrace.llm.components import least_connected, merge_components
 from kintrace.llm.corpus import doc_key, keyed_rows, whole_text
 from kintrace.llm.key_filter import split_by_key
 from kintrace.llm.lsh_forest import forest_leaves, tree_labels, trees_needed
 from kintrace.llm.shingles import ShingleSets
-from kintrace.operators.graph import connected_components
 from kintrace.operators.joins import skew_join
 from kintrace.operators.shape import stack
 from kintrace.storage.workspace import materialize
@@ -116,25 +116,17 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     bodies = materialize(bodies.drop("doc_key"))
 
     known = bodies.select("node", "n_shingles", F.col("node").alias("component"))
-    known = _merged(known, _confirmed_links(materialize(_leaf_cells(leaves).join(known, "node")), bodies, similarity))
+    neighbours = materialize(_leaf_cells(leaves).join(known, "node"))
+    known = merge_components(known, _confirmed_links(neighbours, bodies, similarity))
     unsettled = materialize(_region_cells(leaves.where("divided").join(known, "node")))
     if not unsettled.isEmpty():
-        known = _merged(known, _confirmed_links(_able_to_link(unsettled, bodies, similarity), bodies, similarity))
+        unsettled = _able_to_link(unsettled, bodies, similarity)
+        known = merge_components(known, _confirmed_links(unsettled, bodies, similarity))
     return known.select("node", "component")
 
 
-def _merged(known: DataFrame, links: DataFrame) -> DataFrame:
-    """The same nodes, with one `component` for those that `links` between components join."""
-    links = materialize(links)
-    if links.isEmpty():
-        return known
-    joined = connected_components(links).select(F.col("node").alias("component"), F.col("component").alias("joined"))
-    known = skew_join(known, joined, ["component"], "left")
-    return materialize(known.withColumn("component", F.coalesce("joined", "component")).drop("joined"))
-
-
 def _leaf_cells(leaves: DataFrame) -> DataFrame:
-    """Each `cell` with its `node`s. Leaves with the same least node, in whichever trees, share a cell."""
+    """Each `cell` with its `node`s. Leaves with the same name, in whichever trees, share a cell."""
     visit = F.row_number().over(Window.partitionBy("node", "divided").orderBy("tree"))
     followers = leaves.where(F.col("node") != F.col("leaf")).withColumn("visit", visit)
     followers = followers.where(~F.col("divided") | (F.col("visit") <= _DENSE_LEAVES))
@@ -205,19 +197,11 @@ def _confirmed_links(members: DataFrame, bodies: DataFrame, similarity: Similari
 
     def compare(nodes: pa.Table) -> pa.Table:
         sets = ShingleSets.of(nodes["text"].combine_chunks(), similarity.shingle_words)
-        shared, components = sets.overlaps(), nodes["component"].to_numpy()
+        shared = sets.overlaps()
         linked = similarity.reached(shared, sets.sizes[:, None] + sets.sizes - shared)
-        roots = components[_roots(linked | (components[:, None] == components))]
+        components, numbers = np.unique(nodes["component"].to_numpy(), return_inverse=True)
+        roots = components[least_connected(*numbers[np.argwhere(linked).T], len(components))]
         return pa.table({"node": components[roots != components], "neighbour": roots[roots != components]})
 
     tiles = placed.select(tile.alias("tile"), "component", "text").groupBy("tile")
     return tiles.applyInArrow(compare, "node long, neighbour long")
-
-
-def _roots(adjacent: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix with a true diagonal, the least row connected to it."""
-    roots = np.arange(len(adjacent))
-    while ((lower := np.where(adjacent, roots, len(roots)).min(axis=1)) < roots).any():
-        np.minimum.at(lower, roots, lower.copy())
-        roots = lower[lower]
-    return roots

@@ -1,13 +1,15 @@
 """Groups of near duplicates, against comparing every pair of full sets."""
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 from random import Random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from kintrace.llm import near_duplicates
+from kintrace.llm.components import merge_components
 from kintrace.llm.lsh_forest import MIN_DEPTH, forest_leaves, trees_needed
 from kintrace.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from kintrace.llm.queries import near_duplicate_groups
@@ -60,8 +62,19 @@ def test_only_dense_regions_are_followed_deeper(spark, configure):
     sparse, dense = [(5, 1 << 48), (5, 2 << 48)], [(7, digit << 48) for digit in (1, 1, 1, 2, 2)]
     sets = table(spark, enumerate([(1, 0), *sparse, *dense, (9, 0)]), "node long, labels array<long>")
     leaves = forest_leaves(sets, leaf_size=3).where("tree = 0 and region in (5, 7)").select("node", "leaf", "divided")
-    deepened = [(3, 3, True), (4, 3, True), (5, 3, True), (6, 6, True), (7, 6, True)]
-    assert sorted(leaves.collect()) == [(1, 1, False), (2, 1, False), *deepened]
+    members = leaves.groupBy("leaf", "divided").agg(F.sort_array(F.collect_list("node"))).drop("leaf")
+    assert sorted(members.collect()) == [(False, [1, 2]), (True, [3, 4, 5]), (True, [6, 7])]
+
+
+def test_components_that_span_many_tasks_are_merged(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+    groups = [range(600), range(600, 900), range(900, 902), range(902, 903)]
+    links = [*pairwise(groups[0]), *[(node, 750) for node in groups[1]], (900, 901), (901, 900)]
+    Random(19).shuffle(links)
+    rows = spark.range(903).withColumn("component", F.col("id"))
+    merged = merge_components(rows, table(spark, links, "node long, neighbour long"), links_per_task=150)
+    found = merged.groupBy("component").agg(F.sort_array(F.collect_list("id"))).collect()
+    assert sorted(members for _, members in found) == list(map(list, groups))
 
 
 @pytest.fixture(scope="module")
