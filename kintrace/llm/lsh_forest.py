@@ -34,7 +34,8 @@ def tree_labels(sets: ShingleSets, trees: int) -> pa.Array:
 def forest_leaves(sets: DataFrame, leaf_size: int) -> DataFrame:
     """From each `node` and its `labels`, a row for each `tree` and `region` in which it may have company.
 
-    `leaf` is the least node of its leaf. `divided` says that the region has other leaves, or may span two batches.
+    `divided` says that the region has other leaves, or may span two batches. A whole region's `leaf` is named after
+    its least node, which other trees tend to agree on. The leaves of a divided one get their first, to stay apart.
     The trees are sorted in ranges that end anywhere, so a region of any size is spread evenly over tasks.
     """
     entries = sets.select("node", "labels", F.posexplode("labels").alias("tree", "region"))
@@ -50,8 +51,9 @@ def forest_leaves(sets: DataFrame, leaf_size: int) -> DataFrame:
             divided = np.diff(regions) > leaf_size
             divided[[0, -1]] = True
             accompanied, divided = np.repeat([divided | (np.diff(regions) > 1), divided], np.diff(regions), axis=1)
-            least = np.repeat(np.minimum.reduceat(batch["node"].to_numpy(), leaves[:-1]), np.diff(leaves))
-            found = batch.drop_columns("deeper").append_column("leaf", pa.array(least))
+            nodes, firsts = batch["node"].to_numpy(), leaves[:-1]
+            names = np.where(divided[firsts], nodes[firsts], np.minimum.reduceat(nodes, firsts))
+            found = batch.drop_columns("deeper").append_column("leaf", pa.array(np.repeat(names, np.diff(leaves))))
             yield found.append_column("divided", pa.array(divided)).filter(accompanied)
 
     return entries.mapInArrow(cut, "node long, tree int, region long, leaf long, divided boolean")
