@@ -22,6 +22,7 @@ PROTECTED_HEADERS = (
 # Query parameters that say how a visitor came, not which page they want.
 TRACKING_PARAMETERS = r"(?i)^(utm_\w+|gclid|fbclid|msclkid)(=|$)"
 
+_REVISITS_PER_TASK = 500
 _URL = r"^(?:(?i:https?)://)?([^/?#]*)([^?#]*)\??([^#]*)"
 
 
@@ -60,16 +61,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     captures = materialize(_captures(records.where(is_full | (F.col("type") == "revisit") & not_modified)))
     responses, revisits = captures.where("is_response"), captures.where("not is_response")
 
-    version = F.max(F.struct("record_id", "validators", "content")).alias("earlier")
+    version = F.max(F.struct("date", "record_id", "validators", "content")).alias("version")
     versions = responses.groupBy("page", "date").agg(version)
     paired = skew_join(revisits, _latest_earlier(revisits, versions.dropna()), ["page", "date"], "left")
     judged = materialize(_judged(paired))
 
     bodies = records.where(is_full).select(_content(), F.col("headers").alias("stored"), "payload")
     resolved = judged.where(F.col("outcome") == "resolved")
-    bodies = split_by_key(bodies, resolved, "content")[0].dropDuplicates(["content"])
-    headers = _merged(F.col("stored"), F.col("headers"))
-    restored = skew_join(resolved, bodies, ["content"]).withColumn("headers", headers)
+    restored = _with_bodies(resolved, bodies).withColumn("headers", _merged(F.col("stored"), F.col("headers")))
     unresolved = judged.where(F.col("outcome") != "resolved").drop("headers")
     columns = ["record_id", "url", F.col("page").alias("canonical_url"), "date", "outcome", "validator"]
     columns += ["response_id", "response_date", "headers", "payload"]
@@ -78,7 +77,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
 def _content() -> Column:
     """What finds a response's headers and payload again, even if ids are null or repeat."""
-    return F.struct("record_id", "date", F.xxhash64("url", "headers", "payload").alias("hash")).alias("content")
+    return F.concat_ws(" ", "record_id", F.xxhash64("date", "url", "headers", "payload")).alias("content")
 
 
 def _captures(records: DataFrame) -> DataFrame:
@@ -107,7 +106,6 @@ def _latest_earlier(revisits: DataFrame, versions: DataFrame) -> DataFrame:
     version on to later days, so neither holds all the captures of a page.
     """
     asked = revisits.select("page", "date").dropna().distinct()
-    versions = versions.select("page", "date", F.struct("date", "earlier").alias("version"))
     timeline = asked.unionByName(versions, allowMissingColumns=True).withColumn("day", F.to_date("date"))
     timeline = materialize(timeline)
 
@@ -120,7 +118,7 @@ def _latest_earlier(revisits: DataFrame, versions: DataFrame) -> DataFrame:
     # At one instant revisits sort first, having no version, and so do not see a response of that instant.
     instants = timeline.withColumn("seen", before("date", F.col("version").isNotNull(), within=["page", "day"]))
     found = instants.where(F.col("version").isNull()).join(days, ["page", "day"])
-    return found.select("page", "date", F.coalesce("seen", "carried")["earlier"].alias("earlier"))
+    return found.select("page", "date", F.coalesce("seen", "carried").alias("earlier"))
 
 
 def _judged(paired: DataFrame) -> DataFrame:
@@ -143,10 +141,18 @@ def _judged(paired: DataFrame) -> DataFrame:
         outcome.alias("outcome"),
         check["validator"].alias("validator"),
         F.col("earlier.record_id").alias("response_id"),
-        F.col("earlier.content.date").alias("response_date"),
+        F.col("earlier.date").alias("response_date"),
     )
 
 
+def _with_bodies(revisits: DataFrame, bodies: DataFrame) -> DataFrame:
+    """One shuffle serves both to drop repeated responses and to join. Only a much revisited one calls for a second."""
+    bodies = split_by_key(bodies, revisits, "content")[0].dropDuplicates(["content"])
+    if revisits.groupBy("content").count().where(F.col("count") > _REVISITS_PER_TASK).isEmpty():
+        return revisits.join(bodies, "content")
+    return skew_join(revisits, bodies, ["content"])
+
+
 def _merged(stored: Column, fresh: Column) -> Column:
     """The stored headers, with all values of each permitted fresh header in place of the old ones."""
     stored, fresh = F.coalesce(stored, F.array()), F.coalesce(fresh, F.array())

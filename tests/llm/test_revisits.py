@@ -138,5 +138,10 @@ def test_the_as_of_join_equals_searching_each_history(spark, as_if_large):
     assert rows_of(resolved(spark, records).select("record_id", "response_id")) == Counter(expected)
 
 
+def test_a_response_with_very_many_revisits_serves_them_all(spark):
+    records = [*[response("a", 0)] * 2, *[revisit(str(hour), hour) for hour in range(1, 601)]]
+    assert rows_of(resolved(spark, records).select("payload")) == Counter({(b"body of a",): 600})
+
+
 def test_no_records(spark):
     assert resolved(spark, []).collect() == []
