@@ -5,7 +5,8 @@
 3. A dense region spans many leaves. If it still holds several components, those are compared with each other. So no
    link within a region is lost, while a crowd that its leaves have already joined is never compared pair by pair.
 
-Comparisons happen in *cells*, to which each text is sent once. They return a spanning forest, never all pairs.
+Comparisons happen in *cells*, and return a spanning forest, never all pairs. A cell's *probes* meet all its nodes; the
+others need no comparing among themselves. Exact bounds keep the probes few.
 """
 
 from collections.abc import Iterator
@@ -116,11 +117,11 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> D
     bodies = materialize(bodies.drop("doc_key"))
 
     known = bodies.select("node", "n_shingles", F.col("node").alias("component"))
-    neighbours = materialize(_leaf_cells(leaves).join(known, "node"))
+    neighbours = materialize(_leaf_cells(leaves).join(known, "node").withColumn("probe", _is_outsider()))
     known = merge_components(known, _confirmed_links(neighbours, bodies, similarity))
     unsettled = materialize(_region_cells(leaves.where("divided").join(known, "node")))
     if not unsettled.isEmpty():
-        unsettled = _able_to_link(unsettled, bodies, similarity)
+        unsettled = _able_to_link(materialize(_strays_and_crowds(unsettled, similarity)), bodies, similarity)
         known = merge_components(known, _confirmed_links(unsettled, bodies, similarity))
     return known.select("node", "component")
 
@@ -147,41 +148,73 @@ def _is_outsider() -> Column:
     return F.col("component") != F.col("cell")
 
 
+def _strays_and_crowds(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Make two cells of each: in one its small components probe, and in the other its large ones meet alone.
+
+    Away from their own strays, which share most of their shingles, crowds that differ are told apart by a bound.
+    """
+    sized = skew_join(members, members.groupBy("cell", "component").count(), ["cell", "component"])
+    stray = _is_outsider() & (F.col("count") <= similarity.leaf_size)
+    crowds = sized.where(~stray).withColumn("probe", _is_outsider()).withColumn("cell", -1 - F.col("cell"))
+    return sized.withColumn("probe", stray).unionByName(crowds).drop("count")
+
+
 def _block_counts(members: DataFrame, similarity: Similarity, *measures: Column) -> DataFrame:
-    """Each cell's number of `outer` and `inner` blocks, and other `measures`. A small cell is a single outer block."""
+    """Each cell's `outer` blocks of probes, `inner` blocks of others, and `measures`. A small cell is one block."""
     load = F.greatest(F.col("n_shingles") / similarity.block_shingles, F.lit(1 / _MAX_NODES_PER_BLOCK))
     load = F.least(load, F.lit(1.0))
-    outer, inner = (F.ceil(F.sum(F.when(side, load))).cast("int") for side in (_is_outsider(), ~_is_outsider()))
+    outer, inner = (F.ceil(F.sum(F.when(side, load))).cast("int") for side in (F.col("probe"), ~F.col("probe")))
     counts = [outer.alias("outer"), F.coalesce(F.when(F.sum(load) > 1, inner), F.lit(0)).alias("inner")]
     return members.groupBy("cell").agg(*counts, *measures).where(F.col("outer") > 0)
 
 
 def _able_to_link(members: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out of large cells the nodes that share too little with all other components together to link with any.
+    """Thin out the cells that have many probes, in linear time and without losing a link between components.
 
-    That loses no link and takes linear time. It removes the copies of a crowd that have strayed too far from it, and
-    different texts around a common passage.
+    A node goes if it shares too little with all other components together to link with any. Such are the copies of a
+    crowd that have strayed too far, and different texts around a common passage. Of a component's nodes that share the
+    very same shingles only the smallest stays, since it links wherever the others do.
     """
     large = _block_counts(members, similarity, F.min("n_shingles").alias("smallest")).where(F.col("outer") > 2)
     large = materialize(large.select("cell", "smallest"))
     if large.isEmpty():
         return members
 
+    nodes, shared = skew_join(members, large, ["cell"]), F.col("shared")
+    nodes = nodes.join(_shared_shingles(nodes, bodies, similarity), ["cell", "node"])
+    least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - shared, F.lit(0))
+    alike = nodes.where(similarity.reached(shared, least_union)).groupBy("cell", "component", "probe", shared, "digest")
+    able = materialize(alike.agg(F.min(F.struct("n_shingles", "node")).alias("least"))).select("*", "least.*")
+    able = _with_fewest_probes(able, similarity).select(members.columns)
+    return materialize(skew_join(members, large, ["cell"], "left_anti").unionByName(able))
+
+
+def _shared_shingles(members: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each `cell` and `node`, how many of its shingles are `shared` with other components, and their `digest`."""
+
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in blocks.row_blocks(batches):
             sets = ShingleSets.of(rows["text"], similarity.shingle_words)
             holders = rows.drop_columns("text").take(blocks.owners(sets.bounds))
             yield holders.append_column("shingle", pa.array(sets.hashes.view(np.int64)))
 
-    crowds = skew_join(members, large, ["cell"]).join(bodies.select("node", "text"), "node")
-    crowds = crowds.select("cell", "node", "component", "text")
-    held = materialize(crowds.mapInArrow(explode, "cell long, node long, component long, shingle long"))
+    texts = members.join(bodies.select("node", "text"), "node").select("cell", "node", "component", "text")
+    held = materialize(texts.mapInArrow(explode, "cell long, node long, component long, shingle long"))
     bridging = held.groupBy("cell", "shingle").agg((F.min("component") < F.max("component")).alias("bridges"))
-    shared = skew_join(held, bridging.where("bridges"), ["cell", "shingle"]).groupBy("cell", "node").count()
-    least_union = F.col("n_shingles") + F.greatest(F.col("smallest") - F.col("count"), F.lit(0))
-    able = skew_join(members, large, ["cell"]).join(shared, ["cell", "node"])
-    able = able.where(similarity.reached(F.col("count"), least_union)).select(members.columns)
-    return materialize(skew_join(members, large, ["cell"], "left_anti").unionByName(able))
+    shared = skew_join(held, bridging.where("bridges"), ["cell", "shingle"]).groupBy("cell", "node")
+    return shared.agg(F.count("*").alias("shared"), F.bit_xor("shingle").alias("digest"))
+
+
+def _with_fewest_probes(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Let a cell's central nodes probe instead, if they are fewer.
+
+    A node is central if it would link with another of its size that had all its `shared` shingles. One end of every
+    link is. So copies that resemble their original, but not each other, are compared with the original alone.
+    """
+    central = similarity.reached(F.col("shared"), 2 * F.col("n_shingles") - F.col("shared"))
+    cells = nodes.groupBy("cell").agg((F.count_if(central) < F.count_if("probe")).alias("few_central"))
+    probe = F.when(F.col("few_central"), central).otherwise(F.col("probe"))
+    return skew_join(nodes, cells, ["cell"]).withColumn("probe", probe)
 
 
 def _confirmed_links(members: DataFrame, bodies: DataFrame, similarity: Similarity) -> DataFrame:
@@ -189,7 +222,7 @@ def _confirmed_links(members: DataFrame, bodies: DataFrame, similarity: Similari
     outer, inner, block = F.col("outer"), F.col("inner"), F.col("block")
     draw = F.hash("node")
     placed = skew_join(members, materialize(_block_counts(members, similarity)), ["cell"]).withColumn(
-        "block", F.when(_is_outsider() | (inner == 0), F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
+        "block", F.when(F.col("probe") | (inner == 0), F.pmod(draw, outer)).otherwise(outer + F.pmod(draw, inner))
     )
     partners = F.sequence(F.lit(0), F.when(block < outer, outer + inner).otherwise(outer) - 1)
     placed = placed.join(bodies.select("node", "text"), "node").withColumn("partner", F.explode(partners))

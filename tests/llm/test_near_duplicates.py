@@ -118,6 +118,37 @@ def test_no_link_is_lost_in_crowds_that_outgrow_leaves_and_blocks(spark, monkeyp
     assert thinned[0] > 0
 
 
+def star(random):
+    """An original, and copies that each resemble it but not one another."""
+    original = prose(random, 100)
+    return [*[f"{original} {prose(random, 12)}" for _ in range(400)], original]
+
+
+def twin_crowds(random):
+    """Two versions of a page that are too unlike to link, each with many close copies and a few far ones."""
+    common = prose(random, 170)
+    versions = [f"{common} {prose(random, 30)}" for _ in range(2)]
+    close = [f"{version} {number}" for version in versions for number in range(200)]
+    return [*close, *[edited(random, version, 5) for version in versions for _ in range(3)]]
+
+
+@pytest.mark.parametrize("shape", [star, twin_crowds])
+def test_comparisons_in_a_dense_region_follow_its_size_not_its_pairs(spark, monkeypatch, shape):
+    pairs, confirm = [], near_duplicates._confirmed_links
+
+    def counted(members, *arguments):
+        cells = members.groupBy("cell").agg(F.count_if("probe") * F.count("*"))
+        pairs.append(sum(count for _, count in cells.collect()))
+        return confirm(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed_links", counted)
+    rows = list(enumerate(shape(Random(20))))
+    found = find_near_duplicates(documents(spark, rows), Similarity(0.85, leaf_size=16, block_shingles=4000))
+    assert rows_of(found) == Counter(groups_of(rows, 85))
+    _, across_leaves = pairs
+    assert across_leaves < 20 * len(rows)
+
+
 def test_an_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
 
