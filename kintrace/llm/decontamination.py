@@ -1,8 +1,10 @@
 """Finding benchmark passages in training documents by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
 Every window of words keeps its k-gram with the least hash as a fingerprint. Equal windows keep the same k-gram, so
-joining the fingerprints of documents and items meets every shared window. Each hit is then extended over the words
-around it, which travel with the fingerprint. That compares real words, so hash collisions cannot add a hit.
+joining the fingerprints of documents and items meets every shared window. Each hit is then extended to the whole
+windows around it, whose words travel with the fingerprint, and those are looked up among the items' own. That compares
+real words, so hash collisions cannot add a hit; and a phrase that many documents and many items share pairs none of
+them with each other.
 """
 
 from collections.abc import Iterator, Sequence
@@ -22,7 +24,7 @@ from kintrace.llm.spans import merged_spans, total_length
 from kintrace.operators.joins import skew_join
 from kintrace.storage.workspace import materialize
 
-_PRINTS = "array<struct<fingerprint: long, window: long, position: long, before: array<string>, onward: array<string>>>"
+_PRINTS = "array<struct<fingerprint: long, window: int, start: long, context: array<string>>>"
 
 
 @dataclass(frozen=True)
@@ -45,9 +47,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowi
     Null texts have no words, in either table. Rows that repeat an `item_id` are listed once, and an item without one
     hits words but is not listed. Repeated documents each get their row. An empty benchmark hits nothing.
     """
-    texts, hits = _shared_spans(docs, benchmark, winnowing)
-    found = hits.groupBy("doc_key").agg(
-        F.collect_set(F.struct("start", "end")).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    texts, hits, item_lists = _shared_spans(docs, benchmark, winnowing)
+    found = hits.groupBy("doc_key", "holders").agg(F.collect_set("span").alias("spans"))
+    found = skew_join(found.withColumn("spans", merged_spans(F.col("spans"))), item_lists, ["holders"])
+    found = found.groupBy("doc_key").agg(
+        F.flatten(F.collect_list("spans")).alias("spans"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
     )
     found = found.withColumn("spans", merged_spans(F.col("spans")))
     spans, item_ids = (F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids"))
@@ -63,12 +68,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowi
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing = Winnowing()) -> DataFrame:
     """The rows, unchanged, in which `find_contamination` hits no word."""
-    _, hits = _shared_spans(docs, benchmark, winnowing)
+    _, hits, _ = _shared_spans(docs, benchmark, winnowing)
     return sparse_join(keyed_rows(docs), materialize(hits.select("doc_key").distinct()), "left_anti").select("row.*")
 
 
-def _shared_spans(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing) -> tuple[DataFrame, DataFrame]:
-    """Each row's `doc_key` and `n_words`; and the overlapping spans that each key shares with each `item_id`.
+def _shared_spans(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing) -> tuple[DataFrame, ...]:
+    """Each row's `doc_key` and `n_words`; each key's overlapping shared windows, as a `span` and the name of its
+    `holders`; and the `item_ids` that each such name stands for.
 
     The corpus is read once. Fingerprints that a fixed-size filter of the benchmark's rules out never leave their task.
     """
@@ -78,17 +84,22 @@ def _shared_spans(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing) -
     screen = _Screen(windows, HashFilter.of(items, "fingerprint"))
     texts = materialize(_winnow(docs.select(doc_key(), readable_text()), winnowing, screen))
 
-    items = items.drop("position").withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
-    hits = skew_join(texts.select("doc_key", F.inline("prints")), items, ["fingerprint", "window"])
-    start = F.col("position") - _common_prefix(F.col("before"), F.col("item_before"))
-    end = F.col("position") + _common_prefix(F.col("onward"), F.col("item_onward"))
-    hits = hits.where(end - start >= F.col("window"))
-    return texts.drop("prints"), hits.select("doc_key", "item_id", start.alias("start"), end.alias("end"))
+    passages = _extended(items).groupBy("passage").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    passages = materialize(passages.withColumn("holders", F.xxhash64("item_ids")))
+    prints = texts.select("doc_key", F.inline("prints"))
+    met = skew_join(prints, items.select("fingerprint").distinct(), ["fingerprint"], "left_semi")
+    hits = skew_join(_extended(met), passages.select("passage", "holders"), ["passage"])
+    item_lists = passages.select("holders", "item_ids").distinct()
+    return texts.drop("prints"), hits.select("doc_key", "span", "holders"), item_lists
 
 
-def _common_prefix(left: Column, right: Column) -> Column:
-    agreeing = F.zip_with(left, right, lambda a, b: F.coalesce(a == b, F.lit(False)))
-    return F.array_position(F.array_append(agreeing, False), False) - 1
+def _extended(prints: DataFrame) -> DataFrame:
+    """A row for each whole window around each fingerprint, with its words as one `passage`, and their `span`."""
+    offset, window = F.col("offset"), F.col("window")
+    windows = prints.withColumn("offset", F.explode(F.sequence(F.lit(0), F.size("context") - window)))
+    start = F.col("start") + offset
+    span = F.struct(start.alias("start"), (start + window).alias("end"))
+    return windows.withColumns({"passage": F.concat_ws(" ", F.slice("context", offset + 1, window)), "span": span})
 
 
 @dataclass(frozen=True)
@@ -139,17 +150,16 @@ def _least_grams(hashes: np.ndarray, starts: np.ndarray, window: int, gram: int)
 
 
 def _with_context(words: Words, places: np.ndarray, prints: np.ndarray, windows: np.ndarray, gram: int) -> pa.Array:
-    """Each text's fingerprints, with all the words of any window around them: nearest first, `before` and `onward`."""
+    """Each text's fingerprints, with all the words of any window around them as a `context` from `start` on."""
     bounds = np.searchsorted(places, words.bounds)
     texts = blocks.owners(bounds)
     positions = places - words.bounds[texts]
     behind = np.minimum(np.maximum(windows - gram, 0), positions)
-    ahead = np.minimum(windows, words.bounds[texts + 1] - places)
+    sizes = behind + np.minimum(windows, words.bounds[texts + 1] - places)
     fields = {
         "fingerprint": prints,
-        "window": windows,
-        "position": positions,
-        "before": blocks.as_lists(words.strings(-blocks.ranges(1 - places, behind)), blocks.bounds_of(behind)),
-        "onward": blocks.as_lists(words.strings(blocks.ranges(places, ahead)), blocks.bounds_of(ahead)),
+        "window": windows.astype(np.int32),
+        "start": positions - behind,
+        "context": blocks.as_lists(words.strings(blocks.ranges(places - behind, sizes)), blocks.bounds_of(sizes)),
     }
     return blocks.as_lists(pa.record_batch(fields).to_struct_array(), bounds)

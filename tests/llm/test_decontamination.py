@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 
+from kintrace.llm import decontamination
 from kintrace.llm.decontamination import Winnowing, drop_contaminated, find_contamination
 from kintrace.llm.queries import benchmark_contamination
 from tests.comparison import rows_of, table
@@ -76,6 +77,17 @@ def test_no_window_is_missed_where_grams_tie_and_meet_by_chance(spark, gram, as_
     assert_matches_brute_force(spark, list(enumerate(texts[12:])), list(enumerate(texts[:12])), Winnowing(gram=gram))
 
 
+def test_a_preamble_of_many_items_is_hit_once_per_document_and_lists_them_all(spark):
+    random = Random(21)
+    preamble = prose(random, 10)
+    items = [(number, f"{preamble} item{number} {prose(random, 5)}") for number in range(200)]
+    rows = [(number, f"{prose(random, 5)} {preamble} {prose(random, 5)}") for number in range(100)]
+    assert_matches_brute_force(spark, [*rows, (100, items[7][1])], items)
+    _, hits, _ = decontamination._shared_spans(documents(spark, rows), table(spark, items, ITEMS), Winnowing())
+    grams_per_window = 4
+    assert hits.count() <= grams_per_window * len(rows)
+
+
 def test_dropping_keeps_exactly_the_clean_rows(spark, planted):
     rows, items = planted
     clean = [row for row, (_, _, hit, _) in zip(rows, contamination(rows, items)) if not hit]
