@@ -1,11 +1,15 @@
 """The corpus operators over a folder of tables, each boiled down to counts and digests that are easy to compare."""
 
+from itertools import combinations_with_replacement
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kintrace.llm.corpus import held_out, read_table
 from kintrace.llm.decontamination import find_contamination
 from kintrace.llm.encoding import tokenizer_file
+from kintrace.llm.hard_negatives import mine_hard_negatives
+from kintrace.llm.jaccard_join import similarity_classes
 from kintrace.llm.language import identify_languages, train_language_model
 from kintrace.llm.mixing import cycled_weights, plan_mix
 from kintrace.llm.near_duplicates import Similarity, find_near_duplicates
@@ -14,7 +18,9 @@ from kintrace.llm.repeats import remove_repeats
 from kintrace.llm.token_counts import count_tokens, paragraphs
 from kintrace.llm.token_store import read_token_store, write_token_store
 from kintrace.llm.toxicity import score_toxicity, train_toxicity_model
-from kintrace.storage.workspace import scratch_folder
+from kintrace.llm.vectors import embedding, fixed_point, is_finite, vec_id
+from kintrace.llm.whitening import whiten
+from kintrace.storage.workspace import materialize, scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER = "byte_bpe_50k.json"
@@ -82,3 +88,47 @@ def paragraph_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group under links of 85% similarity, and whether it is the one that the group keeps."""
     return find_near_duplicates(read_table(spark, folder, "documents"), Similarity(threshold=0.85))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten hard negatives for each of the five best positives of every hundredth vector, against all vectors.
+
+    Every seventh vector is given the next label first, as noisy labels would.
+    """
+    label = F.when(vec_id() % 7 == 0, (F.col("label").cast("long") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(read_table(spark, folder, "embeddings").withColumn("label", label), vec_id() % 100 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's first eight whitened components, taken in fixed point and far from the origin.
+
+    `deviation` is the squared distance from the mean times n squared, or null where that is too large for a long.
+    `identity_error` says how far the covariance of the result is from the identity.
+    """
+    vectors = read_table(spark, folder, "embeddings").where(is_finite(embedding()))
+    vectors = vectors.select(vec_id().alias("id"), fixed_point(embedding(), 1024, 100_000).alias("embedding"))
+    vectors = materialize(vectors.withColumn("vec_id", F.monotonically_increasing_id()))
+    projected, model = whiten(vectors, components=8)
+    projected, whitened = materialize(projected), F.col("whitened")
+
+    pairs = combinations_with_replacement(range(len(model.variances)), 2)
+    errors = [F.abs(F.covar_pop(whitened[i], whitened[j]) - int(i == j)) for i, j in pairs]
+    identity_error = max(projected.agg(F.lit(0.0), *errors).first())
+    sums, n = F.lit([int(total) for total in model.sums]).cast("array<long>"), F.lit(model.count).cast("long")
+    gaps = F.zip_with("embedding", sums, lambda entry, total: n * entry - total)
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    rows = vectors.select("vec_id", "id", deviation.alias("deviation")).join(projected, "vec_id")
+    return rows.select("id", "deviation", F.posexplode(whitened)).select(
+        F.col("id").alias("vec_id"),
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(identity_error).alias("identity_error"),
+    )
+
+
+def jaccard_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class under all links of 80% similarity, found exactly, and its number of links."""
+    return similarity_classes(read_table(spark, folder, "documents"))

@@ -15,12 +15,7 @@ from kintrace.llm.near_duplicates import Similarity, drop_near_duplicates, find_
 from kintrace.llm.queries import near_duplicate_groups
 from kintrace.llm.shingles import ShingleSets
 from tests.comparison import rows_of, table
-from tests.llm.texts import documents, edited, odd_rows, prose, sample_rows
-
-
-def shingles_of(text):
-    words = tuple((text or "").encode().lower().split())
-    return {words[start : start + 5] for start in range(max(len(words) - 4, bool(words)))}
+from tests.llm.texts import documents, edited, odd_rows, prose, sample_rows, shingles_of
 
 
 def groups_of(rows, percent):

@@ -26,6 +26,11 @@ def edited(random: Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
+def shingles_of(text: str | None) -> set[tuple]:
+    words = tuple((text or "").encode().lower().split())
+    return {words[start : start + 5] for start in range(max(len(words) - 4, bool(words)))}
+
+
 def odd_rows() -> list[tuple[int | None, str | None]]:
     """Ids and texts: null, empty, blank, odd and very long texts, null and repeated ids, and a repeated row."""
     random = Random(0)
