@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import chain
@@ -15,6 +16,9 @@ from kintrace.llm import blocks
 from kintrace.llm.hashing import span_hashes
 from kintrace.storage.files import SharedPath
 
+# The options under which an added token looks at the text around it.
+_MATCHING_OPTIONS = ("lstrip", "rstrip", "single_word")
+
 
 def tokenizer_file(name: str) -> str:
     """The file of this name in the folder that the environment variable TOKENIZER_DIR names."""
@@ -33,15 +37,18 @@ class TokenSpans:
 
 
 class Encoder:
-    """Encodes whole texts: none is cut or padded, no token is added, and a special token's string is ordinary text."""
+    """Encodes whole texts: none is cut or padded, and no token is added.
+
+    As in the library, a special token's string in a text becomes that token, unless `specials_as_text` is set.
+    """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, specials_as_text: bool = False):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = specials_as_text
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and their bounds."""
@@ -61,8 +68,10 @@ class RememberingEncoder(Encoder):
     and the library encodes only the pieces that a fixed-size table does not remember.
     """
 
-    def __init__(self, definition: str, slots: int = 3 << 20, capacity: int = 1 << 23):
-        super().__init__(definition)
+    def __init__(self, definition: str, specials_as_text: bool = False, slots: int = 3 << 20, capacity: int = 1 << 23):
+        super().__init__(definition, specials_as_text)
+        specials = self._tokenizer.get_added_tokens_decoder().values()
+        self._specials = [re.compile(re.escape(token.content.encode())) for token in specials]
         self._table = np.zeros(slots, [("tag", np.uint64), ("start", np.int32), ("size", np.int32)])
         self._pool, self._used = np.empty(capacity, np.uint32), 0
         tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
@@ -74,7 +83,10 @@ class RememberingEncoder(Encoder):
         splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
         alterations = [settings["normalizer"], settings["post_processor"], splitter.get("add_prefix_space")]
         alterations += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
-        alterations += [not token["special"] for token in settings["added_tokens"]]
+        alterations += [
+            not token["special"] or not token["content"].isascii() or any(map(token.get, _MATCHING_OPTIONS))
+            for token in settings["added_tokens"]
+        ]
         byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         if not byte_level or model.get("type") != "BPE" or any(alterations):
             return False
@@ -83,7 +95,7 @@ class RememberingEncoder(Encoder):
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = blocks.flat_bytes(texts)
-        cuts = _safe_cuts(data, bounds)
+        cuts = _safe_cuts(data, bounds, self._specials)
         pieces = blocks.as_strings(data, cuts).dictionary_encode()
         entries, uses = self._entries(pieces.dictionary), pieces.indices.to_numpy()
         starts, sizes = entries["start"].take(uses), entries["size"].take(uses)
@@ -117,7 +129,7 @@ class RememberingEncoder(Encoder):
         return entries
 
 
-def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
+def shared_encoder(spark: SparkSession, path: str, specials_as_text: bool = False) -> Callable[[], Encoder]:
     """Send a tokenizer file to the executors once. In a task, the returned function gives its Python worker's encoder,
     which lasts for all that worker's tasks of the job.
 
@@ -131,7 +143,7 @@ def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:
     def workers_encoder() -> Encoder:
         workers_copy = shared.value
         if "encoder" not in workers_copy:
-            workers_copy["encoder"] = kind(workers_copy["definition"])
+            workers_copy["encoder"] = kind(workers_copy["definition"], specials_as_text)
         return workers_copy["encoder"]
 
     return workers_encoder
@@ -141,16 +153,19 @@ def _bounds(encodings: Iterable) -> np.ndarray:
     return blocks.bounds_of(np.fromiter(map(len, encodings), np.int64))
 
 
-def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+def _safe_cuts(data: np.ndarray, text_bounds: np.ndarray, specials: Iterable[re.Pattern]) -> np.ndarray:
     """Positions that no match of the byte-level split pattern can span, whatever the Unicode version.
 
     They are the ends of texts, the step from an ASCII letter to any other ASCII character, and the place before a
-    space that has something other than white space on either side.
+    space that has something other than white space on either side. None lies in or just before a special token.
     """
     letter, printable = blocks.is_ascii_letter(data), data - 0x21 < 0x5E
     # No white space starts with a byte from C3 through DF, which begin the characters U+00C0 to U+07FF.
     visible = np.append(printable | (data - 0xC3 < 0x1D), False)
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80) | (data[1:] == 0x20) & (printable[:-1] | visible[2:])
+    for found in chain.from_iterable(special.finditer(data) for special in specials):
+        # Occurrences may overlap, and then the next one is not found.
+        cuts[max(found.start() - 1, 0) : found.end() + len(found[0])] = False
     cuts[text_bounds] = True
     return np.flatnonzero(cuts)

@@ -49,7 +49,11 @@ def fields(names: Sequence[str], separator: str = "\n") -> Column:
 
 
 def count_tokens(
-    docs: DataFrame, sections: Column, tokenizer_path: str, rule: Allocation = Allocation.LARGEST
+    docs: DataFrame,
+    sections: Column,
+    tokenizer_path: str,
+    rule: Allocation = Allocation.LARGEST,
+    specials_as_text: bool = False,
 ) -> DataFrame:
     """One row per `doc_id` and `section`, numbered from 0, with its `name`, its span of characters and its `tokens`.
 
@@ -57,9 +61,10 @@ def count_tokens(
     `tokens` adds up to `doc_tokens`. `crossing_tokens` counts the tokens that a section shares with another.
 
     A null or empty section has no tokens, and a row without sections gets one such, without a name. Null and repeated
-    ids pass through, each row being counted on its own.
+    ids pass through, each row being counted on its own. A special token's string is one token, unless
+    `specials_as_text` is set. A document takes about 40 times its size in memory.
     """
-    encoder, rule = shared_encoder(docs.sparkSession, tokenizer_path), Allocation(rule)
+    encoder, rule = shared_encoder(docs.sparkSession, tokenizer_path, specials_as_text), Allocation(rule)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in blocks.row_blocks(batches):

@@ -42,7 +42,12 @@ _PAGE_BITS = 18
 
 
 def write_token_store(
-    docs: DataFrame, path: str, tokenizer_path: str, end_id: int, widths: Sequence[int] = CHUNK_WIDTHS
+    docs: DataFrame,
+    path: str,
+    tokenizer_path: str,
+    end_id: int,
+    widths: Sequence[int] = CHUNK_WIDTHS,
+    specials_as_text: bool = False,
 ) -> None:
     """Encode every whole `text`, append `end_id`, and store the ids by ascending `doc_id` in a new store.
 
@@ -50,11 +55,13 @@ def write_token_store(
     total per part is then summed up across the corpus.
 
     A null or empty text is just the end id. Rows that repeat an id are all stored, in a fixed order, and null ids come
-    last. An empty table makes an empty store. An existing store is never overwritten.
+    last. An empty table makes an empty store. An existing store is never overwritten. A special token's string in a text
+    becomes that token, unless `specials_as_text` is set. A text takes about 20 times its size in memory.
     """
     addressable_codes.check_widths(widths)
     spark = docs.sparkSession
-    encoder, schema = shared_encoder(spark, tokenizer_path), to_arrow_schema(StructType.fromDDL(_SEGMENTS))
+    encoder = shared_encoder(spark, tokenizer_path, specials_as_text)
+    schema = to_arrow_schema(StructType.fromDDL(_SEGMENTS))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, offset = TaskContext.get().partitionId(), 0

@@ -23,13 +23,12 @@ from kintrace.llm.token_store import CHUNK_WIDTHS, read_token_store, tokens_at,
 from tests.comparison import rows_of, table
 from tests.llm.texts import documents, odd_rows, prose, sample_rows
 
-PIECES = [*" \n\t\r\x1c\x85\xa0\u2003\u3000\u0301'.,1aZé×日🙂", "  ", "'s", "'ll", "the"]
+PIECES = [*" \n\t\r\x1c\x85\xa0\u2003\u3000\u0301'.,1aZé×日🙂", "  ", "'s", "'ll", "the", "<|endoftext|>"]
 TRICKY = st.lists(st.sampled_from(PIECES), max_size=25)
 
 
 def plain_tokenizer(name=TOKENIZER):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False)
 
 
@@ -53,6 +52,14 @@ def test_remembering_pieces_changes_neither_ids_nor_offsets(encoders, texts):
     assert [values.tolist() for values in remembering] == [values.tolist() for values in plain]
 
 
+@pytest.mark.parametrize("kind", [Encoder, RememberingEncoder])
+def test_a_special_tokens_string_is_that_token_unless_it_is_asked_for_as_text(encode, kind):
+    definition, text = Path(tokenizer_file(TOKENIZER)).read_text(), "a <|endoftext|> b"
+    as_token, as_text = (kind(definition, plain).ids(pa.array([text]))[0].tolist() for plain in (False, True))
+    assert as_token == encode(text).ids
+    assert (len(as_token), len(as_text)) == (4, 9)
+
+
 @pytest.mark.parametrize("widths", [CHUNK_WIDTHS, (8,) * 4, (1, 2, 1, 4) * 4])
 @pytest.mark.parametrize("count", [1, 511, 512, 513, 5000])
 def test_codes_round_trip_and_give_any_single_value(widths, count):
