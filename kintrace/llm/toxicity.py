@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kintrace.llm import blocks
@@ -32,12 +32,11 @@ _TIE_BREAK = 0.001
 
 @dataclass(frozen=True)
 class Training:
-    """The model is fitted on at most `max_examples` labelled documents, drawn by a hash of their ids, and its lexicon
-    holds at most `max_terms` learned terms. `known_terms`, in lower case, are strong terms whatever the labels say.
+    """The model is fitted on at most `max_examples` labelled documents, drawn by a hash of their ids. Its lexicon
+    holds every telling term of those. `known_terms`, in lower case, are strong terms whatever the labels say.
     """
 
     max_examples: int = 50_000
-    max_terms: int = 20_000
     known_terms: Sequence[str] = ()
     trees: int = 20
     depth: int = 3
@@ -57,27 +56,21 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
     """Learn from the documents whose `doc_id` has `toxic` 0 or 1 in `labels`.
 
     Null ids and other labels are ignored. An id with both labels counts as toxic, and an id with several texts gives
-    one of them. Examples of only one kind make a model that gives everything their label, and none at all give 0.
+    one of them. Each label needs two different texts, one to fit the trees and one to calibrate them. With fewer, the
+    model has no trees and gives every text the share of toxic examples, or 0 if there are none at all.
     """
-    toxic = F.col("toxic").cast("int")
-    chosen = labels.where(doc_id().isNotNull() & toxic.isin(0, 1)).groupBy(doc_id()).agg(F.max(toxic).alias("label"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples)
-    examples = docs.select(doc_id(), readable_text()).join(F.broadcast(chosen), "doc_id")
-    examples = examples.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
-    examples = materialize(examples.select("label", F.pmod(F.hash("text"), F.lit(_FOLDS)).alias("fold"), "text"))
-
+    examples = _examples(docs, labels, training.max_examples)
     sizes = np.zeros((_FOLDS, 2), int)
     for fold, label, count in examples.groupBy("fold", "label").count().collect():
         sizes[fold, label] = count
     base_rate = float(sizes[:, 1].sum() / max(sizes.sum(), 1))
-    if base_rate in (0, 1):
+    if not sizes[:2].all():
         return ToxicityModel(base_rate)
 
     *without_fold, lexicon = _lexicons(examples, base_rate, training)
     rows = materialize(_with_features(examples, without_fold))
     rows = rows.coalesce(1 + int(sizes.sum()) // _EXAMPLES_PER_TASK).sortWithinPartitions("features", "label")
-    can_spare_a_fold = sizes[0].all() and sizes[1:].sum(axis=0).all()
-    fitting, calibrating = (rows.where("fold > 0"), rows.where("fold = 0")) if can_spare_a_fold else (rows, rows)
+    fitting, calibrating = rows.where("fold > 0"), rows.where("fold = 0")
     boosting = GBTClassifier(maxIter=training.trees, maxDepth=training.depth, stepSize=training.learning_rate)
     trees = boosting.setMaxBins(128).setSeed(0).fit(fitting)
     calibration = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="calibrated")
@@ -96,6 +89,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return model.stages.transform(rows).select("doc_id", score.alias("score"))
 
 
+def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
+    """At most `limit` rows of `label`, `fold` and `text`. A label's texts go to the folds in turn, copies together."""
+    toxic = F.col("toxic").cast("int")
+    chosen = labels.where(doc_id().isNotNull() & toxic.isin(0, 1)).groupBy(doc_id()).agg(F.max(toxic).alias("label"))
+    chosen = chosen.join(docs.select(doc_id()), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    texts = docs.select(doc_id(), readable_text()).join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label")
+    texts = materialize(texts.agg(F.max("text").alias("text")).withColumn("draw", F.xxhash64("text")))
+    turn = F.row_number().over(Window.partitionBy("label").orderBy("draw")) - 1
+    folds = materialize(texts.select("label", "draw").distinct().withColumn("fold", turn % _FOLDS))
+    return texts.join(F.broadcast(folds), ["label", "draw"]).select("label", "fold", "text")
+
+
 def _with_features(rows: DataFrame, lexicons: Sequence[Lexicon]) -> DataFrame:
     """Put `features` in place of `text`, using the lexicon that `fold` numbers."""
 
@@ -132,8 +137,7 @@ def _lexicons(examples: DataFrame, base_rate: float, training: Training) -> list
         return (_least_share(toxic, clean) - base_rate) / (1 - base_rate)
 
     terms = uses.select("term", F.array(*map(lift_without, range(_FOLDS + 1))).alias("lifts"))
-    best = F.array_max("lifts")
-    terms = terms.where(best >= _WEAK_LIFT).orderBy(best.desc(), "term").take(training.max_terms)
+    terms = sorted(terms.where(F.array_max("lifts") >= _WEAK_LIFT).collect())
     return [
         Lexicon(
             strong=[*training.known_terms, *(term for term, lifts in terms if lifts[variant] >= _STRONG_LIFT)],

@@ -1,14 +1,18 @@
 """Toxicity features by hand, and the model by its accuracy on texts that it has not seen. All abuse is made up."""
 
+import math
+import re
+import string
 from collections import Counter
 from random import Random
 
 import pyarrow as pa
 import pytest
 
+from kintrace.llm import toxicity
 from kintrace.llm.queries import toxicity_scores
 from kintrace.llm.toxicity import Training, score_toxicity, train_toxicity_model
-from kintrace.llm.toxicity_features import FEATURES, Lexicon, PlainWords, dense_features
+from kintrace.llm.toxicity_features import FEATURES, SECOND_PERSON, Lexicon, PlainWords, dense_features
 from tests.comparison import table
 from tests.llm.texts import documents, odd_rows, prose, sample_rows
 
@@ -42,6 +46,69 @@ def test_features_of_a_short_text_do_not_reach_into_its_neighbours():
     assert not features[2].any()
 
 
+def terms_of(word):
+    return [word, *(f"{word[:length]}*" for length in range(4, min(len(word), 7) + 1))]
+
+
+def features_of(text, lexicon):
+    """The features of an ASCII text, word by word."""
+    spelled = re.findall(r"(?:[a-z]|[013457@$](?=[a-z])|(?<=[a-z])\*(?=[a-z]))+", text.lower())
+    words = [re.sub(r"([a-z])\1{2,}", r"\1", word).translate(str.maketrans("013457@$", "oieastas")) for word in spelled]
+    lists = [set(lexicon.strong), {*lexicon.strong, *lexicon.weak}]
+    hits = [[word in terms for word in words] for terms in lists]
+    hits += [[not terms.isdisjoint(terms_of(word)) for word in words] for terms in lists]
+    addressing = [place for place, word in enumerate(words) if word in SECOND_PERSON]
+    near = [[1 / abs(a - place) for a in addressing if 1 <= abs(a - place) <= 5] for place in range(len(words))]
+    per_word, per_byte = 1 / max(len(words), 1), 1 / max(len(text), 1)
+    return [
+        *[sum(marks) * per_word for marks in hits],
+        sum(hits[2]),
+        len(addressing) * per_word,
+        sum(max(closeness, default=0) for closeness, hit in zip(near, hits[3]) if hit) * per_word,
+        sum(map(str.isupper, text)) * per_byte,
+        sum(map(text.count, "!?")) * per_word,
+        sum(map(text.count, string.punctuation)) * per_byte,
+        sum(written != word or "*" in word for written, word in zip(spelled, words)) * per_word,
+    ]
+
+
+def test_features_of_random_texts_equal_a_plain_count():
+    random, lexicon = Random(8), Lexicon(strong=["grobnik", "snurf*"], weak=["old", "grob*"])
+    pieces = ["grobnik", "Gr0b", "snurf", "you", "UR", "old", "ooo", "7", "$", "*", "!", "?", ",", "\n", *" " * 9]
+    texts = ["".join(random.choices(pieces, k=random.randrange(60))) for _ in range(300)]
+    assert dense_features(pa.array(texts), lexicon).tolist() == [pytest.approx(features_of(t, lexicon)) for t in texts]
+
+
+def test_the_lexicon_holds_every_telling_term_however_many(spark):
+    random = Random(9)
+    common, some = prose(random, 9000, "abcdefghijklmnop"), prose(random, 300, "qrstuvw").split()
+    rows = [(n % 2, n // 2 % 4, f"{common * (n % 2)} {' '.join(random.sample(some, 60 + n % 2 * 90))}") for n in range(40)]
+    uses = Counter(
+        (term, label)
+        for label, _, text in rows
+        for word in set(re.sub(r"(\w)\1{2,}", r"\1", text).split())
+        for term in terms_of(word)
+    )
+
+    def lift(toxic, clean, z=1.96):
+        share, n = toxic / (toxic + clean), toxic + clean
+        return 2 * (share + z**2 / (2 * n) - z * math.sqrt((share * (1 - share) + z**2 / (4 * n)) / n)) / (1 + z**2 / n) - 1
+
+    lifts = {term: lift(uses[term, 1], uses[term, 0]) for term, _ in uses}
+    lexicon = toxicity._lexicons(table(spark, rows, "label int, fold int, text string"), 0.5, Training())[-1]
+    assert set(lexicon.strong) == {term for term in lifts if lifts[term] >= 0.5}
+    assert set(lexicon.weak) == {term for term in lifts if 0.25 <= lifts[term] < 0.5} != set()
+    assert len(lexicon.strong) > 20_000
+
+
+def test_labels_of_absent_documents_use_no_allowance_and_a_rare_label_reaches_two_folds(spark):
+    docs = documents(spark, [(n, f"text {n % 10}") for n in range(12)])
+    labels = table(spark, [(n, int(n % 10 < 2)) for n in range(500)], LABELS)
+    examples = toxicity._examples(docs, labels, limit=12)
+    expected = {(1, 0): 2, (1, 1): 2, **{(0, fold): 2 for fold in range(4)}}
+    assert Counter((row.label, row.fold) for row in examples.collect()) == expected
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     """Learned from texts in which two made-up words are abuse if, and only if, they are aimed at the reader."""
