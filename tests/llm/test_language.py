@@ -1,11 +1,14 @@
 """Language identification, on made-up languages whose alphabets overlap, and on the sample tables."""
 
+import math
 import zlib
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
 
+from kintrace.llm.hashing import mix
 from kintrace.llm.language import identify_languages, keep_identified, train_language_model
 from kintrace.llm.queries import document_languages
 from tests.comparison import rows_of, table
@@ -34,18 +37,55 @@ def test_mixtures_get_their_languages_and_proportions_and_a_stray_word_is_penali
         {"north": 950, "south": 50},
     ]
     random = Random(2)
-    texts = [" ".join(prose(random, words, ALPHABETS[lang]) for lang, words in mix.items()) for mix in mixtures]
+    texts = [" ".join(prose(random, words, ALPHABETS[lang]) for lang, words in sizes.items()) for sizes in mixtures]
     docs = documents(spark, enumerate([*texts, f"{texts[0]} o".upper()]))
     *found, stray = identify_languages(docs, model).orderBy("doc_id").collect()
-    for row, mix in zip(found, mixtures, strict=True):
-        shares = {lang: words / sum(mix.values()) for lang, words in mix.items()}
-        assert [entry.lang for entry in row.languages] == list(mix)
+    for row, sizes in zip(found, mixtures, strict=True):
+        shares = {lang: words / sum(sizes.values()) for lang, words in sizes.items()}
+        assert [entry.lang for entry in row.languages] == list(sizes)
         assert dict(row.languages) == pytest.approx(shares, abs=0.03)
-        assert (row.lang_pred, row.score) == (next(iter(mix)), pytest.approx(max(shares.values()), abs=0.03))
+        assert (row.lang_pred, row.score) == (next(iter(sizes)), pytest.approx(max(shares.values()), abs=0.03))
     assert stray.languages == [("north", 1.0)]
     assert {len(row.languages) for row in identify_languages(docs, model, penalty=1e6).collect()} == {1}
 
 
+def mixture_of(text, model, penalty=2.0):
+    """A text's shares of languages, one n-gram, word and language at a time."""
+    likelihoods = []
+    for word in text.split():
+        padded = f" {word} ".encode()
+        grams = [padded[start : start + n] for n in (1, 2, 3, 4) for start in range(len(padded) - n + 1)]
+        keys = [int.from_bytes(gram.rjust(8, b"\0"), "little") | len(gram) for gram in grams]
+        logs = model.log_probabilities[:, mix(np.array(keys, np.uint64)) >> 47].sum(axis=1) / 4
+        likelihoods.append({lang: max(math.exp(log - max(logs)), 1e-9) for lang, log in zip(model.languages, logs)})
+
+    def fit(languages):
+        shares = dict.fromkeys(languages, 1 / len(languages))
+        for _ in range(10):
+            totals = [sum(shares[lang] * word[lang] for lang in shares) for word in likelihoods]
+            shares = {
+                lang: sum(share * word[lang] / total for word, total in zip(likelihoods, totals)) / len(totals)
+                for lang, share in shares.items()
+            }
+        return sum(map(math.log, totals)), shares
+
+    (_, overall), (reached, shares) = fit(model.languages), max((fit([lang]) for lang in model.languages))
+    for lang in sorted(overall.keys() - shares.keys(), key=overall.get, reverse=True):
+        trial = fit([*shares, lang])
+        if trial[0] - reached > penalty * math.log1p(len(likelihoods)):
+            reached, shares = trial
+    return shares
+
+
+def test_random_mixtures_equal_a_plain_expectation_maximisation(spark, model):
+    random = Random(5)
+    parts = [[prose(random, random.choice([0, 1, 3, 9, 40]), abc) for abc in ALPHABETS.values()] for _ in range(60)]
+    texts = [" ".join(["kalt", *own]) for own in parts]
+    found = identify_languages(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    assert [dict(row.languages) for row in found] == [pytest.approx(mixture_of(t, model), abs=1e-4) for t in texts]
+    assert {len(row.languages) for row in found} == {1, 2, 3}
+
+
 def test_odd_rows_each_get_a_result_and_those_without_letters_are_undetermined(spark, model):
     rows = odd_rows()
     found = identify_languages(documents(spark, rows), model).collect()

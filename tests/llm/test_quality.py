@@ -1,5 +1,6 @@
 """Quality measures against counting in Python, and the removal of frequent lines by hand."""
 
+import re
 from collections import Counter
 from random import Random
 
@@ -24,6 +25,19 @@ def base_measures(doc_id, text):
     return doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeats, failed
 
 
+def verdicts(rows):
+    """Each row's id, the words on its host's frequent lines, and whether it is kept."""
+    lines = [[line.split() for line in (text or "").encode().split(b"\n") if line.split()] for _, text, _ in rows]
+    forms = [[re.sub("[0-9]+", "0", b" ".join(line).decode().lower()) for line in own] for own in lines]
+    hosts = Counter(host for (*_, host), own in zip(rows, lines) if own)
+    seen = Counter((host, form) for (*_, host), own in zip(rows, forms) for form in set(own))
+    frequent = {(host, form) for (host, form), n in seen.items() if n > 20 or n >= 5 and 2 * n > hosts[host]}
+    for (doc_id, text, host), own, own_forms in zip(rows, lines, forms):
+        removed = sum(len(line) for line, form in zip(own, own_forms) if (host, form) in frequent)
+        _, total, *_, failed = base_measures(doc_id, text)
+        yield doc_id, removed, not failed and (not removed or total - removed >= max(20, total / 2))
+
+
 def test_base_measures_of_repetitive_and_odd_rows(spark):
     random = Random(12)
     pieces = ["a ", "b\n", "#é ", "\r\n", " "]
@@ -69,5 +83,7 @@ def test_the_sample_is_judged_without_python_and_its_good_documents_stay(spark,
     rows = sample_rows(sample("sf0.01"), "documents", "doc_id", "text")
     judged = found.collect()
     assert Counter(tuple(row[name] for name in BASE) for row in judged) == Counter(base_measures(*row) for row in rows)
+    expected = verdicts(sample_rows(sample("sf0.01"), "documents", "doc_id", "text", "source"))
+    assert Counter((row.doc_id, row.n_removed_words, row.kept) for row in judged) == Counter(expected)
     assert sum(row.kept for row in judged) >= 0.98 * sum(not row.base_failed for row in judged)
     assert not any(node in found._jdf.queryExecution().toString() for node in ("Python", "InArrow", "InPandas"))
