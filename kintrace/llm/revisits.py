@@ -47,11 +47,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 
     * `resolved`: `headers` and `payload` are the full response as of the revisit.
     * `validator_mismatch`: the earlier response is another version, so the crawl lacks the one that is meant.
+    * `validator_missing`: the earlier response has none of the revisit's validators, so it may be any version.
     * `no_earlier_response`: the page has no whole response with status 200 from before the revisit.
     * `incomplete_record`: the revisit has no address or no date.
 
     `response_id` and `response_date` name the earlier response. `validator` is what decided: the first of
-    `payload_digest`, `etag`, `last_modified` and `refers_to` that both records have. With none, the revisit resolves.
+    `payload_digest`, `etag`, `last_modified` and `refers_to` that both records have. A revisit without any resolves.
 
     Of responses at one instant, the greatest `record_id` counts. Repeated revisits each get their row. Only the
     payloads that some revisit needs are shuffled, and a page with very many captures is spread over tasks.
@@ -122,10 +123,10 @@ def _latest_earlier(revisits: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def _judged(paired: DataFrame) -> DataFrame:
-    checks = []
+    checks, has_validator = [], F.lit(False)
     for name in paired.schema["validators"].dataType.names:
         own, stored = F.col("validators")[name], F.col("earlier.validators")[name]
-        comparable = own.isNotNull() & stored.isNotNull()
+        comparable, has_validator = own.isNotNull() & stored.isNotNull(), has_validator | own.isNotNull()
         if name == "payload_digest":
             comparable &= F.substring_index(own, ":", 1) == F.substring_index(stored, ":", 1)
         checks.append(F.when(comparable, F.struct(F.lit(name).alias("validator"), (own == stored).alias("agrees"))))
@@ -134,6 +135,7 @@ def _judged(paired: DataFrame) -> DataFrame:
         F.when(F.col("page").isNull() | F.col("date").isNull(), "incomplete_record")
         .when(F.col("earlier").isNull(), "no_earlier_response")
         .when(~check["agrees"], "validator_mismatch")
+        .when(check.isNull() & has_validator, "validator_missing")
         .otherwise("resolved")
     )
     return paired.select(

@@ -8,6 +8,8 @@ import gzip
 import io
 from collections.abc import Iterable, Iterator
 from datetime import datetime
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -34,21 +36,41 @@ _GZIP_MAGIC = b"\x1f\x8b"
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of the plain or gzipped WARC files under a path, as `parse_records` gives them.
 
-    Each file is one task's work, and is unpacked record by record. A damaged file fails the read and is named.
+    Each file is one task's work, and is unpacked record by record. One named `*.gz` is read as a stream, whatever its
+    size. Any other is held in memory, and must be under 2 GB. A damaged file fails the read and is named.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"], batch["content"]):
-                stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
-                unpacked = gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream
-                try:
-                    yield from _parsed(_split_file(unpacked))
-                except (EOFError, OSError, ValueError) as error:
-                    raise ValueError(f"{name} is not a whole WARC file: {error}") from error
-
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(read, from_arrow_schema(_RECORD))
+        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"]))
+        for name, pieces in groupby(rows, itemgetter(0)):
+            stream = io.BufferedReader(_Pieces(piece.as_buffer() for _, piece in pieces))
+            unpacked = gzip.GzipFile(fileobj=stream) if stream.peek(2).startswith(_GZIP_MAGIC) else stream
+            try:
+                yield from _parsed(_split_file(unpacked))
+            except (EOFError, OSError, ValueError) as error:
+                raise ValueError(f"{name} is not a whole WARC file: {error}") from error
+
+    # Spark's text reader unpacks such a file in one task, in order, and leaves its bytes as they are.
+    packed = spark.read.text(path, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.gz")
+    pieces = packed.select("_metadata.file_path", F.concat(F.col("value").cast("binary"), F.lit(_BLANK_LINE)))
+    others = spark.read.format("binaryFile").load(path).where(~F.col("_metadata.file_name").endswith(".gz"))
+    return others.select("path", "content").union(pieces).mapInArrow(read, from_arrow_schema(_RECORD))
+
+
+class _Pieces(io.RawIOBase):
+    """Consecutive pieces of a file as one stream."""
+
+    def __init__(self, pieces: Iterable[pa.Buffer]):
+        self._pieces, self._rest = (memoryview(piece).cast("B") for piece in pieces), b""
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, room: memoryview) -> int:
+        piece = self._rest or next(self._pieces, b"")
+        given, self._rest = piece[: len(room)], piece[len(room) :]
+        room[: len(given)] = given
+        return len(given)
 
 
 def parse_records(records: DataFrame) -> DataFrame:

@@ -39,14 +39,14 @@ def resolved(spark, records):
     return resolve_revisits(parsed.withColumns(dict.fromkeys(["page", "content", "outcome", "day"], F.lit("other"))))
 
 
-@pytest.mark.parametrize("pack", [bytes, gzip.compress])
-def test_files_are_split_by_declared_length_and_payloads_keep_their_bytes(spark, tmp_path, pack):
+@pytest.mark.parametrize(("name", "pack"), [("a.warc", bytes), ("a.warc", gzip.compress), ("a.warc.gz", gzip.compress)])
+def test_files_are_split_by_declared_length_and_payloads_keep_their_bytes(spark, tmp_path, name, pack):
     body = b"\xff\xe2\r\n\r\nWARC/1.1\r\n" + bytes(range(256)) * 9000
     records = [
         record("warcinfo", "info", 0, b"software: none", url=None),
         response("é", 5, "X-Long: a", "\tb", "x-long:c", body=body),
     ]
-    (tmp_path / "crawl.warc").write_bytes(b"".join(map(pack, records)))
+    (tmp_path / name).write_bytes(b"".join(map(pack, records)))
     info, page = read_warc(spark, str(tmp_path)).orderBy("date").toArrow().to_pylist()
     assert (info["type"], info["url"], info["status"], info["payload"]) == ("warcinfo", None, None, b"software: none")
     assert (page["record_id"], page["url"], page["status"]) == ("é", PAGE, 200)
@@ -87,6 +87,12 @@ def test_only_permitted_headers_are_merged(spark):
     ]
 
 
+def test_a_revisit_whose_validator_cannot_be_compared_gets_no_payload(spark):
+    records = [response("a", 0, "Last-Modified: Monday"), revisit("tagged", 1, 'ETag: "v9"'), revisit("bare", 1)]
+    found = {row.record_id: (row.outcome, row.payload) for row in resolved(spark, records).collect()}
+    assert found == {"tagged": ("validator_missing", None), "bare": ("resolved", b"body of a")}
+
+
 def test_outcomes_of_ties_mismatches_and_odd_records(spark):
     profile = "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/"
     records = [
