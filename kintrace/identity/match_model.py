@@ -95,12 +95,13 @@ class MatchModel:
         """Like `probabilities`, for two of the `size` records that share some values, out of all `people`.
 
         Per field, `holders` is the number of records that have the shared value, or null if none is shared. Those of
-        them that must be strangers show how easily that very value agrees by chance.
+        them that must be strangers show how easily that very value agrees by chance. A large block starts from
+        lower odds, which enough rare values can outweigh.
         """
-        log_odds = F.lit(float(np.log2(self.prior / (1 - self.prior))))
+        log_odds = F.lit(float(np.log2(self.prior / (1 - self.prior)))) + F.log2(trust(size))
         measures = zip(holders, self.same.tolist(), self.chance.tolist(), self.weights()[1].tolist())
         for field, (sharing, same, chance, against) in enumerate(measures):
             by_chance = F.greatest(F.lit(chance), (sharing - 1) * (1 - trust(sharing)) / max(people, 1))
             for_match = F.greatest(F.log2(same / by_chance), F.lit(0))
             log_odds += F.when(sharing.isNotNull(), for_match).otherwise(against * F.getbit(both_present, F.lit(field)))
-        return trust(size) / (1 + F.pow(2, -log_odds))
+        return 1 / (1 + F.pow(2, -log_odds))

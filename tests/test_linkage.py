@@ -101,7 +101,7 @@ def test_identities_equal_those_of_scoring_all_pairs(linkage, patterns, registra
                 odds, block = odds * max(same / max(chance, strangers / len(registrations)), 1), block & sharing
             elif present >> number & 1:
                 odds *= (1 - same) / (1 - chance)
-        return trust(len(block)) * odds / (1 + odds)
+        return 1 / (1 + 1 / (trust(len(block)) * odds))
 
     expected = {record: record for record in registrations}
     for (a, b), (agreeing, present) in patterns.items():
@@ -126,7 +126,9 @@ def test_the_model_recovers_how_often_fields_agree(linkage):
 
 
 def awkward_cases() -> list[Clinic]:
-    """Walk-ins under placeholders, crowds that share a card and a phone, and a record with many cards and phones."""
+    """Walk-ins under placeholders, crowds that share a card and a phone, a record with many cards and phones, and
+    people who were registered many times with the same seven rare values.
+    """
     cases = {us: Clinic(us) for us in ("400 walk-ins", "60 walk-ins", "50 holders", "51 holders", "3 holders", "cards")}
 
     def with_card_and_phone(clinic: Clinic, person: int, number: str) -> None:
@@ -145,6 +147,12 @@ def awkward_cases() -> list[Clinic]:
         cases["cards"].person(person, None)
         for number in numbers:
             with_card_and_phone(cases["cards"], person, number)
+    for count, name in ((8, "Oitavo"), (9, "Novenho"), (20, "Vintenar")):
+        cases[f"{count} visits"] = traveller = Clinic(f"{count} visits")
+        for person in range(count):
+            with_card_and_phone(traveller.person(person, f"1931-01-{count:02}"), person, f"8{count:02}")
+            traveller.add("person_name", person_id=person, **{part: f"{name}{part[:4]}" for part in NAME_PARTS})
+            traveller.add("person_address", person_id=person, address1=f"{name} street")
     return list(cases.values())
 
 
@@ -156,6 +164,7 @@ def test_crowds_stay_apart_and_every_card_counts_at_any_size(spark, tmp_path, cl
         sizes[us].append(records)
     for crowd in ("400 walk-ins", "60 walk-ins", "50 holders", "51 holders"):
         assert set(sizes[crowd]) == {1}
+    assert all(sizes[f"{count} visits"] == [count] * count for count in (8, 9, 20))
     assert sizes["3 holders"] == sizes["cards"] == [3, 3, 3]
     assert sum(records > 1 for records in sizes["a"] + sizes["b"]) >= 1.5 * REGISTERED_AGAIN
 
