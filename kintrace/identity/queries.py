@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kintrace.identity import duplicates, masters, warehouse_keys
+from kintrace.dates import STANDARD_DATES, ReportDates
+from kintrace.identity import duplicates, elsewhere, masters, warehouse_keys
 from kintrace.identity.linkage import Linkage
 from kintrace.sources.records import read_records
 
@@ -27,6 +28,11 @@ def cross_facility_identities(spark: SparkSession, folder: str) -> DataFrame:
     return masters.cross_facility_identities(read_records(spark, folder).patient_identifier)
 
 
+def seen_at_other_facilities(spark: SparkSession, folder: str, dates: ReportDates = STANDARD_DATES) -> DataFrame:
+    """The report's index patients and contacts who have visited, or tested positive at, another facility."""
+    return elsewhere.seen_at_other_facilities(read_records(spark, folder), dates)
+
+
 def probabilistic_person_linkage(spark: SparkSession, folder: str) -> DataFrame:
     """One identity per human, from the learned worth of agreeing names, birthdates, addresses, phones and cards."""
     return Linkage(read_records(spark, folder)).identities()
