@@ -6,6 +6,7 @@ from dataclasses import asdict, dataclass
 from datetime import date
 
 PROGRAMME_START = date(2024, 1, 1)
+_FAR_FUTURE = date(9999, 1, 1)
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,15 @@ class ReportDates:
     def __str__(self) -> str:
         return " ".join(f"{name}={day}" for name, day in asdict(self).items())
 
+    @classmethod
+    def parse(cls, text: str) -> ReportDates:
+        """The inverse of `str`."""
+        return cls(*(date.fromisoformat(bound.partition("=")[2]) for bound in text.split()))
+
+    def open_ended(self) -> ReportDates:
+        """The same start, and no last day."""
+        return ReportDates.through(_FAR_FUTURE, self.start)
+
     @classmethod
     def through(cls, day: date, start: date = PROGRAMME_START) -> ReportDates:
         """The usual run, in which one day ends enrolment and follow-up and fixes ages."""

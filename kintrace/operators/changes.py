@@ -1,6 +1,7 @@
-"""The differences between two versions of a keyed table."""
+"""The differences between versions of a keyed table."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,3 +30,15 @@ def compare(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
         .withColumn("change", change)
         .withColumn("changed_columns", F.when(F.col("change") == "update", differing))
     )
+
+
+def last_changed(versions: Mapping[Any, DataFrame], key: Sequence[str], name: str) -> DataFrame:
+    """The rows of the last of some labelled versions, with the label of the last one in which each was new or differed."""
+    (label, first), *later = versions.items()
+    row = F.struct(*first.columns)
+    tracked = first.select(*key, row.alias("row"), F.lit(label).alias(name))
+    for label, rows in later:
+        both = rows.select(*key, row.alias("new")).join(tracked, list(key), "left")
+        changed = F.when(F.col("new") == F.col("row"), F.col(name)).otherwise(F.lit(label))
+        tracked = both.select(*key, F.col("new").alias("row"), changed.alias(name))
+    return tracked.select("row.*", name)

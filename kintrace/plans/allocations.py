@@ -47,23 +47,22 @@ def worker_directory(records: Records) -> DataFrame:
 
     A voided name still serves if there is no other. Of two accounts with one id, the better named wins.
     """
-    preference = [*NAME_PREFERENCE, "user_id"]
     # Narrowing the names to staff first spares everyone else's a second shuffle.
     staff = records.user_account.select(PERSON_KEY).distinct().join(best_names(records.person_name), PERSON_KEY)
-    accounts = skew_join(records.user_account, staff, PERSON_KEY).select(
-        *WORKER_KEY, *preference, "username", full_name(*NAME_PARTS).alias("worker_name")
-    )
-    return latest_per_key(accounts, WORKER_KEY, preference).select("us", "system_id", "username", "worker_name")
+    return best_named_accounts(skew_join(records.user_account, staff, PERSON_KEY))
 
 
-def current_allocations(records: Records, dates: ReportDates) -> DataFrame:
-    """Each person's last day with a childless allocation, and the last known worker named on that day.
+def best_named_accounts(accounts: DataFrame) -> DataFrame:
+    """The `worker_directory` of accounts that come with their holders' `best_names`."""
+    preference = [*NAME_PREFERENCE, "user_id"]
+    accounts = accounts.select(*WORKER_KEY, *preference, "username", full_name(*NAME_PARTS).alias("worker_name"))
+    return latest_per_key(accounts, WORKER_KEY, preference).select("us", "system_id", "username", "worker_name")
 
-    If nobody named that day is in the `worker_directory`, the person has no row: older days never stand in.
-    """
-    marked = window_allocations(records.obs, dates).join(group_parents(records.obs), OBS_KEY, "left")
-    days = (
-        skew_join(marked, worker_directory(records), WORKER_KEY, "left")
+
+def allocation_days(allocations: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each person's days with an allocation whose `has_children` is null, and the day's last known `worker`."""
+    return (
+        skew_join(allocations, directory, WORKER_KEY, "left")
         .groupBy(*PERSON_KEY, obs_day().alias("allocationDate"))
         .agg(
             F.bool_or(F.col("has_children").isNull()).alias("has_childless"),
@@ -72,6 +71,15 @@ def current_allocations(records: Records, dates: ReportDates) -> DataFrame:
         .where("has_childless")
         .drop("has_childless")
     )
+
+
+def current_allocations(records: Records, dates: ReportDates) -> DataFrame:
+    """Each person's last day with a childless allocation, and the last known worker named on that day.
+
+    If nobody named that day is in the `worker_directory`, the person has no row: older days never stand in.
+    """
+    marked = window_allocations(records.obs, dates).join(group_parents(records.obs), OBS_KEY, "left")
+    days = allocation_days(marked, worker_directory(records))
     return (
         latest_per_key(days, PERSON_KEY, ["allocationDate"])
         .where(F.col("worker").isNotNull())

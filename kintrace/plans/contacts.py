@@ -31,19 +31,23 @@ def traced_links(relationship: DataFrame) -> DataFrame:
     )
 
 
-def links_of(patients: DataFrame, records: Records) -> DataFrame:
-    """`patients` with one row per stored link, labelled with what the contact is to the patient.
+def labelled_links(records: Records) -> DataFrame:
+    """Each stored link from either end, labelled with what the contact is to the patient.
 
     A type that the facility does not list gives no row. A link that was stored twice gives two.
     """
     label = F.when(F.col("contact_is_a"), F.col("a_is_to_b")).otherwise(F.col("b_is_to_a"))
-    labelled = (
+    return (
         traced_links(records.relationship)
         .join(link_labels(records.facility), ["us", "relationship"])
         .withColumn("relacionamentoComIndice", label)
         .select(LINK_COLUMNS)
     )
-    return skew_join(labelled, patients, PATIENT_KEY)
+
+
+def links_of(patients: DataFrame, records: Records) -> DataFrame:
+    """`patients` with one row for each of their `labelled_links`."""
+    return skew_join(labelled_links(records), patients, PATIENT_KEY)
 
 
 def index_contacts(records: Records, cutoff: date) -> DataFrame:

@@ -37,11 +37,15 @@ class Fact(NamedTuple):
     pick: Callable[..., Column]
 
 
-def gather(obs: DataFrame, facts: Mapping[str, Fact]) -> DataFrame:
-    """One row per person with a standing observation that bears on a fact, and one column per fact."""
-    relevant = reduce(or_, (fact.where for fact in facts.values()))
+def bears_on(facts: Mapping[str, Fact]) -> Column:
+    """Whether an observation stands and is among those that any of the facts is picked from."""
+    return stands() & reduce(or_, (fact.where for fact in facts.values()))
+
+
+def gather(obs: DataFrame, facts: Mapping[str, Fact], *apart_by: Column) -> DataFrame:
+    """One row per person, and per value of `apart_by`, with an observation that `bears_on` a fact; a column per fact."""
     picks = [fact.pick(where=fact.where).alias(name) for name, fact in facts.items()]
-    return obs.where(stands() & relevant).groupBy(PERSON_KEY).agg(*picks)
+    return obs.where(bears_on(facts)).groupBy(*PERSON_KEY, *apart_by).agg(*picks)
 
 
 def _latest_value(concept: int, value: str, days: Column) -> Fact:
@@ -164,9 +168,13 @@ def followup_tests(obs: DataFrame, dates: ReportDates) -> DataFrame:
 
 
 def followup_snapshot(obs: DataFrame, dates: ReportDates) -> DataFrame:
-    """Each person's latest offer, acceptance, card number, referral and treatment start. `obs` may stream."""
-    columns = tracing_columns() | {"artStartDate": treatment_start()}
-    return _per_person(gather(obs, snapshot_facts(dates)), columns)
+    """Each person's latest offer, acceptance, card number, referral and treatment start."""
+    return as_snapshot(gather(obs, snapshot_facts(dates)))
+
+
+def as_snapshot(facts: DataFrame) -> DataFrame:
+    """The rows of `followup_snapshot`, from each person's `snapshot_facts`."""
+    return _per_person(facts, tracing_columns() | {"artStartDate": treatment_start()})
 
 
 def latest_not_found(obs: DataFrame, dates: ReportDates) -> DataFrame:

@@ -28,17 +28,42 @@ def answers_index_form() -> Column:
     return stands() & F.col("encounter_id").isNotNull() & asks(codes.TEST_SITE, codes.ORIGIN_SERVICE, codes.TEST_DATE)
 
 
+def answer_facts() -> list[Column]:
+    """Aggregates over a form's answers: its last listed test `site`, last `origin` service and greatest `test_date`."""
+    return [
+        _last_entered(asks(codes.TEST_SITE) & answered(*codes.SITE_LABELS)).alias("site"),
+        _last_entered(asks(codes.ORIGIN_SERVICE)).alias("origin"),
+        _test_date(),
+    ]
+
+
 def form_answers(obs: DataFrame) -> DataFrame:
-    """Per encounter: its last listed test `site`, its last `origin` service and its greatest `test_date`."""
-    return (
-        obs.where(answers_index_form())
-        .groupBy(ENCOUNTER_KEY)
-        .agg(
-            _last_entered(asks(codes.TEST_SITE) & answered(*codes.SITE_LABELS)).alias("site"),
-            _last_entered(asks(codes.ORIGIN_SERVICE)).alias("origin"),
-            _test_date(),
-        )
-    )
+    """The `answer_facts` of each encounter."""
+    return obs.where(answers_index_form()).groupBy(ENCOUNTER_KEY).agg(*answer_facts())
+
+
+def latest_form_facts() -> list[Column]:
+    """Aggregates over a patient's forms with their `answer_facts`, for `is_index_case` and `index_case_columns`."""
+    has_site = F.col("site").isNotNull()
+    return [
+        F.max("encounter_datetime").alias("data_aceita"),
+        greatest_row("encounter_datetime", "encounter_id", "site", "origin", where=has_site).alias("form"),
+        greatest_row("encounter_datetime", "test_date", where=has_site).alias("tested"),
+    ]
+
+
+def is_index_case() -> Column:
+    """The patient's latest form names a test site."""
+    return F.col("form.encounter_datetime") == F.col("data_aceita")
+
+
+def index_case_columns() -> list[Column]:
+    """The test date, test site and originating service of an index case."""
+    return [
+        F.col("tested.test_date").alias("data_testagem"),
+        label_of("form.site.value_coded", codes.SITE_LABELS).alias("local_teste"),
+        label_of("form.origin.value_coded", codes.SERVICE_LABELS).alias("indexOrigemCi"),
+    ]
 
 
 def own_index_forms(records: Records, cutoff: date) -> DataFrame:
@@ -54,29 +79,15 @@ def index_cases(records: Records, cutoff: date) -> DataFrame:
     Older forms never stand in. Forms filled in at the same instant are read together: the test date is the
     greatest among those with a site, and the one with the highest id gives the site and the service.
     """
-    has_site = F.col("site").isNotNull()
     patients = records.person.where(F.col("patient_voided") == 0).withColumnRenamed("person_id", "patient_id")
     return (
         own_index_forms(records, cutoff)
         .join(form_answers(records.obs), ENCOUNTER_KEY, "left")
         .groupBy(PATIENT_KEY)
-        .agg(
-            F.max("encounter_datetime").alias("data_aceita"),
-            greatest_row("encounter_datetime", "encounter_id", "site", "origin", where=has_site).alias("form"),
-            greatest_row("encounter_datetime", "test_date", where=has_site).alias("tested"),
-        )
-        .where(F.col("form.encounter_datetime") == F.col("data_aceita"))
+        .agg(*latest_form_facts())
+        .where(is_index_case())
         .join(patients, PATIENT_KEY)
-        .select(
-            "us",
-            "patient_id",
-            "data_aceita",
-            F.col("tested.test_date").alias("data_testagem"),
-            label_of("form.site.value_coded", codes.SITE_LABELS).alias("local_teste"),
-            label_of("form.origin.value_coded", codes.SERVICE_LABELS).alias("indexOrigemCi"),
-            "gender",
-            "birthdate",
-        )
+        .select("us", "patient_id", "data_aceita", *index_case_columns(), "gender", "birthdate")
     )
 
 

@@ -4,7 +4,7 @@ The observation log is only scanned and aggregated; its rows never enter a join
 by left joins to one row per person, so Spark drops the scans and joins behind columns that nobody selects.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +28,8 @@ def index_preference() -> list[Column]:
     return [newest_first("data_aceita").alias("recency"), F.col("patient_id")]
 
 
-def _best_link_per_rule(links: DataFrame, rules: Mapping[str, eligibility.Rule]) -> DataFrame:
-    """Per contact, the preferred link that each rule could admit.
+def preferred_links(rules: Mapping[str, eligibility.Rule], carried: Sequence[str]) -> list[Column]:
+    """Aggregates over a contact's links: for each rule, the preferred one that it could admit, with `carried` columns.
 
     Reducing to one row per contact before anything is known about the contact keeps a record that thousands of
     patients name out of every later join.
@@ -39,25 +39,47 @@ def _best_link_per_rule(links: DataFrame, rules: Mapping[str, eligibility.Rule])
         "relationship",
         F.col("relacionamentoComIndice").isNull().alias("unlabelled"),
         "relacionamentoComIndice",
-        *_INDEX_COLUMNS,
+        *carried,
     )
-    best = [F.min(F.when(rule.link, link)).alias(name) for name, rule in rules.items()]
-    return links.groupBy(F.col("conviventePersonId").alias("person_id"), "us").agg(*best)
+    return [F.min(F.when(rule.link, link)).alias(name) for name, rule in rules.items()]
+
+
+def chosen_link(rules: Mapping[str, eligibility.Rule]) -> Column:
+    """The best of the `preferred_links` whose rule the contact meets; null if they meet none."""
+    return F.least(*[F.when(rule.needs_test & rule.contact_age, F.col(name)) for name, rule in rules.items()])
+
+
+def contact_facts(dates: ReportDates) -> dict[str, followup.Fact]:
+    """All that the list takes from a contact's own observations."""
+    return followup.result_facts(dates) | followup.tracing_facts(dates) | followup.reason_facts(dates)
+
+
+def contact_columns() -> dict[str, Column]:
+    """The list's columns that follow from the `contact_facts` alone."""
+    return followup.baseline_columns() | followup.followup_test_columns() | followup.tracing_columns()
+
+
+def closing_columns() -> dict[str, Column]:
+    """The list's columns that are filled in last, once both people's details are in one row."""
+    return {
+        "personContactId": F.col("conviventePersonId"),
+        "hivTestResultAfter": or_empty("hivTestResultAfter"),
+        "notFoundReason": followup.reasons_since("allocationDate"),
+    }
 
 
 def _listed_contacts(records: Records, dates: ReportDates) -> DataFrame:
     """One row per eligible contact, with their own details and the link under which they are listed."""
     rules = eligibility.rules()
-    links = links_of(eligibility.enrolled_cases(records, dates), records)
-    admitted = [F.when(rule.needs_test & rule.contact_age, F.col(name)) for name, rule in rules.items()]
-    facts = followup.result_facts(dates) | followup.tracing_facts(dates) | followup.reason_facts(dates)
     listed = (
-        _best_link_per_rule(links, rules)
+        links_of(eligibility.enrolled_cases(records, dates), records)
+        .groupBy(F.col("conviventePersonId").alias("person_id"), "us")
+        .agg(*preferred_links(rules, _INDEX_COLUMNS))
         .join(people.demographics(records.person, dates.as_of), PERSON_KEY)
         .withColumnsRenamed({"age": "personContactAge", "gender": "personContactGender"})
-        .join(followup.gather(records.obs, facts), PERSON_KEY, "left")
-        .withColumns(followup.baseline_columns() | followup.followup_test_columns() | followup.tracing_columns())
-        .withColumn("chosen", F.least(*admitted))
+        .join(followup.gather(records.obs, contact_facts(dates)), PERSON_KEY, "left")
+        .withColumns(contact_columns())
+        .withColumn("chosen", chosen_link(rules))
         .where(F.col("chosen").isNotNull())
         .select("*", "chosen.*")
     )
@@ -88,18 +110,8 @@ def _index_details(records: Records, dates: ReportDates) -> DataFrame:
 
 def contact_line_list(records: Records, dates: ReportDates) -> DataFrame:
     """The line list of all facilities in `records`."""
-    listed = _listed_contacts(records, dates)
-    return (
-        skew_join(listed, _index_details(records, dates), PATIENT_KEY, "left")
-        .withColumns(
-            {
-                "personContactId": F.col("conviventePersonId"),
-                "hivTestResultAfter": or_empty("hivTestResultAfter"),
-                "notFoundReason": followup.reasons_since("allocationDate"),
-            }
-        )
-        .to(schemas.LINE_LIST)
-    )
+    pairs = skew_join(_listed_contacts(records, dates), _index_details(records, dates), PATIENT_KEY, "left")
+    return pairs.withColumns(closing_columns()).to(schemas.LINE_LIST)
 
 
 def not_found_reasons(records: Records, dates: ReportDates) -> DataFrame:
