@@ -7,7 +7,7 @@ from pyspark.sql.types import BinaryType, LongType
 from kintrace import schemas
 from kintrace.functions.calendar import month_label, seconds_between
 from kintrace.functions.observations import obs_day, stands
-from kintrace.storage.versioned import VersionedTable
+from kintrace.storage.bucketed import BucketedTable
 
 # HyperLogLog with 2^14 registers: at most 16 kB per summary, for a standard error under 1%.
 _REGISTER_BITS = 14
@@ -23,9 +23,9 @@ PEOPLE_SUMMARIES = schemas.columns(
 )
 
 
-def people_summaries_table(spark: SparkSession, target: str) -> VersionedTable:
+def people_summaries_table(spark: SparkSession, target: str) -> BucketedTable:
     """Stored `people_summaries`. Late entries call for an update of their own facility and month only."""
-    return VersionedTable(spark, f"{target}/people_summaries", PEOPLE_SUMMARIES, ["us", "month"])
+    return BucketedTable(spark, f"{target}/people_summaries", PEOPLE_SUMMARIES, ["us", "month"])
 
 
 def people_summaries(obs: DataFrame) -> DataFrame:

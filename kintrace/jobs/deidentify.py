@@ -1,5 +1,8 @@
 """The report for analysts outside the clinics: tokens instead of people, and the traits of small groups hidden."""
 
+import logging
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +10,11 @@ from kintrace import schemas
 from kintrace.functions.people import contact_groups
 from kintrace.operators.joins import skew_join
 from kintrace.operators.shape import small_table
+from kintrace.storage.targets import expire
 from kintrace.storage.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 def deidentified(report: DataFrame, secret: str, smallest_group: int = 5) -> DataFrame:
     """Every report row as two tokens, five traits and the test result.
@@ -36,9 +42,22 @@ def deidentified(report: DataFrame, secret: str, smallest_group: int = 5) -> Dat
     )
 
 
-def export_deidentified(report: DataFrame, folder: str, secret: str, smallest_group: int = 5) -> DataFrame:
-    """Make `deidentified` the whole content of the table in `folder`, and return it as read back."""
+class Export(NamedTuple):
+    """An export's `rows` as read back, and the `folder` to hand over, which never holds those of any other export."""
+
+    rows: DataFrame
+    folder: str
+
+
+def export_deidentified(report: DataFrame, folder: str, secret: str, smallest_group: int = 5) -> Export:
+    """Make `deidentified` the whole content of the table in `folder`, and `expire` the exports before it.
+
+    An earlier export may show people who are masked now. Those that another process wrote stay until the site's
+    retention policy removes them, so analysts should be given only the folder that is returned.
+    """
     rows = deidentified(report, secret, smallest_group)
     export = VersionedTable(report.sparkSession, folder, rows.schema)
     export.replace(rows)
-    return export.read()
+    for earlier in expire(report.sparkSession, folder):
+        log.warning("an earlier export is still stored in %s", earlier.folder)
+    return Export(export.read(), *export.paths())

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from kintrace import schemas
 from kintrace.dates import ReportDates
 from kintrace.jobs.report_run import with_load_time
-from kintrace.operators.shape import empty_table, small_table
+from kintrace.operators.shape import empty_table
 from kintrace.plans.report import report_rows
 from kintrace.sources.records import Records
-from kintrace.storage.versioned import Version, VersionedTable
+from kintrace.storage.versioned import FacilityTable, Version
 
 # Each row records the monitoring date of the run that wrote it, and which attempt at that run it was.
 FACILITY_REPORT = schemas.joined(
@@ -22,9 +22,9 @@ FACILITY_REPORT = schemas.joined(
 )
 
 
-def facility_report_table(spark: SparkSession, target: str) -> VersionedTable:
+def facility_report_table(spark: SparkSession, target: str) -> FacilityTable:
     """The table in a target folder whose rows are replaced one facility at a time."""
-    return VersionedTable(spark, f"{target}/facility_report", FACILITY_REPORT, key=["us"])
+    return FacilityTable(spark, f"{target}/facility_report", FACILITY_REPORT)
 
 
 def _stamped_rows(records: Records, dates: ReportDates, attempt: int = 1) -> DataFrame:
@@ -32,23 +32,19 @@ def _stamped_rows(records: Records, dates: ReportDates, attempt: int = 1) -> Dat
     return with_load_time(report_rows(records, dates)).withColumns(stamps)
 
 
-def _named(table: VersionedTable, facilities: Collection[str]) -> DataFrame:
-    return small_table(table.spark, [(name,) for name in facilities], schemas.columns(us=schemas.TEXT))
-
-
 def _stage(
-    table: VersionedTable, records: Records, dates: ReportDates, facilities: Collection[str], attempt: int = 1
+    table: FacilityTable, records: Records, dates: ReportDates, facilities: Collection[str], attempt: int = 1
 ) -> Version:
     rows = _stamped_rows(records.of_facilities(facilities), dates, attempt)
-    return table.stage_update(rows, cleared=_named(table, facilities))
+    return table.stage_swap(rows, cleared=facilities)
 
 
-def stage_all_facilities(table: VersionedTable, records: Records, dates: ReportDates) -> Version:
+def stage_all_facilities(table: FacilityTable, records: Records, dates: ReportDates) -> Version:
     """Write one run's rows, to become the whole table when the returned version is committed."""
     return table.stage_replacement(_stamped_rows(records, dates))
 
 
-def load_all_facilities(table: VersionedTable, records: Records, dates: ReportDates) -> None:
+def load_all_facilities(table: FacilityTable, records: Records, dates: ReportDates) -> None:
     """Make one run's rows the whole table, unless it finds none."""
     staged = stage_all_facilities(table, records, dates)
     if staged.folders:
@@ -56,7 +52,7 @@ def load_all_facilities(table: VersionedTable, records: Records, dates: ReportDa
 
 
 def reload_facilities(
-    table: VersionedTable, records: Records, dates: ReportDates, facilities: Collection[str]
+    table: FacilityTable, records: Records, dates: ReportDates, facilities: Collection[str]
 ) -> None:
     """Recompute the named facilities alone and replace their rows. One that now has no rows is cleared."""
     table.commit(_stage(table, records, dates, facilities))
@@ -69,7 +65,7 @@ class Attempt:
     when a stop came are therefore never seen, and the next attempt writes them afresh.
     """
 
-    def __init__(self, table: VersionedTable, records: Records, dates: ReportDates):
+    def __init__(self, table: FacilityTable, records: Records, dates: ReportDates):
         self._table, self._records, self._dates = table, records, dates
         run, version = str(dates), table.version()
         progress = version.notes if version.notes.get("run") == run else {"attempt": 0, "finished": []}
@@ -96,4 +92,4 @@ class Attempt:
         for first in range(0, len(remaining), facilities_per_step):
             self.finish(remaining[first : first + facilities_per_step])
         if departed := self._table.facilities() - set(self._records.facility_names()):
-            self._table.update(empty_table(self._table.spark, FACILITY_REPORT), _named(self._table, departed))
+            self._table.commit(self._table.stage_swap(empty_table(self._table.spark, FACILITY_REPORT), departed))

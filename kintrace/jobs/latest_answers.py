@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from kintrace import schemas
 from kintrace.functions.calendar import on_days
 from kintrace.functions.observations import greatest_row, stood_on
-from kintrace.operators.joins import KeySet
+from kintrace.operators.joins import skew_join
 from kintrace.operators.latest import latest_per_key
-from kintrace.storage.versioned import VersionedTable
+from kintrace.storage.bucketed import BucketedTable
 from kintrace.storage.workspace import materialize
 
 KEY = ["person_id", "us", "concept_id"]
@@ -30,16 +30,16 @@ LATEST_ANSWERS = schemas.columns(
 )
 
 
-def latest_answers_table(spark: SparkSession, target: str) -> VersionedTable:
+def latest_answers_table(spark: SparkSession, target: str, buckets: int | None = None) -> BucketedTable:
     """The latest answers stored in a target folder."""
-    return VersionedTable(spark, f"{target}/latest_answers", LATEST_ANSWERS, KEY)
+    return BucketedTable(spark, f"{target}/latest_answers", LATEST_ANSWERS, KEY, buckets=buckets)
 
 
 def _latest_on(obs: DataFrame, day: date) -> DataFrame:
     return latest_per_key(obs.where(stood_on(day)).select(*KEY, *ANSWER), KEY, RECENCY)
 
 
-def bring_up_to(table: VersionedTable, obs: DataFrame, day: date) -> None:
+def bring_up_to(table: BucketedTable, obs: DataFrame, day: date) -> None:
     """Apply what was entered or voided since the table's last day, through `day`.
 
     The day is committed together with the rows, so a day that was already applied is skipped.
@@ -52,11 +52,11 @@ def bring_up_to(table: VersionedTable, obs: DataFrame, day: date) -> None:
         table.update(winners.withColumn("changed_on", F.lit(day)), cleared=withdrawn, applied_through=str(day))
 
 
-def _changes(table: VersionedTable, obs: DataFrame, since: date, day: date) -> tuple[DataFrame, DataFrame]:
+def _changes(table: BucketedTable, obs: DataFrame, since: date, day: date) -> tuple[DataFrame, DataFrame]:
     """The rows to write, and the keys whose stored answer was voided.
 
-    A new entry only has to beat the stored row. History is searched just for the keys that lost that row. Both
-    scans are told those keys, so they skip the other facilities and people.
+    A new entry only has to beat the stored row, which is looked up in its bucket. History is searched just for the keys
+    that lost that row, and not at all if none did.
     """
     first = since + timedelta(days=1)
     batch = materialize(
@@ -72,12 +72,12 @@ def _changes(table: VersionedTable, obs: DataFrame, since: date, day: date) -> t
     # The stored row was the latest that stood, so if it was voided at all, it is the latest one voided.
     withdrawn = F.coalesce(F.col("voided.obs_id") == F.col("obs_id"), F.lit(False))
     wins = F.col("obs_id").isNull() | (F.struct(*[entered[c].alias(c) for c in RECENCY]) > F.struct(*RECENCY))
-    stored = table.lookup(KeySet(batch.select(KEY)))
+    stored = materialize(table.lookup(batch).select(*KEY, *RECENCY))
     touched = materialize(
-        batch.join(stored.select(*KEY, *RECENCY), KEY, "left")
+        batch.join(stored, KEY, "left")
         .where(withdrawn | (entered.isNotNull() & wins))
         .select(*KEY, entered, withdrawn.alias("withdrawn"))
     )
     lost = touched.where("withdrawn").select(KEY)
-    restored = _latest_on(KeySet(lost).pick(obs), day)
+    restored = _latest_on(obs.limit(0) if lost.isEmpty() else skew_join(obs, lost, KEY, "left_semi"), day)
     return touched.where(~F.col("withdrawn")).select(*KEY, "entered.*").unionByName(restored), lost

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kintrace import schemas
 from kintrace.operators.changes import compare
+from kintrace.storage.bucketed import BucketedTable
 from kintrace.storage.versioned import VersionedTable
 from kintrace.storage.workspace import materialize
 
@@ -18,9 +19,9 @@ CHANGE_LOG = schemas.columns(
 )
 
 
-def line_list_table(spark: SparkSession, target: str) -> VersionedTable:
+def line_list_table(spark: SparkSession, target: str, buckets: int | None = None) -> BucketedTable:
     """The line list stored in a target folder."""
-    return VersionedTable(spark, f"{target}/line_list", schemas.LINE_LIST, schemas.CONTACT_KEY)
+    return BucketedTable(spark, f"{target}/line_list", schemas.LINE_LIST, schemas.CONTACT_KEY, buckets=buckets)
 
 
 def change_log_table(spark: SparkSession, target: str) -> VersionedTable:

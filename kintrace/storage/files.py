@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+# The full names of the folders that this process has made. It removes nothing outside them.
+_own_folders: set[str] = set()
+
 
 def _java_class(spark: SparkSession, name: str) -> JavaClass:
     """A class by its full name. Going through `spark._jvm` would ask the JVM about every part of that name."""
@@ -21,7 +27,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
         self._location = str(location).rstrip("/")
-        self._path = _java_class(spark, "org.apache.hadoop.fs.Path")(self._location)
+        self._path = _java_class(spark, _PATH_CLASS)(self._location)
         self._settings = spark._jsc.hadoopConfiguration()
         self._system = self._path.getFileSystem(self._settings)
 
@@ -29,7 +35,25 @@ class SharedPath:
         return self._location
 
     def __truediv__(self, name: str) -> SharedPath:
-        return SharedPath(self._spark, f"{self}/{name}")
+        return self._beside(f"{self}/{name}")
+
+    def _beside(self, location: str) -> SharedPath:
+        """Another path on the same file system."""
+        other = copy(self)
+        other._location, other._path = location, _java_class(self._spark, _PATH_CLASS)(location)
+        return other
+
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
+    @property
+    def parent(self) -> SharedPath:
+        return self._beside(self._system.makeQualified(self._path).getParent().toString())
+
+    def absolute(self) -> SharedPath:
+        """The same path with its scheme and all its folders."""
+        return self._beside(self._system.makeQualified(self._path).toString())
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -37,6 +61,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The folder's entries in sorted order; none if it does not exist."""
         if not self.exists():
@@ -59,26 +87,45 @@ class SharedPath:
         return [schema.getFieldName(number) for number in range(schema.getFieldCount())]
 
     def create_text(self, text: str) -> None:
-        """Write a new small file that appears whole or not at all."""
-        draft = SharedPath(self._spark, f"{self}.{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft._path, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        draft.move_to(self)
+        """Write a new small file that appears whole or not at all. Of several writers, only one gets no error."""
+        with self.parent.holding_folder() as holding:
+            draft = holding / "draft"
+            stream = self._system.create(draft._path, False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+            if self._system.getUri().getScheme() == "file":
+                # Here a rename replaces its target, while a link is refused.
+                os.link(*(path.absolute()._path.toUri().getPath() for path in (draft, self)))
+            else:
+                draft.move_to(self)
 
     def move_to(self, target: SharedPath) -> None:
-        """Rename to a path that must not exist yet."""
-        if target.exists():
-            raise FileExistsError(str(target))
+        """Rename to a path that must not exist yet. HDFS refuses to replace a file in the same step as it renames."""
         self._system.mkdirs(target._path.getParent())
-        if not self._system.rename(self._path, target._path):
-            raise OSError(f"could not move {self} to {target}")
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise FileExistsError(str(target)) if target.exists() else OSError(f"could not move {self} to {target}")
+
+    def create_folder(self) -> SharedPath:
+        """Make a folder that must not exist yet."""
+        if self.exists():
+            raise FileExistsError(str(self))
+        self._system.mkdirs(self._path)
+        _own_folders.add(str(self.absolute()))
+        return self
+
+    def is_own(self) -> bool:
+        """Whether this process made the folder, or the one that holds it, with `create_folder`."""
+        full_name = str(self.absolute())
+        return full_name in _own_folders or full_name.rpartition("/")[0] in _own_folders
 
     def remove(self) -> None:
-        """Remove a folder with its content. This is only for folders that the caller itself made in this run."""
+        """Remove a folder with its content. Unless it `is_own`, that is refused."""
+        if not self.is_own():
+            raise PermissionError(f"{self} was not made by this process")
         self._system.delete(self._path, True)
+        _own_folders.discard(str(self.absolute()))
 
     def new_temporary_folder(self, prefix: str) -> SharedPath:
         """Make a uniquely named subfolder. That subfolder alone is removed when the application ends."""
@@ -90,8 +137,7 @@ class SharedPath:
     @contextmanager
     def holding_folder(self) -> Iterator[SharedPath]:
         """Make a uniquely named subfolder, and remove that subfolder when the block ends."""
-        folder = self / f"kintrace-holding-{uuid.uuid4().hex}"
-        self._system.mkdirs(folder._path)
+        folder = (self / f"kintrace-holding-{uuid.uuid4().hex}").create_folder()
         try:
             yield folder
         finally:

@@ -1,35 +1,30 @@
 """Parquet tables that change in one step.
 
 Spark's overwrite empties a folder before it fills it, so readers, and a run that dies halfway, see a partial
-table. Here each write goes to a new folder under `data/`, and counts only once a small numbered file under
-`versions/` names it. Nothing is overwritten. A table takes one writer at a time.
+table. Here each write goes to a new folder under `data/`, and counts only once a version in the table's `History`
+names it. Nothing is overwritten.
 """
 
 from __future__ import annotations
 
-import json
-import re
-import uuid
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
-from kintrace import schemas
-from kintrace.operators.joins import KeySet, skew_join
-from kintrace.operators.shape import empty_table, stack
+from kintrace.operators.shape import empty_table
 from kintrace.storage.files import SharedPath
+from kintrace.storage.history import History, Journal
 
-_UPDATE_COLUMNS = schemas.columns(_cleared=BooleanType(), _version=schemas.INT)
+# The name of a table in a history that it shares with no other.
+ALONE = "."
 # A facility's subfolder is named by this and the bytes of its name in hexadecimal, which suits any file system.
-_FACILITY_FOLDER = "_facility=x"
-# A lookup reads whole Parquet pages, so tables that are looked up in keep theirs short.
-_ROWS_PER_PAGE = 500
+FACILITY_FOLDER = "_facility=x"
+# Appended folders below this size are merged with each other. Larger ones are never rewritten.
+_SMALL_FOLDER_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -48,201 +43,135 @@ class Version:
     def successor(self, **changes: Any) -> Version:
         return replace(self, number=self.number + 1, **changes)
 
-    def only(self, facilities: Collection[str | None]) -> Version:
-        """The same state with just the folders of these facilities."""
-        base = [name for name in self.base if _facility_of(name) in facilities]
-        updates = [name for name in self.updates if _facility_of(name) in facilities]
-        return replace(self, base=base, updates=updates)
-
-    def swapping(self, facilities: Collection[str | None], folders: Sequence[str]) -> Version:
-        """The next state, in which `folders` take the place of all that these facilities had."""
-        others = self.only(set(map(_facility_of, self.folders)) - set(facilities))
-        return others.successor(base=[*others.base, *folders])
+    def noting(self, **notes: Any) -> Version:
+        return replace(self, notes=self.notes | notes)
 
 
 class VersionedTable:
-    """A table that is replaced as a whole, appended to, or updated by `key`, whose columns must not be null.
+    """A table that is replaced as a whole or appended to. Every `max_folders` appends, the small ones are merged.
 
-    An append or update writes only its own rows. They are stored in the order of `index`, by default the key, for
-    `lookup` to skip the rest. If that includes `us`, each facility has folders of its own, and a key of `us` alone
-    swaps them. A facility, or an undivided table, with more than `max_folders` is rewritten in one piece.
+    Tables that are `grouped` share the history of the folder that holds them, and can be committed together.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: Sequence[str] = (),
-        max_folders: int = 24,
-        index: Sequence[str] = (),
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, max_folders: int = 24, grouped: bool = False):
         self.spark = spark
         self.schema = schema.toNullable()
-        self.key = list(key)
-        self._index = list(index or key)
-        self._root = SharedPath(spark, path)
+        self._root = SharedPath(spark, path).absolute()
         self._max_folders = max_folders
-        self._own_folders: set[str] = set()
-
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> VersionedTable:
-        """An existing table, with the columns, key and index that it was last written with."""
-        described = _latest_description(SharedPath(spark, path))
-        if described is None:
-            raise FileNotFoundError(f"no table was ever committed in {path}")
-        schema = StructType.fromJson(described["schema"])
-        return cls(spark, path, schema, described["key"], index=described.get("index", ()))
-
-    def version(self) -> Version:
-        """The latest committed version; number 0 for a table that was never written."""
-        described = _latest_description(self._root)
-        if described and described.get("index", []) != self._index:
-            raise ValueError(f"{self._root} is not laid out by {self._index}; write the table to a new folder")
-        return Version(**described["version"]) if described else Version()
+        self._history = History(self._root.parent if grouped else self._root)
+        self._name = self._root.name if grouped else ALONE
+
+    def version(self, number: int | None = None) -> Version:
+        """A committed version, by default the latest; number 0 for a table that was never written."""
+        number = self._history.latest() if number is None else number
+        described = self._history.tables(number).get(self._name)
+        if described and described["layout"] != self._layout():
+            raise ValueError(f"{self._root} is not laid out as {self._layout()}; write the table to a new folder")
+        return Version(number, **described["state"]) if described else Version(number)
 
     def exists(self) -> bool:
         """Whether anything, even no rows, was ever committed."""
-        return self.version().number > 0
+        return self._name in self._history.tables(self._history.latest())
 
     def note(self, name: str, default: Any = None) -> Any:
         """A value that a writer committed together with its rows."""
         return self.version().notes.get(name, default)
 
-    def facilities(self) -> set[str]:
-        """The facilities that have folders of their own."""
-        return set(map(_facility_of, self.version().folders)) - {None}
+    def paths(self, version: Version | None = None) -> list[str]:
+        """The folders that hold the current rows, or those of another version."""
+        return [self._path(name) for name in (version or self.version()).folders]
 
     def read(self, version: Version | None = None) -> DataFrame:
-        """The current rows, or those of a staged version. Later writes do not disturb the returned DataFrame."""
-        version = version or self.version()
-        pending = version.only(set(map(_facility_of, version.updates)))
-        settled = self._scan(self.schema, sorted(set(version.base) - set(pending.base)))
-        if not pending.updates:
-            return settled
-        updates = self._scan(schemas.joined(self.schema, _UPDATE_COLUMNS), pending.updates)
-        newest = updates.groupBy(self.key).agg(F.max("_version").alias("_version"))
-        changed = skew_join(updates.where(~F.col("_cleared")), newest, [*self.key, "_version"], "left_semi")
-        unchanged = skew_join(self._scan(self.schema, pending.base), newest, self.key, "left_anti")
-        return stack(rows.select(self.schema.names) for rows in (settled, unchanged, changed))
-
-    def lookup(self, keys: KeySet, version: Version | None = None) -> DataFrame:
-        """The rows with these values of the index's leading columns. Only their facilities' folders are opened."""
-        version = version or self.version()
-        return keys.pick(self.read(version.only(keys.facilities) if "us" in self._index else version))
+        """The current rows, or those of another version. Later writes do not disturb the returned DataFrame."""
+        paths = self.paths(version)
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make `rows` the whole table."""
         self.commit(self.stage_replacement(rows), **notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows, matched by column name, to a table without a key."""
-        if self.key:
-            raise ValueError("a table with a key takes new rows through update")
-        version = self.version()
-        self.commit(version.successor(base=[*version.base, *self._write(rows.to(self.schema))]), **notes)
+        """Add rows, matched by column name."""
+        self.commit(self.stage_append(rows), **notes)
 
-    def update(self, rows: DataFrame, cleared: DataFrame | None = None, **notes: Any) -> None:
-        """Put `rows` in place of the stored rows with their keys. Other keys in `cleared` lose their rows."""
-        self.commit(self.stage_update(rows, cleared), **notes)
-
-    def stage_replacement(self, rows: DataFrame) -> Version:
+    def stage_replacement(self, rows: DataFrame, after: Version | None = None) -> Version:
         """Write the whole table anew without showing it. Unless the returned version is committed, it never counts."""
-        return self.version().successor(base=self._write(rows.to(self.schema)), updates=[])
-
-    def stage_update(self, rows: DataFrame, cleared: DataFrame | None = None) -> Version:
-        """Write an update without showing it. Unless the returned version is committed, it never counts."""
-        version = self.version()
-        if not version.folders:
-            return self.stage_replacement(rows)
-        if self.key == ["us"]:
-            written = self._write(rows.to(self.schema))
-            emptied = [] if cleared is None else [row.us for row in cleared.select("us").distinct().collect()]
-            return version.swapping({*emptied, *map(_facility_of, written)}, written)
-        changes = rows.to(self.schema).withColumn("_cleared", F.lit(False))
-        if cleared is not None:
-            markers = cleared.select(*self.key, F.lit(True).alias("_cleared"))
-            changes = changes.unionByName(markers, allowMissingColumns=True)
-        written = self._write(changes.withColumn("_version", F.lit(version.number + 1)))
-        return version.successor(updates=[*version.updates, *written])
+        staged = (after or self.version()).successor(updates=[])
+        return replace(staged, base=self._write(rows.to(self.schema), staged))
+
+    def stage_append(self, rows: DataFrame, after: Version | None = None) -> Version:
+        """Like `stage_replacement`, for rows that are added."""
+        staged = (after or self.version()).successor()
+        folders = [*staged.base, *self._write(rows.to(self.schema), staged)]
+        if len(folders) % self._max_folders == 0:
+            small = [name for name in folders if SharedPath(self.spark, self._path(name)).size() < _SMALL_FOLDER_BYTES]
+            if len(small) > 1:
+                merged = self._write(self.read(Version(base=small)).hint("rebalance"), staged)
+                folders = [*(name for name in folders if name not in small), *merged]
+        return replace(staged, base=folders)
 
     def commit(self, version: Version, **notes: Any) -> None:
-        """Show a staged version to readers, together with `notes`. Fails if the table changed meanwhile."""
-        version = replace(version, notes={**version.notes, **notes})
-        layout = {"key": self.key, "index": self._index, "schema": self.schema.jsonValue()}
-        _version_file(self._root, version.number).create_text(json.dumps({"version": asdict(version), **layout}))
-        folders = Counter(map(_facility_of, version.folders))
-        if scattered := {facility for facility, count in folders.items() if count > self._max_folders}:
-            self.commit(version.swapping(scattered, self._write(self.read(version.only(scattered)))))
-
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded or interrupted writes. Whatever else lies in the table's folder is not listed."""
-        writes = [name for name in (self._root / "data").names() if re.fullmatch("[0-9a-f]{32}", name)]
-        in_use = set(self.version().folders)
-        return [self._folder(name) for write in writes for name in self._folders_of(write) if name not in in_use]
-
-    def expire(self) -> list[str]:
-        """Remove the unused folders that this very object wrote, and return those that others left.
-
-        The current version is never touched, so a stop midway does no harm. Readers of older versions, and versions
-        that are staged but not committed yet, lose their files.
-        """
-        for name in self._own_folders - set(self.version().folders):
-            (self._root / f"data/{name}").remove()
-            self._own_folders.remove(name)
-        return self.unused_folders()
-
-    def _folder(self, name: str) -> str:
+        """Show a staged version to readers, together with `notes`. Raises `Overtaken` if the table changed meanwhile."""
+        commit_together({self: version.noting(**notes)})
+
+    def _layout(self) -> dict[str, Any]:
+        """What a reader needs to know beside the columns."""
+        return {"kind": "plain"}
+
+    def _path(self, name: str) -> str:
         return f"{self._root}/data/{name}"
 
-    def _folders_of(self, write: str) -> list[str]:
-        if "us" not in self._index:
-            return [write]
-        entries = (self._root / f"data/{write}").names()
-        return [f"{write}/{entry}" for entry in entries if entry.startswith(_FACILITY_FOLDER)]
-
-    def _write(self, rows: DataFrame) -> list[str]:
-        write, order, divided_by = uuid.uuid4().hex, [name for name in self._index if name != "us"], []
-        if "us" in self._index:
-            column, mark = _FACILITY_FOLDER.split("=")
-            rows, divided_by = rows.withColumn(column, F.concat(F.lit(mark), F.hex("us"))), [column]
-        options = {"parquet.page.row.count.limit": _ROWS_PER_PAGE} if order else {}
-        if self._index:
-            # Ranges keep the files few. The hash lets a range end inside a large facility or a hot key.
-            ranges = rows.repartitionByRange(*divided_by, *order, F.hash(*rows.columns))
-            rows = ranges.sortWithinPartitions(*divided_by, *order)
-        rows.write.options(**options).partitionBy(divided_by).parquet(self._folder(write))
-        written = self._folders_of(write)
-        self._own_folders.update(written)
-        return written
-
-    def _scan(self, schema: StructType, names: Sequence[str]) -> DataFrame:
-        if not names:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self._folder, names))
-
-
-def _facility_of(folder: str) -> str | None:
-    _, divided, name = folder.partition(_FACILITY_FOLDER)
-    return bytes.fromhex(name).decode() if divided else None
-
-
-def _latest_description(root: SharedPath) -> dict[str, Any] | None:
-    """The newest version file. Versions count up without gaps, so bisection finds it without listing them."""
-
-    def missing(number: int) -> bool:
-        return not _version_file(root, number).exists()
-
-    beyond = 1
-    while not missing(beyond):
-        beyond *= 2
-    latest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
-    if latest:
-        return json.loads(_version_file(root, latest).read_text())
-    if any(name.endswith(".json") for name in (root / "versions").names()):
-        raise FileNotFoundError(f"{root} has lost its first version files; they must never be expired")
-    return None
-
-
-def _version_file(root: SharedPath, number: int) -> SharedPath:
-    return root / f"versions/{number:012d}.json"
+    def _begin(self, staged: Version) -> str:
+        return Journal(self._root).begin(staged.number, self._name != ALONE, self.spark.sparkContext.applicationId)
+
+    def _write(self, rows: DataFrame, staged: Version) -> list[str]:
+        name = self._begin(staged)
+        rows.write.mode("append").parquet(self._path(name))
+        return [name]
+
+
+class FacilityTable(VersionedTable):
+    """A table with folders of their own for each `us`, so that a facility is replaced without reading the others."""
+
+    def facilities(self) -> set[str]:
+        """The facilities that have rows."""
+        return set(map(_facility_of, self.version().folders))
+
+    def stage_swap(self, rows: DataFrame, cleared: Collection[str] = ()) -> Version:
+        """Write `rows` to take the place of all that their facilities had. The other `cleared` ones lose their rows."""
+        staged = self.version().successor()
+        written = self._write(rows.to(self.schema), staged)
+        swapped = {*cleared, *map(_facility_of, written)}
+        return replace(staged, base=[*(name for name in staged.base if _facility_of(name) not in swapped), *written])
+
+    def _layout(self) -> dict[str, Any]:
+        return {"kind": "by facility"}
+
+    def _write(self, rows: DataFrame, staged: Version) -> list[str]:
+        name, (column, mark) = self._begin(staged), FACILITY_FOLDER.split("=")
+        rows = rows.withColumn(column, F.concat(F.lit(mark), F.hex("us")))
+        # Ranges keep the files few. The hash lets a range end inside a large facility.
+        ranges = rows.repartitionByRange(column, F.hash(*rows.columns))
+        ranges.write.mode("append").partitionBy(column).parquet(self._path(name))
+        entries = SharedPath(self.spark, self._path(name)).names()
+        return [f"{name}/{entry}" for entry in entries if entry.startswith(FACILITY_FOLDER)]
+
+
+def commit_together(staged: Mapping[VersionedTable, Version]) -> None:
+    """Show the staged versions of grouped tables all at once, or raise `Overtaken` and show none."""
+    if len({(str(table._history.root), version.number) for table, version in staged.items()}) > 1:
+        raise ValueError("the tables must share a history, and be staged after one and the same version of it")
+    changed = {
+        table._name: {
+            "layout": table._layout(),
+            "schema": table.schema.jsonValue(),
+            "state": {"base": version.base, "updates": version.updates, "notes": version.notes},
+        }
+        for table, version in staged.items()
+    }
+    table, version = next(iter(staged.items()))
+    table._history.add(version.number, changed)
+
+
+def _facility_of(folder: str) -> str:
+    return bytes.fromhex(folder.partition(FACILITY_FOLDER)[2]).decode()

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -34,6 +35,17 @@ def rows_scanned(result: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def shuffled_scans(result: DataFrame) -> int:
+    """How many scans of files lie below a shuffle in the plan of a result. Adaptive execution must be off."""
+
+    def count(node: JavaObject, below_shuffle: bool) -> int:
+        name, children = node.nodeName(), node.children()
+        below = [count(children.apply(n), below_shuffle or name == "Exchange") for n in range(children.size())]
+        return sum(below) + (below_shuffle and name.startswith("Scan parquet"))
+
+    return count(result._jdf.queryExecution().executedPlan(), False)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a statement over views of the folder's tables."""
     with duckdb.connect() as database:

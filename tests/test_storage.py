@@ -1,18 +1,25 @@
-"""Versioned tables and the scratch space."""
+"""Versioned and bucketed tables, their old copies, and the scratch space."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from kintrace import schemas
-from kintrace.operators.joins import KeySet
-from kintrace.storage.versioned import VersionedTable
+from kintrace.storage import files
+from kintrace.storage.bucketed import BucketedTable
+from kintrace.storage.files import SharedPath
+from kintrace.storage.history import History, Overtaken
+from kintrace.storage.targets import expire, old_copies, open_table
+from kintrace.storage.versioned import FacilityTable, VersionedTable
 from kintrace.storage.workspace import materialize, scratch_scope, shared_folder
-from tests.comparison import rows_of, rows_scanned, table
+from tests.comparison import rows_of, rows_scanned, shuffled_scans, table
 
 SCHEMA = schemas.columns(id=schemas.INT, note=schemas.TEXT)
 
@@ -24,7 +31,7 @@ def rows(spark):
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path), SCHEMA, ["id"], max_folders=3)
+    return BucketedTable(spark, str(tmp_path), SCHEMA, ["id"], max_folders=3)
 
 
 def test_an_unwritten_table_is_empty(stored):
@@ -43,12 +50,12 @@ def test_updates_replace_all_rows_of_a_key_and_survive_compaction(stored, rows):
     assert rows_of(stored.read()) == Counter([(1, None), (2, "back"), (3, "d")])
 
 
-def test_a_reader_keeps_its_version_while_the_table_is_replaced(stored, rows):
+def test_a_reader_keeps_its_version_while_the_table_is_replaced(stored, rows, tmp_path):
     stored.replace(rows((1, "old")))
     reading = stored.read()
     stored.replace(rows((1, "new")))
     assert rows_of(reading) == Counter([(1, "old")])
-    assert len(stored.unused_folders()) == 1
+    assert len(old_copies(stored.spark, str(tmp_path))) == 1
 
 
 def test_a_staged_update_shows_only_when_committed_and_not_over_another(stored, rows):
@@ -56,18 +63,18 @@ def test_a_staged_update_shows_only_when_committed_and_not_over_another(stored,
     staged = stored.stage_update(rows((1, "staged")))
     assert rows_of(stored.read()) == Counter([(1, "old")])
     stored.update(rows((1, "other")))
-    with pytest.raises(FileExistsError):
+    with pytest.raises(Overtaken):
         stored.commit(staged, step=2)
     assert (rows_of(stored.read()), stored.note("step")) == (Counter([(1, "other")]), 1)
 
 
 def test_appends_match_columns_by_name_and_the_table_describes_itself(spark, tmp_path, rows):
     with pytest.raises(FileNotFoundError):
-        VersionedTable.open(spark, str(tmp_path))
+        open_table(spark, str(tmp_path))
     log = VersionedTable(spark, str(tmp_path), SCHEMA)
     log.append(rows((1, "a")))
     log.append(rows((1, "a")).select("note", "id"))
-    assert rows_of(VersionedTable.open(spark, str(tmp_path)).read()) == Counter([(1, "a")] * 2)
+    assert rows_of(open_table(spark, str(tmp_path)).read()) == Counter([(1, "a")] * 2)
 
 
 BY_FACILITY = schemas.columns(id=schemas.ID, us=schemas.TEXT)
@@ -78,50 +85,111 @@ def of_facilities(spark, ids: range, facilities=FACILITIES):
     return spark.range(ids.start, ids.stop).withColumn("us", F.explode(F.lit(facilities)))
 
 
+def rows_on_disk(spark, folder: Path) -> Counter:
+    every_file = spark.read.schema(BY_FACILITY).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    return rows_of(every_file.parquet(str(folder)))
+
+
+def test_small_appends_are_merged(spark, tmp_path, rows):
+    log = VersionedTable(spark, str(tmp_path), SCHEMA, max_folders=3)
+    for number in range(4):
+        log.append(rows((number, "a")))
+    assert (len(log.paths()), rows_of(log.read())) == (2, Counter((number, "a") for number in range(4)))
+
+
 def test_a_facility_is_swapped_without_a_join_and_without_touching_the_others(spark, tmp_path, as_if_large):
-    stored = VersionedTable(spark, str(tmp_path), BY_FACILITY, ["us"])
+    stored = FacilityTable(spark, str(tmp_path), BY_FACILITY)
     stored.replace(of_facilities(spark, range(2)))
-    untouched = stored.version().only([""]).folders
-    stored.update(of_facilities(spark, range(7, 8), ["é"]), cleared=of_facilities(spark, range(1), ["a/b=c"]))
+    before = set(stored.paths())
+    stored.commit(stored.stage_swap(of_facilities(spark, range(7, 8), ["é"]), cleared=["a/b=c"]))
     assert rows_of(stored.read()) == Counter([(0, ""), (1, ""), (7, "é")])
-    assert (stored.facilities(), stored.version().only([""]).folders) == ({"", "é"}, untouched)
+    assert (stored.facilities(), len(before & set(stored.paths()))) == ({"", "é"}, 1)
     assert not any(node in stored.read()._jdf.queryExecution().toString() for node in ("Exchange", "Join"))
 
 
-def test_only_the_facility_with_many_updates_is_compacted(spark, tmp_path):
-    stored = VersionedTable(spark, str(tmp_path), BY_FACILITY, ["id", "us"], max_folders=2)
-    stored.replace(of_facilities(spark, range(2)))
-    untouched = stored.version().only(FACILITIES[:2]).folders
-    for new_id in (2, 3):
-        stored.update(of_facilities(spark, range(new_id, new_id + 1), ["é"]))
-    assert (stored.version().updates, stored.version().only(FACILITIES[:2]).folders) == ([], untouched)
-    assert stored.read().count() == 8
-
-
-def test_a_lookup_reads_a_small_share_of_the_table(spark, tmp_path, configure):
-    stored = VersionedTable(spark, str(tmp_path), BY_FACILITY, ["id", "us"])
-    stored.replace(of_facilities(spark, range(200_000)))
-    keys = [(n, "é") for n in range(5, 200_000, 9000)]
-    stored.update(table(spark, [], "id long, us string"), cleared=table(spark, keys[:1], "id long, us string"))
-    configure({"spark.sql.adaptive.enabled": "false"})
-    found = stored.lookup(KeySet(table(spark, keys, "id long, us string")))
-    assert rows_scanned(found) < 0.02 * 600_000
-    assert rows_of(found) == Counter(keys[1:])
-
-
-def test_expiry_removes_only_the_unused_folders_that_this_writer_made(spark, tmp_path):
-    VersionedTable(spark, str(tmp_path), BY_FACILITY, ["us"]).replace(of_facilities(spark, range(100, 101), ["old"]))
-    stored = VersionedTable.open(spark, str(tmp_path))
-    stored.replace(of_facilities(spark, range(1)))
-    stored.update(of_facilities(spark, range(1, 2), ["é"]), cleared=of_facilities(spark, range(1), [""]))
-    stored.stage_replacement(of_facilities(spark, range(5, 6)))
-    (tmp_path / "data/notes.txt").write_text("someone else's")
-    for _ in range(2):
-        (left_by_another,) = stored.expire()
-        assert rows_of(stored.read()) == Counter([(0, "a/b=c"), (1, "é")])
-    on_disk = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet").parquet(str(tmp_path))
-    assert rows_of(on_disk) == rows_of(stored.read()) + rows_of(spark.read.parquet(left_by_another))
-    assert (tmp_path / "data/notes.txt").exists()
+BUCKETS, IDS = 1024, range(100_000)
+
+
+@pytest.fixture(scope="module")
+def bucketed(spark, tmp_path_factory):
+    """A table in a folder with an awkward name, from which an update has taken the row with id 0 of one facility."""
+    folder = str(tmp_path_factory.mktemp("buckets") / "it's 100%")
+    stored = BucketedTable(spark, folder, BY_FACILITY, ["id", "us"], buckets=BUCKETS)
+    stored.replace(of_facilities(spark, IDS))
+    stored.update(of_facilities(spark, range(0)), cleared=of_facilities(spark, range(1), ["é"]))
+    return open_table(spark, folder)
+
+
+@pytest.mark.parametrize("count", [0, 20, 400, 600])
+def test_a_lookup_reads_only_its_keys_buckets_and_shuffles_no_stored_row(spark, bucketed, configure, count):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    wanted = [(n, "é") for n in Random(count).sample(IDS[1:], count)]
+    keys, bucket = table(spark, [(0, "é"), *wanted, *wanted], "id int, us string"), F.expr("hash(bigint(id), us)") % BUCKETS
+    touched = {number % BUCKETS for (number,) in keys.select(bucket).collect()}
+    sizes = of_facilities(spark, IDS).groupBy(bucket).count().collect()
+    found = bucketed.lookup(keys)
+    assert rows_scanned(found) <= 1 + sum(size for number, size in sizes if number % BUCKETS in touched) < 150_000
+    assert rows_of(found) == Counter(wanted)
+    assert shuffled_scans(found) == shuffled_scans(bucketed.read()) == 0
+
+
+def test_a_crowded_index_value_is_spread_over_the_buckets_and_still_found_whole(spark, tmp_path):
+    stored = BucketedTable(spark, str(tmp_path), BY_FACILITY, ["id", "us"], index=["us"], buckets=8)
+    owner = F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string"))
+    stored.replace(spark.range(60_000).withColumn("us", owner))
+    sizes = spark.read.parquet(*stored.paths()).groupBy("_metadata.file_name").count()
+    assert max(size for _, size in sizes.collect()) < 15_000
+    stored.update(of_facilities(spark, range(3), ["hot"]), cleared=of_facilities(spark, range(3, 10), ["hot"]))
+    found = stored.lookup(table(spark, [("hot",), ("4",)], "us string"))
+    assert rows_of(found) == Counter([(4, "4"), *((n, "hot") for n in (0, 1, 2, *range(12, 60_000, 3)))])
+
+
+def test_expiry_leaves_exactly_the_visible_rows_and_all_foreign_files(spark, tmp_path):
+    def stored() -> FacilityTable:
+        return FacilityTable(spark, str(tmp_path / "table"), BY_FACILITY)
+
+    stored().replace(of_facilities(spark, range(100, 101), ["old"]))
+    stored().replace(of_facilities(spark, range(1)))
+    stored().commit(stored().stage_swap(of_facilities(spark, range(1, 2), ["é"]), cleared=[""]))
+    never_committed = stored().stage_replacement(of_facilities(spark, range(5, 6)))
+    foreign = [tmp_path / "notes.txt", tmp_path / "table/data/notes.txt", tmp_path / f"table/data/{'0' * 32}/notes.txt"]
+    for file in foreign:
+        file.parent.mkdir(exist_ok=True)
+        file.write_text("someone else's")
+
+    assert expire(spark, str(tmp_path)) == []
+    after_first = sorted(tmp_path.rglob("*"))
+    assert expire(spark, str(tmp_path)) == [] and sorted(tmp_path.rglob("*")) == after_first
+    with pytest.raises(Overtaken):
+        stored().commit(never_committed)
+    assert rows_on_disk(spark, tmp_path) == rows_of(stored().read()) == Counter([(0, "a/b=c"), (1, "é")])
+    assert all(file.exists() for file in foreign)
+
+
+def test_another_process_finds_every_old_copy_but_removes_none(spark, tmp_path, monkeypatch):
+    stored = VersionedTable(spark, str(tmp_path), BY_FACILITY)
+    for ids in (range(1), range(1, 2)):
+        stored.replace(of_facilities(spark, ids))
+    with pytest.raises(PySparkException, match="made-up failure"):
+        stored.replace(of_facilities(spark, range(1)).withColumn("us", F.raise_error("made-up failure").cast("string")))
+    before = rows_on_disk(spark, tmp_path)
+    monkeypatch.setattr(files, "_own_folders", set())
+
+    assert sorted(copy.pending for copy in old_copies(spark, str(tmp_path))) == [False, True]
+    left = expire(spark, str(tmp_path))
+    assert sorted((copy.write.version, copy.pending) for copy in left) == [(1, False), (3, False)]
+    with pytest.raises(PermissionError):
+        left[0].folder.remove()
+    assert rows_on_disk(spark, tmp_path) == before
+
+
+def test_of_many_writers_at_once_exactly_one_commits(spark, tmp_path):
+    history = History(SharedPath(spark, str(tmp_path)))
+    with ThreadPoolExecutor(12) as pool:
+        for number in range(1, 6):
+            errors = [job.exception() for job in [pool.submit(history.add, number, {"t": {"by": n}}) for n in range(12)]]
+            assert Counter(map(type, errors)) == {Overtaken: 11, type(None): 1}
+            assert history.tables(history.latest()) == {"t": {"by": errors.index(None)}}
 
 
 def test_the_latest_version_is_found_and_lost_history_is_an_error(stored, tmp_path):
