@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kintrace.functions.observations import latest_obs
-from kintrace.operators.joins import KeySet
 from kintrace.operators.shape import stack
 from kintrace.plans.allocations import WORKER_KEY, named_allocations
 from kintrace.schemas import PERSON_KEY
-from kintrace.storage.versioned import VersionedTable
 from kintrace.storage.workspace import materialize
 from kintrace.streaming.runner import Target
 
@@ -29,16 +27,16 @@ def patients_held(holders: DataFrame) -> DataFrame:
 def keep_worker_caseloads(obs: DataFrame, target: Target) -> DataFrame:
     """Keep `patients_held` current. A reallocation recounts both workers; one left with nobody loses the row."""
     spark, changes = obs.sparkSession, current_holders(obs)
-    holders = VersionedTable(spark, f"{target.folder}/holders", changes.schema, PERSON_KEY)
-    rosters = VersionedTable(spark, f"{target.folder}/rosters", changes.schema, [*WORKER_KEY, "person_id"])
-    counts = VersionedTable(spark, f"{target.folder}/caseloads", patients_held(changes).schema, WORKER_KEY)
+    holders = target.table("holders", changes, PERSON_KEY)
+    rosters = target.table("rosters", changes, [*WORKER_KEY, "person_id"], WORKER_KEY)
+    counts = target.table("caseloads", patients_held(changes), WORKER_KEY)
 
     def recount(batch: DataFrame, _: int) -> None:
         moved = materialize(batch, spark)
-        before = materialize(holders.lookup(KeySet(moved.select(PERSON_KEY))))
-        workers = stack([moved, before]).select(WORKER_KEY).distinct()
+        before = materialize(holders.lookup(moved))
+        workers = materialize(stack([moved, before]).select(WORKER_KEY).distinct())
         rosters.update(moved, cleared=before)
-        counts.update(patients_held(rosters.lookup(KeySet(workers))), cleared=workers)
+        counts.update(patients_held(rosters.lookup(workers)), cleared=workers)
         # Holders go last: until they are committed, a repeated batch still finds the previous workers.
         holders.update(moved)
 

@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from kintrace import codes
 from kintrace.functions.calendar import day_of
 from kintrace.functions.observations import asks, is_test_result, stands
-from kintrace.operators.joins import KeySet
 from kintrace.operators.shape import stack
 from kintrace.schemas import PERSON_KEY
-from kintrace.storage.versioned import VersionedTable
 from kintrace.storage.workspace import materialize
 from kintrace.streaming.runner import Target
 
@@ -68,14 +66,13 @@ def keep_tracing_episodes(obs: DataFrame, target: Target) -> DataFrame:
     in a batch are united with their new visits and replaced.
     """
     spark, visits = obs.sparkSession, single_visits(obs)
-    table = VersionedTable(spark, f"{target.folder}/episodes", visits.schema, PERSON_KEY)
+    table = target.table("episodes", visits, PERSON_KEY)
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         # Counts add up, so a batch that comes again after a stop must not be applied again.
         if batch_id > table.note("last_batch", -1):
             arrived = materialize(partial_episodes(batch), spark)
-            stored = table.lookup(KeySet(arrived.select(PERSON_KEY)))
-            table.update(whole_episodes(stack([arrived, stored])), last_batch=batch_id)
+            table.update(whole_episodes(stack([arrived, table.lookup(arrived)])), last_batch=batch_id)
 
     target.for_each_batch(visits, absorb)
     return table.read()

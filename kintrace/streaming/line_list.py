@@ -1,104 +1,143 @@
-"""The line list, kept current as observations arrive, as they are corrected, and as the days pass.
+"""The line list, kept current as records of any kind arrive, as observations are corrected, and as the days pass.
 
-A batch is filed by topic, and the batch plan is run again on just the records around the contacts that it could affect.
-So its cost follows its size. A new day can change anyone's age, and has the whole list worked out from what is filed.
-All tables but the observations are taken as fixed.
+Spark's state store turns each batch into the changed `facts` of a few people, without reading any earlier record. Those
+and the links are kept in tables bucketed by person. The contacts that a batch can affect are found by following links
+one step, and only their rows are put together again. A new day can change anyone's age, so then the whole list is.
 """
 
-from collections import deque
-from collections.abc import Callable, Iterator
-from datetime import date
-from threading import Lock
+from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from kintrace.concurrency import side_by_side
 from kintrace.dates import ReportDates
 from kintrace.jobs.line_list_merge import line_list_table
-from kintrace.operators.joins import KeySet
-from kintrace.operators.latest import latest_per_key
+from kintrace.operators.joins import skew_join
 from kintrace.operators.shape import stack
-from kintrace.plans.line_list import contact_line_list
-from kintrace.schemas import CONTACT_KEY, OBS_KEY, PERSON_KEY
+from kintrace.plans.allocations import WORKER_KEY, best_named_accounts
+from kintrace.schemas import CONTACT_KEY, PATIENT_KEY, PERSON_KEY
 from kintrace.sources.records import Records
-from kintrace.storage.versioned import Version
+from kintrace.storage.bucketed import BucketedTable
+from kintrace.storage.versioned import VersionedTable
 from kintrace.storage.workspace import materialize
-from kintrace.streaming import filing
-from kintrace.streaming.runner import Target
+from kintrace.streaming import corrections, facts
+from kintrace.streaming.clocked import Clock, ClockedJob, through_today
+from kintrace.streaming.facts import SUBJECT_KEY
+from kintrace.streaming.listing import Listing
+from kintrace.streaming.runner import Target, read_stream
 
-# How often a job to which nothing arrives looks at the clock.
-_CLOCK_SECONDS = 2
-
-
-def _through_today() -> ReportDates:
-    return ReportDates.through(date.today())
+# Facts that can show in the rows of a person's contacts. Without an enrolment, a person's own details cannot.
+_OF_A_PATIENT = " OR ".join(
+    f"{fact} IS NOT NULL" for fact in ("enrolled_on", "treatment", "encounter_datetime", "allocation")
+)
 
 
 def keep_line_list(
-    obs: DataFrame,
-    records: Records,
-    dates: ReportDates | Callable[[], ReportDates],
-    target: Target,
-    changes: DataFrame | None = None,
+    obs: DataFrame, records: Records, dates: Clock, target: Target, changes: DataFrame | None = None
 ) -> DataFrame:
-    """Run a `LiveLineList` for as long as the target says, with fixed dates or a function that gives the day's."""
-    live = LiveLineList(obs.sparkSession, records, target, dates if callable(dates) else lambda: dates)
-    return deque(live.follow(obs, changes), maxlen=1).pop()
+    """Run a `LiveLineList` for as long as the target says."""
+    return LiveLineList(obs, records, target, dates, changes).run()
+
 
+class LiveLineList(ClockedJob):
+    """A stored list that equals the line list, for the clock's dates, over all rows received so far.
 
-class LiveLineList:
-    """A stored list that equals the line list, for the clock's dates, over the current version of every observation."""
+    `obs` streams. The other clinical tables of `records` either all stream too, or are taken as they are at the first
+    start. Rows may come in any order, also before those that they refer to. A facility's dictionaries are applied to
+    its forms and links as those arrive. A job that may ever get `changes` must be given their stream from the first.
+    """
 
     def __init__(
-        self, spark: SparkSession, records: Records, target: Target, clock: Callable[[], ReportDates] = _through_today
+        self,
+        obs: DataFrame,
+        records: Records,
+        target: Target,
+        clock: Clock = through_today,
+        changes: DataFrame | None = None,
     ):
-        self._spark, self._records, self._target, self._clock = spark, records, target, clock
-        self._listed = line_list_table(spark, target.folder)
-        self._obs, self._fixed = filing.obs_table(spark, target.folder), filing.fixed_table(spark, target.folder)
-        self._writing = Lock()
-
-    def follow(self, obs: DataFrame, changes: DataFrame | None = None) -> Iterator[DataFrame]:
-        """Run the job, giving the stored list each time that it has caught up with the arrivals and the clock.
-
-        Of an observation's `changes`, that with the highest `change_id` is current, even if it arrives before the
-        observation itself. Closing the iterator stops the job.
-        """
-        if not self._fixed.exists():
-            self._fixed.replace(filing.filed_records(self._records))
-        with self._target.running(filing.versions(obs, changes), self._absorb) as query:
-            take_arrivals = query.processAllAvailable if self._target.every else query.awaitTermination
-            while True:
-                take_arrivals()
-                with self._writing:
-                    self._move_to(self._clock(), self._obs.version())
-                yield self._listed.read()
-                if query.awaitTermination(_CLOCK_SECONDS):
-                    return
-
-    def _absorb(self, batch: DataFrame, _: int) -> None:
-        """The list is committed before the observations, so a batch that comes again still finds what it replaced."""
-        with self._writing:
-            arrived = materialize(filing.worth_filing(batch), self._spark)
-            stored = self._obs.lookup(KeySet(arrived.select(filing.topic("obs", "obs_id"), "us")))
-            old = materialize(stored.select(arrived.columns))
-            new = materialize(latest_per_key(stack([arrived, old]), OBS_KEY, ["change_id"]))
-            staged = self._obs.stage_update(filing.filed_obs(new), cleared=filing.filed_obs(old))
-            dates = self._clock()
-            if not self._move_to(dates, staged):
-                self._refresh(filing.Files(self._fixed, self._obs, staged), stack([old, new]), dates)
-            self._obs.commit(staged)
-
-    def _move_to(self, dates: ReportDates, version: Version) -> bool:
-        """Work out the whole list unless it is for these dates already, and say whether that was done."""
-        if self._listed.note("dates") == str(dates):
-            return False
-        known = self._records.replacing(obs=filing.each_obs_once(self._obs.read(version)))
-        self._listed.replace(contact_line_list(known, dates), dates=str(dates))
-        return True
-
-    def _refresh(self, files: filing.Files, touched: DataFrame, dates: ReportDates) -> None:
-        """Replace the rows of the people whom the observations concern, and of the contacts of any such patient."""
-        own = touched.where(filing.concerns_contact()).select(PERSON_KEY)
-        contacts = materialize(stack([own, files.linked_to(files.patients_concerned(touched))]).distinct())
-        around = files.records_of(stack([contacts, files.linked_to(contacts)]), self._records)
-        keys = contacts.toDF(*CONTACT_KEY)
-        self._listed.update(materialize(contact_line_list(around, dates).join(keys, CONTACT_KEY, "left_semi")), keys)
+        super().__init__(obs.sparkSession, target, clock)
+        subjects, registrations = facts.subjects_of_obs(self._first, self._due()), self._registrations(records)
+        self._fact_columns, self._listing, self._entries = facts.fact_columns(self._first), lru_cache(1)(Listing), None
+        if changes is None:
+            self._arrivals = stack([facts.obs_entries(obs, subjects), registrations])
+        else:
+            self._arrivals = corrections.corrected_entries(obs, changes, subjects, registrations)
+            self._entries = target.table("entries", self._arrivals, corrections.ENTRY_KEY, SUBJECT_KEY)
+        self._summaries = facts.summarise(self._arrivals, self._fact_columns)
+
+        self.shown, links = line_list_table(self._spark, target.folder, target.buckets), _links_in(self._summaries)
+        self._facts = target.table("facts", self._summaries.drop("link"), ["person_id", *SUBJECT_KEY], PERSON_KEY)
+        self._links = target.table("links", links, links.columns, PERSON_KEY)
+        self._staff = target.table("staff", _named_accounts(self._summaries), [*WORKER_KEY, "user_id"], WORKER_KEY)
+
+    def _registrations(self, records: Records) -> DataFrame:
+        """Fixed tables are copied once, and enter the state as a stream that has ended."""
+        entries = facts.registration_entries(records, self._first)
+        if entries.isStreaming:
+            return entries
+        copy = VersionedTable(self._spark, f"{self._target.folder}/fixed_records", entries.schema)
+        if not copy.exists():
+            copy.replace(entries)
+        return read_stream(self._spark, *copy.paths(), copy.schema)
+
+    def _changes(self) -> DataFrame:
+        return self._arrivals if self._entries else self._summaries
+
+    def _store(self, changed: DataFrame) -> DataFrame:
+        """Return the people whom the batch concerns, and whether it does so `as_patient` or only as a contact."""
+        as_patient, emptied = F.expr(_OF_A_PATIENT).alias("as_patient"), None
+        if self._entries:
+            entries, emptied = corrections.entries_of_touched_subjects(self._entries, changed), _withdrawn(changed)
+            changed = materialize(facts.summarise(entries, self._fact_columns))
+        links, staff = changed.agg(F.count("link"), F.count("is_staff")).collect()[0]
+        updates = [(self._facts, changed.where("link IS NULL"), emptied)]
+        if links:
+            updates.append((self._links, _links_in(changed), None))
+        side_by_side(self._spark, BucketedTable.update, *zip(*updates))
+
+        touched = [changed.select(*PERSON_KEY, as_patient)]
+        if emptied is not None:
+            touched.append(emptied.select(*PERSON_KEY, F.lit(True).alias("as_patient")))
+        if staff:
+            touched.append(self._store_staff(changed.where("is_staff")).select(*PERSON_KEY, as_patient))
+        return stack(touched)
+
+    def _store_staff(self, staff: DataFrame) -> DataFrame:
+        """Name the accounts of these people, and return the allocations to them, which only here are searched for."""
+        accounts = self._facts.lookup(staff).where("account IS NOT NULL").select(*PERSON_KEY, "account")
+        named = materialize(_named_accounts(skew_join(accounts, staff.select(*PERSON_KEY, "name"), PERSON_KEY)))
+        self._staff.update(named)
+        allocations = self._facts.read().where(F.col("kind") == facts.ALLOCATION).select("*", "allocation.system_id")
+        return skew_join(allocations, named, WORKER_KEY, "left_semi")
+
+    def _refresh(self, touched: DataFrame, dates: ReportDates) -> None:
+        def other_ends(links: DataFrame) -> DataFrame:
+            return links.select(PATIENT_KEY).toDF(*PERSON_KEY)
+
+        # Every link is stored from both ends, so a patient's own links lead to their contacts.
+        linked = other_ends(self._links.lookup(touched.where("as_patient")))
+        contacts = materialize(touched.select(PERSON_KEY).union(linked).distinct())
+        links = materialize(self._links.lookup(contacts))
+        known = materialize(self._facts.lookup(contacts.union(other_ends(links))))
+        self.shown.update(self._rows(links, known, dates), cleared=contacts.toDF(*CONTACT_KEY))
+
+    def _whole(self, dates: ReportDates) -> DataFrame:
+        return self._rows(self._links.read(), self._facts.read(), dates)
+
+    def _rows(self, links: DataFrame, known: DataFrame, dates: ReportDates) -> DataFrame:
+        return self._listing(dates).rows(links, known, best_named_accounts(self._staff.read()))
+
+
+def _links_in(summaries: DataFrame) -> DataFrame:
+    """Each link with its contact as `person_id`."""
+    return summaries.where("link IS NOT NULL").select(*PERSON_KEY, "link.*")
+
+
+def _named_accounts(rows: DataFrame) -> DataFrame:
+    return rows.where("name IS NOT NULL").select("us", "account.*", "name.*")
+
+
+def _withdrawn(entries: DataFrame) -> DataFrame:
+    """The entries whose loss may leave a person without their subject's row of facts."""
+    return entries.where("withdrawn AND person_id IS NOT NULL")

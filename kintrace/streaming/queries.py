@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from kintrace.dates import STANDARD_DATES, ReportDates
 from kintrace.sources.records import read_records, table_path
 from kintrace.storage.workspace import scratch_folder
-from kintrace.streaming import caseloads, episodes, line_list, tracing
-from kintrace.streaming.runner import Target, read_change_stream, read_obs_stream
+from kintrace.streaming import caseloads, episodes, followup, line_list, tracing
+from kintrace.streaming.runner import Target, read_obs_stream
 
 
 def _obs(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,15 +22,9 @@ def stream_contact_line_list(spark: SparkSession, folder: str, dates: ReportDate
     return line_list.keep_line_list(_obs(spark, folder), read_records(spark, folder), dates, _target(spark))
 
 
-def stream_obs_corrections(spark: SparkSession, folder: str, dates: ReportDates = STANDARD_DATES) -> DataFrame:
-    """The line list, kept current as observations arrive and are later voided, edited or deleted."""
-    changes = read_change_stream(spark, table_path(folder, "obs_change"))
-    return line_list.keep_line_list(_obs(spark, folder), read_records(spark, folder), dates, _target(spark), changes)
-
-
 def stream_followup_snapshot(spark: SparkSession, folder: str, dates: ReportDates = STANDARD_DATES) -> DataFrame:
     """Each person's latest offer, acceptance, card number, referral and treatment start."""
-    return tracing.keep_followup_snapshot(_obs(spark, folder), dates, _target(spark))
+    return followup.keep_followup_snapshot(_obs(spark, folder), dates, _target(spark))
 
 
 def stream_daily_test_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +42,7 @@ def stream_positive_contact_alerts(
 ) -> DataFrame:
     """One alert for each contact of an enrolled patient who is recorded as positive."""
     records = read_records(spark, folder)
-    return tracing.keep_positive_contact_alerts(_obs(spark, folder), records, dates, _target(spark))
+    return followup.keep_positive_contact_alerts(_obs(spark, folder), records, dates, _target(spark))
 
 
 def stream_acceptance_to_test(spark: SparkSession, folder: str) -> DataFrame:

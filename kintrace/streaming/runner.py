@@ -1,6 +1,6 @@
 """Reading the observation log as a stream, and applying its batches to stored tables."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -8,24 +8,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from kintrace.dates import ReportDates
-from kintrace.schemas import OBS_CHANGE, SOURCE_TABLES
+from kintrace.schemas import CLINICAL_TABLES, OBS_CHANGE
+from kintrace.sources.records import Records, read_records, table_path
+from kintrace.storage.bucketed import BucketedTable
 from kintrace.storage.files import SharedPath
-from kintrace.storage.versioned import VersionedTable
 from kintrace.storage.workspace import materialize, scratch_scope
 
 
 def read_obs_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that are in, or come into, a folder. A single file is a stream that has ended."""
-    return _read_stream(spark, path, SOURCE_TABLES["obs"], files_per_batch)
+    return read_stream(spark, path, CLINICAL_TABLES["obs"], files_per_batch)
 
 
 def read_change_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Like `read_obs_stream`, for the edits, voidings and deletions of observations."""
-    return _read_stream(spark, path, OBS_CHANGE, files_per_batch)
+    return read_stream(spark, path, OBS_CHANGE, files_per_batch)
 
 
-def _read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None) -> DataFrame:
+def read_record_streams(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> Records:
+    """A folder of records whose clinical tables are streams. The lists of facilities are read as they are now."""
+    fixed = read_records(spark, folder)
+
+    def open_table(name: str) -> DataFrame:
+        if name not in CLINICAL_TABLES:
+            return fixed.table(name)
+        return read_stream(spark, table_path(folder, name), CLINICAL_TABLES[name], files_per_batch)
+
+    return Records(open_table)
+
+
+def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Like `read_obs_stream`, for any declared columns."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -45,18 +58,16 @@ class Target:
         folder: A folder that the whole cluster sees, used by this job alone.
         every: An interval such as '5 minutes' to keep running. Without one, the job takes what has arrived and
             returns, which suits a scheduler.
+        buckets: Into how many buckets the job's tables are divided; by default, the session's shuffle partitions.
     """
 
     folder: str
     every: str | None = None
+    buckets: int | None = None
 
-    def pin(self, spark: SparkSession, dates: ReportDates) -> None:
-        """Record the dates of a new job, and refuse others later: its state holds only what those dates let in."""
-        recorded, wanted = SharedPath(spark, f"{self.folder}/dates.txt"), str(dates)
-        if not recorded.exists():
-            recorded.create_text(wanted)
-        elif recorded.read_text() != wanted:
-            raise ValueError(f"{self.folder} was built with {recorded.read_text()}; other dates need a new folder")
+    def table(self, name: str, like: DataFrame, key: Sequence[str], index: Sequence[str] = ()) -> BucketedTable:
+        """One of the job's tables, with the columns of a DataFrame."""
+        return BucketedTable(like.sparkSession, f"{self.folder}/{name}", like.schema, key, index, self.buckets)
 
     @contextmanager
     def running(self, changes: DataFrame, apply: Callable[[DataFrame, int], None]) -> Iterator[StreamingQuery]:
@@ -81,6 +92,6 @@ class Target:
 
     def upsert(self, changes: DataFrame, name: str, key: list[str]) -> DataFrame:
         """Keep a table of the latest row per key, and return it. Writing a batch twice changes nothing."""
-        table = VersionedTable(changes.sparkSession, f"{self.folder}/{name}", changes.schema, key)
+        table = self.table(name, changes, key)
         self.for_each_batch(changes, lambda batch, _: table.update(materialize(batch, table.spark)))
         return table.read()

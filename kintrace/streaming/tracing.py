@@ -1,34 +1,19 @@
-"""Tracing answers, test counts and alerts, kept current as observations arrive.
+"""Tracing answers, test counts and the outcomes of accepted offers, kept current as observations arrive.
 
 Streaming aggregations are combined inside each task before the shuffle, so a hot person is one state row.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
-from kintrace import codes, schemas
-from kintrace.dates import ReportDates
+from kintrace import codes
 from kintrace.functions.calendar import day_of
 from kintrace.functions.observations import answered, asks, is_test_result, obs_day, stands
-from kintrace.operators.joins import KeySet, skew_join
-from kintrace.plans.contacts import traced_links
-from kintrace.plans.eligibility import enrolments
-from kintrace.plans.followup import first_positives, followup_snapshot
-from kintrace.schemas import PATIENT_KEY, PERSON_KEY
-from kintrace.sources.records import Records
+from kintrace.schemas import PERSON_KEY
 from kintrace.storage.versioned import VersionedTable
 from kintrace.storage.workspace import materialize
 from kintrace.streaming.runner import Target
 
-ALERTS = schemas.columns(
-    us=schemas.TEXT,
-    patient_id=schemas.ID,
-    contact_id=schemas.ID,
-    first_positive=schemas.LOCAL_TIME,
-    partner=BooleanType(),
-)
-
 # A test counts as entered late after this many days.
 ENTRY_GRACE_DAYS = 7
 # A result answers an acceptance if it follows within this many days.
@@ -37,12 +22,6 @@ RESULT_WITHIN_DAYS = 14
 _BLOCK_DAYS = 62 - RESULT_WITHIN_DAYS
 
 
-def keep_followup_snapshot(obs: DataFrame, dates: ReportDates, target: Target) -> DataFrame:
-    """Keep `followup_snapshot` current. The latest observation wins, not the last to arrive."""
-    target.pin(obs.sparkSession, dates)
-    return target.upsert(followup_snapshot(obs, dates), "followup_snapshot", PERSON_KEY)
-
-
 def keep_daily_test_counts(obs: DataFrame, target: Target) -> DataFrame:
     """Keep each facility's tests per day. A test counts for the day it was made, however late it arrives."""
     late = F.datediff(day_of("date_created"), obs_day()) > ENTRY_GRACE_DAYS
@@ -62,48 +41,26 @@ def keep_daily_test_counts(obs: DataFrame, target: Target) -> DataFrame:
 def keep_distinct_answers(obs: DataFrame, target: Target) -> DataFrame:
     """Append each tracing answer the first time it is seen, however often it is sent again under new ids.
 
-    The stored table is the memory of what was seen. Unlike streaming deduplication, this collapses a batch's
-    copies inside each task, so a device that resends one answer without end overloads nothing.
-    """
-    answer = ["us", "person_id", "concept_id", "obs_datetime", "value_coded"]
-    moment = [*PERSON_KEY, "obs_datetime"]
-    visits = obs.where(stands() & asks(*codes.VISIT_QUESTIONS)).select(*answer, "obs_id")
-    table = VersionedTable(obs.sparkSession, f"{target.folder}/distinct_answers", visits.schema, index=moment)
-
-    def append_unseen(batch: DataFrame, _: int) -> None:
-        arrived = materialize(batch.groupBy(answer).agg(F.min("obs_id").alias("obs_id")), table.spark)
-        seen = table.lookup(KeySet(arrived.select(moment)))
-        same = [arrived[name].eqNullSafe(seen[name]) for name in (*PERSON_KEY, *answer[2:])]
-        table.append(arrived.join(seen, same, "left_anti"))
-
-    target.for_each_batch(visits, append_unseen)
-    return table.read()
-
-
-def keep_positive_contact_alerts(obs: DataFrame, records: Records, dates: ReportDates, target: Target) -> DataFrame:
-    """Keep one alert per enrolled patient and linked contact who has a positive test in the window.
-
-    Links and enrolments are taken as they are when the job first starts.
+    An answer's state is the time of the first and of the last batch that held it. Unlike streaming deduplication, this
+    collapses a batch's copies inside each task, so a device that resends one answer without end overloads nothing.
     """
-    spark, contact_key = obs.sparkSession, ["contact_id", "us"]
-    target.pin(spark, dates)
-    table = VersionedTable(spark, f"{target.folder}/alerts", ALERTS, [*contact_key, "patient_id"])
-    watched = VersionedTable(spark, f"{target.folder}/watched", schemas.without(ALERTS, "first_positive"), table.key)
-    if not watched.exists():
-        links = traced_links(records.relationship).withColumnRenamed("conviventePersonId", "contact_id")
-        watched.replace(
-            skew_join(links, enrolments(records.cohort_member, dates), PATIENT_KEY, "left_semi")
-            .where(F.col("patient_id") != F.col("contact_id"))
-            .groupBy(table.key)
-            .agg(F.bool_or(F.col("relationship") == codes.PARTNER_LINK).alias("partner"))
-        )
-    positives = first_positives(obs, dates.start, dates.monitoring).withColumnRenamed("person_id", "contact_id")
+    unseen = (
+        obs.where(stands() & asks(*codes.VISIT_QUESTIONS))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("us", "person_id", "concept_id", "obs_datetime", "value_coded")
+        .agg(F.min("obs_id").alias("obs_id"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+    table = VersionedTable(obs.sparkSession, f"{target.folder}/distinct_answers", unseen.schema)
 
-    def raise_alerts(batch: DataFrame, _: int) -> None:
-        arrived = materialize(batch, spark)
-        table.update(skew_join(watched.lookup(KeySet(arrived.select(contact_key))), arrived, contact_key))
+    def append_once(batch: DataFrame, batch_id: int) -> None:
+        # Even a batch that comes again after a stop must be computed, or Spark would not save its state.
+        arrived = materialize(batch, table.spark)
+        if batch_id > table.note("last_batch", -1):
+            table.append(arrived.hint("rebalance"), last_batch=batch_id)
 
-    target.for_each_batch(positives, raise_alerts)
+    target.for_each_batch(unseen, append_once)
     return table.read()
 
 

@@ -1,5 +1,6 @@
 """Streaming jobs end with the batch result, whatever the order of arrival and wherever they are stopped."""
 
+import shutil
 from collections import Counter
 from contextlib import closing
 from datetime import timedelta
@@ -12,23 +13,24 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from kintrace import Records, ReportDates, codes, read_records
+from kintrace import ReportDates, codes, read_records
 from kintrace.dates import STANDARD_DATES as DATES
 from kintrace.definitions import sql_definition
-from kintrace.operators.joins import KeySet
+from kintrace.schemas import CLINICAL_TABLES
+from kintrace.storage.bucketed import BucketedTable
 from kintrace.storage.versioned import VersionedTable
-from kintrace.streaming import caseloads, episodes, line_list, tracing
-from kintrace.streaming.runner import Target, read_change_stream, read_obs_stream
+from kintrace.streaming import caseloads, episodes, followup, line_list, tracing
+from kintrace.streaming.runner import Target, read_change_stream, read_obs_stream, read_record_streams
 from tests.clinic import CONTACT, INDEX, Clinic, as_arrow, at, day, write_records
 from tests.comparison import assert_matches_sql, rows_of, rows_scanned, run_sql
 
 # Each job under the name of the SQL statement that it must end up agreeing with.
 JOBS = {
     "contact_line_list": lambda obs, records, target: line_list.keep_line_list(obs, records, DATES, target),
-    "followup_snapshot": lambda obs, _, target: tracing.keep_followup_snapshot(obs, DATES, target),
+    "followup_snapshot": lambda obs, _, target: followup.keep_followup_snapshot(obs, DATES, target),
     "daily_test_counts": lambda obs, _, target: tracing.keep_daily_test_counts(obs, target),
     "distinct_observations": lambda obs, _, target: tracing.keep_distinct_answers(obs, target).drop("obs_id"),
-    "positive_contact_alerts": lambda obs, records, target: tracing.keep_positive_contact_alerts(
+    "positive_contact_alerts": lambda obs, records, target: followup.keep_positive_contact_alerts(
         obs, records, DATES, target
     ),
     "acceptance_to_test": lambda obs, _, target: tracing.keep_acceptance_outcomes(obs, target),
@@ -44,16 +46,12 @@ ONE_LISTED_CONTACT = (
 class Deliveries:
     """A folder that observations arrive in, and a job that is started anew each time to take them."""
 
-    def __init__(self, spark, job: str, records_folder: str, folder: Path):
+    def __init__(self, spark, job: str, records_folder: str, folder: Path, buckets: int | None = None):
         self._spark, self._job, self._numbers = spark, JOBS[job], count()
-        self._records, self._target = read_records(spark, records_folder), Target(str(folder / "target"))
+        self._records, self._target = read_records(spark, records_folder), Target(str(folder / "target"), buckets=buckets)
         self._arrivals = folder / "arrivals"
         self._arrivals.mkdir()
 
-    def forbid_clinical_tables(self) -> None:
-        """From now on, the job fails if it opens any source table but the list of facilities."""
-        self._records = Records({"facility": self._records.facility}.__getitem__)
-
     def deliver(self, obs: pa.Table):
         pq.write_table(obs, self._arrivals / f"{next(self._numbers)}.parquet")
         stream = read_obs_stream(self._spark, str(self._arrivals), files_per_batch=1)
@@ -78,12 +76,75 @@ def test_shuffled_batches_and_a_stop_in_mid_batch_change_nothing(spark, messy_fo
     assert_matches_sql(deliveries.deliver(last_few), sql_definition(job), messy_folder)
 
 
-def test_a_job_cannot_be_resumed_with_other_dates(spark, tmp_path):
-    target = Target(str(tmp_path))
-    for _ in range(2):
-        target.pin(spark, DATES)
-    with pytest.raises(ValueError, match="monitoring=2025-02-28"):
-        target.pin(spark, ReportDates.through(day("2025-03-01")))
+@pytest.mark.parametrize("other", [ReportDates.through(day("2025-02-27")), ReportDates.through(DATES.as_of, DATES.as_of)])
+def test_a_job_cannot_be_resumed_before_its_first_day_or_with_another_start(spark, messy_folder, tmp_path, other):
+    obs, target = read_obs_stream(spark, f"{messy_folder}/obs.parquet"), Target(str(tmp_path))
+    followup.LiveSnapshot(obs, target, DATES)
+    with pytest.raises(ValueError, match="begun with start=2024-01-01 cutoff=2025-02-28 monitoring=2025-02-28"):
+        followup.keep_followup_snapshot(obs, other, target)
+
+
+def test_the_list_is_right_after_every_delivery_of_all_tables_in_any_order(spark, messy_folder, tmp_path):
+    received = Path(shutil.copytree(messy_folder, tmp_path / "received", ignore=lambda *_: clinical_files()))
+    tables = {name: pq.read_table(Path(messy_folder, name)) for name in clinical_files()}
+    tables = {name: rows.take(Random(9).sample(range(len(rows)), len(rows))) for name, rows in tables.items()}
+    # The second delivery brings no observations, and the third little else.
+    ends = {name: [0, 70, 70, 100] if name == "obs.parquet" else [0, 70, 97, 100] for name in tables}
+    for number in range(3):
+        for name, rows in tables.items():
+            first, end = (percent * len(rows) // 100 for percent in ends[name][number : number + 2])
+            if first < end:
+                pq.write_to_dataset(rows[first:end], received / name)
+        records = read_record_streams(spark, str(received))
+        listed = line_list.keep_line_list(records.obs, records, DATES, Target(str(tmp_path / "target")))
+        assert_matches_sql(listed, sql_definition("contact_line_list"), str(received))
+
+
+def clinical_files() -> list[str]:
+    return [f"{name}.parquet" for name in CLINICAL_TABLES]
+
+
+def test_single_late_registrations_add_name_and_remove_a_contact(spark, tmp_path):
+    clinic = Clinic("a").person(INDEX).person(CONTACT).form(INDEX, "2024-02-01").allocate("2024-03-01", "w1")
+    clinic.add("user_account", user_id=1, system_id="w1", username="w1", person_id=90).link(INDEX, CONTACT)
+    facility, sent = read_records(spark, write_records(tmp_path / "lists", [clinic])).facility, Counter()
+
+    def deliver_new() -> None:
+        for name in CLINICAL_TABLES:
+            (tmp_path / f"{name}.parquet").mkdir(exist_ok=True)
+            if new := clinic.rows[name][sent[name] :]:
+                pq.write_table(as_arrow(name, new), tmp_path / "draft")
+                (tmp_path / "draft").rename(tmp_path / f"{name}.parquet/{sent[name]}.parquet")
+                sent[name] += len(new)
+
+    def listed() -> list[str | None]:
+        deliver_new()
+        return [row.allocatedToPersonName for row in next(caught_up).collect()]
+
+    deliver_new()
+    records = read_record_streams(spark, str(tmp_path)).replacing(facility=facility)
+    live = line_list.LiveLineList(records.obs, records, Target(str(tmp_path / "target"), "1 second"), DATES)
+    with closing(live.follow()) as caught_up:
+        assert listed() == []
+        clinic.enrol(INDEX)
+        assert listed() == [None]
+        clinic.add("person_name", person_id=90, given_name="Field", family_name="Worker")
+        assert listed() == ["Field  Worker"]
+        clinic.form(INDEX, "2024-05-01", site=None)
+        assert listed() == []
+
+
+def test_what_is_dated_ahead_counts_in_snapshot_and_alerts_only_once_its_day_comes(spark, tmp_path):
+    clinic = Clinic("a").couple().link(3, CONTACT).enrol(3, "2024-06-03").tested("2024-06-02", codes.POSITIVE)
+    for made, card in (("2024-05-01", "old"), ("2024-06-03", "new")):
+        clinic.obs(CONTACT, codes.CARD_NUMBER, made, value_text=card)
+    folder = write_records(tmp_path / "records", [clinic])
+    records, obs = read_records(spark, folder), read_obs_stream(spark, f"{folder}/obs.parquet")
+    for today, card, alerted in (("2024-06-01", "old", []), ("2024-06-02", "old", [1]), ("2024-06-03", "new", [1, 3])):
+        dates = ReportDates.through(day(today))
+        snapshot = followup.keep_followup_snapshot(obs, dates, Target(str(tmp_path / "snapshot")))
+        alerts = followup.keep_positive_contact_alerts(obs, records, dates, Target(str(tmp_path / "alerts")))
+        assert (snapshot.first().nidContact, sorted(row.patient_id for row in alerts.collect())) == (card, alerted)
 
 
 def follow(spark, job: str, clinic: Clinic, folder: Path):
@@ -151,9 +212,9 @@ def test_the_list_moves_on_with_the_clock_while_running_and_after_a_restart(spar
     clinic = Clinic("a").couple(link=(INDEX, CONTACT, 3), born=("1990-01-01", "2009-06-03")).tested("2024-06-02", 664)
     folder = write_records(tmp_path / "records", [clinic])
     records, obs = read_records(spark, folder), read_obs_stream(spark, f"{folder}/obs.parquet")
-    target = str(tmp_path / "live")
-    live = line_list.LiveLineList(spark, records, Target(target, "1 second"), lambda: ReportDates.through(today))
-    with closing(live.follow(obs)) as caught_up:
+    target, today = str(tmp_path / "live"), day("2024-06-01")
+    live = line_list.LiveLineList(obs, records, Target(target, "1 second"), lambda: ReportDates.through(today))
+    with closing(live.follow()) as caught_up:
         for today, result in ((day("2024-06-01"), ""), (day("2024-06-02"), "Negativo")):
             assert rows_of(next(caught_up).select("personContactAge", "hivTestResultAfter")) == Counter([(14, result)])
     assert line_list.keep_line_list(obs, records, ReportDates.through(day("2024-06-03")), Target(target)).isEmpty()
@@ -164,24 +225,25 @@ def test_the_list_moves_on_with_the_clock_while_running_and_after_a_restart(spar
     ["contact_line_list", "distinct_observations", "positive_contact_alerts", "tracing_episodes", "patients_held"],
 )
 def test_a_small_batch_reads_a_small_share_of_what_is_stored(spark, sample, tmp_path, monkeypatch, configure, job):
-    folder = sample("sf0.1")
+    corpus = shutil.ignore_patterns("documents*", "pages*", "conversations*", "lineitem*")
+    folder = str(shutil.copytree(sample("sf0.1"), tmp_path / "records", ignore=corpus, copy_function=shutil.copyfile))
     us, patient, contact = run_sql(ONE_LISTED_CONTACT, folder).to_pylist()[0].values()
-    deliveries, lookups, lookup = Deliveries(spark, job, folder, tmp_path), [], VersionedTable.lookup
+    deliveries, lookups, lookup = Deliveries(spark, job, folder, tmp_path, buckets=64), [], BucketedTable.lookup
     deliveries.deliver(pq.read_table(Path(folder, "obs.parquet")))
     stored = sum(pq.read_metadata(file).num_rows for file in (tmp_path / "target").glob("*/data/**/*.parquet"))
 
-    def recorded_lookup(table, keys, version=None):
-        with monkeypatch.context() as patch:
-            patch.setattr(KeySet, "pick", lambda _, rows: rows.where(keys._filter))
-            lookups.append(lookup(table, keys, version))
-        return lookup(table, keys, version)
+    def recorded_lookup(table, keys):
+        lookups.append(lookup(table, spark.createDataFrame(keys.select(table.index).toArrow())))
+        return lookup(table, keys)
 
-    monkeypatch.setattr(VersionedTable, "lookup", recorded_lookup)
-    deliveries.forbid_clinical_tables()
+    monkeypatch.setattr(BucketedTable, "lookup", recorded_lookup)
+    for name in clinical_files():
+        Path(folder, name).write_text("made-up bytes, which fail any job that reads this table again")
     news = Clinic(us).obs(contact, codes.HIV_TESTS[0], "2025-02-28", codes.POSITIVE, obs_id=-1)
     deliveries.deliver(as_arrow("obs", news.allocate("2025-02-28", "new", patient, obs_id=-2).rows["obs"]))
     configure({"spark.sql.adaptive.enabled": "false"})
-    assert 0 < sum(map(rows_scanned, lookups)) < 0.1 * stored
+    assert sum(map(rows_scanned, lookups)) < 0.1 * stored
+    assert bool(lookups) == (job != "distinct_observations")
 
 
 def test_a_late_visit_unites_two_episodes_at_exactly_the_gap(spark, tmp_path):
