@@ -1,14 +1,20 @@
-"""Submitting independent Spark jobs side by side."""
+"""Submitting independent Spark jobs side by side, and giving up on those that take too long."""
 
+import uuid
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextvars import copy_context
+from threading import Event, Thread
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+class DeadlineMissed(TimeoutError):
+    """Some work had not ended by its deadline, and was given up."""
+
+
 def side_by_side(spark: SparkSession, work: Callable[..., Any], *arguments: Iterable, at_once: int = 8) -> list:
     """Like `map`, from several threads. Each keeps the caller's job group, scheduler pool and scratch scope."""
     with ThreadPoolExecutor(at_once) as pool:
@@ -17,3 +23,29 @@ def side_by_side(spark: SparkSession, work: Callable[..., Any], *arguments: Iter
             for call in zip(*arguments, strict=True)
         ]
         return [job.result() for job in running]
+
+
+def within(spark: SparkSession, seconds: float | None, work: Callable[[Event], Any]) -> Any:
+    """The result of `work`, or `DeadlineMissed` once `seconds` have passed.
+
+    At the deadline its Spark jobs are cancelled, present and future, their tasks are interrupted, and the event that it
+    was given is set. No other job is touched. A call that blocks outside Spark cannot be stopped, so it is left behind
+    in a thread that does not keep the process alive.
+    """
+    given_up, outcome, group = Event(), Future(), f"deadline-{uuid.uuid4().hex}"
+    if seconds is None:
+        return work(given_up)
+
+    def run() -> None:
+        try:
+            spark.sparkContext.setJobGroup(group, f"work with a deadline of {seconds:g} s", interruptOnCancel=True)
+            outcome.set_result(work(given_up))
+        except BaseException as error:
+            outcome.set_exception(error)
+
+    Thread(target=copy_context().run, args=[inheritable_thread_target(spark)(run)], daemon=True).start()
+    if wait([outcome], seconds).done:
+        return outcome.result()
+    given_up.set()
+    spark.sparkContext._jsc.sc().cancelJobGroupAndFutureJobs(group)
+    raise DeadlineMissed(f"not finished within {seconds:g} seconds")

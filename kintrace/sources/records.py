@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Collection
 from functools import cache
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +14,7 @@ from kintrace.functions.observations import asks
 from kintrace.functions.text import loose_key
 from kintrace.operators.shape import SchemaMismatch
 from kintrace.schemas import SOURCE_TABLES
-from kintrace.storage.files import SharedPath
-
-# The name that Spark gives a file, around the id of the write that made it.
-_SPARK_PART_FILE = re.compile(r".*/part-\d+-([0-9a-f-]{36})[^/]*$")
+from kintrace.sources.footers import missing_columns
 
 
 class Records:
@@ -90,16 +85,10 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_declared(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
-    """A Parquet table with the declared columns. A file that lacks one, which would read as nulls, is refused.
-
-    The files of one Spark write have the same columns, so one footer is read per write and not per file.
-    """
+    """A Parquet table with the declared columns. A file that lacks one, which would read as nulls, is refused."""
     rows = spark.read.schema(schema).parquet(table_path(folder, name))
-    for file in {_SPARK_PART_FILE.sub(r"\1", file): unquote(file) for file in rows.inputFiles()}.values():
-        present = {column.lower() for column in SharedPath(spark, file).parquet_columns()}
-        present |= set(re.findall(r"/(\w+)=", file.lower()))
-        if missing := [column for column in schema.names if column.lower() not in present]:
-            raise SchemaMismatch(f"{name}: {'; '.join(f'{column} is missing' for column in missing)}")
+    if missing := missing_columns(spark, table_path(folder, name), rows.inputFiles(), schema.names):
+        raise SchemaMismatch(f"{name}: {'; '.join(f'{column} is missing' for column in missing)}")
     return rows if rows.columns == schema.names else rows.to(schema)
 
 

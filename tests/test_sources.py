@@ -1,22 +1,29 @@
 """Text dumps, drifted extracts and the tolerant ingest."""
 
+import time
 from collections import Counter
 from collections.abc import Sequence
+from concurrent.futures import Future
 from itertools import product
 from pathlib import Path
+from threading import Event
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
 from kintrace import schemas
+from kintrace.concurrency import DeadlineMissed, within
 from kintrace.operators.shape import SchemaMismatch, conform
+from kintrace.sources import footers
 from kintrace.sources.delimited import WHOLE_LINE, load_delimited, parse_delimited, write_delimited
 from kintrace.sources.extracts import read_extracts, read_org_units
 from kintrace.sources.ingest import folder_source, ingest
 from kintrace.sources.records import read_records
 from kintrace.storage.database import Database
+from kintrace.storage.files import SharedPath
 from tests.clinic import Clinic, as_arrow, day
 from tests.comparison import rows_of, table
 from tests.messy import messy_clinics
@@ -83,7 +90,7 @@ def test_a_facility_is_staged_with_all_its_tables_or_none(spark, tmp_path, messy
     staged = ingest(spark, sources, str(tmp_path / "staging"), TABLES)
 
     assert set(staged.failures) == {"damaged", "column missing", "gone"}
-    assert "voided is missing" in staged.failures["column missing"]
+    assert "voided is missing" in staged.failures["column missing"].error
     originals = read_records(spark, messy_folder).of_facilities([clinic.us for clinic in good])
     for name in TABLES:
         assert rows_of(staged.records.table(name)) == rows_of(originals.table(name))
@@ -105,7 +112,8 @@ def test_one_file_without_a_column_fails_its_facility_but_a_column_of_nulls_does
     sources = {us: folder_source(spark, str(path)) for us, path in folders.items()}
     staged = ingest(spark, sources, str(tmp_path / "staging"), TABLES)
 
-    assert staged.failures == {column: f"{name}: {column} is missing" for name, column in zip(TABLES, names)}
+    errors = {column: f"{name}: {column} is missing" for name, column in zip(TABLES, names)}
+    assert staged.failures == {us: ("unreadable_source", error) for us, error in errors.items()}
     assert {row.us for name in TABLES for row in staged.records.table(name).collect()} == {"nulls"}
     with pytest.raises(SchemaMismatch, match="birthdate is missing"):
         read_records(spark, str(folders["birthdate"])).table("person")
@@ -137,7 +145,8 @@ def test_error_texts_quote_neither_values_nor_passwords(spark, tmp_path):
         return Database(spark, "jdbc:derby:memory:absent;password=hunter2").read(name, schemas.at_source(name))
 
     staged = ingest(spark, {"value": unreadable_value, "database": locked_database}, str(tmp_path), ["person"])
-    assert "CAST_INVALID_INPUT" in staged.failures["value"] and "SQLException" in staged.failures["database"]
+    assert "CAST_INVALID_INPUT" in staged.failures["value"].error
+    assert "SQLException" in staged.failures["database"].error
     assert not any(secret in str(staged.failures) for secret in ("Confidential", "hunter2"))
 
 
@@ -146,3 +155,59 @@ def test_ingest_survives_the_loss_of_all_sources_and_never_reuses_a_folder(spark
     assert ingest(spark, sources, staging, TABLES).records.obs.isEmpty()
     with pytest.raises(FileExistsError):
         ingest(spark, sources, staging, TABLES)
+
+
+def test_hanging_sources_are_given_up_and_each_deadline_starts_with_its_own_turn(spark, tmp_path):
+    healthy, test_over = folder_source(spark, str(deliver(Clinic("a").couple(), tmp_path / "source"))), Event()
+    asleep = spark.range(1).where("reflect('java.lang.Thread', 'sleep', id + 600000) = 'never'").toDF("obs_id")
+
+    def never_ending(name):
+        return healthy(name).unionByName(asleep, allowMissingColumns=True) if name == "obs" else healthy(name)
+
+    sources = {"closed": lambda name: test_over.wait(), "endless": never_ending, "waiting": healthy}
+    deadlines = {"closed": 1, "endless": 15, "waiting": 15}
+    staged = ingest(spark, sources, str(tmp_path / "staging"), TABLES, concurrency=1, deadlines=deadlines)
+    test_over.set()
+
+    assert staged.failures == {
+        "closed": ("timed_out", "person: not finished within 1 seconds"),
+        "endless": ("timed_out", "obs: not finished within 15 seconds"),
+    }
+    assert [{row.us for row in staged.records.table(name).collect()} for name in TABLES] == [{"waiting"}] * 2
+    assert {path.stem for path in (tmp_path / "staging").iterdir()} == {*TABLES, "ingest_log"}
+
+
+def test_a_missed_deadline_frees_every_core_and_refuses_later_jobs(spark):
+    cores, errors = spark.sparkContext.defaultParallelism, Future()
+    asleep = spark.range(cores, numPartitions=cores).selectExpr("reflect('java.lang.Thread', 'sleep', id + 600000)")
+
+    def stubborn(given_up):
+        with pytest.raises(Py4JJavaError) as first:
+            asleep.collect()
+        with pytest.raises(Py4JJavaError) as second:
+            asleep.collect()
+        errors.set_result([str(first.value), str(second.value)])
+
+    started = time.monotonic()
+    with pytest.raises(DeadlineMissed):
+        within(spark, 2, stubborn)
+    assert all("cancelled" in error for error in errors.result(60))
+    assert within(spark, 60, lambda _: spark.range(100).count()) == 100
+    assert time.monotonic() - started < 60
+
+
+@pytest.mark.parametrize("bad_file", [3, 200])
+def test_many_delivered_files_are_checked_by_a_job_and_large_ones_by_footer(spark, tmp_path, monkeypatch, bad_file):
+    folder, people = tmp_path / "person.parquet", as_arrow("person", [{"person_id": n * n} for n in range(2000)])
+    folder.mkdir()
+    parts, opened, columns_of = [*(people[n : n + 1] for n in range(200)), people], [], SharedPath.parquet_columns
+    for number, part in enumerate(parts):
+        pq.write_table(part, folder / f"{number}.parquet")
+    monkeypatch.setattr(footers, "SMALL_FILE_BYTES", 5000)
+    monkeypatch.setattr(SharedPath, "parquet_columns", lambda path: opened.append(path.name) or columns_of(path))
+
+    assert read_records(spark, str(tmp_path)).person.count() == 2200
+    assert opened == ["200.parquet"]
+    pq.write_table(parts[bad_file].drop(["gender"]), folder / f"{bad_file}.parquet")
+    with pytest.raises(SchemaMismatch, match="^person: gender is missing$"):
+        read_records(spark, str(tmp_path)).table("person")
