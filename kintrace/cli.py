@@ -17,7 +17,8 @@ from kintrace.dates import PROGRAMME_START, ReportDates
 from kintrace.jobs import facility_loads, latest_answers
 from kintrace.jobs.deidentify import export_deidentified
 from kintrace.jobs.line_list_merge import merge_line_list
-from kintrace.jobs.report_run import ReportRun, publish_report
+from kintrace.jobs.publication import ReportRun
+from kintrace.jobs.report_run import publish_report
 from kintrace.jobs.sync import NoSourceReadable, run_day
 from kintrace.plans.line_list import contact_line_list
 from kintrace.quality.observations import validate_obs
@@ -27,25 +28,24 @@ from kintrace.sources.databases import database_source
 from kintrace.sources.delimited import load_delimited, write_delimited
 from kintrace.sources.extracts import read_org_units
 from kintrace.sources.ingest import Source, folder_source
+from kintrace.sources.intake import take_deliveries
 from kintrace.sources.records import Records, read_records, table_path
 from kintrace.storage.database import Database
-from kintrace.storage.versioned import VersionedTable
-from kintrace.streaming import caseloads, episodes, line_list, tracing
-from kintrace.streaming.runner import Target, read_change_stream, read_obs_stream
+from kintrace.storage.history import Overtaken
+from kintrace.storage.targets import expire, old_copies, open_table
+from kintrace.streaming import caseloads, episodes, followup, line_list, tracing
+from kintrace.streaming.runner import Target, read_change_stream, read_obs_stream, read_record_streams
 
 # JDBC options and the environment variables they come from, which keeps passwords out of process lists.
 CREDENTIALS = {"user": "KINTRACE_DB_USER", "password": "KINTRACE_DB_PASSWORD"}
 TOKEN_SECRET = "KINTRACE_TOKEN_SECRET"
 
-# The last day of a stream that is given none and has no ages to follow. Such a stream can be resumed on any day.
-_OPEN_END = date(9999, 1, 1)
-
 STREAMS = {
     "line-list": line_list.keep_line_list,
-    "followup-snapshot": tracing.keep_followup_snapshot,
+    "followup-snapshot": followup.keep_followup_snapshot,
     "daily-test-counts": tracing.keep_daily_test_counts,
     "distinct-answers": tracing.keep_distinct_answers,
-    "positive-alerts": tracing.keep_positive_contact_alerts,
+    "positive-alerts": followup.keep_positive_contact_alerts,
     "acceptances": tracing.keep_acceptance_outcomes,
     "episodes": episodes.keep_tracing_episodes,
     "caseloads": caseloads.keep_worker_caseloads,
@@ -55,12 +55,9 @@ STREAMS = {
 def sync(spark: SparkSession, args: Namespace) -> None:
     """Read every facility's own database or folder, then run and deliver the report. Fails if none can be read."""
     sources = {name: _source(spark, args, args.source.format(facility=name)) for name in args.facilities}
-    org_units, choices = read_org_units(spark, args.org_units), {"staging": args.staging, "loose_text": args.loose_text}
-    try:
-        run = run_day(sources, org_units, args.target, partial(_last_day, args), partial(_dates, args), **choices)
-    except NoSourceReadable as error:
-        raise SystemExit(str(error)) from error
-    _load(spark, args, run)
+    choices = {"staging": args.staging, "loose_text": args.loose_text, "deadlines": args.deadline}
+    org_units, clock = read_org_units(spark, args.org_units), partial(_last_day, args)
+    _load(spark, args, run_day(sources, org_units, args.target, clock, partial(_dates, args), **choices))
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -69,9 +66,9 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 
 def deidentify(spark: SparkSession, args: Namespace) -> None:
-    """Replace the copy of the published report that has tokens instead of people, made with KINTRACE_TOKEN_SECRET."""
-    published, secret = VersionedTable.open(spark, f"{args.target}/report").read(), os.environ.get(TOKEN_SECRET, "")
-    export_deidentified(published, f"{args.target}/deidentified", secret, args.smallest_group)
+    """Copy the published report with tokens made from KINTRACE_TOKEN_SECRET, and print the folder to hand over."""
+    published, secret = open_table(spark, f"{args.target}/report").read(), os.environ.get(TOKEN_SECRET, "")
+    print(export_deidentified(published, f"{args.target}/deidentified", secret, args.smallest_group).folder)
 
 
 def reload(spark: SparkSession, args: Namespace) -> None:
@@ -113,17 +110,26 @@ def load_text(spark: SparkSession, args: Namespace) -> None:
     load_delimited(spark, args.dump, args.table, args.output)
 
 
+def intake(spark: SparkSession, args: Namespace) -> None:
+    """Check newly delivered files, and add the sound ones to a compact table."""
+    take_deliveries(spark, args.deliveries, args.target, args.table)
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
-    """Keep a stored table current from arriving observation files."""
+    """Keep a stored table current from arriving files. The line list follows every clinical table of the records."""
     obs = read_obs_stream(spark, args.arrivals or table_path(args.records, "obs"), args.files_per_batch)
-    job, records, target = STREAMS[args.name], _records(spark, args), Target(args.target, args.every)
+    job, clock, target = STREAMS[args.name], partial(_dates, args), Target(args.target, args.every)
     if job is line_list.keep_line_list:
-        changes = read_change_stream(spark, args.changes, args.files_per_batch) if args.changes else None
-        job(obs, records, partial(_dates, args), target, changes)
+        records = _matching_text(read_record_streams(spark, args.records).replacing(obs=obs), args)
+        changes = None
+        if args.changes:
+            changed = records.replacing(obs=read_change_stream(spark, args.changes, args.files_per_batch))
+            changes = _matching_text(changed, args).obs
+        job(records.obs, records, clock, target, changes)
     elif args.changes:
         raise SystemExit("only the line-list stream takes --changes")
     else:
-        _call(job, obs=obs, records=records, dates=_dates(args, args.through or _OPEN_END), target=target)
+        _call(job, obs=obs, records=_records(spark, args), dates=clock, target=target)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -136,14 +142,15 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def unused(spark: SparkSession, args: Namespace) -> None:
-    """List a stored table's superseded and unfinished folders, which may be removed while no job writes to it."""
-    for folder in VersionedTable.open(spark, args.table).unused_folders():
-        print(folder)
+    """List the folders of old copies that no reader or writer can need again, for a retention policy to remove."""
+    for copy in (expire if args.unfinished else old_copies)(spark, args.target):
+        if not copy.pending:
+            print(copy.folder)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write a stored table's current rows to a new folder, for tools that read plain files."""
-    _write(args, VersionedTable.open(spark, args.table).read())
+    _write(args, open_table(spark, args.table).read())
 
 
 def _call(function: Callable[..., DataFrame], **available: object) -> DataFrame:
@@ -163,7 +170,10 @@ def _dates(args: Namespace, last_day: date | None = None) -> ReportDates:
 
 
 def _records(spark: SparkSession, args: Namespace) -> Records:
-    records = read_records(spark, args.records)
+    return _matching_text(read_records(spark, args.records), args)
+
+
+def _matching_text(records: Records, args: Namespace) -> Records:
     return records.with_loose_text_keys() if args.loose_text else records
 
 
@@ -232,6 +242,7 @@ def build_parser() -> ArgumentParser:
     syncing.add_argument("--source", required=True, help="JDBC URL or folder, with {facility} for the name")
     syncing.add_argument("--org-units", required=True, help="CSV or Parquet list of facilities and districts")
     syncing.add_argument("--staging", help="new folder in which to keep the gathered records")
+    syncing.add_argument("--deadline", type=float, metavar="SECONDS", help="give up on a source after this long")
     command(report, *records, target, database, *dates).add_argument("--facilities", nargs="+", metavar="NAME")
     command(deidentify, target).add_argument("--smallest-group", type=int, default=5)
     command(reload, *records, target, named, *dates)
@@ -243,14 +254,19 @@ def build_parser() -> ArgumentParser:
     loading = command(load_text, output)
     loading.add_argument("table", choices=CLINICAL_TABLES)
     loading.add_argument("dump", help="file or folder of files")
+    taking = command(intake, target)
+    taking.add_argument("table", choices=CLINICAL_TABLES)
+    taking.add_argument("deliveries", help="folder of delivered Parquet files")
     streaming = command(stream, *records, target, *dates)
     streaming.add_argument("name", choices=STREAMS)
     streaming.add_argument("--arrivals", help="folder to watch, if not the records' own obs table")
     streaming.add_argument("--changes", help="folder to watch for edits, voidings and deletions of observations")
     streaming.add_argument("--every", help="keep running, with a batch this often, such as '5 minutes'")
     streaming.add_argument("--files-per-batch", type=int)
-    for reading in (command(export, output, layout), command(unused)):
-        reading.add_argument("table", help="a table's folder, such as TARGET/report")
+    command(export, output, layout).add_argument("table", help="a table's folder, such as TARGET/report")
+    listing = command(unused)
+    listing.add_argument("target", help="a job's target folder, or one table's")
+    listing.add_argument("--unfinished", action="store_true", help="also refuse and list writes that may be under way")
     queries = named_queries(READING_PACKAGES)
     querying = command(query, folder, output, layout, *dates)
     querying.add_argument("name", choices=queries, metavar="NAME")
@@ -264,4 +280,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s %(message)s")
     logging.getLogger("kintrace").setLevel(logging.INFO)
-    args.run(spark or build_session(), args)
+    try:
+        args.run(spark or build_session(), args)
+    except (NoSourceReadable, Overtaken) as error:
+        raise SystemExit(str(error)) from error

@@ -1,20 +1,23 @@
 """The jobs, each run over a folder of records into a scratch target whose content is then returned."""
 
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kintrace import schemas
 from kintrace.dates import STANDARD_DATES, ReportDates
-from kintrace.jobs import facility_loads, latest_answers, report_run
+from kintrace.jobs import facility_loads, latest_answers, publication, report_run
 from kintrace.jobs.deidentify import export_deidentified
 from kintrace.jobs.line_list_merge import line_list_table, merge_line_list
-from kintrace.operators.shape import empty_table
+from kintrace.operators.shape import empty_table, stack
 from kintrace.plans.eligibility import eligible_pairs
 from kintrace.plans.line_list import contact_line_list
 from kintrace.plans.report import run_audit
 from kintrace.sources.records import read_records
 from kintrace.storage.database import Database, in_process_database
+from kintrace.storage.history import Overtaken
 from kintrace.storage.workspace import materialize, scratch_folder
 
 OCTOBER_CLOSE = ReportDates.through(date(2024, 10, 20))
@@ -38,13 +41,13 @@ def index_case_report(spark: SparkSession, folder: str, dates: ReportDates = STA
     """The published report: eligible contacts of all loaded facilities, with district and reporting period."""
     target = scratch_folder(spark, "report")
     report_run.publish_report(read_records(spark, folder), dates, target)
-    return report_run.report_table(spark, target).read()
+    return publication.report_table(spark, target).read()
 
 
 def facility_run_audit(spark: SparkSession, folder: str, dates: ReportDates = STANDARD_DATES) -> DataFrame:
     """Which facilities a run loads, finds empty or has to skip, and why."""
     records = read_records(spark, folder)
-    audit = report_run.audit_table(spark, scratch_folder(spark, "audit"))
+    audit = publication.audit_table(spark, scratch_folder(spark, "audit"))
     audit.replace(run_audit(records, eligible_pairs(records, dates).select(schemas.CONTACT_KEY).distinct()))
     return audit.read()
 
@@ -54,7 +57,7 @@ def deidentified_report_export(spark: SparkSession, folder: str, secret: str = "
 
     The default secret is for trial runs only.
     """
-    return export_deidentified(index_case_report(spark, folder), scratch_folder(spark, "export"), secret)
+    return export_deidentified(index_case_report(spark, folder), scratch_folder(spark, "export"), secret).rows
 
 
 def report_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +66,26 @@ def report_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     report_run.publish_report(records, YEAR_END, target)
     report_run.publish_report(records, STANDARD_DATES, target, records.facility_names()[1:])
     report_run.publish_report(records, BEFORE_THE_PROGRAMME, target)
-    return report_run.report_table(spark, target).read().select("id", *SUMMARY)
+    return publication.report_table(spark, target).read().select("id", *SUMMARY)
+
+
+def report_overlapping_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """What a target shows after a finished run, a stopped one, one that overtakes another, and that other's refusal."""
+    records, target = read_records(spark, folder), scratch_folder(spark, "report")
+    first, stopping, slow, overtaking = map(ReportDates.through, (*MONTH_ENDS, date(2025, 3, 31)))
+
+    report_run.publish_report(records, first, target)
+    stages = [publication.read_published(spark, target)]
+    publication.Publication(spark, target).write_report(report_run.compute_report(records, stopping))
+    stages.append(publication.read_published(spark, target))
+    overtaken = publication.Publication(spark, target)
+    overtaken.write(report_run.compute_report(records, slow))
+    report_run.publish_report(records, overtaking, target)
+    stages.append(publication.read_published(spark, target))
+    with suppress(Overtaken):
+        overtaken.commit()
+    stages.append(publication.read_published(spark, target))
+    return stack(shown.reconciled().select(F.lit(stage).alias("stage"), "*") for stage, shown in enumerate(stages, 1))
 
 
 def report_database_load(spark: SparkSession, folder: str, database: Database | None = None) -> DataFrame:
@@ -72,9 +94,9 @@ def report_database_load(spark: SparkSession, folder: str, database: Database |
     database = database or in_process_database(spark)
     for dates in (YEAR_END, STANDARD_DATES):
         report_run.compute_report(records, dates).load(database)
-    if not database.has_table(report_run.DATABASE_TABLE):
+    if not database.has_table(publication.DATABASE_TABLE):
         return empty_table(spark, schemas.REPORT)
-    return materialize(database.read(report_run.DATABASE_TABLE, schemas.REPORT, split_by="id"))
+    return materialize(database.read(publication.DATABASE_TABLE, schemas.REPORT, split_by="id"))
 
 
 def report_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,53 +1,30 @@
 """The daily job: from the facilities' own sources to the published report, with a lasting log of every run."""
 
 from collections.abc import Callable, Mapping
-from datetime import UTC, date, datetime
+from dataclasses import replace
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, TimestampType
+from pyspark.sql import DataFrame
 
 from kintrace import schemas
 from kintrace.dates import ReportDates
-from kintrace.functions.text import label_of
-from kintrace.jobs.report_run import ReportRun, compute_report, report_table
-from kintrace.sources.ingest import Ingested, Source, ingest
+from kintrace.jobs.publication import Publication, ReportRun
+from kintrace.jobs.report_run import compute_report
+from kintrace.sources.ingest import Deadlines, Ingested, Source, ingest
 from kintrace.sources.records import table_path
-from kintrace.storage.versioned import VersionedTable
 from kintrace.storage.workspace import scratch_folder
 
-RUN_LOG = schemas.columns(
-    run_date=schemas.DAY,
-    us=schemas.TEXT,
-    status=schemas.TEXT,
-    reason=schemas.TEXT,
-    error_text=schemas.TEXT,
-    rows_found=LongType(),
-    rows_visible=LongType(),
-    run_ok=BooleanType(),
-    logged_at=TimestampType(),
-)
-
-# What the log says of a facility that was read but could not be published.
-_EXPLANATIONS = {
-    "no_default_location": "its settings name no known location as its own",
-    "no_district": "the org-unit list does not name it",
-    "ambiguous_district": "the org-unit list names it more than once",
-}
-
 
 class NoSourceReadable(RuntimeError):
     """A run could read none of its sources. It was logged, and the previous report stays in place."""
 
 
-def run_log_table(spark: SparkSession, target: str) -> VersionedTable:
-    """Each facility's outcome in every run against a target folder. It holds no patient values and no passwords."""
-    return VersionedTable(spark, f"{target}/run_log", RUN_LOG)
-
-
-def stage_sources(sources: Mapping[str, Source], org_units: DataFrame, staging: str) -> Ingested:
+def stage_sources(
+    sources: Mapping[str, Source], org_units: DataFrame, staging: str, deadlines: Deadlines = None
+) -> Ingested:
     """Stage every source that can be read, dictionaries included, so that any query can run over `staging`."""
-    ingested = ingest(org_units.sparkSession, sources, staging, tables=(*schemas.CLINICAL_TABLES, "facility"))
+    tables = (*schemas.CLINICAL_TABLES, "facility")
+    ingested = ingest(org_units.sparkSession, sources, staging, tables, deadlines=deadlines)
     org_units.write.parquet(table_path(staging, "org_units"))
     return ingested
 
@@ -60,28 +37,21 @@ def run_day(
     dates_on: Callable[[date], ReportDates] = ReportDates.through,
     staging: str | None = None,
     loose_text: bool = False,
+    deadlines: Deadlines = None,
 ) -> ReportRun:
-    """Read every source afresh, publish the report for the clock's day, and add the outcomes to the run log.
+    """Read every source afresh, and publish the report for the clock's day together with its audit and log entry.
 
-    The clock is read once. A facility that fails is skipped; if no source can be read, `NoSourceReadable` is raised.
+    The clock is read once. A facility that fails or misses its deadline is skipped; if no source can be read,
+    `NoSourceReadable` is raised. If another run has published meanwhile, `Overtaken` is, and nothing changes.
     Without a `staging` folder, the gathered records last only as long as the application.
     """
     spark, run_date = org_units.sparkSession, clock()
-    staged = stage_sources(sources, org_units, staging or scratch_folder(spark, "staging"))
+    publication = Publication(spark, target)
+    staged = stage_sources(sources, org_units, staging or scratch_folder(spark, "staging"), deadlines)
     records = staged.records.with_loose_text_keys() if loose_text else staged.records
-    run = compute_report(records, dates_on(run_date), unreadable=staged.failures)
-    run.publish(target)
-
-    run_ok = len(staged.failures) < len(sources)
-    visible = report_table(spark, target).read().groupBy("us").agg(F.count("*").alias("rows_visible"))
-    outcomes = run.audit.join(staged.outcomes.drop("status"), "us").join(visible, "us", "left").fillna(0)
-    described = {
-        "error_text": F.coalesce("error", label_of("reason", _EXPLANATIONS)),
-        "run_date": F.lit(run_date),
-        "run_ok": F.lit(run_ok),
-        "logged_at": F.lit(datetime.now(UTC)),
-    }
-    run_log_table(spark, target).append(outcomes.withColumns(described))
-    if not run_ok:
+    run = compute_report(records, dates_on(run_date), staged.failures)
+    run = replace(run, run_date=run_date, ok=len(staged.failures) < len(sources))
+    publication.publish(run)
+    if not run.ok:
         raise NoSourceReadable(f"none of the {len(sources)} sources could be read on {run_date}")
     return run

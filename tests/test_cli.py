@@ -6,11 +6,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from kintrace import read_records, schemas
+from kintrace import codes, read_records, schemas
 from kintrace.cli import main
 from kintrace.definitions import sql_definition
-from kintrace.jobs.report_run import audit_table, report_table
+from kintrace.jobs.publication import audit_table, report_table
 from kintrace.sources.databases import DICTIONARY_TABLES
+from kintrace.storage import files
 from kintrace.storage.database import Database, in_process_database
 from tests.clinic import Clinic, write_records
 from tests.comparison import assert_matches_sql, rows_of
@@ -52,7 +53,7 @@ def test_sync_reads_facility_databases_and_skips_one_that_is_down(spark, run, tm
         *("sync", "--source", url, "--facilities", "one", "down", "two"),
         *("--org-units", f"{source}/org_units.parquet", "--through", "2025-02-28"),
         *("--target", target, "--database", destination.url),
-        *("--jdbc-option", "driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver", "--connections", 2),
+        *("--jdbc-option", "driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver", "--connections", 2, "--deadline", 900),
     )
 
     delivered = destination.read("index_case", schemas.REPORT)
@@ -70,6 +71,7 @@ def test_sync_reads_facility_databases_and_skips_one_that_is_down(spark, run, tm
         ("resume --facilities-per-step 1", "facility_report", {"a", "b"}),
         ("merge --loose-text", "change_log", {"a", "b"}),
         ("answers", "latest_answers", {"a", "b"}),
+        ("stream line-list --loose-text", "line_list", {"a", "b"}),
         ("stream caseloads", "caseloads", {"a", "b"}),
     ],
 )
@@ -115,12 +117,26 @@ def test_the_report_is_deidentified_and_superseded_copies_are_listed(spark, run,
     monkeypatch.setenv("KINTRACE_TOKEN_SECRET", "made up for this test")
     run("report", "--records", folder, "--target", tmp_path)
     for smallest_group in (5, 2):
+        # Each command is a process of its own.
+        monkeypatch.setattr(files, "_own_folders", set())
         run("deidentify", "--target", tmp_path, "--smallest-group", smallest_group)
-    run("unused", tmp_path / "deidentified")
-    (superseded,) = capsys.readouterr().out.splitlines()
-    assert rows_of(spark.read.parquet(superseded).select("masked")) == Counter([(True,)] * 2)
-
-
-def test_a_stream_without_a_last_day_is_not_tied_to_today(run, folder, tmp_path):
-    run("stream", "followup-snapshot", "--records", folder, "--target", tmp_path)
-    assert "monitoring=9999" in (tmp_path / "dates.txt").read_text()
+    run("unused", tmp_path)
+    first, second, superseded = capsys.readouterr().out.splitlines()
+    assert superseded == first
+    for export, masked in ((first, True), (second, False)):
+        assert rows_of(spark.read.parquet(export).select("masked")) == Counter([(masked,)] * 2)
+
+
+def test_a_stream_without_a_last_day_follows_the_clock(spark, run, tmp_path):
+    clinic = Clinic("a").obs(1, codes.CARD_NUMBER, "2024-06-01", value_text="past")
+    folder = write_records(tmp_path, [clinic.obs(1, codes.CARD_NUMBER, "2999-01-01", value_text="future")])
+    for last_day in (["--through", "2024-05-01"], []):
+        run("stream", "followup-snapshot", "--records", folder, "--target", tmp_path / "live", *last_day)
+    run("export", tmp_path / "live/followup_snapshot", "--output", tmp_path / "plain")
+    assert spark.read.parquet(str(tmp_path / "plain")).first().nidContact == "past"
+
+
+def test_delivered_files_are_taken_in(spark, run, folder, tmp_path):
+    run("intake", "person", folder, "--target", tmp_path)
+    run("export", tmp_path / "person", "--output", tmp_path / "plain")
+    assert rows_of(spark.read.parquet(str(tmp_path / "plain"))) == rows_of(read_records(spark, folder).person)

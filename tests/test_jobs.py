@@ -8,12 +8,14 @@ from datetime import UTC, date, datetime
 import pytest
 
 from kintrace import ReportDates, read_records, schemas
-from kintrace.jobs import facility_loads, latest_answers, report_run, sync
+from kintrace.jobs import facility_loads, latest_answers, publication, report_run, sync
 from kintrace.jobs.deidentify import deidentified, export_deidentified
 from kintrace.jobs.line_list_merge import line_list_table, merge_line_list
 from kintrace.operators.shape import conform
-from kintrace.sources.ingest import folder_source
+from kintrace.sources.ingest import Failure, folder_source
 from kintrace.storage.database import in_process_database
+from kintrace.storage.history import Overtaken
+from kintrace.storage.targets import expire
 from tests.clinic import Clinic, at, day, write_records
 from tests.comparison import rows_of, table
 
@@ -37,10 +39,10 @@ def records(spark, tmp_path_factory):
 def test_a_run_publishes_what_it_can_and_an_empty_run_keeps_that(spark, records, tmp_path, caplog):
     caplog.set_level(logging.INFO, "kintrace")
     target, database, loaded_at = str(tmp_path), in_process_database(spark), datetime(2024, 7, 1, 6, tzinfo=UTC)
-    run = report_run.compute_report(records, DATES, unreadable=["offline"], loaded_at=loaded_at)
-    run.publish(target)
+    run = report_run.compute_report(records, DATES, {"offline": Failure("unreadable_source", "down")}, loaded_at)
+    publication.Publication(spark, target).publish(run)
     run.load(database)
-    assert rows_of(report_run.audit_table(spark, target).read()) == Counter(
+    assert rows_of(publication.audit_table(spark, target).read()) == Counter(
         [
             ("a", "loaded", None, 1, 1),
             ("Z", "loaded", None, 1, 1),
@@ -55,11 +57,31 @@ def test_a_run_publishes_what_it_can_and_an_empty_run_keeps_that(spark, records,
     assert "Confidential" not in caplog.text
 
     report_run.publish_report(records, TOO_EARLY, target).load(database)
-    published = report_run.report_table(spark, target).read()
+    published = publication.report_table(spark, target).read()
     assert published.schema == schemas.REPORT
     assert rows_of(published.select("id", "us", "distrito")) == Counter([(1, "Z", None), (2, "a", "north")])
     assert published.toArrow()["sync_date"].to_pylist() == [loaded_at] * 2
-    assert rows_of(database.read(report_run.DATABASE_TABLE, schemas.REPORT)) == rows_of(published)
+    assert rows_of(database.read(publication.DATABASE_TABLE, schemas.REPORT)) == rows_of(published)
+
+
+def test_neither_a_stopped_nor_an_overtaken_run_ever_shows(spark, records, tmp_path):
+    target = str(tmp_path)
+    slow_run = report_run.compute_report(records, DATES)
+    slow, stopped = publication.Publication(spark, target), publication.Publication(spark, target)
+    slow.write(slow_run)
+    stopped.write_report(slow_run)
+    with pytest.raises(ValueError, match="must all be written"):
+        stopped.commit()
+    before = publication.read_published(spark, target)
+
+    report_run.publish_report(records, ReportDates.through(date(2024, 7, 1)), target, ["a"])
+    with pytest.raises(Overtaken):
+        slow.commit()
+    assert expire(spark, target) == []
+    assert before.run_date is None and all(shown.isEmpty() for shown in before[:3])
+    after, day_run = publication.read_published(spark, target), date(2024, 7, 1)
+    assert rows_of(after.reconciled()) == Counter([("a", day_run, day_run, "loaded", 1, 1, day_run)])
+    assert len(list(tmp_path.glob("*/data/*"))) == 3
 
 
 def test_attempts_go_on_from_the_record_and_other_dates_start_afresh(spark, records, tmp_path):
@@ -92,7 +114,7 @@ def test_daily_runs_follow_the_clock_and_leave_a_log_even_when_every_source_is_d
     sync.run_day({"a": source("a"), "twice": source("twice"), "Z": down}, records.org_units, target, clock)
     with pytest.raises(sync.NoSourceReadable):
         sync.run_day({"a": down}, records.org_units, target, clock)
-    assert rows_of(sync.run_log_table(spark, target).read().drop("logged_at")) == Counter(
+    assert rows_of(publication.run_log_table(spark, target).read().drop("logged_at")) == Counter(
         [
             (first, "a", "loaded", None, None, 1, 1, True),
             (first, "twice", "failed", "ambiguous_district", "the org-unit list names it more than once", 1, 0, True),
@@ -109,8 +131,11 @@ def test_tokens_are_stable_small_groups_are_masked_and_the_secret_stays_out_of_p
     report = conform(table(spark, rows, columns), schemas.REPORT)
     a1, a2, b1, b2 = (hashlib.sha256(f"{secret}|{us}|{n}".encode()).hexdigest() for us in "ab" for n in (1, 2))
     shown, hidden = (None, None, "family", "unknown", "unknown", None, False), (None,) * 6 + (True,)
-    exported = export_deidentified(report, str(tmp_path), secret, smallest_group=2)
-    assert rows_of(exported) == Counter([(a1, a2, *shown), (a2, a1, *shown), (b1, b2, *hidden)])
+    for smallest_group in (1, 2):
+        exported = export_deidentified(report, str(tmp_path), secret, smallest_group)
+    assert rows_of(exported.rows) == Counter([(a1, a2, *shown), (a2, a1, *shown), (b1, b2, *hidden)])
+    every_file = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    assert rows_of(every_file.parquet(str(tmp_path))) == rows_of(every_file.parquet(exported.folder))
     planned = deidentified(report, secret)
     planned.collect()
     assert secret not in planned._jdf.queryExecution().toString()
