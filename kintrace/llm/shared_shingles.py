@@ -5,7 +5,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kintrace.llm import blocks
@@ -17,6 +18,7 @@ from kintrace.storage.workspace import materialize
 
 _SHINGLES_PER_SHARD = 1 << 20
 _NOBODY = 0
+_COUNTED = np.dtype([("token", np.int64), ("count", np.int64)])
 
 
 def described(texts: DataFrame, width: int) -> DataFrame:
@@ -40,18 +42,63 @@ def ordered_sets(nodes: DataFrame, texts: DataFrame, width: int, threshold: Thre
     """
     wanted = materialize(_screen(nodes, texts, width, threshold).select("node", "doc_key", "n_shingles", "copies"))
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def put_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in blocks.block_slices(batch["counted"])):
+            data, bounds = blocks.flat_bytes(rows["counted"])
+            counted, bounds = data.view(_COUNTED), bounds // _COUNTED.itemsize
+            ordered = [own["token"][np.lexsort((own["token"], own["count"]))] for own in np.split(counted, bounds[1:-1])]
+            yield rows.drop_columns("counted").append_column("tokens", blocks.as_lists(np.concatenate(ordered), bounds))
+
+    bodies = split_by_key(texts, wanted)[0].dropDuplicates(["doc_key"]).join(wanted, "doc_key").select("node", "text")
+    counted = _recurring(bodies, width, _shards_for(wanted, F.col("n_shingles")))
+    shared = counted.groupBy("node").agg(F.listagg("counted").alias("counted")).join(wanted.drop("doc_key"), "node")
+    able = shared.where(threshold.may_link(F.length("counted") / _COUNTED.itemsize, F.col("n_shingles")))
+    return able.mapInArrow(put_in_order, "node long, n_shingles long, copies long, tokens array<long>")
+
+
+def _shards_for(nodes: DataFrame, shingles: Column) -> int:
+    return math.ceil((nodes.agg(F.sum(shingles)).first()[0] or 1) / _SHINGLES_PER_SHARD)
+
+
+def _recurring(bodies: DataFrame, width: int, shards: int) -> DataFrame:
+    """Pieces of each `node`'s shingles that other nodes have too, `counted` over all of them.
+
+    Each block of texts sends a shard its distinct shingles with their counts, and their holders. A shard with too many
+    holders, as a common shingle makes, is split into parts, which each get all the counts but only their own holders.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in blocks.row_blocks(batches):
             sets = ShingleSets.of(rows["text"], width)
-            holders = rows["node"].take(blocks.owners(sets.bounds))
-            yield pa.record_batch({"node": holders, "token": sets.hashes.view(np.int64)})
-
-    bodies = split_by_key(texts, wanted)[0].dropDuplicates(["doc_key"]).join(wanted, "doc_key")
-    held = materialize(bodies.select("node", "text").mapInArrow(shingle, "node long, token long"))
-    recurring = held.groupBy("token").count().where(F.col("count") > 1)
-    in_order = F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens")
-    shared = skew_join(held, recurring, ["token"]).groupBy("node").agg(in_order).join(wanted.drop("doc_key"), "node")
-    return shared.where(threshold.may_link(F.size("tokens").cast("long"), F.col("n_shingles")))
+            order = np.argsort(sets.hashes)
+            hashes, holders = sets.hashes[order], rows["node"].to_numpy()[blocks.owners(sets.bounds)[order]]
+            runs = _run_bounds(hashes)
+            counted = np.rec.fromarrays([hashes[runs[:-1]].view(np.int64), np.diff(runs)], _COUNTED)
+            shard = ((hashes[runs[:-1]] >> 32) * shards >> 32).view(np.int64)
+            bounds = _run_bounds(shard)
+            held = runs[bounds]
+            columns = [shard[bounds[:-1]], _packed(counted, bounds), _packed(holders, held), np.diff(held)]
+            yield pa.record_batch(columns, ["shard", "counted", "holders", "held"])
+
+    def count(part: pa.Table) -> pa.Table:
+        everyones, own = _unpacked(part["counted"], _COUNTED), part.drop_null()
+        tokens, numbers = np.unique(everyones["token"], return_inverse=True)
+        totals = np.rec.fromarrays([tokens, np.bincount(numbers, everyones["count"])], _COUNTED)
+        entries = pc.binary_length(part["counted"]).to_numpy() // _COUNTED.itemsize
+        is_own = np.repeat(part["holders"].is_valid().to_numpy(), entries)
+        numbers, holders = np.repeat(numbers, everyones["count"] * is_own), _unpacked(own["holders"], np.int64)
+        order = np.flatnonzero(totals["count"][numbers] > 1)
+        order = order[np.argsort(holders[order])]
+        bounds = _run_bounds(holders[order])
+        return pa.table({"node": holders[order[bounds[:-1]]], "counted": _packed(totals[numbers[order]], bounds)})
+
+    dealt = materialize(bodies.mapInArrow(deal, "shard long, counted binary, holders binary, held long"))
+    parts = dealt.groupBy("shard").agg(F.ceil(F.sum("held") / (2 * _SHINGLES_PER_SHARD)).alias("parts"))
+    dealt = skew_join(dealt, materialize(parts), ["shard"]).withColumn("own", F.pmod(F.hash("holders"), F.col("parts")))
+    dealt = dealt.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    dealt = dealt.selectExpr("shard", "part", "counted", "if(part = own, holders, NULL) AS holders")
+    grouped = dealt.repartition(shards, "shard", "part").groupBy("shard", "part")
+    return grouped.applyInArrow(count, "node long, counted binary")
 
 
 def _is_screened(hashes: np.ndarray) -> np.ndarray:
@@ -65,21 +112,20 @@ def _screen(nodes: DataFrame, texts: DataFrame, width: int, threshold: Threshold
     Shingles travel in packed arrays to shards of even size. One that recurs within a block of texts sends a single
     witness to its shard, so however common it is, it does not pile up there.
     """
-    total = nodes.agg(F.sum(F.col("screened") * F.col("copies"))).first()[0] or 1
-    shards = math.ceil(total / _SHINGLES_PER_SHARD)
+    shards = _shards_for(nodes, F.col("screened") * F.col("copies"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in blocks.row_blocks(batches):
             yield _dealt(ShingleSets.of(rows["text"], width), rows["holder"].to_numpy(), shards)
 
     def count_shared(shard: pa.Table) -> pa.Table:
-        hashes, holders = (shard[name].combine_chunks().flatten().to_numpy() for name in ("hashes", "holders"))
+        hashes, holders = (_unpacked(shard[name], np.int64) for name in ("hashes", "holders"))
         order = np.argsort(hashes)
         sharing, counts = np.unique(holders[order[_recurs(blocks.run_starts(hashes[order]))]], return_counts=True)
         return pa.table({"holder": sharing, "shared": counts})
 
     holder = F.xxhash64("doc_key").alias("holder")
-    dealt = texts.select(holder, "text").mapInArrow(deal, "shard long, hashes array<long>, holders array<long>")
+    dealt = texts.select(holder, "text").mapInArrow(deal, "shard long, hashes binary, holders binary")
     counted = dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(count_shared, "holder long, shared long")
     shared = counted.groupBy("holder").agg(F.sum("shared").alias("shared"))
     own = F.col("screened") - F.coalesce("shared", F.lit(0))
@@ -99,11 +145,24 @@ def _dealt(sets: ShingleSets, texts: np.ndarray, shards: int) -> pa.RecordBatch:
     hashes, owners = np.concatenate([hashes, witnesses]), np.pad(owners, (0, len(witnesses)), constant_values=len(texts))
 
     order = np.argsort(shard * (len(texts) + 1) + owners)
-    bounds = np.append(np.flatnonzero(blocks.run_starts(shard[order])), len(order))
-    packed = [blocks.as_lists(values, bounds) for values in (hashes[order], np.append(texts, _NOBODY)[owners[order]])]
+    bounds = _run_bounds(shard[order])
+    packed = [_packed(values, bounds) for values in (hashes[order], np.append(texts, _NOBODY)[owners[order]])]
     return pa.record_batch([shard[order[bounds[:-1]]], *packed], ["shard", "hashes", "holders"])
 
 
 def _recurs(opens: np.ndarray) -> np.ndarray:
     """Whether each position lies in a run of two or more."""
     return ~(opens & np.append(opens, True)[1:])
+
+
+def _run_bounds(values: np.ndarray) -> np.ndarray:
+    return np.append(np.flatnonzero(blocks.run_starts(values)), len(values))
+
+
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Each item's values as bytes, which Spark moves without looking at them one by one."""
+    return blocks.as_strings(np.frombuffer(values.tobytes(), np.uint8), bounds * values.itemsize).view(pa.binary())
+
+
+def _unpacked(items: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    return blocks.flat_bytes(items.combine_chunks())[0].view(kind)
