@@ -36,7 +36,7 @@ class JoinRules:
 
     similarity: float = 0.8
     shingle_words: int = 5
-    block_sets: int = 1500
+    block_sets: int = 400
     block_shingles: int = 1 << 20
 
     @property
