@@ -33,7 +33,7 @@ def compare(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def last_changed(versions: Mapping[Any, DataFrame], key: Sequence[str], name: str) -> DataFrame:
-    """The rows of the last of some labelled versions, with the label of the last one in which each was new or differed."""
+    """The rows of the last of some labelled versions, with the label of the last in which each was new or differed."""
     (label, first), *later = versions.items()
     row = F.struct(*first.columns)
     tracked = first.select(*key, row.alias("row"), F.lit(label).alias(name))

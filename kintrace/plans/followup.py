@@ -43,7 +43,7 @@ def bears_on(facts: Mapping[str, Fact]) -> Column:
 
 
 def gather(obs: DataFrame, facts: Mapping[str, Fact], *apart_by: Column) -> DataFrame:
-    """One row per person, and per value of `apart_by`, with an observation that `bears_on` a fact; a column per fact."""
+    """One row per person, and value of `apart_by`, with an observation that `bears_on` a fact; a column per fact."""
     picks = [fact.pick(where=fact.where).alias(name) for name, fact in facts.items()]
     return obs.where(bears_on(facts)).groupBy(*PERSON_KEY, *apart_by).agg(*picks)
 

@@ -2,9 +2,11 @@
 
 The observation log is only scanned and aggregated; its rows never enter a join by person. Details are attached
 by left joins to one row per person, so Spark drops the scans and joins behind columns that nobody selects.
+A large log is first filtered, inside its scan, down to the people who can be on the list.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +16,9 @@ from kintrace.dates import ReportDates
 from kintrace.functions.calendar import newest_first
 from kintrace.functions.text import or_empty
 from kintrace.operators.joins import skew_join
+from kintrace.operators.key_filter import runtime_filtered
 from kintrace.plans import allocations, eligibility, followup, people
-from kintrace.plans.contacts import contact_pairs, links_of
+from kintrace.plans.contacts import contact_pairs, links_of, traced_links
 from kintrace.schemas import CONTACT_KEY, PATIENT_KEY, PERSON_KEY
 from kintrace.sources.records import Records
 
@@ -68,16 +71,27 @@ def closing_columns() -> dict[str, Column]:
     }
 
 
+def _enrolled(records: Records, dates: ReportDates) -> DataFrame:
+    return eligibility.enrolments(records.cohort_member, dates).withColumnRenamed("patient_id", "person_id")
+
+
+def _candidates(records: Records, dates: ReportDates) -> DataFrame:
+    """Everyone who is linked to an enrolled patient. That takes in all contacts, and needs no form or observation."""
+    enrolled = eligibility.enrolments(records.cohort_member, dates)
+    links = skew_join(traced_links(records.relationship), enrolled, PATIENT_KEY, "left_semi")
+    return links.withColumnRenamed("conviventePersonId", "person_id")
+
+
 def _listed_contacts(records: Records, dates: ReportDates) -> DataFrame:
     """One row per eligible contact, with their own details and the link under which they are listed."""
-    rules = eligibility.rules()
+    rules, obs = eligibility.rules(), runtime_filtered(records.obs, partial(_candidates, records, dates), PERSON_KEY)
     listed = (
         links_of(eligibility.enrolled_cases(records, dates), records)
         .groupBy(F.col("conviventePersonId").alias("person_id"), "us")
         .agg(*preferred_links(rules, _INDEX_COLUMNS))
         .join(people.demographics(records.person, dates.as_of), PERSON_KEY)
         .withColumnsRenamed({"age": "personContactAge", "gender": "personContactGender"})
-        .join(followup.gather(records.obs, contact_facts(dates)), PERSON_KEY, "left")
+        .join(followup.gather(obs, contact_facts(dates)), PERSON_KEY, "left")
         .withColumns(contact_columns())
         .withColumn("chosen", chosen_link(rules))
         .where(F.col("chosen").isNotNull())
@@ -89,11 +103,11 @@ def _listed_contacts(records: Records, dates: ReportDates) -> DataFrame:
 
 
 def _index_details(records: Records, dates: ReportDates) -> DataFrame:
-    enrolled = eligibility.enrolments(records.cohort_member, dates)
-    enrolled = enrolled.withColumnRenamed("patient_id", "person_id")
+    enrolled = _enrolled(records, dates)
+    obs = runtime_filtered(records.obs, lambda: enrolled, PERSON_KEY)
     return (
         people.with_locators(people.with_name(enrolled, records), records)
-        .join(followup.gather(records.obs, followup.treatment_facts(dates)), PERSON_KEY, "left")
+        .join(followup.gather(obs, followup.treatment_facts(dates)), PERSON_KEY, "left")
         .join(allocations.current_allocations(records, dates), PERSON_KEY, "left")
         .withColumn("artStartDate", followup.treatment_start())
         .withColumnsRenamed(

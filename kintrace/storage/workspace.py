@@ -2,8 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
 
@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from kintrace.storage.files import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_LEAST_TASK_BYTES = 4 << 20
+
+Keep = Callable[[DataFrame], DataFrame]
 
 _scope: ContextVar[SharedPath | None] = ContextVar("scratch_scope", default=None)
 
@@ -60,3 +63,29 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     folder = scratch_folder(spark, "step")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def size_of(rows: DataFrame) -> int:
+    """The bytes that Spark expects of some rows. For stored ones, that is the size of their files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def in_few_tasks(stored: DataFrame) -> DataFrame:
+    """Stored rows in no more partitions than their size calls for. Spark groups a single one without a shuffle."""
+    return stored.coalesce(1 + size_of(stored) // _LEAST_TASK_BYTES)
+
+
+@contextmanager
+def caching() -> Iterator[Keep]:
+    """A function that computes rows once and keeps them on the executors, with a measured size, until the block ends.
+
+    For small steps over stored tables it is quicker than `materialize`. What a lost executor held is computed again.
+    """
+    with ExitStack() as cached:
+
+        def keep(rows: DataFrame) -> DataFrame:
+            cached.callback(rows.persist().unpersist)
+            rows.write.format("noop").mode("append").save()
+            return in_few_tasks(rows.select("*"))
+
+        yield keep

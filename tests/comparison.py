@@ -36,16 +36,28 @@ def rows_scanned(result: DataFrame) -> int:
 
 
 def shuffled_scans(result: DataFrame) -> int:
-    """How many scans of files lie below a shuffle in the plan of a result. Adaptive execution must be off."""
+    """How many scans of bucketed tables lie below a shuffle in the plan of a result. Adaptive execution must be off."""
 
     def count(node: JavaObject, below_shuffle: bool) -> int:
         name, children = node.nodeName(), node.children()
         below = [count(children.apply(n), below_shuffle or name == "Exchange") for n in range(children.size())]
-        return sum(below) + (below_shuffle and name.startswith("Scan parquet"))
+        return sum(below) + (below_shuffle and name.startswith("Scan parquet spark_catalog"))
 
     return count(result._jdf.queryExecution().executedPlan(), False)
 
 
+def rows_shuffled(result: DataFrame) -> int:
+    """How many rows all shuffles take to compute a result. Adaptive execution must be off."""
+
+    def count(node: JavaObject) -> int:
+        children = node.children()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(count(children.apply(n)) for n in range(children.size()))
+
+    result.collect()
+    return count(result._jdf.queryExecution().executedPlan())
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run a statement over views of the folder's tables."""
     with duckdb.connect() as database:

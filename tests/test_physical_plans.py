@@ -12,9 +12,11 @@ from kintrace.analytics import workers
 from kintrace.dates import STANDARD_DATES
 from kintrace.definitions import sql_definition
 from kintrace.operators.joins import skew_join
+from kintrace.operators.shape import conform
+from kintrace.plans.line_list import contact_line_list
 from kintrace.plans.report import report_rows
 from tests.clinic import Clinic, write_records
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, rows_shuffled
 
 
 @pytest.fixture
@@ -54,6 +56,23 @@ def test_tables_behind_unselected_columns_are_not_read(report, plan_of):
         assert scans(plan, table) == []
 
 
+def test_shuffled_rows_follow_the_contacts_and_not_the_tested_population(spark, sample, configure, as_if_large):
+    threshold = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    configure({"spark.sql.adaptive.enabled": "false", threshold: "0"})
+    records, shuffled = read_records(spark, sample("sf0.001")), []
+    for strangers in (10, 200_000):
+        tested = spark.range(strangers).selectExpr(
+            *["-1 - id AS obs_id", "-1 - id AS person_id", f"'{records.facility_names()[0]}' AS us", "0 AS voided"],
+            f"explode(array({codes.HIV_TESTS[0]}, {codes.TREATMENT_START})) AS concept_id",
+            "'2024-06-01' AS obs_datetime",
+        )
+        obs = records.obs.union(conform(tested, records.obs.schema))
+        listed = contact_line_list(records.replacing(obs=obs), STANDARD_DATES)
+        shuffled.append(rows_shuffled(listed))
+    assert 0 < shuffled[0] <= shuffled[1] < shuffled[0] + 100
+    assert_matches_sql(listed, sql_definition("contact_line_list"), sample("sf0.001"))
+
+
 def test_skew_join_splits_a_hot_key_where_a_plain_join_cannot(spark, configure, as_if_large, plan_of):
     configure(
         {
