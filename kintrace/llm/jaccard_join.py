@@ -81,8 +81,8 @@ def similarity_classes(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataF
         (F.coalesce("links", F.lit(0)) + to_twins).alias("links"),
     )
     nodes = nodes.join(settled, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    nodes = materialize(nodes.select("digest", "component", "doc_key.id", n_links.alias("n_links")).where("n_links > 0"))
+    n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    nodes = materialize(nodes.select("digest", "component", "doc_key.id", n_links).where("n_links > 0"))
     classes = skew_join(nodes, nodes.groupBy("component").agg(F.min("id").alias("least")), ["component"])
     return skew_join(rows, classes, ["digest"], "left").select(
         F.col("doc_key.id").alias("doc_id"),
@@ -131,7 +131,7 @@ def _tiles(sets: DataFrame, rules: JoinRules) -> GroupedData:
     lists = entries.groupBy("token").agg(
         F.min("node").alias("home"), ((F.count("*") > 1) & F.bool_or(threshold.links(left, 2 * size))).alias("useful")
     )
-    entries = materialize(skew_join(entries, lists.where("useful"), ["token"]).select("node", "shared", "token", "home"))
+    entries = materialize(skew_join(entries, lists.where("useful"), ["token"]).drop("n_shingles", "pos", "useful"))
 
     homed = entries.groupBy("node", "shared").agg(F.min("home").alias("home"))
     load = F.least(F.greatest(F.col("shared") / rules.block_shingles, F.lit(1 / rules.block_sets)), F.lit(1.0))

@@ -1,47 +1,18 @@
-"""Joining a corpus to facts about few of its rows, without shuffling the texts of all the others.
-
-The facts' keys are summed up in a blocked Bloom filter: a table of at most `SLOTS` pairs of integers, however many
-keys there are, which is why it may be broadcast. Too many keys only make it let more rows through to the join.
-"""
+"""Joining a corpus to facts about few of its rows, without shuffling the texts of all the others."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kintrace.operators.joins import skew_join
-
-_SLOT_BITS = 20
-SLOTS = 1 << _SLOT_BITS
-# A hash's top bits choose a slot, and its groups of six bits at these offsets choose three bits of that slot.
-_BIT_OFFSETS = (0, 6, 12)
-
-
-def _slot(hashed: Column) -> Column:
-    return F.shiftrightunsigned(hashed, 64 - _SLOT_BITS)
-
-
-def _bits(hashed: Column) -> Column:
-    places = (F.shiftright(hashed, offset).bitwiseAND(63).cast("int") for offset in _BIT_OFFSETS)
-    return reduce(lambda bits, place: bits.bitwiseOR(_single_bit(place)), places, F.lit(0).cast("long"))
-
-
-def _single_bit(place: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
-
-
-def _filter_table(facts: DataFrame, hashed: Column) -> DataFrame:
-    return facts.groupBy(_slot(hashed).alias("_slot")).agg(F.bit_or(_bits(hashed)).alias("_bits"))
+from kintrace.operators.key_filter import BIT_OFFSETS, SLOT_BITS, SLOTS, filter_table, split_by_keys
 
 
 def split_by_key(rows: DataFrame, facts: DataFrame, key: str = "doc_key") -> tuple[DataFrame, DataFrame]:
     """The rows whose key may be among those of `facts`, and the rows whose key certainly is not."""
-    hashed = F.xxhash64(key)
-    probed = rows.join(F.broadcast(_filter_table(facts, hashed)), _slot(hashed) == F.col("_slot"), "left")
-    passes = F.col("_bits").bitwiseAND(_bits(hashed)).eqNullSafe(_bits(hashed))
-    return probed.where(passes).drop("_slot", "_bits"), probed.where(~passes).drop("_slot", "_bits")
+    return split_by_keys(rows, facts, [key])
 
 
 def sparse_join(rows: DataFrame, facts: DataFrame, how: str = "inner", key: str = "doc_key") -> DataFrame:
@@ -53,17 +24,17 @@ def sparse_join(rows: DataFrame, facts: DataFrame, how: str = "inner", key: str
 
 @dataclass(frozen=True)
 class HashFilter:
-    """The same filter for use inside a Python task, over values that are well-mixed 64-bit hashes already."""
+    """The same Bloom filter for use inside a Python task, over values that are well-mixed 64-bit hashes already."""
 
     slots: np.ndarray
 
     @classmethod
     def of(cls, facts: DataFrame, column: str) -> "HashFilter":
-        filled = _filter_table(facts, F.col(column)).toArrow()
+        filled = filter_table(facts, F.col(column)).toArrow()
         slots = np.zeros(SLOTS, np.int64)
         slots[filled["_slot"].to_numpy()] = filled["_bits"].to_numpy()
         return cls(slots.view(np.uint64))
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
-        slots = self.slots[hashes >> (64 - _SLOT_BITS)]
-        return np.all([slots >> (hashes >> offset & 63) & 1 for offset in _BIT_OFFSETS], axis=0)
+        slots = self.slots[hashes >> (64 - SLOT_BITS)]
+        return np.all([slots >> (hashes >> offset & 63) & 1 for offset in BIT_OFFSETS], axis=0)

@@ -58,7 +58,7 @@ class OrderedSets:
         return self.tokens[blocks.ranges(self.bounds[chosen], counts)], np.repeat(np.arange(len(chosen)), counts)
 
     def prefixes(self, chosen: np.ndarray, threshold: Threshold) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The tokens that can be the first shared with a similar set, their sets, and how many tokens are left there."""
+        """The tokens that can be the first shared with a similar set, their sets, and how many are left there."""
         tokens, holders = self.of(chosen)
         left = np.cumsum(np.bincount(holders, minlength=len(chosen)))[holders] - np.arange(len(tokens))
         early = threshold.may_link(left, self.sizes[chosen][holders])

@@ -46,7 +46,8 @@ def ordered_sets(nodes: DataFrame, texts: DataFrame, width: int, threshold: Thre
         for rows in (batch[part] for batch in batches for part in blocks.block_slices(batch["counted"])):
             data, bounds = blocks.flat_bytes(rows["counted"])
             counted, bounds = data.view(_COUNTED), bounds // _COUNTED.itemsize
-            ordered = [own["token"][np.lexsort((own["token"], own["count"]))] for own in np.split(counted, bounds[1:-1])]
+            sets = np.split(counted, bounds[1:-1])
+            ordered = [own["token"][np.lexsort((own["token"], own["count"]))] for own in sets]
             yield rows.drop_columns("counted").append_column("tokens", blocks.as_lists(np.concatenate(ordered), bounds))
 
     bodies = split_by_key(texts, wanted)[0].dropDuplicates(["doc_key"]).join(wanted, "doc_key").select("node", "text")
@@ -142,7 +143,8 @@ def _dealt(sets: ShingleSets, texts: np.ndarray, shards: int) -> pa.RecordBatch:
     recurs = _recurs(opens)
     witnesses = hashes[opens & recurs]
     shard = np.concatenate([np.where(recurs, texts.sum() % shards, hashes % shards), witnesses % shards])
-    hashes, owners = np.concatenate([hashes, witnesses]), np.pad(owners, (0, len(witnesses)), constant_values=len(texts))
+    hashes = np.concatenate([hashes, witnesses])
+    owners = np.pad(owners, (0, len(witnesses)), constant_values=len(texts))
 
     order = np.argsort(shard * (len(texts) + 1) + owners)
     bounds = _run_bounds(shard[order])

@@ -55,8 +55,8 @@ def write_token_store(
     total per part is then summed up across the corpus.
 
     A null or empty text is just the end id. Rows that repeat an id are all stored, in a fixed order, and null ids come
-    last. An empty table makes an empty store. An existing store is never overwritten. A special token's string in a text
-    becomes that token, unless `specials_as_text` is set. A text takes about 20 times its size in memory.
+    last. An empty table makes an empty store. An existing store is never overwritten. A special token's string in a
+    text becomes that token, unless `specials_as_text` is set. A text takes about 20 times its size in memory.
     """
     addressable_codes.check_widths(widths)
     spark = docs.sparkSession

@@ -93,7 +93,8 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """At most `limit` rows of `label`, `fold` and `text`. A label's texts go to the folds in turn, copies together."""
     toxic = F.col("toxic").cast("int")
     chosen = labels.where(doc_id().isNotNull() & toxic.isin(0, 1)).groupBy(doc_id()).agg(F.max(toxic).alias("label"))
-    chosen = chosen.join(docs.select(doc_id()), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    chosen = chosen.join(docs.select(doc_id()), "doc_id", "left_semi")
+    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     texts = docs.select(doc_id(), readable_text()).join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label")
     texts = materialize(texts.agg(F.max("text").alias("text")).withColumn("draw", F.xxhash64("text")))
     turn = F.row_number().over(Window.partitionBy("label").orderBy("draw")) - 1

@@ -188,8 +188,8 @@ def _blocks_of(product: JavaObject) -> DataFrame:
 def _as_mllib(matrix: np.ndarray) -> pa.Array:
     """One dense matrix in the form in which Spark stores MLlib's."""
     stored = to_arrow_type(MatrixUDT.sqlType())
-    entries = matrix.ravel(order="F")
-    fields = dict(zip(("type", "numRows", "numCols", "values", "isTransposed"), (_DENSE, *matrix.shape, entries, False)))
+    (height, width), entries = matrix.shape, matrix.ravel(order="F")
+    fields = {"type": _DENSE, "numRows": height, "numCols": width, "values": entries, "isTransposed": False}
     return pa.StructArray.from_arrays([pa.array([fields.get(f.name)], f.type) for f in stored], fields=list(stored))
 
 

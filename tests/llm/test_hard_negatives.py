@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from dataclasses import replace
+from operator import mul
 
 import numpy as np
 import pytest
@@ -25,7 +26,7 @@ def triples_of(rows, every, mining=Mining()):
     integers = {vec_id: [math.floor(mining.scale * x) for x in vector] for vec_id, (_, vector) in usable.items()}
     triples = Counter()
     for anchor in (vec_id for vec_id in usable if vec_id % every == 0):
-        scores = {other: sum(map(int.__mul__, integers[anchor], integers[other])) for other in usable if other != anchor}
+        scores = {other: sum(map(mul, integers[anchor], integers[other])) for other in usable if other != anchor}
         ranked = sorted(scores, key=lambda other: (-scores[other], other))
         alike = [other for other in ranked if usable[other][0] == usable[anchor][0]]
         unlike = [other for other in ranked if usable[other][0] != usable[anchor][0]]

@@ -82,7 +82,8 @@ def test_features_of_random_texts_equal_a_plain_count():
 def test_the_lexicon_holds_every_telling_term_however_many(spark):
     random = Random(9)
     common, some = prose(random, 9000, "abcdefghijklmnop"), prose(random, 300, "qrstuvw").split()
-    rows = [(n % 2, n // 2 % 4, f"{common * (n % 2)} {' '.join(random.sample(some, 60 + n % 2 * 90))}") for n in range(40)]
+    texts = [" ".join([common * (n % 2), *random.sample(some, 60 + n % 2 * 90)]) for n in range(40)]
+    rows = [(n % 2, n // 2 % 4, text) for n, text in enumerate(texts)]
     uses = Counter(
         (term, label)
         for label, _, text in rows
@@ -92,7 +93,8 @@ def test_the_lexicon_holds_every_telling_term_however_many(spark):
 
     def lift(toxic, clean, z=1.96):
         share, n = toxic / (toxic + clean), toxic + clean
-        return 2 * (share + z**2 / (2 * n) - z * math.sqrt((share * (1 - share) + z**2 / (4 * n)) / n)) / (1 + z**2 / n) - 1
+        margin = z * math.sqrt((share * (1 - share) + z**2 / (4 * n)) / n)
+        return 2 * (share + z**2 / (2 * n) - margin) / (1 + z**2 / n) - 1
 
     lifts = {term: lift(uses[term, 1], uses[term, 0]) for term, _ in uses}
     lexicon = toxicity._lexicons(table(spark, rows, "label int, fold int, text string"), 0.5, Training())[-1]
