@@ -5,6 +5,7 @@ import inspect
 import logging
 import os
 from argparse import ArgumentParser, Namespace
+from collections import deque
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
@@ -19,7 +20,7 @@ from kintrace.jobs.deidentify import export_deidentified
 from kintrace.jobs.line_list_merge import merge_line_list
 from kintrace.jobs.publication import ReportRun
 from kintrace.jobs.report_run import publish_report
-from kintrace.jobs.sync import NoSourceReadable, run_day
+from kintrace.jobs.sync import NoSourceReadable, every_day, run_day
 from kintrace.plans.line_list import contact_line_list
 from kintrace.quality.observations import validate_obs
 from kintrace.schemas import CLINICAL_TABLES
@@ -56,8 +57,15 @@ def sync(spark: SparkSession, args: Namespace) -> None:
     """Read every facility's own database or folder, then run and deliver the report. Fails if none can be read."""
     sources = {name: _source(spark, args, args.source.format(facility=name)) for name in args.facilities}
     choices = {"staging": args.staging, "loose_text": args.loose_text, "deadlines": args.deadline}
-    org_units, clock = read_org_units(spark, args.org_units), partial(_last_day, args)
-    _load(spark, args, run_day(sources, org_units, args.target, clock, partial(_dates, args), **choices))
+
+    def run_on(day: date) -> None:
+        org_units = read_org_units(spark, args.org_units)
+        _load(spark, args, run_day(sources, org_units, args.target, lambda: day, partial(_dates, args), **choices))
+
+    if args.every_day:
+        deque(every_day(spark, run_on, args.target, partial(_last_day, args)), maxlen=0)
+    else:
+        run_on(_last_day(args))
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
@@ -241,7 +249,9 @@ def build_parser() -> ArgumentParser:
     syncing = command(sync, named, target, database, loose, *dates)
     syncing.add_argument("--source", required=True, help="JDBC URL or folder, with {facility} for the name")
     syncing.add_argument("--org-units", required=True, help="CSV or Parquet list of facilities and districts")
-    syncing.add_argument("--staging", help="new folder in which to keep the gathered records")
+    lifetime = syncing.add_mutually_exclusive_group()
+    lifetime.add_argument("--staging", help="new folder in which to keep the gathered records")
+    lifetime.add_argument("--every-day", action="store_true", help="keep running, and remove each superseded report")
     syncing.add_argument("--deadline", type=float, metavar="SECONDS", help="give up on a source after this long")
     command(report, *records, target, database, *dates).add_argument("--facilities", nargs="+", metavar="NAME")
     command(deidentify, target).add_argument("--smallest-group", type=int, default=5)

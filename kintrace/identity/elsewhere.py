@@ -26,9 +26,10 @@ def seen_at_other_facilities(records: Records, dates: ReportDates) -> DataFrame:
     """
     travelled = materialize(_travelled_records(records, dates))
     visit = F.struct(newest_first("last_seen").alias("recency"), "us", "person_id", "last_seen")
+    latest = F.min(F.when(F.col("last_seen").isNotNull(), visit))
     identities = (
         travelled.groupBy(*_IDENTITY, "us")
-        .agg(F.min(F.when(F.col("last_seen").isNotNull(), visit)).alias("visit"), F.min("positive_on").alias("positive_on"))
+        .agg(latest.alias("visit"), F.min("positive_on").alias("positive_on"))
         .groupBy(_IDENTITY)
         .agg(F.collect_list(F.struct("us", "visit", "positive_on")).alias("facilities"))
     )

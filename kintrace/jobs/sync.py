@@ -1,10 +1,12 @@
 """The daily job: from the facilities' own sources to the published report, with a lasting log of every run."""
 
-from collections.abc import Callable, Mapping
+import logging
+import time
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kintrace import schemas
 from kintrace.dates import ReportDates
@@ -12,7 +14,14 @@ from kintrace.jobs.publication import Publication, ReportRun
 from kintrace.jobs.report_run import compute_report
 from kintrace.sources.ingest import Deadlines, Ingested, Source, ingest
 from kintrace.sources.records import table_path
-from kintrace.storage.workspace import scratch_folder
+from kintrace.storage.history import Overtaken
+from kintrace.storage.targets import remove_superseded
+from kintrace.storage.workspace import scratch_folder, scratch_scope
+
+log = logging.getLogger(__name__)
+
+# How often a waiting job looks at the clock.
+_CLOCK_SECONDS = 60
 
 
 class NoSourceReadable(RuntimeError):
@@ -55,3 +64,25 @@ def run_day(
     if not run.ok:
         raise NoSourceReadable(f"none of the {len(sources)} sources could be read on {run_date}")
     return run
+
+
+def every_day(
+    spark: SparkSession, job: Callable[[date], object], target: str, clock: Callable[[], date] = date.today
+) -> Iterator[date]:
+    """Run a job now and on each new day of the clock, giving each day when it is done.
+
+    Since one process then writes every report, each day's run can remove the report before it, and its own scratch
+    tables. A day on which no source is readable, or on which another run publishes first, is logged and passed over.
+    """
+    done = None
+    while True:
+        if (today := clock()) == done:
+            time.sleep(_CLOCK_SECONDS)
+            continue
+        try:
+            with scratch_scope(spark):
+                job(today)
+        except (NoSourceReadable, Overtaken) as error:
+            log.error("no report was published on %s: %s", today, error)
+        remove_superseded(spark, target)
+        yield (done := today)

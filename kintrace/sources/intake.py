@@ -69,8 +69,8 @@ def take_deliveries(
     """Check the new files under a folder against a declared table, and add the rows of the sound ones to the target.
 
     Columns are matched by name, in any order and case, and extra ones are ignored. A file is refused whole as
-    'unreadable', for a 'missing_column', a 'wrong_type' or a 'null_in_required_column', or as a 'duplicate' of the bytes
-    of a loaded one. A refused file is checked again once it has changed. A loaded path is never read again.
+    'unreadable', for a 'missing_column', a 'wrong_type' or a 'null_in_required_column', or as a 'duplicate' of the
+    bytes of a loaded one. A refused file is checked again once it has changed. A loaded path is never read again.
 
     The delivered files are only read. Spark passes over empty ones and those whose names start with a dot or an
     underscore, so a sender can rename a file when it is complete. A stop loses `files_per_step` files' work at most.
@@ -78,7 +78,8 @@ def take_deliveries(
     """
     intake, judge = Intake.of(spark, target, table), _judge_of(table)
     file_id = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).withColumn("file_id", file_id)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    files = files.withColumn("file_id", file_id)
     while True:
         found = intake.outcomes.version()
         known = intake.outcomes.read(found)
@@ -197,7 +198,7 @@ def _read_large(spark: SparkSession, file: Row, table: str, judge: Judge) -> Dat
 
 
 def _outcomes(verdicts: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Of sound files with equal bytes, only the first is loaded: one from before, or else the one with the least path."""
+    """Of sound files with equal bytes, only the first is loaded: one from before, or else that with the least path."""
     rank = F.struct(F.col("status").isNull().alias("is_new"), "path")
     firsts = stack([verdicts, loaded]).groupBy("digest").agg(F.min(rank)["path"].alias("first_path"))
     reason = F.coalesce("reason", F.when(F.col("first_path") != F.col("path"), "duplicate"))

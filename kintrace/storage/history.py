@@ -68,7 +68,7 @@ class Write(NamedTuple):
 
 
 class Journal:
-    """One file under `writes/` for each write to a table, made before its first row, so that no stop can hide a copy."""
+    """One file under `writes/` for each write to a table, made before its first row, so no stop can hide a copy."""
 
     def __init__(self, root: SharedPath):
         self._root = root

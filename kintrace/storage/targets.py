@@ -1,6 +1,7 @@
 """Working on what jobs have stored, given nothing but its folder: opening a table, and expiring old copies."""
 
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from kintrace.storage.bucketed import BucketedTable
 from kintrace.storage.files import SharedPath
-from kintrace.storage.history import History, Journal, Write
+from kintrace.storage.history import History, Journal, Overtaken, Write
 from kintrace.storage.versioned import ALONE, FACILITY_FOLDER, FacilityTable, Version, VersionedTable
 
 _KINDS = {"plain": VersionedTable, "by facility": FacilityTable, "bucketed": BucketedTable}
@@ -32,32 +33,24 @@ def open_table(spark: SparkSession, path: str) -> VersionedTable:
     return _KINDS[layout.pop("kind")](spark, path, StructType.fromJson(described["schema"]), **layout)
 
 
-def old_copies(spark: SparkSession, target: str) -> list[OldCopy]:
-    """The superseded, cleared and never committed rows of a table, or of all tables in a job's target folder.
+def old_copies(spark: SparkSession, target: str, versions_kept: int = 1) -> list[OldCopy]:
+    """The folders that none of the last `versions_kept` versions has, of a table or of all in a job's target folder.
 
-    They are found from the record that every write leaves before it begins, whichever process made it and however that
-    ended. Files without such a record are never listed.
+    They hold superseded, cleared and never committed rows. They are found from the record that every write leaves
+    before it begins, whichever process made it and however that ended. Files without such a record are never listed.
     """
-    return [copy for table in _tables(SharedPath(spark, target)) for copy in _old_copies(table)]
+    return [copy for table in _tables(SharedPath(spark, target)) for copy in _old_copies(table, versions_kept)]
 
 
-def expire(spark: SparkSession, target: str) -> list[OldCopy]:
+def remove_superseded(spark: SparkSession, target: str, versions_kept: int = 1) -> list[OldCopy]:
     """Remove the `old_copies` that this process wrote, and return those of other processes, which it never removes.
 
-    Pending writes are fenced off first, so their writers get `Overtaken` instead of publishing rows that are gone. The
-    returned folders can therefore never be needed again, and are safe for the site's retention policy to remove.
-
-    Current rows are never touched, so a stop midway does no harm and a second call changes nothing. Readers of older
-    versions lose their files.
+    Pending writes are left alone. The returned folders can never be needed again, and are safe for the site's retention
+    policy to remove. Kept rows are not touched, so a stop midway does no harm. Readers of older versions lose theirs.
     """
     left = []
-    for table in _tables(SharedPath(spark, target)):
-        history, _ = _history_of(table)
-        if any(copy.pending for copy in _old_copies(table)):
-            history.add(history.latest() + 1, {})
-        for copy in _old_copies(table):
-            if copy.pending:
-                continue
+    for copy in old_copies(spark, target, versions_kept):
+        if not copy.pending:
             if copy.folder.is_own():
                 copy.folder.remove()
             else:
@@ -65,7 +58,21 @@ def expire(spark: SparkSession, target: str) -> list[OldCopy]:
     return left
 
 
+def expire(spark: SparkSession, target: str) -> list[OldCopy]:
+    """Like `remove_superseded`, for pending writes too. A second call changes nothing.
+
+    They are fenced off first, so a writer that still lives gets `Overtaken` instead of publishing rows that are gone.
+    """
+    for table in _tables(SharedPath(spark, target)):
+        if pending := [copy.write.version for copy in _old_copies(table, 1) if copy.pending]:
+            # If a writer commits just before, that fences off all the others as well.
+            with suppress(Overtaken):
+                _history_of(table)[0].add(min(pending), {})
+    return remove_superseded(spark, target)
+
+
 def _tables(target: SharedPath) -> list[SharedPath]:
+    target = target.absolute()
     folders = [target, *(target / name for name in target.names() if not (target / name).is_file())]
     return [folder for folder in folders if (folder / "writes").exists()]
 
@@ -75,14 +82,16 @@ def _history_of(table: SharedPath) -> tuple[History, str]:
     return (History(table.parent), table.name) if Journal(table).is_grouped() else (History(table), ALONE)
 
 
-def _old_copies(table: SharedPath) -> Iterator[OldCopy]:
+def _old_copies(table: SharedPath, versions_kept: int) -> Iterator[OldCopy]:
     history, name = _history_of(table)
     number = history.latest()
-    in_use = set(Version(**history.tables(number).get(name, {}).get("state", {})).folders)
+    kept = [history.tables(earlier).get(name) for earlier in range(number + 1)[-versions_kept:]]
+    in_use = {folder for described in kept if described for folder in Version(**described["state"]).folders}
     partly_in_use = {folder.partition("/")[0] for folder in in_use}
     for write in Journal(table).writes():
         unused = [write.name]
         if write.name in partly_in_use:
             entries = [] if write.name in in_use else (table / f"data/{write.name}").names()
-            unused = sorted({f"{write.name}/{entry}" for entry in entries if entry.startswith(FACILITY_FOLDER)} - in_use)
+            parts = {f"{write.name}/{entry}" for entry in entries if entry.startswith(FACILITY_FOLDER)}
+            unused = sorted(parts - in_use)
         yield from (OldCopy(table / f"data/{folder}", write, write.version > number) for folder in unused)

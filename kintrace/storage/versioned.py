@@ -53,7 +53,9 @@ class VersionedTable:
     Tables that are `grouped` share the history of the folder that holds them, and can be committed together.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, max_folders: int = 24, grouped: bool = False):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, max_folders: int = 24, grouped: bool = False
+    ):
         self.spark = spark
         self.schema = schema.toNullable()
         self._root = SharedPath(spark, path).absolute()
@@ -111,7 +113,7 @@ class VersionedTable:
         return replace(staged, base=folders)
 
     def commit(self, version: Version, **notes: Any) -> None:
-        """Show a staged version to readers, together with `notes`. Raises `Overtaken` if the table changed meanwhile."""
+        """Show a staged version to readers, with `notes`. Raises `Overtaken` if the table changed meanwhile."""
         commit_together({self: version.noting(**notes)})
 
     def _layout(self) -> dict[str, Any]:

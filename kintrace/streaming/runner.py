@@ -12,6 +12,7 @@ from kintrace.schemas import CLINICAL_TABLES, OBS_CHANGE
 from kintrace.sources.records import Records, read_records, table_path
 from kintrace.storage.bucketed import BucketedTable
 from kintrace.storage.files import SharedPath
+from kintrace.storage.targets import remove_superseded
 from kintrace.storage.workspace import materialize, scratch_scope
 
 
@@ -59,11 +60,14 @@ class Target:
         every: An interval such as '5 minutes' to keep running. Without one, the job takes what has arrived and
             returns, which suits a scheduler.
         buckets: Into how many buckets the job's tables are divided; by default, the session's shuffle partitions.
+        versions_kept: For how many versions of a table its readers keep their files. Every so many batches, the job
+            removes the older copies that it has written since it was started.
     """
 
     folder: str
     every: str | None = None
     buckets: int | None = None
+    versions_kept: int = 50
 
     def table(self, name: str, like: DataFrame, key: Sequence[str], index: Sequence[str] = ()) -> BucketedTable:
         """One of the job's tables, with the columns of a DataFrame."""
@@ -76,6 +80,8 @@ class Target:
         def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope(changes.sparkSession):
                 apply(batch, batch_id)
+            if (batch_id + 1) % self.versions_kept == 0:
+                remove_superseded(changes.sparkSession, self.folder, self.versions_kept)
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = changes.writeStream.outputMode("update").foreachBatch(apply_and_tidy).trigger(**trigger)

@@ -52,8 +52,8 @@ def test_sync_reads_facility_databases_and_skips_one_that_is_down(spark, run, tm
     run(
         *("sync", "--source", url, "--facilities", "one", "down", "two"),
         *("--org-units", f"{source}/org_units.parquet", "--through", "2025-02-28"),
-        *("--target", target, "--database", destination.url),
-        *("--jdbc-option", "driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver", "--connections", 2, "--deadline", 900),
+        *("--target", target, "--database", destination.url, "--deadline", 900),
+        *("--jdbc-option", "driver", "org.apache.derby.iapi.jdbc.AutoloadedDriver", "--connections", 2),
     )
 
     delivered = destination.read("index_case", schemas.REPORT)

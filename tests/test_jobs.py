@@ -2,6 +2,7 @@
 
 import hashlib
 import logging
+import math
 from collections import Counter
 from datetime import UTC, date, datetime
 
@@ -11,14 +12,15 @@ from kintrace import ReportDates, read_records, schemas
 from kintrace.jobs import facility_loads, latest_answers, publication, report_run, sync
 from kintrace.jobs.deidentify import deidentified, export_deidentified
 from kintrace.jobs.line_list_merge import line_list_table, merge_line_list
-from kintrace.operators.shape import conform
+from kintrace.operators.shape import conform, stack
 from kintrace.sources.ingest import Failure, folder_source
 from kintrace.storage.database import in_process_database
 from kintrace.storage.history import Overtaken
 from kintrace.storage.targets import expire
 from tests.clinic import Clinic, at, day, write_records
-from tests.comparison import rows_of, table
+from tests.comparison import rows_of, rows_scanned, shuffled_scans, table
 
+OBS = schemas.SOURCE_TABLES["obs"]
 DATES = ReportDates.through(date(2024, 6, 30))
 TOO_EARLY = ReportDates.through(date(2024, 1, 15))
 
@@ -124,6 +126,21 @@ def test_daily_runs_follow_the_clock_and_leave_a_log_even_when_every_source_is_d
     )
 
 
+def test_a_job_that_runs_every_day_leaves_only_the_last_report_and_outlives_a_bad_day(spark, tmp_path, monkeypatch):
+    def publish(today):
+        if today.day == 3:
+            raise sync.NoSourceReadable("made-up outage")
+        rows, loaded = conform(table(spark, [(today.day,)], "id long"), schemas.REPORT), ("a", "loaded", None, 1, 1)
+        run = publication.ReportRun(rows, [publication.Outcome(*loaded)], {}, today, datetime.now(UTC))
+        publication.Publication(spark, str(tmp_path)).publish(run)
+
+    monkeypatch.setattr(sync, "_CLOCK_SECONDS", 0)
+    days = sync.every_day(spark, publish, str(tmp_path), (date(2024, 5, n) for n in (1, 1, 2, 2, 3)).__next__)
+    assert [next(days).day for _ in range(3)] == [1, 2, 3]
+    assert [row.id for row in spark.read.parquet(str(tmp_path / "report/data/*")).collect()] == [2]
+    assert publication.run_log_table(spark, str(tmp_path)).read().count() == 2
+
+
 def test_tokens_are_stable_small_groups_are_masked_and_the_secret_stays_out_of_plans(spark, tmp_path):
     # The secret is made up for this test.
     secret, columns = "open sesame", "us string, conviventePersonId long, patient_id long, distrito string"
@@ -174,3 +191,25 @@ def test_late_entries_lose_and_voidings_restore_or_delete(spark, tmp_path):
     assert rows_of(stored.read().select("person_id", "value_coded", "changed_on")) == Counter(
         [(1, 1, day("2024-01-31")), (2, 1, day("2024-02-29"))]
     )
+
+
+def test_batches_of_400_and_600_answers_read_only_their_buckets_and_never_shuffle_the_table(
+    spark, tmp_path, configure, monkeypatch
+):
+    def entered(people, month):
+        time = f"'2024-{month:02}-05'"
+        answers = ["'a' AS us", "7 AS concept_id", "0 AS voided", f"{time} AS obs_datetime", f"{time} AS date_created"]
+        return conform(spark.range(people).selectExpr("id AS person_id", f"id * 9 + {month} AS obs_id", *answers), OBS)
+
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    obs, lookups = stack([entered(50_000, 1), entered(400, 2), entered(600, 3)]), []
+    stored = latest_answers.latest_answers_table(spark, str(tmp_path), buckets=400)
+    lookup = stored.lookup
+    monkeypatch.setattr(stored, "lookup", lambda keys: lookups.append(lookup(keys)) or lookups[-1])
+    for month in (1, 2, 3):
+        latest_answers.bring_up_to(stored, obs, date(2024, month, 28))
+    # Keys fall into buckets at random, so n of them miss a share of exp(-n / buckets).
+    for found, keys in zip(lookups, (400, 600), strict=True):
+        assert rows_scanned(found) == pytest.approx(50_000 * (1 - math.exp(-keys / 400)), rel=0.1)
+        assert shuffled_scans(found) == 0
+    assert stored.read().where("changed_on = '2024-03-28'").count() == 600

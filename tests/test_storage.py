@@ -124,7 +124,8 @@ def bucketed(spark, tmp_path_factory):
 def test_a_lookup_reads_only_its_keys_buckets_and_shuffles_no_stored_row(spark, bucketed, configure, count):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     wanted = [(n, "é") for n in Random(count).sample(IDS[1:], count)]
-    keys, bucket = table(spark, [(0, "é"), *wanted, *wanted], "id int, us string"), F.expr("hash(bigint(id), us)") % BUCKETS
+    keys = table(spark, [(0, "é"), *wanted, *wanted], "id int, us string")
+    bucket = F.expr("hash(bigint(id), us)") % BUCKETS
     touched = {number % BUCKETS for (number,) in keys.select(bucket).collect()}
     sizes = of_facilities(spark, IDS).groupBy(bucket).count().collect()
     found = bucketed.lookup(keys)
@@ -187,7 +188,8 @@ def test_of_many_writers_at_once_exactly_one_commits(spark, tmp_path):
     history = History(SharedPath(spark, str(tmp_path)))
     with ThreadPoolExecutor(12) as pool:
         for number in range(1, 6):
-            errors = [job.exception() for job in [pool.submit(history.add, number, {"t": {"by": n}}) for n in range(12)]]
+            writers = [pool.submit(history.add, number, {"t": {"by": n}}) for n in range(12)]
+            errors = [writer.exception() for writer in writers]
             assert Counter(map(type, errors)) == {Overtaken: 11, type(None): 1}
             assert history.tables(history.latest()) == {"t": {"by": errors.index(None)}}
 

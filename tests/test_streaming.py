@@ -3,6 +3,7 @@
 import shutil
 from collections import Counter
 from contextlib import closing
+from dataclasses import replace
 from datetime import timedelta
 from itertools import count, pairwise, product
 from pathlib import Path
@@ -38,6 +39,7 @@ JOBS = {
     "patients_held": lambda obs, _, target: caseloads.keep_worker_caseloads(obs, target),
 }
 
+CLINICAL_FILES = [f"{name}.parquet" for name in CLINICAL_TABLES]
 ONE_LISTED_CONTACT = (
     f"SELECT us, patient_id, conviventePersonId FROM ({sql_definition('contact_line_list')}) ORDER BY ALL DESC LIMIT 1"
 )
@@ -48,7 +50,8 @@ class Deliveries:
 
     def __init__(self, spark, job: str, records_folder: str, folder: Path, buckets: int | None = None):
         self._spark, self._job, self._numbers = spark, JOBS[job], count()
-        self._records, self._target = read_records(spark, records_folder), Target(str(folder / "target"), buckets=buckets)
+        self._records = read_records(spark, records_folder)
+        self._target = Target(str(folder / "target"), buckets=buckets)
         self._arrivals = folder / "arrivals"
         self._arrivals.mkdir()
 
@@ -76,7 +79,7 @@ def test_shuffled_batches_and_a_stop_in_mid_batch_change_nothing(spark, messy_fo
     assert_matches_sql(deliveries.deliver(last_few), sql_definition(job), messy_folder)
 
 
-@pytest.mark.parametrize("other", [ReportDates.through(day("2025-02-27")), ReportDates.through(DATES.as_of, DATES.as_of)])
+@pytest.mark.parametrize("other", [ReportDates.through(day("2025-02-27")), replace(DATES, start=DATES.as_of)])
 def test_a_job_cannot_be_resumed_before_its_first_day_or_with_another_start(spark, messy_folder, tmp_path, other):
     obs, target = read_obs_stream(spark, f"{messy_folder}/obs.parquet"), Target(str(tmp_path))
     followup.LiveSnapshot(obs, target, DATES)
@@ -85,8 +88,8 @@ def test_a_job_cannot_be_resumed_before_its_first_day_or_with_another_start(spar
 
 
 def test_the_list_is_right_after_every_delivery_of_all_tables_in_any_order(spark, messy_folder, tmp_path):
-    received = Path(shutil.copytree(messy_folder, tmp_path / "received", ignore=lambda *_: clinical_files()))
-    tables = {name: pq.read_table(Path(messy_folder, name)) for name in clinical_files()}
+    received = Path(shutil.copytree(messy_folder, tmp_path / "received", ignore=lambda *_: CLINICAL_FILES))
+    tables = {name: pq.read_table(Path(messy_folder, name)) for name in CLINICAL_FILES}
     tables = {name: rows.take(Random(9).sample(range(len(rows)), len(rows))) for name, rows in tables.items()}
     # The second delivery brings no observations, and the third little else.
     ends = {name: [0, 70, 70, 100] if name == "obs.parquet" else [0, 70, 97, 100] for name in tables}
@@ -100,10 +103,6 @@ def test_the_list_is_right_after_every_delivery_of_all_tables_in_any_order(spark
         assert_matches_sql(listed, sql_definition("contact_line_list"), str(received))
 
 
-def clinical_files() -> list[str]:
-    return [f"{name}.parquet" for name in CLINICAL_TABLES]
-
-
 def test_single_late_registrations_add_name_and_remove_a_contact(spark, tmp_path):
     clinic = Clinic("a").person(INDEX).person(CONTACT).form(INDEX, "2024-02-01").allocate("2024-03-01", "w1")
     clinic.add("user_account", user_id=1, system_id="w1", username="w1", person_id=90).link(INDEX, CONTACT)
@@ -237,7 +236,7 @@ def test_a_small_batch_reads_a_small_share_of_what_is_stored(spark, sample, tmp_
         return lookup(table, keys)
 
     monkeypatch.setattr(BucketedTable, "lookup", recorded_lookup)
-    for name in clinical_files():
+    for name in CLINICAL_FILES:
         Path(folder, name).write_text("made-up bytes, which fail any job that reads this table again")
     news = Clinic(us).obs(contact, codes.HIV_TESTS[0], "2025-02-28", codes.POSITIVE, obs_id=-1)
     deliveries.deliver(as_arrow("obs", news.allocate("2025-02-28", "new", patient, obs_id=-2).rows["obs"]))
@@ -246,6 +245,17 @@ def test_a_small_batch_reads_a_small_share_of_what_is_stored(spark, sample, tmp_
     assert bool(lookups) == (job != "distinct_observations")
 
 
+def test_a_running_job_removes_its_own_superseded_copies(spark, tmp_path):
+    for number in range(4):
+        clinic = Clinic(f"{number}").tested("2024-01-01", None)
+        pq.write_to_dataset(as_arrow("obs", clinic.rows["obs"]), tmp_path / "new")
+    obs, target = read_obs_stream(spark, str(tmp_path / "new"), 1), Target(str(tmp_path / "target"), versions_kept=2)
+    last_batch = VersionedTable(spark, f"{target.folder}/last_batch", obs.schema)
+    target.for_each_batch(obs, lambda batch, _: last_batch.replace(batch))
+    assert len(list(tmp_path.glob("target/last_batch/data/*"))) == 2
+    assert [last_batch.read(last_batch.version(number)).count() for number in (3, 4)] == [1, 1]
+
+
 def test_a_late_visit_unites_two_episodes_at_exactly_the_gap(spark, tmp_path):
     clinic = Clinic("a").tested("2024-01-01", None).tested("2024-03-01", None).tested("2024-03-31 00:00:01", None)
     stored = follow(spark, "tracing_episodes", clinic, tmp_path)
