@@ -55,7 +55,8 @@ class ClockedJob(ABC):
             while True:
                 take_arrivals()
                 with self._writing, scratch_scope(self._spark):
-                    self._catch_up(self._dates())
+                    if not self._shows(dates := self._dates()):
+                        self._show_whole(dates)
                 yield self.shown.read()
                 if query.awaitTermination(_CLOCK_SECONDS):
                     return
@@ -69,12 +70,12 @@ class ClockedJob(ABC):
         """The stream of new and changed state. It must not depend on the clock."""
 
     @abstractmethod
-    def _store(self, changed: DataFrame) -> DataFrame:
-        """Store a batch of `_changes`, which may come twice, and return what `_refresh` needs to know of it."""
+    def _store(self, changed: DataFrame) -> None:
+        """Store a batch of `_changes`, which may come twice."""
 
     @abstractmethod
-    def _refresh(self, touched: DataFrame, dates: ReportDates) -> None:
-        """Update the shown rows that a stored batch can affect."""
+    def _apply(self, changed: DataFrame, dates: ReportDates) -> None:
+        """Store a batch, and update the shown rows that it can affect."""
 
     @abstractmethod
     def _whole(self, dates: ReportDates) -> DataFrame:
@@ -92,12 +93,15 @@ class ClockedJob(ABC):
 
     def _absorb(self, batch: DataFrame, _: int) -> None:
         with self._writing:
-            touched, dates = self._store(materialize(batch, self._spark)), self._dates()
-            if not self._catch_up(dates):
-                self._refresh(touched, dates)
-
-    def _catch_up(self, dates: ReportDates) -> bool:
-        """Work out the whole table unless it is for these dates already, and say whether that was done."""
-        if behind := self.shown.note("dates") != str(dates):
-            self.shown.replace(self._whole(dates), dates=str(dates))
-        return behind
+            changed, dates = materialize(batch, self._spark), self._dates()
+            if self._shows(dates):
+                self._apply(changed, dates)
+            else:
+                self._store(changed)
+                self._show_whole(dates)
+
+    def _shows(self, dates: ReportDates) -> bool:
+        return self.shown.note("dates") == str(dates)
+
+    def _show_whole(self, dates: ReportDates) -> None:
+        self.shown.replace(self._whole(dates), dates=str(dates))

@@ -44,12 +44,12 @@ class LiveSnapshot(ClockedJob):
     def _changes(self) -> DataFrame:
         return self._gathered
 
-    def _store(self, changed: DataFrame) -> DataFrame:
+    def _store(self, changed: DataFrame) -> None:
         self._facts.update(changed)
-        return changed
 
-    def _refresh(self, touched: DataFrame, dates: ReportDates) -> None:
-        self.shown.update(self._rows(self._facts.lookup(touched), dates))
+    def _apply(self, changed: DataFrame, dates: ReportDates) -> None:
+        self._store(changed)
+        self.shown.update(self._rows(self._facts.lookup(changed), dates))
 
     def _whole(self, dates: ReportDates) -> DataFrame:
         return self._rows(self._facts.read(), dates)
@@ -82,12 +82,12 @@ class LiveAlerts(ClockedJob):
     def _changes(self) -> DataFrame:
         return self._found
 
-    def _store(self, changed: DataFrame) -> DataFrame:
+    def _store(self, changed: DataFrame) -> None:
         self._positives.update(changed)
-        return changed
 
-    def _refresh(self, touched: DataFrame, dates: ReportDates) -> None:
-        self.shown.update(_alerts(self._watched.lookup(touched), touched, dates))
+    def _apply(self, changed: DataFrame, dates: ReportDates) -> None:
+        self._store(changed)
+        self.shown.update(_alerts(self._watched.lookup(changed), changed, dates))
 
     def _whole(self, dates: ReportDates) -> DataFrame:
         self._watched.replace(self._pairs)

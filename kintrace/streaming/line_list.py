@@ -5,7 +5,9 @@ and the links are kept in tables bucketed by person. The contacts that a batch c
 one step, and only their rows are put together again. A new day can change anyone's age, so then the whole list is.
 """
 
-from functools import lru_cache
+from functools import lru_cache, partial
+from operator import call
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +20,8 @@ from kintrace.operators.shape import stack
 from kintrace.plans.allocations import WORKER_KEY, best_named_accounts
 from kintrace.schemas import CONTACT_KEY, PATIENT_KEY, PERSON_KEY
 from kintrace.sources.records import Records
-from kintrace.storage.bucketed import BucketedTable
 from kintrace.storage.versioned import VersionedTable
-from kintrace.storage.workspace import materialize
+from kintrace.storage.workspace import Keep, caching, in_few_tasks, materialize
 from kintrace.streaming import corrections, facts
 from kintrace.streaming.clocked import Clock, ClockedJob, through_today
 from kintrace.streaming.facts import SUBJECT_KEY
@@ -33,6 +34,23 @@ _OF_A_PATIENT = " OR ".join(
 )
 
 
+class _Batch(NamedTuple):
+    """The `changed` facts and links, and the subjects that a correction may have `emptied`."""
+
+    changed: DataFrame
+    emptied: DataFrame | None
+    has_links: bool
+    has_staff: bool
+
+    def people(self) -> DataFrame:
+        """Those whom the batch concerns, and whether it does so `as_patient` or only as a contact."""
+        people = self.changed.select(*PERSON_KEY, F.expr(_OF_A_PATIENT).alias("as_patient"))
+        return people if self.emptied is None else people.union(self.emptied.select(*PERSON_KEY, F.lit(True)))
+
+    def staff(self) -> DataFrame:
+        return self.changed.where("is_staff").select(*PERSON_KEY, "name")
+
+
 def keep_line_list(
     obs: DataFrame, records: Records, dates: Clock, target: Target, changes: DataFrame | None = None
 ) -> DataFrame:
@@ -84,43 +102,57 @@ class LiveLineList(ClockedJob):
     def _changes(self) -> DataFrame:
         return self._arrivals if self._entries else self._summaries
 
-    def _store(self, changed: DataFrame) -> DataFrame:
-        """Return the people whom the batch concerns, and whether it does so `as_patient` or only as a contact."""
-        as_patient, emptied = F.expr(_OF_A_PATIENT).alias("as_patient"), None
+    def _store(self, changed: DataFrame) -> None:
+        batch = self._summed_up(changed)
+        side_by_side(self._spark, call, [partial(self._store_facts, batch), partial(self._store_links, batch)])
+
+    def _apply(self, changed: DataFrame, dates: ReportDates) -> None:
+        batch = self._summed_up(changed)
+        people = batch.people()
+        with caching() as keep:
+            if batch.has_staff:
+                self._store_facts(batch)
+                contacts, links = self._reach(batch, stack([people, self._patients_of(batch.staff())]), keep)
+            else:
+                steps = [partial(self._reach, batch, people, keep), partial(self._store_facts, batch)]
+                (contacts, links), _ = side_by_side(self._spark, call, steps)
+            known = in_few_tasks(materialize(self._facts.lookup(contacts.union(_other_ends(links)))))
+            self.shown.update(self._rows(links, known, dates), cleared=contacts.toDF(*CONTACT_KEY))
+
+    def _summed_up(self, changed: DataFrame) -> _Batch:
+        emptied = None
         if self._entries:
-            entries, emptied = corrections.entries_of_touched_subjects(self._entries, changed), _withdrawn(changed)
+            entries = corrections.entries_of_touched_subjects(self._entries, changed)
+            emptied = changed.where("withdrawn AND person_id IS NOT NULL")
             changed = materialize(facts.summarise(entries, self._fact_columns))
-        links, staff = changed.agg(F.count("link"), F.count("is_staff")).collect()[0]
-        updates = [(self._facts, changed.where("link IS NULL"), emptied)]
-        if links:
-            updates.append((self._links, _links_in(changed), None))
-        side_by_side(self._spark, BucketedTable.update, *zip(*updates))
-
-        touched = [changed.select(*PERSON_KEY, as_patient)]
-        if emptied is not None:
-            touched.append(emptied.select(*PERSON_KEY, F.lit(True).alias("as_patient")))
-        if staff:
-            touched.append(self._store_staff(changed.where("is_staff")).select(*PERSON_KEY, as_patient))
-        return stack(touched)
-
-    def _store_staff(self, staff: DataFrame) -> DataFrame:
-        """Name the accounts of these people, and return the allocations to them, which only here are searched for."""
-        accounts = self._facts.lookup(staff).where("account IS NOT NULL").select(*PERSON_KEY, "account")
-        named = materialize(_named_accounts(skew_join(accounts, staff.select(*PERSON_KEY, "name"), PERSON_KEY)))
-        self._staff.update(named)
-        allocations = self._facts.read().where(F.col("kind") == facts.ALLOCATION).select("*", "allocation.system_id")
-        return skew_join(allocations, named, WORKER_KEY, "left_semi")
+        changed = in_few_tasks(changed)
+        return _Batch(changed, emptied, *changed.agg(F.count("link") > 0, F.count("is_staff") > 0).collect()[0])
+
+    def _store_links(self, batch: _Batch) -> None:
+        if batch.has_links:
+            self._links.update(_links_in(batch.changed))
+
+    def _store_facts(self, batch: _Batch) -> None:
+        self._facts.update(batch.changed.where("link IS NULL"), batch.emptied)
+        if batch.has_staff:
+            self._staff.update(_named_accounts(skew_join(self._accounts_of(batch.staff()), batch.staff(), PERSON_KEY)))
 
-    def _refresh(self, touched: DataFrame, dates: ReportDates) -> None:
-        def other_ends(links: DataFrame) -> DataFrame:
-            return links.select(PATIENT_KEY).toDF(*PERSON_KEY)
+    def _accounts_of(self, staff: DataFrame) -> DataFrame:
+        return self._facts.lookup(staff).where(F.col("kind") == facts.ACCOUNT).select(*PERSON_KEY, "account")
+
+    def _patients_of(self, staff: DataFrame) -> DataFrame:
+        """Everyone who was ever allocated to these people. This alone is a search, and staff seldom change."""
+        allocations = self._facts.read().where(F.col("kind") == facts.ALLOCATION).select("*", "allocation.system_id")
+        theirs = skew_join(allocations, self._accounts_of(staff).select("us", "account.*"), WORKER_KEY, "left_semi")
+        return theirs.select(*PERSON_KEY, F.lit(True).alias("as_patient"))
 
+    def _reach(self, batch: _Batch, people: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
+        """The contacts whose rows a change to these people can alter, and all links of those contacts."""
+        self._store_links(batch)
         # Every link is stored from both ends, so a patient's own links lead to their contacts.
-        linked = other_ends(self._links.lookup(touched.where("as_patient")))
-        contacts = materialize(touched.select(PERSON_KEY).union(linked).distinct())
-        links = materialize(self._links.lookup(contacts))
-        known = materialize(self._facts.lookup(contacts.union(other_ends(links))))
-        self.shown.update(self._rows(links, known, dates), cleared=contacts.toDF(*CONTACT_KEY))
+        linked = _other_ends(self._links.lookup(people.where("as_patient")))
+        contacts = keep(people.select(PERSON_KEY).union(linked).distinct())
+        return contacts, keep(self._links.lookup(contacts))
 
     def _whole(self, dates: ReportDates) -> DataFrame:
         return self._rows(self._links.read(), self._facts.read(), dates)
@@ -138,6 +170,5 @@ def _named_accounts(rows: DataFrame) -> DataFrame:
     return rows.where("name IS NOT NULL").select("us", "account.*", "name.*")
 
 
-def _withdrawn(entries: DataFrame) -> DataFrame:
-    """The entries whose loss may leave a person without their subject's row of facts."""
-    return entries.where("withdrawn AND person_id IS NOT NULL")
+def _other_ends(links: DataFrame) -> DataFrame:
+    return links.select(PATIENT_KEY).toDF(*PERSON_KEY)
