@@ -1,8 +1,9 @@
 """Tables that are updated by key, stored as Spark's own bucketed tables.
 
 The base and every update are written into the same hash buckets, so Spark knows that all versions of a key lie in one
-partition. Merging them, joining a batch to them and compacting them therefore never shuffle the stored rows, however
-large the batch is, and a lookup opens only the buckets that its keys fall into.
+partition. Merging them, joining a batch to them and compacting them therefore do not shuffle the stored rows, however
+large the batch is, and a lookup opens only the buckets that its keys fall into. Only a compaction that changes the
+buckets, or has to look for crowds, deals the rows anew.
 """
 
 import uuid
@@ -19,11 +20,12 @@ from pyspark.sql.types import BooleanType, StructType
 from kintrace import schemas
 from kintrace.operators.shape import empty_table
 from kintrace.storage.versioned import Version, VersionedTable
-from kintrace.storage.workspace import materialize
+from kintrace.storage.workspace import materialize, size_of
 
 _BOOKKEEPING = schemas.columns(_cleared=BooleanType(), _version=schemas.INT, _salt=schemas.INT)
 # Spark ends the name of a bucket's file with the bucket's number.
 _BUCKET_OF_FILE = r"int(regexp_extract(_metadata.file_name, r'_(\d+)\.', 1))"
+_BUCKET_BYTES = 32 << 20
 # Fewer rows than this are not worth spreading, even if they outweigh a bucket.
 _SMALLEST_CROWD = 10_000
 
@@ -32,8 +34,8 @@ class BucketedTable(VersionedTable):
     """A table whose rows are replaced by `key`, and looked up by `index`: some of the key's columns, by default all.
 
     An update writes only its own rows. Beyond `max_folders`, the updates are merged into the base. Whenever the whole
-    table is written, it gets `buckets` buckets, by default as many as the session has shuffle partitions, and any value
-    of the index that would outweigh a bucket is spread over all of them.
+    table is written, it gets `buckets` buckets, by default as many as its size calls for, and any value of the
+    index that would outweigh a bucket is spread over all of them.
     """
 
     def __init__(
@@ -86,10 +88,10 @@ class BucketedTable(VersionedTable):
         return self.stage_replacement(self.read(staged), version) if len(staged.folders) > self._max_folders else staged
 
     def stage_replacement(self, rows: DataFrame, after: Version | None = None) -> Version:
-        buckets, crowds = self._buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions")), []
-        if self.index != self.key:
-            rows = materialize(rows.to(self.schema))
-            crowds = self._crowds(rows, buckets)
+        may_crowd = self.index != self.key
+        rows = materialize(rows.to(self.schema)) if may_crowd else rows
+        buckets = self._buckets or self._buckets_for(rows)
+        crowds = self._crowds(rows, buckets) if may_crowd else []
         return super().stage_replacement(rows, (after or self.version()).noting(buckets=buckets, crowds=crowds))
 
     def stage_append(self, rows: DataFrame, after: Version | None = None) -> Version:
@@ -98,6 +100,11 @@ class BucketedTable(VersionedTable):
     def _layout(self) -> dict[str, Any]:
         return {"kind": "bucketed", "key": self.key, "index": self.index}
 
+    def _buckets_for(self, rows: DataFrame) -> int:
+        """A power of two by size, so that it seldom changes, from the cluster's cores up to its shuffle partitions."""
+        by_size, cores = 1 << (size_of(rows) // _BUCKET_BYTES).bit_length(), self.spark.sparkContext.defaultParallelism
+        return min(max(by_size, cores), int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+
     def _crowds(self, rows: DataFrame, buckets: int) -> list[int]:
         """The hashes of the index values with more rows than an even bucket. There are fewer of them than buckets."""
         total = rows.count()

@@ -61,7 +61,7 @@ class LiveSnapshot(ClockedJob):
 class LiveAlerts(ClockedJob):
     """One alert per enrolled patient and linked contact who has a positive test, once the days of both have come.
 
-    Links and enrolments are read when the job first starts, and again whenever the day has changed.
+    Links and enrolments are read at the first start and on each new day, so a restart with newer ones shows then.
     """
 
     def __init__(self, obs: DataFrame, records: Records, target: Target, clock: Clock = through_today):

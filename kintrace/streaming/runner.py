@@ -59,7 +59,7 @@ class Target:
         folder: A folder that the whole cluster sees, used by this job alone.
         every: An interval such as '5 minutes' to keep running. Without one, the job takes what has arrived and
             returns, which suits a scheduler.
-        buckets: Into how many buckets the job's tables are divided; by default, the session's shuffle partitions.
+        buckets: Into how many buckets the job's tables are divided; by default, each by its size.
         versions_kept: For how many versions of a table its readers keep their files. Every so many batches, the job
             removes the older copies that it has written since it was started.
     """
