@@ -19,7 +19,7 @@ from kintrace.llm import blocks
 from kintrace.llm.blocks import Words
 from kintrace.llm.corpus import doc_key, keyed_rows, readable_text
 from kintrace.llm.hashing import gram_hashes, mix, sliding_minima, span_hashes
-from kintrace.llm.key_filter import HashFilter, sparse_join
+from kintrace.llm.key_filter import HashFilter, hash_filter, sparse_join
 from kintrace.llm.spans import merged_spans, total_length
 from kintrace.operators.joins import skew_join
 from kintrace.storage.workspace import materialize
@@ -81,7 +81,7 @@ def _shared_spans(docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing) -
     items = materialize(_winnow(benchmark.select("item_id", readable_text()), winnowing))
     items = items.select("item_id", F.inline("prints"))
     windows = [row.window for row in items.select("window").distinct().collect()]
-    screen = _Screen(windows, HashFilter.of(items, "fingerprint"))
+    screen = _Screen(windows, hash_filter(items, "fingerprint"))
     texts = materialize(_winnow(docs.select(doc_key(), readable_text()), winnowing, screen))
 
     passages = _extended(items).groupBy("passage").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))

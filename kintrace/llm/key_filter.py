@@ -28,13 +28,14 @@ class HashFilter:
 
     slots: np.ndarray
 
-    @classmethod
-    def of(cls, facts: DataFrame, column: str) -> "HashFilter":
-        filled = filter_table(facts, F.col(column)).toArrow()
-        slots = np.zeros(SLOTS, np.int64)
-        slots[filled["_slot"].to_numpy()] = filled["_bits"].to_numpy()
-        return cls(slots.view(np.uint64))
-
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         slots = self.slots[hashes >> (64 - SLOT_BITS)]
         return np.all([slots >> (hashes >> offset & 63) & 1 for offset in BIT_OFFSETS], axis=0)
+
+
+def hash_filter(facts: DataFrame, column: str) -> HashFilter:
+    """This is no method of the class, which travels to tasks and so must not refer to the rest of the library."""
+    filled = filter_table(facts, F.col(column)).toArrow()
+    slots = np.zeros(SLOTS, np.int64)
+    slots[filled["_slot"].to_numpy()] = filled["_bits"].to_numpy()
+    return HashFilter(slots.view(np.uint64))

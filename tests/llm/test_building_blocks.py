@@ -1,6 +1,8 @@
 """The array helpers, the key filter and the span expressions that the operators share."""
 
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
@@ -8,10 +10,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from kintrace.llm import blocks, hashing
-from kintrace.llm.key_filter import HashFilter, sparse_join, split_by_key
+from kintrace.llm.key_filter import hash_filter, sparse_join, split_by_key
 from kintrace.llm.spans import bytes_outside, merged_spans
 from tests.comparison import rows_of, table
 
@@ -62,7 +65,7 @@ def test_the_key_filter_lets_few_other_keys_through(spark):
     rows, facts = spark.range(20_000), spark.range(0, 20_000, 20)
     assert 1000 <= split_by_key(rows, facts, "id")[0].count() < 1010
     hashes = rows.select(F.xxhash64("id")).toArrow()[0].to_numpy().view(np.uint64)
-    passed = HashFilter.of(facts.select(F.xxhash64("id").alias("hash")), "hash").may_hold(hashes)
+    passed = hash_filter(facts.select(F.xxhash64("id").alias("hash")), "hash").may_hold(hashes)
     assert passed[::20].all() and passed.sum() < 1010
 
 
@@ -72,3 +75,9 @@ def test_nested_and_touching_spans_merge_and_may_cut_through_a_character(spark):
     merged = merged_spans(F.col("spans"))
     found = rows.select(merged.cast("string"), F.hex(bytes_outside(F.col("data"), merged)))
     assert rows_of(found) == Counter([("[{0, 4}, {6, 7}]", "65C366")])
+
+
+def test_a_filter_reaches_tasks_that_have_no_copy_of_the_library(spark, tmp_path):
+    sent = cloudpickle.dumps(hash_filter(spark.range(1), "id"))
+    receiving = "import pickle, sys; sys.modules['kintrace'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", receiving], input=sent, cwd=tmp_path, check=True)
