@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from kintrace.llm import blocks
 from kintrace.llm.blocks import Words
-from kintrace.llm.corpus import doc_id, readable_text
+from kintrace.llm.corpus import doc_id, doc_key, keyed_rows, readable_text
 from kintrace.llm.hashing import eight_bytes, mix
+from kintrace.llm.key_filter import sparse_join
+from kintrace.storage.workspace import materialize
 
 UNDETERMINED = "und"
 
@@ -80,9 +82,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, penalty: float = 2.0) -> DataFrame:
-    """The rows, unchanged, that `identify_languages` gives a language with at least `min_score`."""
+    """The rows, unchanged, that `identify_languages` gives a language with at least `min_score`.
+
+    The texts are judged at once, and only the keys of the rejected ones are stored.
+    """
     found = _identified(model, penalty)
-    return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
+    rejected = docs.where((found["lang_pred"] == UNDETERMINED) | (found["score"] < min_score)).select(doc_key())
+    return sparse_join(keyed_rows(docs), materialize(rejected), "left_anti").select("row.*")
 
 
 def _smoothed_model(languages: list[str], counts: np.ndarray) -> LanguageModel:
