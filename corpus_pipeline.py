@@ -7,13 +7,15 @@ that they were given. Each result is written to the shared folder, so losing an
 """
 
 import argparse
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kintrace.llm.blocks import BLOCK_BYTES
-from kintrace.llm.corpus import held_out, read_table
+from kintrace.llm.corpus import held_out, read_table, readable_text
 from kintrace.llm.decontamination import drop_contaminated
-from kintrace.llm.language import keep_identified, train_language_model
+from kintrace.llm.language import LanguageModel, keep_identified, train_language_model
 from kintrace.llm.mixing import cycled_weights, mix_documents
 from kintrace.llm.near_duplicates import drop_near_duplicates
 from kintrace.llm.queries import SOURCE_WEIGHTS, store_and_verify
@@ -23,45 +25,70 @@ from kintrace.storage.workspace import materialize, scratch_folder
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def _use_small_batches(spark: SparkSession) -> None:
-    """Unless the session says otherwise, have texts reach Python in batches not much larger than its blocks.
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """For a while, unless the session says otherwise, texts reach Python in batches not much larger than its blocks.
 
     Executors hold on to the buffers of their largest batches, outside the heap, through all later stages.
     """
-    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, 2 * BLOCK_BYTES)
-
-
-def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the texts that are mostly in one of the languages learned from `lang`. Null and letterless texts go."""
-    _use_small_batches(spark)
-    return keep_identified(docs, train_language_model(docs.where(~held_out())))
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_ARROW_BATCH_SETTING, 2 * BLOCK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_ARROW_BATCH_SETTING)
+
+
+def filter_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Keep the texts that are mostly in one of the model's languages. Null, empty and letterless texts go.
+
+    Without a `model`, one is learned from `lang`. If it knows no language, although some text has letters, `ValueError`
+    is raised rather than the whole corpus dropped.
+    """
+    with _small_batches(spark):
+        model = model or train_language_model(docs.where(~held_out()))
+        if not model.languages and not docs.where(readable_text().rlike(r"\p{L}")).isEmpty():
+            raise ValueError("no language was learned; label some documents in lang, or give a model")
+        return keep_identified(docs, model)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the least id, of each group of texts whose five-word shingles are 80% alike."""
-    _use_small_batches(spark)
-    return drop_near_duplicates(docs)
+    """Keep one row, that with the least id, of each group of texts whose five-word shingles are 80% alike.
+
+    Null and empty texts are like no other, and all stay.
+    """
+    with _small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that share ten consecutive words with a benchmark item, or hold the whole of a shorter one."""
-    _use_small_batches(spark)
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the texts that share ten consecutive words with a benchmark item, or hold the whole of a shorter one.
+
+    Null and empty texts stay, and null and empty items match nothing.
+    """
+    with _small_batches(spark):
+        return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until each source has its share of the words. A row appears up to three times."""
+    """Repeat and leave out documents until each source has its share of the words. A row appears up to three times.
+
+    Null and empty texts have no words to add. A null source is a source like any other.
+    """
     return mix_documents(docs, cycled_weights(docs, SOURCE_WEIGHTS))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, store: str | None = None) -> DataFrame:
     """Store every row's token ids, repeats included, and return each row's place and checksum as read back.
 
-    Without a `store`, the files last as long as the application.
+    A null or empty text is stored as the end id alone. Without a `store`, the files last as long as the application.
     """
-    _use_small_batches(spark)
-    return store_and_verify(docs, store or scratch_folder(spark, "tokens"))
+    with _small_batches(spark):
+        return materialize(store_and_verify(docs, store or scratch_folder(spark, "tokens")))
 
 
 STAGES = [
@@ -73,10 +100,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, store: str | None = None, model: LanguageModel | None = None) -> DataFrame:
     """Apply all stages to the folder's `documents`. An empty table, at any stage, gives an empty store."""
-    *selecting, (_, storing) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
+    (_, filtering), *selecting, (_, storing) = STAGES
+    docs = materialize(filtering(spark, read_table(spark, sf_dir, "documents"), sf_dir, model))
     for _, stage in selecting:
         docs = materialize(stage(spark, docs, sf_dir))
     return storing(spark, docs, sf_dir, store)
@@ -86,8 +113,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("store", help="new folder for the token store")
-    options = parser.parse_args()
-    run(build_session(), options.tables, options.store).write.parquet(f"{options.store}/checksums")
+    parser.add_argument("--languages", help="Parquet table of text and lang to learn from, if not the documents")
+    options, spark = parser.parse_args(), build_session()
+    model = train_language_model(spark.read.parquet(options.languages)) if options.languages else None
+    run(spark, options.tables, options.store, model).write.parquet(f"{options.store}/checksums")
 
 
 if __name__ == "__main__":
