@@ -6,6 +6,7 @@ from random import Random
 import pytest
 
 import corpus_pipeline
+from kintrace.llm.language import train_language_model
 from kintrace.llm.token_store import read_token_store
 from kintrace.storage.workspace import materialize
 from tests.comparison import table
@@ -25,9 +26,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean, question = [prose(random, 100) for _ in range(6)], prose(random, 12)
     planted = {6: "12345", 7: edited(random, clean[0], 1), 8: clean[1], 9: f"{prose(random, 50)} {question}"}
     rows = [(n, text, "xx", "b" if n else "a", len(text)) for n, text in [*enumerate(clean), *planted.items()]]
-    rows += [(n, text, None, None, None) for n, text in odd_rows() if n != -6]
+    rows += [(n, text, None, None, None) for n, text in odd_rows()]
     folder = write_tables(spark, tmp_path, rows, [(1, question)])
 
+    settings = spark.conf.getAll
     given = docs = spark.read.parquet(f"{folder}/documents.parquet")
     ids = {"documents": Counter(row.doc_id for row in docs.collect())}
     for name, stage in corpus_pipeline.STAGES:
@@ -40,6 +42,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert ids["source_mixing"].keys() <= ids["decontamination"].keys()
     assert ids["source_mixing"][0] == 3
     assert ids["token_ids"] == ids["source_mixing"]
+    assert spark.conf.getAll == settings
+
+
+def test_a_corpus_without_labels_needs_a_model_and_is_never_silently_emptied(spark):
+    raw = documents(spark, [(n, "some words", None, "a", 10) for n in range(5)], MORE_COLUMNS)
+    with pytest.raises(ValueError, match="no language was learned"):
+        corpus_pipeline.filter_languages(spark, raw, "")
+    model = train_language_model(documents(spark, [(1, "other words", "xx")], "lang string"))
+    assert corpus_pipeline.filter_languages(spark, raw, "", model).count() == 5
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "a few words", "xx", "a", 11)]])
