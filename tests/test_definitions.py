@@ -1,6 +1,5 @@
 """Every query with a fixed result agrees with its plain SQL statement."""
 
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,6 +10,7 @@ from kintrace.catalogue import named_queries
 from kintrace.dates import STANDARD_DATES
 from kintrace.definitions import sql_definition
 from kintrace.plans.queries import PAST_QUARTER
+from tests.ahead import results_ahead
 from tests.comparison import assert_same_table, run_sql
 
 QUERIES = named_queries()
@@ -29,7 +29,7 @@ UNFIXED = {
 
 @pytest.fixture(scope="module")
 def result_of(request, spark, mixed_folder):
-    """A query's result by name. The selected batch queries run ahead, a few at a time, since each is small."""
+    """A query's result by name."""
     session = spark.newSession()
     # Clocks in this zone skip midnight once a year, which would show any slip from local to absolute time.
     session.conf.set("spark.sql.session.timeZone", "America/Santiago")
@@ -37,11 +37,7 @@ def result_of(request, spark, mixed_folder):
     def compute(name: str) -> pa.Table:
         return QUERIES[name](session, mixed_folder).drop(*UNFIXED.get(name, [])).toArrow()
 
-    selected = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    running = {name: pool.submit(compute, name) for name in selected if not name.startswith("stream_")}
-    yield lambda name: running[name].result() if name in running else compute(name)
-    pool.shutdown(cancel_futures=True)
+    yield from results_ahead(request, compute)
 
 
 @pytest.mark.parametrize("name", STATEMENT_OF)
