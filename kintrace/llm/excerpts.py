@@ -25,7 +25,8 @@ _EXCERPTS = (
     "doc_key struct<id: long, hash: long>, start long, end long, anchor long, kind long, content long, periodic boolean"
 )
 # Long enough for unrelated texts to share no gram, and short enough for an excerpt to hold many windows.
-_LONGEST_GRAM = 64
+_SHORT_GRAM, _LONGEST_GRAM = 16, 64
+_PIECE_BYTES = blocks.BLOCK_BYTES // 8
 _HIGHEST_HASH = np.iinfo(np.uint64).max
 
 
@@ -37,14 +38,28 @@ def cut_excerpts(texts: DataFrame, window: int) -> DataFrame:
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_cut_block(rows, window) for rows in blocks.row_blocks(batches, blocks.BLOCK_BYTES // 8))
+        pieces = (_in_pieces(rows, window) for rows in blocks.row_blocks(batches, _PIECE_BYTES))
+        return (_cut_block(rows, window) for rows in blocks.row_blocks(pieces, _PIECE_BYTES))
 
     return texts.mapInArrow(cut, _EXCERPTS)
 
 
+def _in_pieces(rows: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """Each text as pieces with their `offset`, which overlap so that every window lies in exactly one."""
+    data, bounds = blocks.flat_bytes(rows["text"])
+    counts = np.diff(bounds) // _PIECE_BYTES + 1
+    texts, offsets = np.repeat(np.arange(len(rows)), counts), _PIECE_BYTES * blocks.ranges(0 * counts, counts)
+    if len(texts) > len(rows):
+        starts = bounds[texts] + offsets
+        ends = np.minimum(starts + _PIECE_BYTES + window - 1, bounds[texts + 1])
+        pieces = pa.array([data[start:end].tobytes() for start, end in zip(starts, ends)])
+        rows = rows.drop_columns("text").take(texts).append_column("text", pieces)
+    return rows.append_column("offset", pa.array(offsets))
+
+
 def _cut_block(rows: pa.RecordBatch, window: int) -> pa.RecordBatch:
     data, bounds = blocks.flat_bytes(rows["text"])
-    gram = max(min(window // 2, _LONGEST_GRAM), 1)
+    gram = max(min(window // 2, _SHORT_GRAM), min(window // 6, _LONGEST_GRAM), 1)
     grams, crowds, whole = byte_gram_hashes(data, gram), np.zeros(len(rows), np.uint64), np.zeros(len(rows), bool)
     if "samples" in rows.schema.names:
         crowds, whole = rows["doc_key"].field("id").to_numpy().view(np.uint64), rows["kind"].to_numpy() == FAMILIAR
@@ -59,11 +74,12 @@ def _cut_block(rows: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
     texts, starts, ends = _runs_of_windows(anchors, bounds, window)
     first_leaving, last_leaving = np.searchsorted(np.flatnonzero(leaving), [starts, ends - window])
+    origins = bounds[:-1] - rows["offset"].to_numpy()
     return pa.record_batch(
         {
             "doc_key": rows["doc_key"].take(texts),
-            "start": starts - bounds[texts],
-            "end": ends - bounds[texts],
+            "start": starts - origins[texts],
+            "end": ends - origins[texts],
             "anchor": mix(anchors[starts] + crowds[texts]).view(np.int64),
             "kind": np.select([whole[texts], anchors[starts] == _HIGHEST_HASH], [WHOLE_WINDOW, FAMILIAR], LEAST_GRAM),
             "content": span_hashes(data, starts, ends - starts).view(np.int64),

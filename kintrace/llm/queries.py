@@ -14,7 +14,8 @@ from kintrace.llm.language import identify_languages, train_language_model
 from kintrace.llm.mixing import cycled_weights, plan_mix
 from kintrace.llm.near_duplicates import Similarity, find_near_duplicates
 from kintrace.llm.quality import apply_quality_rules
-from kintrace.llm.repeats import remove_repeats
+from kintrace.llm.repeats import RepeatRules, remove_repeats
+from kintrace.llm.spans import total_length
 from kintrace.llm.token_counts import count_tokens, paragraphs
 from kintrace.llm.token_store import read_token_store, write_token_store
 from kintrace.llm.toxicity import score_toxicity, train_toxicity_model
@@ -61,10 +62,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses, and a digest of what it keeps, once all repeated strings of 400 bytes are removed."""
-    cleaned = remove_repeats(read_table(spark, folder, "documents"))
+    """What each document loses, and a digest of what it keeps, once all repeated strings of 400 bytes are removed.
+
+    It also says whether the document has a repeated passage of over 50 words, and how many of its words lie in such.
+    """
+    cleaned = remove_repeats(read_table(spark, folder, "documents"), RepeatRules(passage_words=51))
     digests = [F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")]
-    return cleaned.select("doc_id", "n_bytes", "n_removed", *digests)
+    words = total_length(F.col("passages"))
+    passages = [words.alias("n_repeated_words"), (words > 0).alias("has_repeated_passage")]
+    return cleaned.select("doc_id", "n_bytes", "n_removed", *digests, *passages)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,11 +4,13 @@ One index of a whole corpus fits no machine, so the corpus is dealt into shards
 Texts are cut into excerpts such that equal strings have equal anchors, and each anchor is settled on its own:
 
 * Most anchors occur once, and nothing in their excerpts repeats. Only their hashes are ever shuffled.
-* Equal excerpts are counted, and one stands for all, however many copies there are.
-* The different excerpts of an anchor go into one run-length index, whose matching statistics mark what they share.
+* Of equal excerpts two stand for all, however many copies there are, and their result is passed on to the others.
+* The excerpts of an anchor go into one run-length index, whose matching statistics mark what they share.
 * An anchor with too many different excerpts for one index is split by finer anchors, and settled in the same way.
 """
 
+import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,23 +24,31 @@ from kintrace.llm.corpus import doc_id, doc_key, whole_text
 from kintrace.llm.excerpts import WHOLE_WINDOW, cut_excerpts
 from kintrace.llm.key_filter import sparse_join, split_by_key
 from kintrace.llm.run_length_index import RunLengthIndex
+from kintrace.llm.shingles import word_hashes
 from kintrace.llm.spans import bytes_between, bytes_outside, merged_spans, total_length
 from kintrace.operators.joins import skew_join
 from kintrace.storage.workspace import materialize
 
 _EXCERPT_KEY = ["anchor", "content"]
 _SAMPLES_PER_ANCHOR = 16
+_BYTES_PER_WORD = 2
+_WHITE_SPACE = re.compile(rb"\s")
+# Anchors share an index up to about this size, at which its arrays still fit a processor's cache.
+_SHARD_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
 class RepeatRules:
     """Strings of `min_length` bytes count. An anchor whose different excerpts exceed `index_bytes` is split.
 
-    `index_bytes` bounds a task's memory and never changes the result.
+    `index_bytes` bounds a task's memory and never changes the result. Short words can make a passage that is long to a
+    reader and yet has too few bytes. With `passage_words`, runs of that many words that repeat are reported too,
+    whatever their case and white space. None is missed, and one word passes for another once in 65,536.
     """
 
     min_length: int = 400
-    index_bytes: int = 2 << 20
+    index_bytes: int = 1 << 18
+    passage_words: int | None = None
 
 
 def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFrame:
@@ -46,13 +56,17 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
 
     A byte goes if it lies in a string of `min_length` bytes of UTF-8 that also starts anywhere else in any document,
     overlapping or not. Every occurrence goes, the first too, and strings are judged on the input. `text` is `kept`
-    with the replacement character wherever a cut divides a character.
+    with the replacement character wherever a cut divides a character. If the rules ask for them, `passages` are the
+    maximal spans, counted in words, of the repeated runs of words. They are only marked.
 
-    A null text is empty. Repeated rows repeat each other, and each gets its result. Null ids pass through.
+    A null text is empty. Repeated rows repeat each other, and each gets its result. Null ids pass through. A long
+    text is worked through in pieces, so a Python worker needs only a few times its size.
     """
     texts = docs.select(doc_id(), doc_key(), whole_text().cast("binary").alias("text"))
-    found = _repeated_spans(texts.drop("doc_id"), rules)
-    found = found.groupBy("doc_key").agg(merged_spans(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    found, passages = _maximal_spans(texts.drop("doc_id"), rules), []
+    if rules.passage_words:
+        found = materialize(found).join(_repeated_passages(texts.drop("doc_id"), rules), "doc_key", "full")
+        passages = [F.coalesce("passages", F.array()).alias("passages")]
 
     text, spans = F.col("text"), F.coalesce("spans", F.array())
     kept = F.when(F.size(spans) > 0, bytes_outside(text, spans)).otherwise(text)
@@ -63,9 +77,46 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
         spans.alias("spans"),
         kept.alias("kept"),
         F.make_valid_utf8(kept.cast("string")).alias("text"),
+        *passages,
     )
 
 
+def _repeated_passages(texts: DataFrame, rules: RepeatRules) -> DataFrame:
+    """The maximal `passages` by `doc_key`, from the same indexes over the texts with a short hash for each word."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in blocks.row_blocks(batches):
+            yield pa.record_batch({"doc_key": rows["doc_key"], "text": _word_codes(rows["text"])})
+
+    def in_words(span: Column) -> Column:
+        start, end = F.ceil(span["start"] / _BYTES_PER_WORD), F.floor(span["end"] / _BYTES_PER_WORD)
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    coded = materialize(texts.mapInArrow(encode, texts.schema))
+    length = rules.passage_words * _BYTES_PER_WORD
+    found = _maximal_spans(coded, RepeatRules(length, math.ceil(rules.index_bytes * length / rules.min_length)))
+    return found.select("doc_key", F.transform("spans", in_words).alias("passages"))
+
+
+def _word_codes(texts: pa.Array) -> pa.Array:
+    """A long text is hashed in pieces that end at white space."""
+    data, bounds = blocks.flat_bytes(texts)
+    gaps = (_WHITE_SPACE.search(data, place) for place in range(0, len(data), blocks.BLOCK_BYTES))
+    cuts = np.unique([*bounds[:-1], *(gap.start() for gap in gaps if gap)])
+    pieces, codes, counts = blocks.as_strings(data, np.append(cuts, len(data))), [], []
+    for part in blocks.block_slices(pieces):
+        hashes, words = word_hashes(pieces[part])
+        codes.append(hashes.astype(f"<u{_BYTES_PER_WORD}").view(np.uint8))
+        counts.append(words)
+    firsts = blocks.bounds_of(np.concatenate(counts))[np.searchsorted(cuts, bounds)]
+    return blocks.as_strings(np.concatenate(codes), _BYTES_PER_WORD * firsts).view(pa.binary())
+
+
+def _maximal_spans(texts: DataFrame, rules: RepeatRules) -> DataFrame:
+    spans = merged_spans(F.collect_set(F.struct("start", "end"))).alias("spans")
+    return _repeated_spans(texts, rules).groupBy("doc_key").agg(spans)
+
+
 def _repeated_spans(texts: DataFrame, rules: RepeatRules) -> DataFrame:
     """Spans, by `doc_key`, that together cover the repeated strings of texts as `cut_excerpts` takes them."""
     excerpts = materialize(cut_excerpts(texts, rules.min_length))
@@ -73,12 +124,11 @@ def _repeated_spans(texts: DataFrame, rules: RepeatRules) -> DataFrame:
     excerpts = materialize(sparse_join(excerpts, materialize(recurring), "left_semi", key="anchor"))
     distinct = materialize(_distinct_excerpts(excerpts, rules))
 
-    bodies = _with_bytes(distinct.where("indexed"), texts.select("doc_key", "text"))
-    whole = [F.lit(0).alias("first"), (F.col("end") - F.col("start")).alias("last")]
-    matches = distinct.where(F.col("copies") > 1).select(*_EXCERPT_KEY, *whole)
-    matches = matches.unionByName(_indexed_matches(bodies.where(~F.col("crowded")), rules))
-    if not distinct.where("crowded").isEmpty():
-        matches = matches.unionByName(_crowded_matches(materialize(bodies.where("crowded")), rules))
+    indexed, texts = distinct.where("indexed"), texts.select("doc_key", "text")
+    matches = _indexed_matches(_with_bytes(indexed.where("NOT crowded"), texts), rules)
+    if not indexed.where("crowded").isEmpty():
+        crowded = materialize(_with_bytes(indexed.where("crowded"), texts))
+        matches = matches.unionByName(_crowded_matches(crowded, rules))
     start, end = (F.col("start") + F.col(offset) for offset in ("first", "last"))
     return skew_join(excerpts, matches, _EXCERPT_KEY).select("doc_key", start.alias("start"), end.alias("end"))
 
@@ -94,14 +144,15 @@ def _distinct_excerpts(excerpts: DataFrame, rules: RepeatRules) -> DataFrame:
     distinct = excerpts.groupBy(*_EXCERPT_KEY, "periodic", "kind").agg(F.count("*").alias("copies"), place)
     distinct = distinct.select("*", "place.*").drop("place")
     crowded = (F.max("kind") != WHOLE_WINDOW) & (F.sum(F.col("end") - F.col("start")) > rules.index_bytes)
-    anchors = distinct.groupBy("anchor").agg(_may_match().alias("indexed"), crowded.alias("crowded"))
+    indexed = _may_match() | (F.max("copies") > 1)
+    anchors = distinct.groupBy("anchor").agg(indexed.alias("indexed"), crowded.alias("crowded"))
     return skew_join(distinct, anchors, ["anchor"])
 
 
 def _with_bytes(excerpts: DataFrame, texts: DataFrame) -> DataFrame:
     """Cut the excerpts out of their texts. A text is shuffled once at most, and only if something is wanted of it."""
     wanted = excerpts.groupBy("doc_key").agg(
-        F.collect_list(F.struct(*_EXCERPT_KEY, "kind", "crowded", "start", "end")).alias("excerpts")
+        F.collect_list(F.struct(*_EXCERPT_KEY, "kind", "crowded", "copies", "start", "end")).alias("excerpts")
     )
     holders = split_by_key(texts, excerpts)[0].dropDuplicates(["doc_key"]).join(wanted, "doc_key")
     cut = F.transform("excerpts", lambda at: at.withField("text", bytes_between(F.col("text"), at["start"], at["end"])))
@@ -112,16 +163,17 @@ def _indexed_matches(bodies: DataFrame, rules: RepeatRules) -> DataFrame:
     """The maximal long matches within each excerpt, from offset `first` up to `last`."""
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _whole_anchors(blocks.row_blocks(batches, max(rules.index_bytes // 4, 1))):
-            data, bounds = blocks.flat_bytes(shard["text"])
-            lengths = RunLengthIndex.build(data, bounds).matching_statistics()
+        for shard in _whole_anchors(blocks.row_blocks(batches, min(rules.index_bytes, _SHARD_BYTES))):
+            twice = shard["text"].filter(shard["copies"].to_numpy() > 1)
+            data, bounds = blocks.flat_bytes(pa.concat_arrays([shard["text"], twice]))
+            lengths = RunLengthIndex.build(data, bounds).matching_statistics()[: bounds[len(shard)]]
             starts = np.flatnonzero(lengths >= rules.min_length)
             starts = starts[blocks.run_starts(starts + lengths[starts])]
             rows = np.searchsorted(bounds, starts, side="right") - 1
             found, first = shard.select(_EXCERPT_KEY).take(rows), starts - bounds[rows]
             yield found.append_column("first", pa.array(first)).append_column("last", pa.array(first + lengths[starts]))
 
-    shards = bodies.select(*_EXCERPT_KEY, "text").repartition("anchor").sortWithinPartitions("anchor")
+    shards = bodies.select(*_EXCERPT_KEY, "copies", "text").repartition("anchor").sortWithinPartitions("anchor")
     return shards.mapInArrow(match, "anchor long, content long, first long, last long")
 
 
@@ -147,5 +199,6 @@ def _crowded_matches(bodies: DataFrame, rules: RepeatRules) -> DataFrame:
     samples = bodies.groupBy("anchor", slot).agg(F.min_by("text", "content").alias("text"))
     samples = materialize(samples.groupBy("anchor").agg(F.collect_list("text").alias("samples")))
     as_document = F.struct(F.col("anchor").alias("id"), F.col("content").alias("hash")).alias("doc_key")
+    bodies = bodies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(2)))))
     sampled = skew_join(bodies, samples, ["anchor"], "left").select(as_document, "text", "kind", "samples")
     return _repeated_spans(sampled, rules).select("doc_key.*", "start", "end").toDF(*_EXCERPT_KEY, "first", "last")

@@ -8,19 +8,20 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from kintrace.llm.blocks import bounds_of, run_starts
+from kintrace.llm.blocks import run_starts
 from kintrace.llm.hashing import eight_bytes
 
 # Symbols take nine bits: 0 pads, 1 ends a string, and the bytes follow.
 _TERMINATOR, _FIRST_BYTE, _SYMBOL_BITS = 1, 2, 9
+# Suffixes that agree this far are mostly copies of one passage, and will agree for long.
+_DEPTH_OF_COPIES = 28
 
 
 @dataclass(frozen=True)
 class RunLengthIndex:
     """Runs of the transform: their `symbols`, the `bounds` of their rows, and the suffixes at their two ends.
 
-    `text` is the strings with a spare byte after each. `ends` gives those bytes' places in the order of their rows,
-    which are the first of all.
+    `text` is the strings with a spare byte after each. `ends` gives those bytes' places in ascending order.
     """
 
     text: np.ndarray
@@ -37,46 +38,36 @@ class RunLengthIndex:
         suffixes = _suffix_array(symbols)
         transform = symbols[suffixes - 1]
         bounds = np.append(np.flatnonzero(run_starts(transform)), len(transform))
-        text, ends = np.insert(data, string_bounds[1:], 0), suffixes[: len(string_bounds) - 1].copy()
+        text, ends = np.insert(data, string_bounds[1:], 0), np.sort(suffixes[: len(string_bounds) - 1])
         return cls(text, ends, transform[bounds[:-1]], bounds, suffixes[bounds[:-1]], suffixes[bounds[1:] - 1])
 
     def matching_statistics(self) -> np.ndarray:
         """For each byte, the length of the longest match that starts there and also elsewhere, within the strings.
 
-        All strings are streamed backwards through the index side by side. A suffix's longest match is with the row
-        above or below its own. Stepping back from inside a run keeps both neighbours, so both matches grow by one.
-        From the end of a run, the new neighbour is a sampled suffix, whose match is known for each run.
+        A suffix's longest match is with the row above or below its own. The text is streamed backwards: stepping back
+        from inside a run keeps both neighbours, so both matches end where they did. Only from the end of a run, whose
+        suffix is sampled, is there a new neighbour, and that is the sample of the nearest run of the same symbol.
         """
-        shift, above_run, below_run = self._run_steps()
-        lengths = np.zeros(len(self.text), np.int32)
-        rows, places = np.arange(len(self.ends)), self.ends
-        above = below = np.zeros_like(rows)
-        while len(rows):
-            runs = np.searchsorted(self.bounds, rows, side="right") - 1
-            above = np.where(rows == self.bounds[runs], above_run[runs], above + 1)
-            below = np.where(rows == self.bounds[runs + 1] - 1, below_run[runs], below + 1)
-            rows, places = rows + shift[runs], places - 1
-            unfinished = self.symbols[runs] != _TERMINATOR
-            if not unfinished.all():
-                rows, places, above, below = (values[unfinished] for values in (rows, places, above, below))
-            lengths[places] = np.maximum(above, below)
-        return np.delete(lengths, self.ends)
-
-    def _run_steps(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each run, how far a step back moves its rows, and how long their matches then are at its two ends."""
+        places, reaches = np.arange(len(self.text)), []
+        for samples, lengths in zip((self.first_samples, self.last_samples), self._matches_at_run_ends()):
+            reach = np.full(len(places), len(places))
+            reach[samples - 1], reach[self.ends] = samples - 1 + lengths, self.ends
+            reaches.append(np.minimum.accumulate(reach[::-1])[::-1])
+        return np.delete(np.maximum(*reaches) - places, self.ends)
+
+    def _matches_at_run_ends(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each run, one step back: how long its first row matches the one above, and its last the one below."""
         order = np.argsort(self.symbols, kind="stable")
-        shift, above, below = np.zeros((3, len(order)), np.int64)
-        shift[order] = bounds_of(np.diff(self.bounds)[order])[:-1] - self.bounds[order]
+        above, below = np.zeros((2, len(order)), np.int64)
         upper, lower = order[:-1], order[1:]
         alike = (self.symbols[upper] == self.symbols[lower]) & (self.symbols[upper] != _TERMINATOR)
         upper, lower = upper[alike], lower[alike]
         below[upper] = above[lower] = 1 + self._common_extension(self.last_samples[upper], self.first_samples[lower])
-        return shift, above, below
+        return above, below
 
     def _common_extension(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """How far the text agrees from each pair of places, up to the end of either string."""
-        ends = np.sort(self.ends)
-        next_end = np.repeat(ends, np.diff(ends, prepend=-1))
+        next_end = np.repeat(self.ends, np.diff(self.ends, prepend=-1))
         room, chunks = np.minimum(next_end[left] - left, next_end[right] - right), eight_bytes(self.text)
         agreed, pairs = np.zeros_like(room), np.arange(len(room))
         while len(pairs):
@@ -100,9 +91,22 @@ def _suffix_array(symbols: np.ndarray) -> np.ndarray:
         ranks[tied] = own_ranks = np.maximum.accumulate(rows * opens)
         unsettled = np.flatnonzero(~(opens & np.append(opens[1:], True)))
         tied, rows = tied[unsettled], rows[unsettled]
-        keys = own_ranks[unsettled] << 32 | ranks.take(tied + depth, mode="clip")
+        lead = _steps_together(tied, opens[unsettled], ranks) if depth >= _DEPTH_OF_COPIES and len(tied) else 0
+        keys = own_ranks[unsettled] << 32 | ranks.take(tied + lead + depth, mode="clip")
         order = np.argsort(keys, kind="stable")
         tied, keys, depth = tied[order], keys[order], 2 * depth
     suffixes = np.empty(count, np.int64)
     suffixes[ranks[:count] - 1] = np.arange(count)
     return suffixes
+
+
+def _steps_together(tied: np.ndarray, opens: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """For each group of tied suffixes, a number of steps after which all of them certainly still tie.
+
+    A group whose successors all tie is ordered as they are. Skipping a whole chain of those settles a copy at once.
+    """
+    firsts, onward = np.flatnonzero(opens), ranks[tied + 1]
+    splits = np.logical_or.reduceat(run_starts(onward) & ~opens, firsts)
+    stops = np.arange(len(ranks))
+    stops[tied[np.repeat(~splits, np.diff(firsts, append=len(tied)))]] = len(ranks)
+    return np.minimum.accumulate(stops[::-1])[::-1][tied] - tied

@@ -13,6 +13,14 @@ from kintrace.llm.hashing import gram_hashes, mix, span_hashes
 _CELLS_PER_SLAB = 1 << 22
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word between ASCII white space, with A-Z in lower case, and each text's number of words."""
+    data, text_bounds = blocks.flat_bytes(texts)
+    lowered = data | blocks.is_ascii_letter(data).view(np.uint8) << 5
+    words = Words.find(lowered, text_bounds, (data != 0x20) & (data - 0x09 > 4))
+    return span_hashes(lowered, words.starts, words.sizes), words.counts
+
+
 @dataclass(frozen=True)
 class ShingleSets:
     """The 64-bit `hashes` of each text's distinct shingles, and the `bounds` of each text's set."""
@@ -22,14 +30,12 @@ class ShingleSets:
 
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> "ShingleSets":
-        """Words lie between ASCII white space, with A-Z in lower case. Fewer than `width` make a single shingle."""
-        data, text_bounds = blocks.flat_bytes(texts)
-        lowered = data | blocks.is_ascii_letter(data).view(np.uint8) << 5
-        words = Words.find(lowered, text_bounds, (data != 0x20) & (data - 0x09 > 4))
-        firsts = blocks.bounds_of(np.maximum(words.counts, width))
+        """Fewer words than `width` make a single shingle."""
+        words, sizes = word_hashes(texts)
+        firsts = blocks.bounds_of(np.maximum(sizes, width))
         padded = np.zeros(firsts[-1], np.uint64)
-        padded[blocks.ranges(firsts[:-1], words.counts)] = span_hashes(lowered, words.starts, words.sizes)
-        counts = np.maximum(words.counts - width + 1, words.counts > 0)
+        padded[blocks.ranges(firsts[:-1], sizes)] = words
+        counts = np.maximum(sizes - width + 1, sizes > 0)
         hashes, bounds = gram_hashes(padded, width)[blocks.ranges(firsts[:-1], counts)], blocks.bounds_of(counts)
         for first, end in pairwise(bounds.tolist()):
             hashes[first:end].sort()

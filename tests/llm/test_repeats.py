@@ -20,13 +20,16 @@ from kintrace.llm.run_length_index import RunLengthIndex
 from tests.comparison import rows_of
 from tests.llm.texts import documents, edited, odd_rows, prose, sample_rows
 
+PIECES = ["a", "b", "a" * 31, "ab" * 16, prose(Random(1), 7, "ab")]
+LONG_REPEATS = st.lists(st.sampled_from(PIECES), max_size=4).map("".join)
+
 
 def index_of(texts):
     return RunLengthIndex.build(*blocks.flat_bytes(pa.array(texts, pa.string())))
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.text("ab\x00", max_size=40), min_size=1, max_size=5))
+@given(st.lists(st.text("ab\x00", max_size=40) | LONG_REPEATS, min_size=1, max_size=5))
 def test_matching_statistics_are_the_longest_matches_elsewhere(texts):
     suffixes = [text[start:] for text in texts for start in range(len(text))]
     expected = [
@@ -75,6 +78,14 @@ def test_planted_repeats_and_odd_rows(spark):
     assert_matches_brute_force(spark, [*enumerate(texts), *odd_rows()], RepeatRules())
 
 
+def test_repeats_are_found_across_the_pieces_of_a_long_text(spark):
+    long_text = odd_rows()[5][1].replace("é", "e")
+    rows = [(0, long_text), *[(n, long_text[(n << 17) - 50 * n :][:420]) for n in range(1, 9)], (9, ""), (10, None)]
+    found = remove_repeats(documents(spark, rows), RepeatRules(passage_words=51)).orderBy("doc_id").collect()
+    assert [tuple(map(tuple, row.spans)) for row in found] == [spans for *_, spans, _ in without_repeats(rows, 400)]
+    assert [tuple(map(tuple, row.passages)) for row in found] == list(passages_of(rows))
+
+
 @pytest.mark.parametrize("length", [1, 13, 20])
 def test_short_repeats_in_a_small_alphabet(spark, length):
     random = Random(length)
@@ -115,14 +126,39 @@ def test_no_index_outgrows_its_limit_even_on_many_cuts_of_one_text(spark, monkey
     assert max(sizes) <= 600
 
 
+def passages_of(rows, length=51):
+    """Each row's spans of the words that lie in a repeated run of words."""
+    texts = [tuple((text or "").encode().lower().split()) for _, text in rows]
+    seen = Counter(hash(words[start : start + length]) for words in texts for start in range(len(words) - length + 1))
+    for words in texts:
+        marked = bytearray(len(words))
+        for start in range(len(words) - length + 1):
+            if seen[hash(words[start : start + length])] > 1:
+                marked[start : start + length] = b"\1" * length
+        yield tuple(run.span() for run in re.finditer(b"\1+", marked))
+
+
+def test_passages_of_many_short_words_are_marked_although_nothing_is_removed(spark):
+    random = Random(22)
+    long_enough, one_short = prose(random, 51, "abcdefgh"), prose(random, 50, "abcdefgh")
+    passages = [long_enough, long_enough.upper().replace(" ", "\n"), one_short, one_short]
+    rows = [(n, f"{prose(random, 10 * n)} {passage} {prose(random, 9)}") for n, passage in enumerate(passages)]
+    rows += odd_rows()
+    found = remove_repeats(documents(spark, rows), RepeatRules(passage_words=51)).collect()
+    expected = Counter(zip([doc_id for doc_id, _ in rows], passages_of(rows)))
+    assert Counter((row.doc_id, tuple(map(tuple, row.passages))) for row in found) == expected
+    assert {(row.doc_id, row.n_removed > 0) for row in found if row.passages} == {(0, False), (1, False), (-9, True)}
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
 def test_digests_of_the_sample(spark, sample):
-    cleaned = without_repeats(sample_rows(sample("sf0.01"), "documents", "doc_id", "text"), 400)
+    rows = sample_rows(sample("sf0.01"), "documents", "doc_id", "text")
+    marked = [sum(end - start for start, end in spans) for spans in passages_of(rows)]
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in cleaned
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), words, words > 0)
+        for (doc_id, size, spans, kept), words in zip(without_repeats(rows, 400), marked)
     ]
     assert rows_of(repeated_substrings(spark, sample("sf0.01"))) == Counter(expected)
