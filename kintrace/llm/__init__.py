@@ -3,9 +3,8 @@
 Operators read only the columns that they name, so other columns never clash with theirs. A null text counts as
 empty. A document is known by its `doc_id` together with its text, so null and repeated ids never mix up texts.
 
-`doc_id` and `vec_id` must be integers; hash or number any other ids first. A text is worked on in one piece, so a
-Python worker needs 20 to 40 times the size of the longest text, and for language identification about twice that size
-more for each language beyond ten.
+`doc_id` and `vec_id` must be integers; hash or number any other ids first. Unless an operator says otherwise, a text is
+worked on in one piece, for which a Python worker needs about 20 times its size.
 """
 
 import sys

@@ -5,7 +5,8 @@ follows `BLOCK_BYTES` or its longest text. Throughout, `bounds` has one entry mo
 lies from `bounds[i]` up to `bounds[i + 1]`.
 """
 
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -13,6 +14,9 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+PIECE_BYTES = 3 << 20
+
+_WHITE_SPACE = re.compile(rb"\s")
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,6 +52,22 @@ def row_blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> It
             yield batch[rows]
 
 
+def _next_white_space(data: np.ndarray, place: int) -> int:
+    found = _WHITE_SPACE.search(data, place)
+    return found.start() if found else len(data)
+
+
+def in_pieces(texts: pa.Array, next_cut: Callable[[np.ndarray, int], int] = _next_white_space) -> Iterator[pa.Array]:
+    """Consecutive stretches of a block's bytes, cut where `next_cut` allows. Only a very long text makes several.
+
+    Each stretch has an entry for every text: the part of it that lies there, which is mostly all or nothing.
+    """
+    data, bounds = flat_bytes(texts)
+    cuts = [next_cut(data, place) for place in range(PIECE_BYTES, len(data), PIECE_BYTES)]
+    for first, end in pairwise([0, *sorted({*cuts, len(data)})]):
+        yield as_strings(data[first:end], bounds.clip(first, end) - first)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 

@@ -16,6 +16,7 @@ from kintrace.llm import blocks
 from kintrace.llm.hashing import span_hashes
 from kintrace.storage.files import SharedPath
 
+_CUT_SEARCH_BYTES = 1 << 16
 # The options under which an added token looks at the text around it.
 _MATCHING_OPTIONS = ("lstrip", "rstrip", "single_word")
 
@@ -60,6 +61,10 @@ class Encoder:
         offsets = np.fromiter(chain.from_iterable(encoding.offsets for encoding in encodings), (np.int64, 2))
         return TokenSpans(offsets[:, 0], offsets[:, 1], _bounds(encodings))
 
+    def next_cut(self, data: np.ndarray, place: int) -> int:
+        """A position from `place` on at which some text's bytes can be divided without changing a token."""
+        return len(data)
+
 
 class RememberingEncoder(Encoder):
     """The same results for byte-level BPE, several times faster, by not encoding common words again and again.
@@ -111,6 +116,13 @@ class RememberingEncoder(Encoder):
         starts, ends = characters_begun[edges[:-1] + 1] - 1, characters_begun[edges[1:]]
         return TokenSpans(starts - before_text, ends - before_text, bounds)
 
+    def next_cut(self, data: np.ndarray, place: int) -> int:
+        ahead = data[place : place + _CUT_SEARCH_BYTES]
+        # Near the ends, a special token may be only partly in view.
+        margin = 1 + max((len(special.pattern) for special in self._specials), default=0)
+        cuts = _safe_cuts(ahead, np.array([0]), self._specials)
+        return next((place + int(cut) for cut in cuts if margin < cut < len(ahead) - margin), len(data))
+
     def _entries(self, pieces: pa.Array) -> np.ndarray:
         """Where the pool holds the ids of each distinct piece. One hash picks its slot, and another confirms it."""
         data, bounds = blocks.flat_bytes(pieces)

@@ -55,9 +55,9 @@ def train_language_model(docs: DataFrame, max_languages: int = 256) -> LanguageM
         counts = np.zeros((len(languages), _BUCKETS + 1))
         for rows in blocks.row_blocks(batches, 2 * blocks.BLOCK_BYTES):
             for language in rows["lang"].unique():
-                vocabulary, uses, _ = _vocabulary(rows["text"].filter(pc.equal(rows["lang"], language)))
+                vocabulary, uses, times, _ = _word_counts(rows["text"].filter(pc.equal(rows["lang"], language)))
                 buckets, bounds = _gram_buckets(vocabulary)
-                weights = np.tile(np.repeat(np.bincount(uses), np.diff(bounds)), len(_ORDERS))
+                weights = np.tile(np.repeat(np.bincount(uses, times), np.diff(bounds)), len(_ORDERS))
                 counts[languages.index(language.as_py())] += np.bincount(buckets.ravel(), weights, _BUCKETS + 1)
         counts = counts[:, :_BUCKETS].ravel()
         yield pa.record_batch({"cell": np.flatnonzero(counts), "grams": counts[counts > 0]})
@@ -76,7 +76,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
     every language left out. A further language must gain `penalty` times the logarithm of the number of words.
 
     A text that is null or has no letter is `und`, with score 0 and no languages; so is every text if the model
-    learned nothing. Ties go to the first language by code point. Null and repeated ids pass through.
+    learned nothing. Ties go to the first language by code point. Null and repeated ids pass through. A long text is
+    read in pieces, and then takes about 20 bytes for each language and different word.
     """
     return docs.select(doc_id(), _identified(model, penalty).alias("found")).select("doc_id", "found.*")
 
@@ -99,12 +100,24 @@ def _smoothed_model(languages: list[str], counts: np.ndarray) -> LanguageModel:
     return LanguageModel(tuple(languages[index] for index in seen), np.pad(log_probabilities, ((0, 0), (0, 1))))
 
 
-def _vocabulary(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct lower-case runs of letters, which of them each word is, and each text's number of words."""
-    data, bounds = blocks.flat_bytes(pc.utf8_lower(texts))
-    words = Words.find(data, bounds, blocks.is_letter(data))
-    encoded = words.strings().dictionary_encode()
-    return encoded.dictionary, encoded.indices.to_numpy(), words.counts
+def _word_counts(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct lower-case runs of letters. Then, text by text, which of them it uses and how often; and for each
+    text how many it uses.
+    """
+    words, entries = [], []
+    for piece in blocks.in_pieces(texts):
+        data, bounds = blocks.flat_bytes(pc.utf8_lower(piece))
+        found = Words.find(data, bounds, blocks.is_letter(data))
+        encoded = found.strings().dictionary_encode()
+        numbers = encoded.indices.to_numpy() + sum(map(len, words))
+        entries.append(np.unique(blocks.owners(found.bounds) << 32 | numbers, return_counts=True))
+        words.append(encoded.dictionary)
+    vocabulary, (keys, counts) = words[0], entries[0]
+    if len(words) > 1:
+        encoded, (keys, counts) = pa.concat_arrays(words).dictionary_encode(), np.hstack(entries)
+        keys, same = np.unique(keys >> 32 << 32 | encoded.indices.to_numpy()[keys & 0xFFFFFFFF], return_inverse=True)
+        vocabulary, counts = encoded.dictionary, np.bincount(same, counts)
+    return vocabulary, keys & 0xFFFFFFFF, counts.astype(np.float32), np.bincount(keys >> 32, minlength=len(texts))
 
 
 def _gram_buckets(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -137,9 +150,9 @@ def _identified(model: LanguageModel, penalty: float) -> Column:
 def _identify_block(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
     names = pa.array([UNDETERMINED, *model.languages])
     shares, scores = np.zeros((len(names), len(texts))), np.zeros(len(texts))
-    vocabulary, uses, sizes = _vocabulary(texts)
+    vocabulary, uses, times, sizes = _word_counts(texts)
     if model.languages and len(uses):
-        evidence = _Evidence(np.take(_word_likelihoods(vocabulary, model), uses, axis=1), sizes[sizes > 0])
+        evidence = _Evidence(np.take(_word_likelihoods(vocabulary, model), uses, axis=1), times, sizes[sizes > 0])
         shares[1:, sizes > 0], scores[sizes > 0] = _select_languages(evidence, penalty)
     ranked = np.argsort(-shares, axis=0, kind="stable").T
     ranked_shares = np.take_along_axis(shares.T, ranked, axis=1)
@@ -158,17 +171,20 @@ def _word_likelihoods(vocabulary: pa.Array, model: LanguageModel) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Evidence:
-    """The `likelihoods` by language and word of consecutive texts, which have `sizes` words, one at least."""
+    """The `likelihoods` by language and word of consecutive texts, which have `sizes` different words, one at least,
+    each so many `times`.
+    """
 
     likelihoods: np.ndarray
+    times: np.ndarray
     sizes: np.ndarray
 
     def of(self, texts: np.ndarray) -> "_Evidence":
         words = blocks.ranges(blocks.bounds_of(self.sizes)[texts], self.sizes[texts])
-        return _Evidence(np.take(self.likelihoods, words, axis=1), self.sizes[texts])
+        return _Evidence(np.take(self.likelihoods, words, axis=1), self.times[words], self.sizes[texts])
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
-        return blocks.sums_within(values, blocks.bounds_of(self.sizes))
+        return blocks.sums_within(values * self.times, blocks.bounds_of(self.sizes))
 
     def fit(self, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each text's proportions of its `allowed` languages, by expectation-maximisation, and its log-likelihood."""
@@ -192,7 +208,7 @@ def _select_languages(evidence: _Evidence, penalty: float) -> tuple[np.ndarray,
     chosen = languages == alone.argmax(axis=0)
     shares, reached = chosen.astype(float), alone.max(axis=0)
     full_shares, ceiling = evidence.fit(np.ones_like(chosen))
-    cost = penalty * np.log1p(evidence.sizes)
+    cost = penalty * np.log1p(evidence.per_text(1.0).astype(float))
     for candidate in np.argsort(np.where(chosen, 1, -full_shares), axis=0, kind="stable")[:-1]:
         unsettled = np.flatnonzero(ceiling - reached > cost)
         if not len(unsettled):

@@ -10,13 +10,14 @@ from enum import StrEnum
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kintrace.functions import ColumnOrName, as_column
 from kintrace.llm import blocks
 from kintrace.llm.corpus import doc_id
-from kintrace.llm.encoding import shared_encoder, TokenSpans
+from kintrace.llm.encoding import shared_encoder, Encoder
 
 _RESULT = (
     "doc_id long, section long, name string, start long, end long, "
@@ -62,13 +63,13 @@ def count_tokens(
 
     A null or empty section has no tokens, and a row without sections gets one such, without a name. Null and repeated
     ids pass through, each row being counted on its own. A special token's string is one token, unless
-    `specials_as_text` is set. A document takes about 40 times its size in memory.
+    `specials_as_text` is set. With byte-level BPE, a long document is encoded in pieces that change no token.
     """
     encoder, rule = shared_encoder(docs.sparkSession, tokenizer_path, specials_as_text), Allocation(rule)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in blocks.row_blocks(batches):
-            yield _count_block(rows, encoder().spans(rows["text"]), rule)
+            yield _count_block(rows, encoder(), rule)
 
     nothing = F.lit(None).cast("string")
     given = F.transform(sections, lambda part: _section(part["name"].cast("string"), part["text"].cast("string")))
@@ -84,16 +85,22 @@ def _section(name: Column, text: Column) -> Column:
     return F.struct(name.alias("name"), text.alias("text"))
 
 
-def _count_block(rows: pa.RecordBatch, tokens: TokenSpans, rule: Allocation) -> pa.RecordBatch:
+def _count_block(rows: pa.RecordBatch, encoder: Encoder, rule: Allocation) -> pa.RecordBatch:
     """All documents of a block are laid end to end, so that one join serves them all."""
     section_bounds = blocks.bounds_of(rows["lengths"].value_lengths().to_numpy())
     edges = blocks.bounds_of(rows["lengths"].flatten().to_numpy())
-    doc_edges, doc_of_section, doc_tokens = edges[section_bounds], blocks.owners(section_bounds), np.diff(tokens.bounds)
-
-    # Tokenizers that trim their offsets give white space an empty span. It counts as the character at that place.
-    doc_start, doc_end = np.repeat(doc_edges[:-1], doc_tokens), np.repeat(doc_edges[1:], doc_tokens)
-    starts = np.minimum(doc_start + tokens.starts, doc_end - 1)
-    allocated, crossing = _allocate(starts, np.maximum(doc_start + tokens.ends, starts + 1), edges, rule)
+    doc_edges, doc_of_section = edges[section_bounds], blocks.owners(section_bounds)
+
+    reached, counts = doc_edges[:-1], []
+    for piece in blocks.in_pieces(rows["text"], encoder.next_cut):
+        tokens = encoder.spans(piece)
+        origin, doc_end = (np.repeat(places, np.diff(tokens.bounds)) for places in (reached, doc_edges[1:]))
+        # Tokenizers that trim their offsets give white space an empty span. It counts as the character at that place.
+        starts = np.minimum(origin + tokens.starts, doc_end - 1)
+        ends = np.maximum(origin + tokens.ends, starts + 1)
+        counts.append([np.diff(tokens.bounds), *_allocate(starts, ends, edges, rule)])
+        reached = reached + pc.utf8_length(piece).to_numpy()
+    doc_tokens, allocated, crossing = map(sum, zip(*counts))
     return pa.record_batch(
         {
             "doc_id": rows["doc_id"].take(doc_of_section),
@@ -110,8 +117,8 @@ def _count_block(rows: pa.RecordBatch, tokens: TokenSpans, rule: Allocation) ->
 
 def _allocate(starts: np.ndarray, ends: np.ndarray, edges: np.ndarray, rule: Allocation) -> tuple[np.ndarray, ...]:
     """For the sections between `edges`, the tokens allocated to each, and those that cross its borders."""
-    n_sections, section_at = len(edges) - 1, blocks.owners(edges)
-    first, last = section_at[starts], section_at[ends - 1]
+    n_sections = len(edges) - 1
+    first, last = np.searchsorted(edges, starts, "right") - 1, np.searchsorted(edges, ends) - 1
     inside = np.bincount(first[first == last], minlength=n_sections).astype(float)
 
     crossing = np.flatnonzero(first != last)

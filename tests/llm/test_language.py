@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from kintrace.llm import blocks
 from kintrace.llm.hashing import mix
 from kintrace.llm.language import identify_languages, keep_identified, train_language_model
 from kintrace.llm.queries import document_languages
@@ -77,7 +78,9 @@ def mixture_of(text, model, penalty=2.0):
     return shares
 
 
-def test_random_mixtures_equal_a_plain_expectation_maximisation(spark, model):
+@pytest.mark.parametrize("piece_bytes", [blocks.PIECE_BYTES, 100])
+def test_random_mixtures_equal_a_plain_expectation_maximisation(spark, model, monkeypatch, piece_bytes):
+    monkeypatch.setattr(blocks, "PIECE_BYTES", piece_bytes)
     random = Random(5)
     parts = [[prose(random, random.choice([0, 1, 3, 9, 40]), abc) for abc in ALPHABETS.values()] for _ in range(60)]
     texts = [" ".join(["kalt", *own]) for own in parts]

@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kintrace.llm import addressable_codes
+from kintrace.llm import addressable_codes, blocks
 from kintrace.llm.encoding import Encoder, RememberingEncoder, tokenizer_file
 from kintrace.llm.queries import TOKENIZER, paragraph_token_counts, stored_token_ids
 from kintrace.llm.token_counts import Allocation, count_tokens, fields, paragraphs
@@ -157,3 +157,11 @@ def test_fields_and_paragraphs_as_sections(spark):
     by_field = [("title", 0, 1, 0), ("text", 1, 16, 6), ("title", 0, 8, 3), ("text", 8, 8, 0)]
     assert spans(fields(["title", "text"], " ")) == by_field
     assert spans(F.when(F.col("doc_id") == 1, F.slice(paragraphs(), 1, 0))) == [(None, 0, 0, 0)] * 2
+
+
+def test_counting_a_document_in_pieces_changes_nothing(spark, monkeypatch):
+    random = Random(6)
+    docs = documents(spark, [*odd_rows()[:5], *((n, "".join(random.choices(PIECES, k=2000))) for n in range(9))])
+    whole = rows_of(count_tokens(docs, paragraphs(), tokenizer_file(TOKENIZER)))
+    monkeypatch.setattr(blocks, "PIECE_BYTES", 97)
+    assert rows_of(count_tokens(docs, paragraphs(), tokenizer_file(TOKENIZER))) == whole
