@@ -55,7 +55,7 @@ def byte_gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
     grams = mix(eight_bytes(data) << 8 * (8 - covered))
     while covered < width:
         step = min(covered, width - covered)
-        grams, covered = mix(grams[:-step] * _STEP + grams[step:]), covered + step
+        grams, covered = grams[:-step] * pow(_STEP, step | 1, 1 << 64) + grams[step:], covered + step
     return grams[: max(len(data) - width + 1, 0)]
 
 

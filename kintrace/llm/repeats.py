@@ -10,7 +10,6 @@ Texts are cut into excerpts such that equal strings have equal anchors, and each
 """
 
 import math
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,7 +31,6 @@ from kintrace.storage.workspace import materialize
 _EXCERPT_KEY = ["anchor", "content"]
 _SAMPLES_PER_ANCHOR = 16
 _BYTES_PER_WORD = 2
-_WHITE_SPACE = re.compile(rb"\s")
 # Anchors share an index up to about this size, at which its arrays still fit a processor's cache.
 _SHARD_BYTES = 1 << 16
 
@@ -99,17 +97,9 @@ def _repeated_passages(texts: DataFrame, rules: RepeatRules) -> DataFrame:
 
 
 def _word_codes(texts: pa.Array) -> pa.Array:
-    """A long text is hashed in pieces that end at white space."""
-    data, bounds = blocks.flat_bytes(texts)
-    gaps = (_WHITE_SPACE.search(data, place) for place in range(0, len(data), blocks.BLOCK_BYTES))
-    cuts = np.unique([*bounds[:-1], *(gap.start() for gap in gaps if gap)])
-    pieces, codes, counts = blocks.as_strings(data, np.append(cuts, len(data))), [], []
-    for part in blocks.block_slices(pieces):
-        hashes, words = word_hashes(pieces[part])
-        codes.append(hashes.astype(f"<u{_BYTES_PER_WORD}").view(np.uint8))
-        counts.append(words)
-    firsts = blocks.bounds_of(np.concatenate(counts))[np.searchsorted(cuts, bounds)]
-    return blocks.as_strings(np.concatenate(codes), _BYTES_PER_WORD * firsts).view(pa.binary())
+    hashed = map(word_hashes, blocks.in_pieces(texts))
+    codes, counts = zip(*[(hashes.astype(f"<u{_BYTES_PER_WORD}").view(np.uint8), words) for hashes, words in hashed])
+    return blocks.as_strings(np.concatenate(codes), _BYTES_PER_WORD * blocks.bounds_of(sum(counts))).view(pa.binary())
 
 
 def _maximal_spans(texts: DataFrame, rules: RepeatRules) -> DataFrame:
@@ -164,9 +154,9 @@ def _indexed_matches(bodies: DataFrame, rules: RepeatRules) -> DataFrame:
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _whole_anchors(blocks.row_blocks(batches, min(rules.index_bytes, _SHARD_BYTES))):
-            twice = shard["text"].filter(shard["copies"].to_numpy() > 1)
-            data, bounds = blocks.flat_bytes(pa.concat_arrays([shard["text"], twice]))
-            lengths = RunLengthIndex.build(data, bounds).matching_statistics()[: bounds[len(shard)]]
+            data, bounds = blocks.flat_bytes(shard["text"])
+            index = RunLengthIndex.build(data, bounds, twice=shard["copies"].to_numpy() > 1)
+            lengths = index.matching_statistics()[: len(data)]
             starts = np.flatnonzero(lengths >= rules.min_length)
             starts = starts[blocks.run_starts(starts + lengths[starts])]
             rows = np.searchsorted(bounds, starts, side="right") - 1

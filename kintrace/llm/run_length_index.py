@@ -32,13 +32,15 @@ class RunLengthIndex:
     last_samples: np.ndarray
 
     @classmethod
-    def build(cls, data: np.ndarray, string_bounds: np.ndarray) -> "RunLengthIndex":
-        """Index one string or more, which lie end to end in `data`."""
+    def build(cls, data: np.ndarray, string_bounds: np.ndarray, twice: np.ndarray | None = None) -> "RunLengthIndex":
+        """Index one string or more, which lie end to end in `data`, and after them a copy of those marked `twice`."""
         symbols = np.insert(data.astype(np.uint16) + _FIRST_BYTE, string_bounds[1:], _TERMINATOR)
         suffixes = _suffix_array(symbols)
+        if twice is not None:
+            symbols, suffixes = _with_copies(symbols, suffixes, np.repeat(twice, np.diff(string_bounds) + 1))
         transform = symbols[suffixes - 1]
         bounds = np.append(np.flatnonzero(run_starts(transform)), len(transform))
-        text, ends = np.insert(data, string_bounds[1:], 0), np.sort(suffixes[: len(string_bounds) - 1])
+        text, ends = (symbols - _FIRST_BYTE).astype(np.uint8), np.flatnonzero(symbols == _TERMINATOR)
         return cls(text, ends, transform[bounds[:-1]], bounds, suffixes[bounds[:-1]], suffixes[bounds[1:] - 1])
 
     def matching_statistics(self) -> np.ndarray:
@@ -77,6 +79,13 @@ class RunLengthIndex:
         return np.minimum(agreed, room)
 
 
+def _with_copies(symbols: np.ndarray, suffixes: np.ndarray, copied: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Append the `copied` symbols. Each of their suffixes sorts right after its original, so none is sorted anew."""
+    place_of_copy = np.where(copied, len(symbols) - 1 + np.cumsum(copied), -1)
+    both = np.column_stack([suffixes, place_of_copy[suffixes]]).ravel()
+    return np.concatenate([symbols, symbols[copied]]), both.compress(both >= 0)
+
+
 def _suffix_array(symbols: np.ndarray) -> np.ndarray:
     """Prefix doubling (Larsson and Sadakane, 2007): only suffixes that still tie are sorted again."""
     count, depth = len(symbols), 63 // _SYMBOL_BITS

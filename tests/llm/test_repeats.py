@@ -7,6 +7,7 @@ from itertools import compress
 from os.path import commonprefix
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -39,6 +40,15 @@ def test_matching_statistics_are_the_longest_matches_elsewhere(texts):
     assert index_of(texts).matching_statistics().tolist() == expected
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.text("ab", max_size=20) | LONG_REPEATS, st.booleans()), min_size=1, max_size=5))
+def test_a_string_marked_twice_matches_as_if_it_were_given_twice(strings):
+    texts, twice = zip(*strings)
+    marked = RunLengthIndex.build(*blocks.flat_bytes(pa.array(texts)), np.array(twice))
+    given_twice = index_of([*texts, *compress(texts, twice)])
+    assert marked.matching_statistics().tolist() == given_twice.matching_statistics().tolist()
+
+
 def test_copies_add_next_to_no_runs():
     text = prose(Random(8), 300)
     assert len(index_of([text] * 50).symbols) <= len(index_of([text]).symbols) + 2
@@ -78,7 +88,8 @@ def test_planted_repeats_and_odd_rows(spark):
     assert_matches_brute_force(spark, [*enumerate(texts), *odd_rows()], RepeatRules())
 
 
-def test_repeats_are_found_across_the_pieces_of_a_long_text(spark):
+def test_repeats_are_found_across_the_pieces_of_a_long_text(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "PIECE_BYTES", 1 << 17)
     long_text = odd_rows()[5][1].replace("é", "e")
     rows = [(0, long_text), *[(n, long_text[(n << 17) - 50 * n :][:420]) for n in range(1, 9)], (9, ""), (10, None)]
     found = remove_repeats(documents(spark, rows), RepeatRules(passage_words=51)).orderBy("doc_id").collect()
