@@ -28,6 +28,17 @@ def tokenizer_file(name: str) -> str:
     return f"{os.environ['TOKENIZER_DIR']}/{name}"
 
 
+@dataclass(frozen=True)
+class Encoding:
+    """As in the library, a special token's string in a text becomes that token, unless `specials_as_text` is set.
+
+    A Python worker keeps the ids of up to `remembered_pieces` words, at 27 bytes each. That only saves time.
+    """
+
+    specials_as_text: bool = False
+    remembered_pieces: int = 3 << 20
+
+
 @dataclass(frozen=True)
 class TokenSpans:
     """The characters of its text that each token covers, and the `bounds` of each text's tokens."""
@@ -38,18 +49,15 @@ class TokenSpans:
 
 
 class Encoder:
-    """Encodes whole texts: none is cut or padded, and no token is added.
-
-    As in the library, a special token's string in a text becomes that token, unless `specials_as_text` is set.
-    """
+    """Encodes whole texts: none is cut or padded, and no token is added."""
 
-    def __init__(self, definition: str, specials_as_text: bool = False):
+    def __init__(self, definition: str, options: Encoding = Encoding()):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._tokenizer.encode_special_tokens = specials_as_text
+        self._tokenizer.encode_special_tokens = options.specials_as_text
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and their bounds."""
@@ -73,8 +81,9 @@ class RememberingEncoder(Encoder):
     and the library encodes only the pieces that a fixed-size table does not remember.
     """
 
-    def __init__(self, definition: str, specials_as_text: bool = False, slots: int = 3 << 20, capacity: int = 1 << 23):
-        super().__init__(definition, specials_as_text)
+    def __init__(self, definition: str, options: Encoding = Encoding()):
+        super().__init__(definition, options)
+        slots, capacity = options.remembered_pieces, options.remembered_pieces * 8 // 3
         specials = self._tokenizer.get_added_tokens_decoder().values()
         self._specials = [re.compile(re.escape(token.content.encode())) for token in specials]
         self._table = np.zeros(slots, [("tag", np.uint64), ("start", np.int32), ("size", np.int32)])
@@ -141,7 +150,7 @@ class RememberingEncoder(Encoder):
         return entries
 
 
-def shared_encoder(spark: SparkSession, path: str, specials_as_text: bool = False) -> Callable[[], Encoder]:
+def shared_encoder(spark: SparkSession, path: str, options: Encoding = Encoding()) -> Callable[[], Encoder]:
     """Send a tokenizer file to the executors once. In a task, the returned function gives its Python worker's encoder,
     which lasts for all that worker's tasks of the job.
 
@@ -155,7 +164,7 @@ def shared_encoder(spark: SparkSession, path: str, specials_as_text: bool = Fals
     def workers_encoder() -> Encoder:
         workers_copy = shared.value
         if "encoder" not in workers_copy:
-            workers_copy["encoder"] = kind(workers_copy["definition"], specials_as_text)
+            workers_copy["encoder"] = kind(workers_copy["definition"], options)
         return workers_copy["encoder"]
 
     return workers_encoder

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kintrace.llm.corpus import held_out, read_table
 from kintrace.llm.decontamination import find_contamination
-from kintrace.llm.encoding import tokenizer_file
+from kintrace.llm.encoding import Encoding, tokenizer_file
 from kintrace.llm.hard_negatives import mine_hard_negatives
 from kintrace.llm.jaccard_join import similarity_classes
 from kintrace.llm.language import identify_languages, train_language_model
@@ -47,9 +47,9 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return store_and_verify(read_table(spark, folder, "documents"), scratch_folder(spark, "tokens"))
 
 
-def store_and_verify(docs: DataFrame, path: str) -> DataFrame:
+def store_and_verify(docs: DataFrame, path: str, encoding: Encoding = Encoding()) -> DataFrame:
     """Write a token store, and read back each document's `start`, `n_tokens` and the checksum of its ids."""
-    write_token_store(docs, path, tokenizer_file(TOKENIZER), END_ID)
+    write_token_store(docs, path, tokenizer_file(TOKENIZER), END_ID, encoding=encoding)
     stored = read_token_store(docs.sparkSession, path, as_bytes=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kintrace.functions import ColumnOrName, as_column
 from kintrace.llm import blocks
 from kintrace.llm.corpus import doc_id
-from kintrace.llm.encoding import shared_encoder, Encoder
+from kintrace.llm.encoding import Encoder, Encoding, shared_encoder
 
 _RESULT = (
     "doc_id long, section long, name string, start long, end long, "
@@ -54,7 +54,7 @@ def count_tokens(
     sections: Column,
     tokenizer_path: str,
     rule: Allocation = Allocation.LARGEST,
-    specials_as_text: bool = False,
+    encoding: Encoding = Encoding(),
 ) -> DataFrame:
     """One row per `doc_id` and `section`, numbered from 0, with its `name`, its span of characters and its `tokens`.
 
@@ -62,10 +62,10 @@ def count_tokens(
     `tokens` adds up to `doc_tokens`. `crossing_tokens` counts the tokens that a section shares with another.
 
     A null or empty section has no tokens, and a row without sections gets one such, without a name. Null and repeated
-    ids pass through, each row being counted on its own. A special token's string is one token, unless
-    `specials_as_text` is set. With byte-level BPE, a long document is encoded in pieces that change no token.
+    ids pass through, each row being counted on its own. With byte-level BPE, a long document is encoded in pieces that
+    change no token.
     """
-    encoder, rule = shared_encoder(docs.sparkSession, tokenizer_path, specials_as_text), Allocation(rule)
+    encoder, rule = shared_encoder(docs.sparkSession, tokenizer_path, encoding), Allocation(rule)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in blocks.row_blocks(batches):

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from kintrace.llm import addressable_codes, blocks
 from kintrace.llm.addressable_codes import Level
 from kintrace.llm.corpus import doc_id, readable_text
-from kintrace.llm.encoding import shared_encoder
+from kintrace.llm.encoding import Encoding, shared_encoder
 from kintrace.operators.joins import skew_join
 
 # Vocabularies give their common tokens the low ids, and most of them end within 16 bits.
@@ -47,7 +47,7 @@ def write_token_store(
     tokenizer_path: str,
     end_id: int,
     widths: Sequence[int] = CHUNK_WIDTHS,
-    specials_as_text: bool = False,
+    encoding: Encoding = Encoding(),
 ) -> None:
     """Encode every whole `text`, append `end_id`, and store the ids by ascending `doc_id` in a new store.
 
@@ -55,12 +55,12 @@ def write_token_store(
     total per part is then summed up across the corpus.
 
     A null or empty text is just the end id. Rows that repeat an id are all stored, in a fixed order, and null ids come
-    last. An empty table makes an empty store. An existing store is never overwritten. A special token's string in a
-    text becomes that token, unless `specials_as_text` is set. A text takes about 20 times its size in memory.
+    last. An empty table makes an empty store. An existing store is never overwritten. A text takes about 20 times its
+    size in memory.
     """
     addressable_codes.check_widths(widths)
     spark = docs.sparkSession
-    encoder = shared_encoder(spark, tokenizer_path, specials_as_text)
+    encoder = shared_encoder(spark, tokenizer_path, encoding)
     schema = to_arrow_schema(StructType.fromDDL(_SEGMENTS))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

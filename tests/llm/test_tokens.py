@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kintrace.llm import addressable_codes, blocks
-from kintrace.llm.encoding import Encoder, RememberingEncoder, tokenizer_file
+from kintrace.llm.encoding import Encoder, Encoding, RememberingEncoder, tokenizer_file
 from kintrace.llm.queries import TOKENIZER, paragraph_token_counts, stored_token_ids
 from kintrace.llm.token_counts import Allocation, count_tokens, fields, paragraphs
 from kintrace.llm.token_store import CHUNK_WIDTHS, read_token_store, tokens_at, write_token_store
@@ -41,7 +41,7 @@ def encode():
 def encoders():
     definition = Path(tokenizer_file(TOKENIZER)).read_text()
     assert RememberingEncoder.suits(definition)
-    return Encoder(definition), RememberingEncoder(definition, slots=64, capacity=300)
+    return Encoder(definition), RememberingEncoder(definition, Encoding(remembered_pieces=64))
 
 
 @settings(deadline=None, database=None, max_examples=400)
@@ -55,7 +55,8 @@ def test_remembering_pieces_changes_neither_ids_nor_offsets(encoders, texts):
 @pytest.mark.parametrize("kind", [Encoder, RememberingEncoder])
 def test_a_special_tokens_string_is_that_token_unless_it_is_asked_for_as_text(encode, kind):
     definition, text = Path(tokenizer_file(TOKENIZER)).read_text(), "a <|endoftext|> b"
-    as_token, as_text = (kind(definition, plain).ids(pa.array([text]))[0].tolist() for plain in (False, True))
+    choices = Encoding(), Encoding(specials_as_text=True)
+    as_token, as_text = (kind(definition, choice).ids(pa.array([text]))[0].tolist() for choice in choices)
     assert as_token == encode(text).ids
     assert (len(as_token), len(as_text)) == (4, 9)
 
