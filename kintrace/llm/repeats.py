@@ -150,7 +150,10 @@ def _with_bytes(excerpts: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _indexed_matches(bodies: DataFrame, rules: RepeatRules) -> DataFrame:
-    """The maximal long matches within each excerpt, from offset `first` up to `last`."""
+    """What the long matches of each excerpt cover, from offset `first` up to `last`.
+
+    An excerpt is shorter than two of them, so they all overlap, and each copy of it gets a single span.
+    """
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _whole_anchors(blocks.row_blocks(batches, min(rules.index_bytes, _SHARD_BYTES))):
@@ -158,10 +161,11 @@ def _indexed_matches(bodies: DataFrame, rules: RepeatRules) -> DataFrame:
             index = RunLengthIndex.build(data, bounds, twice=shard["copies"].to_numpy() > 1)
             lengths = index.matching_statistics()[: len(data)]
             starts = np.flatnonzero(lengths >= rules.min_length)
-            starts = starts[blocks.run_starts(starts + lengths[starts])]
             rows = np.searchsorted(bounds, starts, side="right") - 1
-            found, first = shard.select(_EXCERPT_KEY).take(rows), starts - bounds[rows]
-            yield found.append_column("first", pa.array(first)).append_column("last", pa.array(first + lengths[starts]))
+            firsts = np.flatnonzero(blocks.run_starts(rows))
+            rows, ends = rows[firsts], np.maximum.reduceat(starts + lengths[starts], firsts)
+            found, first = shard.select(_EXCERPT_KEY).take(rows), pa.array(starts[firsts] - bounds[rows])
+            yield found.append_column("first", first).append_column("last", pa.array(ends - bounds[rows]))
 
     shards = bodies.select(*_EXCERPT_KEY, "copies", "text").repartition("anchor").sortWithinPartitions("anchor")
     return shards.mapInArrow(match, "anchor long, content long, first long, last long")
@@ -191,4 +195,5 @@ def _crowded_matches(bodies: DataFrame, rules: RepeatRules) -> DataFrame:
     as_document = F.struct(F.col("anchor").alias("id"), F.col("content").alias("hash")).alias("doc_key")
     bodies = bodies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(2)))))
     sampled = skew_join(bodies, samples, ["anchor"], "left").select(as_document, "text", "kind", "samples")
-    return _repeated_spans(sampled, rules).select("doc_key.*", "start", "end").toDF(*_EXCERPT_KEY, "first", "last")
+    covered = _repeated_spans(sampled, rules).groupBy("doc_key.id", "doc_key.hash").agg(F.min("start"), F.max("end"))
+    return covered.toDF(*_EXCERPT_KEY, "first", "last")

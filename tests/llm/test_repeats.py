@@ -161,6 +161,15 @@ def test_passages_of_many_short_words_are_marked_although_nothing_is_removed(spa
     assert {(row.doc_id, row.n_removed > 0) for row in found if row.passages} == {(0, False), (1, False), (-9, True)}
 
 
+def test_an_excerpt_of_a_crowd_gets_one_span_however_finely_the_crowd_is_split(spark, monkeypatch):
+    random, found, split = Random(23), [], repeats._crowded_matches
+    monkeypatch.setattr(repeats, "_crowded_matches", lambda *arguments: found.append(split(*arguments)) or found[-1])
+    original = prose(random, 30, "abcdefgh")
+    cuts = [original[random.randrange(60) :][: random.randrange(40, 120)] for _ in range(300)]
+    assert_matches_brute_force(spark, list(enumerate(cuts * 2)), RepeatRules(40, index_bytes=600))
+    assert found[-1].count() == found[-1].select("anchor", "content").distinct().count() > 0
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
