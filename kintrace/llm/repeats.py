@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kintrace.llm import blocks
 from kintrace.llm.corpus import doc_id, doc_key, whole_text
-from kintrace.llm.excerpts import WHOLE_WINDOW, cut_excerpts
+from kintrace.llm.excerpts import LEAST_GRAM, WHOLE_WINDOW, cut_excerpts
 from kintrace.llm.key_filter import sparse_join, split_by_key
 from kintrace.llm.run_length_index import RunLengthIndex
 from kintrace.llm.shingles import word_hashes
@@ -30,6 +30,7 @@ from kintrace.storage.workspace import materialize
 
 _EXCERPT_KEY = ["anchor", "content"]
 _SAMPLES_PER_ANCHOR = 16
+_EARLY_SPLIT = 8
 _BYTES_PER_WORD = 2
 # Anchors share an index up to about this size, at which its arrays still fit a processor's cache.
 _SHARD_BYTES = 1 << 16
@@ -37,7 +38,7 @@ _SHARD_BYTES = 1 << 16
 
 @dataclass(frozen=True)
 class RepeatRules:
-    """Strings of `min_length` bytes count. An anchor whose different excerpts exceed `index_bytes` is split.
+    """Strings of `min_length` bytes count. An anchor is split before its different excerpts exceed `index_bytes`.
 
     `index_bytes` bounds a task's memory and never changes the result. Short words can make a passage that is long to a
     reader and yet has too few bytes. With `passage_words`, runs of that many words that repeat are reported too,
@@ -45,7 +46,7 @@ class RepeatRules:
     """
 
     min_length: int = 400
-    index_bytes: int = 1 << 18
+    index_bytes: int = 2 << 20
     passage_words: int | None = None
 
 
@@ -133,7 +134,9 @@ def _distinct_excerpts(excerpts: DataFrame, rules: RepeatRules) -> DataFrame:
     place = F.min(F.struct("doc_key", "start", "end")).alias("place")
     distinct = excerpts.groupBy(*_EXCERPT_KEY, "periodic", "kind").agg(F.count("*").alias("copies"), place)
     distinct = distinct.select("*", "place.*").drop("place")
-    crowded = (F.max("kind") != WHOLE_WINDOW) & (F.sum(F.col("end") - F.col("start")) > rules.index_bytes)
+    # The first split is cheap and evens out the tasks. The second makes a row of every window, and is a last resort.
+    limit = F.when(F.max("kind") == LEAST_GRAM, rules.index_bytes // _EARLY_SPLIT).otherwise(rules.index_bytes)
+    crowded = (F.max("kind") != WHOLE_WINDOW) & (F.sum(F.col("end") - F.col("start")) > limit)
     indexed = _may_match() | (F.max("copies") > 1)
     anchors = distinct.groupBy("anchor").agg(indexed.alias("indexed"), crowded.alias("crowded"))
     return skew_join(distinct, anchors, ["anchor"])
