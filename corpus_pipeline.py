@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kintrace.llm.blocks import BLOCK_BYTES
 from kintrace.llm.corpus import held_out, read_table, readable_text
 from kintrace.llm.decontamination import drop_contaminated
+from kintrace.llm.encoding import Encoding
 from kintrace.llm.language import LanguageModel, keep_identified, train_language_model
 from kintrace.llm.mixing import cycled_weights, mix_documents
 from kintrace.llm.near_duplicates import drop_near_duplicates
@@ -23,6 +24,8 @@ from kintrace.session import build_session
 from kintrace.storage.workspace import materialize, scratch_folder
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# The last stage runs in executors that all the others have filled, so it trades some time for memory.
+_LEAN_ENCODING = Encoding(remembered_pieces=1 << 18)
 
 
 @contextmanager
@@ -88,7 +91,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, store: str |
     A null or empty text is stored as the end id alone. Without a `store`, the files last as long as the application.
     """
     with _small_batches(spark):
-        return materialize(store_and_verify(docs, store or scratch_folder(spark, "tokens")))
+        return materialize(store_and_verify(docs, store or scratch_folder(spark, "tokens"), _LEAN_ENCODING))
 
 
 STAGES = [
