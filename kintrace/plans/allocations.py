@@ -48,7 +48,8 @@ def worker_directory(records: Records) -> DataFrame:
     A voided name still serves if there is no other. Of two accounts with one id, the better named wins.
     """
     # Narrowing the names to staff first spares everyone else's a second shuffle.
-    staff = records.user_account.select(PERSON_KEY).distinct().join(best_names(records.person_name), PERSON_KEY)
+    holders = records.user_account.select(PERSON_KEY).distinct()
+    staff = holders.join(best_names(records.about(lambda: holders).person_name), PERSON_KEY)
     return best_named_accounts(skew_join(records.user_account, staff, PERSON_KEY))
 
 

@@ -2,7 +2,7 @@
 
 The observation log is only scanned and aggregated; its rows never enter a join by person. Details are attached
 by left joins to one row per person, so Spark drops the scans and joins behind columns that nobody selects.
-A large log is first filtered, inside its scan, down to the people who can be on the list.
+Large tables about people are first filtered, inside their scans, down to those who can be on the list.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,7 +16,6 @@ from kintrace.dates import ReportDates
 from kintrace.functions.calendar import newest_first
 from kintrace.functions.text import or_empty
 from kintrace.operators.joins import skew_join
-from kintrace.operators.key_filter import runtime_filtered
 from kintrace.plans import allocations, eligibility, followup, people
 from kintrace.plans.contacts import contact_pairs, links_of, traced_links
 from kintrace.schemas import CONTACT_KEY, PATIENT_KEY, PERSON_KEY
@@ -83,31 +82,35 @@ def _candidates(records: Records, dates: ReportDates) -> DataFrame:
 
 
 def _listed_contacts(records: Records, dates: ReportDates) -> DataFrame:
-    """One row per eligible contact, with their own details and the link under which they are listed."""
-    rules, obs = eligibility.rules(), runtime_filtered(records.obs, partial(_candidates, records, dates), PERSON_KEY)
+    """One row per eligible contact, with their own details and the link under which they are listed.
+
+    A form's answers are found by its id, whichever person they name, so those are not filtered.
+    """
+    rules, contacts = eligibility.rules(), records.about(partial(_candidates, records, dates))
+    patients = records.about(partial(_enrolled, records, dates)).replacing(obs=records.obs)
     listed = (
-        links_of(eligibility.enrolled_cases(records, dates), records)
+        links_of(eligibility.enrolled_cases(patients, dates), records)
         .groupBy(F.col("conviventePersonId").alias("person_id"), "us")
         .agg(*preferred_links(rules, _INDEX_COLUMNS))
-        .join(people.demographics(records.person, dates.as_of), PERSON_KEY)
+        .join(people.demographics(contacts.person, dates.as_of), PERSON_KEY)
         .withColumnsRenamed({"age": "personContactAge", "gender": "personContactGender"})
-        .join(followup.gather(obs, contact_facts(dates)), PERSON_KEY, "left")
+        .join(followup.gather(contacts.obs, contact_facts(dates)), PERSON_KEY, "left")
         .withColumns(contact_columns())
         .withColumn("chosen", chosen_link(rules))
         .where(F.col("chosen").isNotNull())
         .select("*", "chosen.*")
     )
-    return people.with_name(listed, records).withColumnsRenamed(
+    return people.with_name(listed, contacts).withColumnsRenamed(
         {"person_id": "conviventePersonId", "full_name": "personContactName"}
     )
 
 
 def _index_details(records: Records, dates: ReportDates) -> DataFrame:
     enrolled = _enrolled(records, dates)
-    obs = runtime_filtered(records.obs, lambda: enrolled, PERSON_KEY)
+    patients = records.about(lambda: enrolled)
     return (
-        people.with_locators(people.with_name(enrolled, records), records)
-        .join(followup.gather(obs, followup.treatment_facts(dates)), PERSON_KEY, "left")
+        people.with_locators(people.with_name(enrolled, patients), patients)
+        .join(followup.gather(patients.obs, followup.treatment_facts(dates)), PERSON_KEY, "left")
         .join(allocations.current_allocations(records, dates), PERSON_KEY, "left")
         .withColumn("artStartDate", followup.treatment_start())
         .withColumnsRenamed(

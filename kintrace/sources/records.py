@@ -12,10 +12,17 @@ from pyspark.sql.types import StructType
 from kintrace import codes
 from kintrace.functions.observations import asks
 from kintrace.functions.text import loose_key
+from kintrace.operators.key_filter import runtime_filtered
 from kintrace.operators.shape import SchemaMismatch
-from kintrace.schemas import SOURCE_TABLES
+from kintrace.schemas import PATIENT_KEY, PERSON_KEY, SOURCE_TABLES
 from kintrace.sources.footers import missing_columns
 
+# The tables in which a row is about one person, and the columns that say who.
+_SUBJECT_KEYS = {
+    **dict.fromkeys(("obs", "person", "person_name", "person_address", "person_attribute"), PERSON_KEY),
+    **dict.fromkeys(("encounter", "patient_identifier"), PATIENT_KEY),
+}
+
 
 class Records:
     """The source tables as attributes. A table is opened on first use, so a plan lists only the files it reads."""
@@ -57,6 +64,19 @@ class Records:
 
         return Records(narrowed)
 
+    def about(self, people: Callable[[], DataFrame]) -> Records:
+        """All rows about some `people`, for a plan whose joins drop everyone else.
+
+        Large tables shed most other rows inside their scans, before any shuffle. Small ones stay as they are.
+        """
+        keys = cache(lambda: people().select(PERSON_KEY))
+
+        def narrowed(name: str) -> DataFrame:
+            table, columns = self.table(name), _SUBJECT_KEYS.get(name)
+            return runtime_filtered(table, lambda: keys().toDF(*columns), columns) if columns else table
+
+        return Records(narrowed)
+
     def with_loose_text_keys(self) -> Records:
         """The same records, with worker ids and location names that match whatever their case or accents.
 

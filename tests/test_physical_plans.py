@@ -73,6 +73,26 @@ def test_shuffled_rows_follow_the_contacts_and_not_the_tested_population(spark,
     assert_matches_sql(listed, sql_definition("contact_line_list"), sample("sf0.001"))
 
 
+def test_shuffled_rows_do_not_follow_the_registered_population(spark, messy_folder, configure, as_if_large):
+    threshold = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
+    configure({"spark.sql.adaptive.enabled": "false", threshold: "0"})
+    records, shuffled = read_records(spark, messy_folder), []
+    registers = ("person", "person_name", "patient_identifier", "person_address", "person_attribute")
+    ids = ("person_id", "patient_id", "person_name_id", "patient_identifier_id", "person_address_id")
+    for strangers in (10, 100_000):
+        registered = spark.range(strangers).selectExpr(
+            *[f"-1000 - id AS {name}" for name in ids],
+            *[f"'{records.facility_names()[0]}' AS us", "0 AS voided", "0 AS patient_voided"],
+            *[f"{codes.PHONE_ATTRIBUTE} AS person_attribute_type_id", "id AS value"],
+        )
+        tables = {name: records.table(name) for name in registers}
+        grown = {name: rows.union(conform(registered, rows.schema)) for name, rows in tables.items()}
+        listed = contact_line_list(records.replacing(**grown), STANDARD_DATES)
+        shuffled.append(rows_shuffled(listed))
+    assert 0 < shuffled[0] <= shuffled[1] < shuffled[0] + 100
+    assert_matches_sql(listed, sql_definition("contact_line_list"), messy_folder)
+
+
 def test_skew_join_splits_a_hot_key_where_a_plain_join_cannot(spark, configure, as_if_large, plan_of):
     configure(
         {
