@@ -8,10 +8,21 @@ from pyspark.sql import functions as F
 
 from kintrace.operators.joins import skew_join
 from kintrace.operators.key_filter import BIT_OFFSETS, SLOT_BITS, SLOTS, filter_table, split_by_keys
+from kintrace.storage.workspace import size_of
+
+# With this many keys, a filter lets about half of all other rows through.
+FILTER_CAPACITY = 32 * SLOTS
 
 
 def split_by_key(rows: DataFrame, facts: DataFrame, key: str = "doc_key") -> tuple[DataFrame, DataFrame]:
-    """The rows whose key may be among those of `facts`, and the rows whose key certainly is not."""
+    """The rows whose key may be among those of `facts`, and the rows whose key certainly is not.
+
+    Keys that would fill the filter are not worth a second scan of the rows, which then all count among the first.
+    The keys are counted only if the facts have enough bytes for that many.
+    """
+    keys = F.approx_count_distinct(F.xxhash64(key))
+    if size_of(facts) > FILTER_CAPACITY and facts.agg(keys).first()[0] > FILTER_CAPACITY:
+        return rows, rows.where(F.lit(False))
     return split_by_keys(rows, facts, [key])
 
 

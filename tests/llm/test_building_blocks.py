@@ -13,9 +13,10 @@ from hypothesis import strategies as st
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from kintrace.llm import blocks, hashing
+from kintrace.llm import blocks, hashing, key_filter
 from kintrace.llm.key_filter import hash_filter, sparse_join, split_by_key
 from kintrace.llm.spans import bytes_outside, merged_spans
+from kintrace.storage.workspace import materialize
 from tests.comparison import rows_of, table
 
 examples = settings(deadline=None, database=None)
@@ -61,6 +62,18 @@ def test_a_sparse_join_equals_a_plain_one(spark, how):
     assert rows_of(sparse_join(rows, facts, how, "key")) == rows_of(rows.join(facts, "key", how))
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_rows_are_scanned_once_if_the_facts_would_fill_the_filter(spark, monkeypatch, capsys, how):
+    rows = spark.range(300).selectExpr("nullif(id, 6) AS key")
+    facts = materialize(spark.range(0, 600, 3).selectExpr("id AS key", "-id AS fact"))
+    for capacity, scans in ((300, 2), (100, 1)):
+        monkeypatch.setattr(key_filter, "FILTER_CAPACITY", capacity)
+        joined = sparse_join(rows, facts, how, "key")
+        joined.explain()
+        assert capsys.readouterr().out.count("Range (0, 300") == scans
+        assert rows_of(joined) == rows_of(rows.join(facts, "key", how))
+
+
 def test_the_key_filter_lets_few_other_keys_through(spark):
     rows, facts = spark.range(20_000), spark.range(0, 20_000, 20)
     assert 1000 <= split_by_key(rows, facts, "id")[0].count() < 1010
