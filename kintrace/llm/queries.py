@@ -92,8 +92,9 @@ def paragraph_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group under links of 85% similarity, and whether it is the one that the group keeps."""
-    return find_near_duplicates(read_table(spark, folder, "documents"), Similarity(threshold=0.85))
+    """Each document's group under links of 85% similarity, and whether it has the id that the group keeps."""
+    groups = find_near_duplicates(read_table(spark, folder, "documents"), Similarity(threshold=0.85))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:

@@ -148,6 +148,13 @@ def test_an_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
 
 
+def test_the_report_keeps_every_row_that_has_the_least_id_of_its_group(spark, tmp_path):
+    docs = table(spark, [(1, "a b"), (1, "a b"), (2, "A b"), (None, "c")], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (None, 1, None, True)]
+    assert rows_of(near_duplicate_groups(spark, str(tmp_path))) == Counter(expected)
+
+
 def test_groups_of_the_sample(spark, sample):
     expected = groups_of(sample_rows(sample("sf0.01"), "documents", "doc_id", "text"), 85)
     assert rows_of(near_duplicate_groups(spark, sample("sf0.01"))) == Counter(expected)
