@@ -4,7 +4,7 @@ A window's *anchor* depends on its content alone, and consecutive windows with o
 three kinds of anchor. Each divides the excerpts of one that has turned out to be crowded.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,8 @@ FAMILIAR = 1
 WHOLE_WINDOW = 2
 
 _EXCERPTS = (
-    "doc_key struct<id: long, hash: long>, start long, end long, anchor long, kind long, content long, periodic boolean"
+    "doc_key struct<id: long, hash: long, reading: int>, "
+    "start long, end long, anchor long, kind long, content long, periodic boolean"
 )
 # Long enough for unrelated texts to share no gram, and short enough for an excerpt to hold many windows.
 _SHORT_GRAM, _LONGEST_GRAM = 16, 64
@@ -30,20 +31,32 @@ _PIECE_BYTES = blocks.BLOCK_BYTES // 8
 _HIGHEST_HASH = np.iinfo(np.uint64).max
 
 
-def cut_excerpts(texts: DataFrame, window: int) -> DataFrame:
+def cut_excerpts(texts: DataFrame, windows: Sequence[int]) -> DataFrame:
     """From each `doc_key` and `text`, the `start`, `end`, `anchor`, `kind` and hashed `content` of its excerpts.
 
-    Only a `periodic` excerpt can hold one window twice. Texts that are themselves the excerpts of a crowded anchor
-    have that anchor as their id, and come with its `kind` and with `samples` of the crowd.
+    A key's `reading` says which of the `windows` applies, and texts of different readings share no anchor. Only a
+    `periodic` excerpt can hold one window twice. Texts that are themselves the excerpts of a crowded anchor have that
+    anchor as their id, and come with its `kind` and with `samples` of the crowd.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (_in_pieces(rows, window) for rows in blocks.row_blocks(batches, _PIECE_BYTES))
-        return (_cut_block(rows, window) for rows in blocks.row_blocks(pieces, _PIECE_BYTES))
+        for batch in batches:
+            for rows, window in by_reading(batch, batch["doc_key"].field("reading"), windows):
+                pieces = (_in_pieces(block, window) for block in blocks.row_blocks([rows], _PIECE_BYTES))
+                yield from (_cut_block(block, window) for block in blocks.row_blocks(pieces, _PIECE_BYTES))
 
     return texts.mapInArrow(cut, _EXCERPTS)
 
 
+def by_reading(
+    rows: pa.RecordBatch, readings: pa.Array, windows: Sequence[int]
+) -> Iterator[tuple[pa.RecordBatch, int]]:
+    """The rows of each reading that occurs, and its window."""
+    present = readings.unique().to_pylist()
+    for reading in present:
+        yield rows if len(present) == 1 else rows.filter(readings.to_numpy() == reading), windows[reading]
+
+
 def _in_pieces(rows: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """Each text as pieces with their `offset`, which overlap so that every window lies in exactly one."""
     data, bounds = blocks.flat_bytes(rows["text"])
@@ -60,7 +73,8 @@ def _in_pieces(rows: pa.RecordBatch, window: int) -> pa.RecordBatch:
 def _cut_block(rows: pa.RecordBatch, window: int) -> pa.RecordBatch:
     data, bounds = blocks.flat_bytes(rows["text"])
     gram = max(min(window // 2, _SHORT_GRAM), min(window // 6, _LONGEST_GRAM), 1)
-    grams, crowds, whole = byte_gram_hashes(data, gram), np.zeros(len(rows), np.uint64), np.zeros(len(rows), bool)
+    grams, whole = byte_gram_hashes(data, gram), np.zeros(len(rows), bool)
+    crowds = rows["doc_key"].field("reading").to_numpy().astype(np.uint64)
     if "samples" in rows.schema.names:
         crowds, whole = rows["doc_key"].field("id").to_numpy().view(np.uint64), rows["kind"].to_numpy() == FAMILIAR
         in_crowd = grams + crowds[blocks.owners(bounds)[: len(grams)]]

@@ -7,9 +7,10 @@ Texts are cut into excerpts such that equal strings have equal anchors, and each
 * Of equal excerpts two stand for all, however many copies there are, and their result is passed on to the others.
 * The excerpts of an anchor go into one run-length index, whose matching statistics mark what they share.
 * An anchor with too many different excerpts for one index is split by finer anchors, and settled in the same way.
+
+A text has up to two *readings*: its bytes, and a short hash for each of its words. Both pass through the same jobs.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from kintrace.llm import blocks
 from kintrace.llm.corpus import doc_id, doc_key, whole_text
-from kintrace.llm.excerpts import LEAST_GRAM, WHOLE_WINDOW, cut_excerpts
+from kintrace.llm.excerpts import LEAST_GRAM, WHOLE_WINDOW, by_reading, cut_excerpts
 from kintrace.llm.key_filter import sparse_join, split_by_key
 from kintrace.llm.run_length_index import RunLengthIndex
 from kintrace.llm.shingles import word_hashes
@@ -31,6 +32,7 @@ from kintrace.storage.workspace import materialize
 _EXCERPT_KEY = ["anchor", "content"]
 _SAMPLES_PER_ANCHOR = 16
 _EARLY_SPLIT = 8
+_AS_BYTES, _AS_WORDS = 0, 1
 _BYTES_PER_WORD = 2
 # Anchors share an index up to about this size, at which its arrays still fit a processor's cache.
 _SHARD_BYTES = 1 << 16
@@ -49,6 +51,11 @@ class RepeatRules:
     index_bytes: int = 2 << 20
     passage_words: int | None = None
 
+    @property
+    def windows(self) -> list[int]:
+        """For each reading, the bytes that a match must have."""
+        return [self.min_length, *([self.passage_words * _BYTES_PER_WORD] if self.passage_words else [])]
+
 
 def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataFrame:
     """Each row's `doc_id` and `n_bytes`, the maximal `spans` of removed bytes, `n_removed`, and the `kept` bytes.
@@ -62,14 +69,17 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     text is worked through in pieces, so a Python worker needs only a few times its size.
     """
     texts = docs.select(doc_id(), doc_key(), whole_text().cast("binary").alias("text"))
-    found, passages = _maximal_spans(texts.drop("doc_id"), rules), []
+    readings, marks, passages = _as_reading(texts, _AS_BYTES), [_maximal_spans(_AS_BYTES).alias("spans")], []
     if rules.passage_words:
-        found = materialize(found).join(_repeated_passages(texts.drop("doc_id"), rules), "doc_key", "full")
-        passages = [F.coalesce("passages", F.array()).alias("passages")]
+        readings = readings.union(_as_reading(_word_coded(texts.drop("doc_id")), _AS_WORDS))
+        marks.append(F.transform(_maximal_spans(_AS_WORDS), _in_words).alias("passages"))
+        passages.append(F.coalesce("passages", F.array()).alias("passages"))
+    repeated = _repeated_spans(_recurring_excerpts(readings, rules), readings, rules)
+    repeated = repeated.select("doc_key.*", "start", "end").withColumn("doc_key", F.struct("id", "hash"))
 
     text, spans = F.col("text"), F.coalesce("spans", F.array())
     kept = F.when(F.size(spans) > 0, bytes_outside(text, spans)).otherwise(text)
-    return sparse_join(texts, materialize(found), "left").select(
+    return sparse_join(texts, materialize(repeated.groupBy("doc_key").agg(*marks)), "left").select(
         "doc_id",
         F.length(text).cast("long").alias("n_bytes"),
         total_length(spans).alias("n_removed"),
@@ -80,21 +90,18 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules = RepeatRules()) -> DataF
     )
 
 
-def _repeated_passages(texts: DataFrame, rules: RepeatRules) -> DataFrame:
-    """The maximal `passages` by `doc_key`, from the same indexes over the texts with a short hash for each word."""
+def _as_reading(texts: DataFrame, reading: int) -> DataFrame:
+    return texts.select(F.col("doc_key").withField("reading", F.lit(reading)).alias("doc_key"), "text")
+
+
+def _word_coded(texts: DataFrame) -> DataFrame:
+    """The texts with a short hash in place of each word, stored."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in blocks.row_blocks(batches):
             yield pa.record_batch({"doc_key": rows["doc_key"], "text": _word_codes(rows["text"])})
 
-    def in_words(span: Column) -> Column:
-        start, end = F.ceil(span["start"] / _BYTES_PER_WORD), F.floor(span["end"] / _BYTES_PER_WORD)
-        return F.struct(start.alias("start"), end.alias("end"))
-
-    coded = materialize(texts.mapInArrow(encode, texts.schema))
-    length = rules.passage_words * _BYTES_PER_WORD
-    found = _maximal_spans(coded, RepeatRules(length, math.ceil(rules.index_bytes * length / rules.min_length)))
-    return found.select("doc_key", F.transform("spans", in_words).alias("passages"))
+    return materialize(texts.mapInArrow(encode, texts.schema))
 
 
 def _word_codes(texts: pa.Array) -> pa.Array:
@@ -103,19 +110,26 @@ def _word_codes(texts: pa.Array) -> pa.Array:
     return blocks.as_strings(np.concatenate(codes), _BYTES_PER_WORD * blocks.bounds_of(sum(counts))).view(pa.binary())
 
 
-def _maximal_spans(texts: DataFrame, rules: RepeatRules) -> DataFrame:
-    spans = merged_spans(F.collect_set(F.struct("start", "end"))).alias("spans")
-    return _repeated_spans(texts, rules).groupBy("doc_key").agg(spans)
+def _in_words(span: Column) -> Column:
+    start, end = F.ceil(span["start"] / _BYTES_PER_WORD), F.floor(span["end"] / _BYTES_PER_WORD)
+    return F.struct(start.alias("start"), end.alias("end"))
 
 
-def _repeated_spans(texts: DataFrame, rules: RepeatRules) -> DataFrame:
-    """Spans, by `doc_key`, that together cover the repeated strings of texts as `cut_excerpts` takes them."""
-    excerpts = materialize(cut_excerpts(texts, rules.min_length))
+def _maximal_spans(reading: int) -> Column:
+    """Aggregate over a document's spans."""
+    return merged_spans(F.collect_set(F.when(F.col("reading") == reading, F.struct("start", "end"))))
+
+
+def _recurring_excerpts(texts: DataFrame, rules: RepeatRules) -> DataFrame:
+    """The excerpts whose anchor occurs again, stored."""
+    excerpts = materialize(cut_excerpts(texts, rules.windows))
     recurring = excerpts.groupBy("anchor").agg(_may_match().alias("recurs")).where("recurs").select("anchor")
-    excerpts = materialize(sparse_join(excerpts, materialize(recurring), "left_semi", key="anchor"))
-    distinct = materialize(_distinct_excerpts(excerpts, rules))
+    return materialize(sparse_join(excerpts, materialize(recurring), "left_semi", key="anchor"))
+
 
-    indexed, texts = distinct.where("indexed"), texts.select("doc_key", "text")
+def _repeated_spans(excerpts: DataFrame, texts: DataFrame, rules: RepeatRules) -> DataFrame:
+    """Spans, by `doc_key`, that together cover the repeated strings in the stored `excerpts` of some texts."""
+    indexed = materialize(_distinct_excerpts(excerpts, rules).where("indexed"))
     matches = _indexed_matches(_with_bytes(indexed.where("NOT crowded"), texts), rules)
     if not indexed.where("crowded").isEmpty():
         crowded = materialize(_with_bytes(indexed.where("crowded"), texts))
@@ -134,8 +148,9 @@ def _distinct_excerpts(excerpts: DataFrame, rules: RepeatRules) -> DataFrame:
     place = F.min(F.struct("doc_key", "start", "end")).alias("place")
     distinct = excerpts.groupBy(*_EXCERPT_KEY, "periodic", "kind").agg(F.count("*").alias("copies"), place)
     distinct = distinct.select("*", "place.*").drop("place")
+    room = F.lit([rules.index_bytes * window / rules.min_length for window in rules.windows])[F.max("doc_key.reading")]
     # The first split is cheap and evens out the tasks. The second makes a row of every window, and is a last resort.
-    limit = F.when(F.max("kind") == LEAST_GRAM, rules.index_bytes // _EARLY_SPLIT).otherwise(rules.index_bytes)
+    limit = F.when(F.max("kind") == LEAST_GRAM, room / _EARLY_SPLIT).otherwise(room)
     crowded = (F.max("kind") != WHOLE_WINDOW) & (F.sum(F.col("end") - F.col("start")) > limit)
     indexed = _may_match() | (F.max("copies") > 1)
     anchors = distinct.groupBy("anchor").agg(indexed.alias("indexed"), crowded.alias("crowded"))
@@ -149,7 +164,7 @@ def _with_bytes(excerpts: DataFrame, texts: DataFrame) -> DataFrame:
     )
     holders = split_by_key(texts, excerpts)[0].dropDuplicates(["doc_key"]).join(wanted, "doc_key")
     cut = F.transform("excerpts", lambda at: at.withField("text", bytes_between(F.col("text"), at["start"], at["end"])))
-    return holders.select(F.inline(cut)).drop("start", "end")
+    return holders.select("doc_key.reading", F.inline(cut)).drop("start", "end")
 
 
 def _indexed_matches(bodies: DataFrame, rules: RepeatRules) -> DataFrame:
@@ -159,27 +174,33 @@ def _indexed_matches(bodies: DataFrame, rules: RepeatRules) -> DataFrame:
     """
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _whole_anchors(blocks.row_blocks(batches, min(rules.index_bytes, _SHARD_BYTES))):
-            data, bounds = blocks.flat_bytes(shard["text"])
-            index = RunLengthIndex.build(data, bounds, twice=shard["copies"].to_numpy() > 1)
-            lengths = index.matching_statistics()[: len(data)]
-            starts = np.flatnonzero(lengths >= rules.min_length)
-            rows = np.searchsorted(bounds, starts, side="right") - 1
-            firsts = np.flatnonzero(blocks.run_starts(rows))
-            rows, ends = rows[firsts], np.maximum.reduceat(starts + lengths[starts], firsts)
-            found, first = shard.select(_EXCERPT_KEY).take(rows), pa.array(starts[firsts] - bounds[rows])
-            yield found.append_column("first", first).append_column("last", pa.array(ends - bounds[rows]))
+        for rows in _whole_anchors(blocks.row_blocks(batches, min(rules.index_bytes, _SHARD_BYTES))):
+            for shard, window in by_reading(rows, rows["reading"], rules.windows):
+                yield _long_matches(shard, window)
+
+    shards = bodies.select(*_EXCERPT_KEY, "reading", "copies", "text").repartition("anchor")
+    result = "anchor long, content long, first long, last long"
+    return shards.sortWithinPartitions("reading", "anchor").mapInArrow(match, result)
+
 
-    shards = bodies.select(*_EXCERPT_KEY, "copies", "text").repartition("anchor").sortWithinPartitions("anchor")
-    return shards.mapInArrow(match, "anchor long, content long, first long, last long")
+def _long_matches(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    data, bounds = blocks.flat_bytes(shard["text"])
+    index = RunLengthIndex.build(data, bounds, twice=shard["copies"].to_numpy() > 1)
+    lengths = index.matching_statistics()[: len(data)]
+    starts = np.flatnonzero(lengths >= window)
+    rows = np.searchsorted(bounds, starts, side="right") - 1
+    firsts = np.flatnonzero(blocks.run_starts(rows))
+    rows, ends = rows[firsts], np.maximum.reduceat(starts + lengths[starts], firsts)
+    found, first = shard.select(_EXCERPT_KEY).take(rows), pa.array(starts[firsts] - bounds[rows])
+    return found.append_column("first", first).append_column("last", pa.array(ends - bounds[rows]))
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Move the borders between batches of sorted rows so that none divides an anchor."""
+    """Move the borders between batches, in which each anchor's rows lie together, so that none divides an anchor."""
     waiting = []
     for batch in batches:
         anchors = batch["anchor"].to_numpy()
-        if last_begins := int(np.searchsorted(anchors, anchors[-1])):
+        if last_begins := int(np.argmax(anchors == anchors[-1])):
             yield pa.concat_batches([*waiting, batch[:last_begins]])
             waiting = []
         waiting.append(batch[last_begins:])
@@ -195,8 +216,10 @@ def _crowded_matches(bodies: DataFrame, rules: RepeatRules) -> DataFrame:
     slot = F.pmod("content", F.lit(_SAMPLES_PER_ANCHOR)).alias("slot")
     samples = bodies.groupBy("anchor", slot).agg(F.min_by("text", "content").alias("text"))
     samples = materialize(samples.groupBy("anchor").agg(F.collect_list("text").alias("samples")))
-    as_document = F.struct(F.col("anchor").alias("id"), F.col("content").alias("hash")).alias("doc_key")
-    bodies = bodies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(2)))))
-    sampled = skew_join(bodies, samples, ["anchor"], "left").select(as_document, "text", "kind", "samples")
-    covered = _repeated_spans(sampled, rules).groupBy("doc_key.id", "doc_key.hash").agg(F.min("start"), F.max("end"))
+    as_document = F.struct(F.col("anchor").alias("id"), F.col("content").alias("hash"), "reading").alias("doc_key")
+    copied = bodies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(2)))))
+    sampled = skew_join(copied, samples, ["anchor"], "left").select(as_document, "text", "kind", "samples")
+    excerpts = materialize(cut_excerpts(sampled, rules.windows))
+    spans = _repeated_spans(excerpts, bodies.select(as_document, "text"), rules)
+    covered = spans.groupBy("doc_key.id", "doc_key.hash").agg(F.min("start"), F.max("end"))
     return covered.toDF(*_EXCERPT_KEY, "first", "last")

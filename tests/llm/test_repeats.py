@@ -161,6 +161,17 @@ def test_passages_of_many_short_words_are_marked_although_nothing_is_removed(spa
     assert {(row.doc_id, row.n_removed > 0) for row in found if row.passages} == {(0, False), (1, False), (-9, True)}
 
 
+def test_bytes_and_words_stay_apart_in_crowds_even_if_their_windows_are_equally_long(spark):
+    random = Random(24)
+    original = prose(random, 60, "abcdefgh")
+    texts = [edited(random, original, 1) for _ in range(60)]
+    rows = list(enumerate([*texts, original.upper(), original[3:50], None]))
+    rules = RepeatRules(40, index_bytes=4000, passage_words=20)
+    found = remove_repeats(documents(spark, rows), rules).orderBy("doc_id").collect()
+    assert [tuple(map(tuple, row.spans)) for row in found] == [spans for *_, spans, _ in without_repeats(rows, 40)]
+    assert [tuple(map(tuple, row.passages)) for row in found] == list(passages_of(rows, 20))
+
+
 def test_an_excerpt_of_a_crowd_gets_one_span_however_finely_the_crowd_is_split(spark, monkeypatch):
     random, found, split = Random(23), [], repeats._crowded_matches
     monkeypatch.setattr(repeats, "_crowded_matches", lambda *arguments: found.append(split(*arguments)) or found[-1])
