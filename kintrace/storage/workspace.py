@@ -65,6 +65,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for a large table that is needed only until the block ends, and is then removed."""
+    spark = rows.sparkSession
+    with SharedPath(spark, shared_folder(spark)).holding_folder() as folder:
+        rows.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def size_of(rows: DataFrame) -> int:
     """The bytes that Spark expects of some rows. For stored ones, that is the size of their files."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -18,7 +18,7 @@ from kintrace.storage.files import SharedPath
 from kintrace.storage.history import History, Overtaken
 from kintrace.storage.targets import expire, old_copies, open_table
 from kintrace.storage.versioned import FacilityTable, VersionedTable
-from kintrace.storage.workspace import materialize, scratch_scope, shared_folder
+from kintrace.storage.workspace import materialize, materialized, scratch_scope, shared_folder
 from tests.comparison import rows_of, rows_scanned, shuffled_scans, table
 
 SCHEMA = schemas.columns(id=schemas.INT, note=schemas.TEXT)
@@ -203,6 +203,14 @@ def test_the_latest_version_is_found_and_lost_history_is_an_error(stored, tmp_pa
         stored.version()
 
 
+def test_a_briefly_stored_table_goes_with_its_block_and_what_was_made_from_it_stays(spark):
+    with materialized(spark.range(5)) as brief:
+        stored = [Path(urlparse(name).path) for name in brief.inputFiles()]
+        lasting = materialize(brief.where("id > 2"))
+    assert stored and not any(path.exists() for path in stored)
+    assert rows_of(lasting) == Counter([(3,), (4,)])
+
+
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark, rows):
     lasting = materialize(rows((1, "a")))
     with scratch_scope(spark):
