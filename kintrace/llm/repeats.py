@@ -27,7 +27,7 @@ from kintrace.llm.run_length_index import RunLengthIndex
 from kintrace.llm.shingles import word_hashes
 from kintrace.llm.spans import bytes_between, bytes_outside, merged_spans, total_length
 from kintrace.operators.joins import skew_join
-from kintrace.storage.workspace import materialize
+from kintrace.storage.workspace import materialize, materialized
 
 _EXCERPT_KEY = ["anchor", "content"]
 _SAMPLES_PER_ANCHOR = 16
@@ -121,10 +121,11 @@ def _maximal_spans(reading: int) -> Column:
 
 
 def _recurring_excerpts(texts: DataFrame, rules: RepeatRules) -> DataFrame:
-    """The excerpts whose anchor occurs again, stored."""
-    excerpts = materialize(cut_excerpts(texts, rules.windows))
-    recurring = excerpts.groupBy("anchor").agg(_may_match().alias("recurs")).where("recurs").select("anchor")
-    return materialize(sparse_join(excerpts, materialize(recurring), "left_semi", key="anchor"))
+    """The excerpts whose anchor occurs again, stored. The many others leave the disk before any text is shuffled."""
+    with materialized(cut_excerpts(texts, rules.windows)) as excerpts:
+        anchors = excerpts.groupBy("anchor").agg(_may_match().alias("recurs"))
+        with materialized(anchors.where("recurs").select("anchor")) as recurring:
+            return materialize(sparse_join(excerpts, recurring, "left_semi", key="anchor"))
 
 
 def _repeated_spans(excerpts: DataFrame, texts: DataFrame, rules: RepeatRules) -> DataFrame:
