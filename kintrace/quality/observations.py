@@ -49,11 +49,15 @@ def _rules() -> dict[str, Column]:
 
 
 def validate_obs(records: Records, target: str) -> Screened:
-    """Write standing observations to a clean table or, with the `rules` they break, to a quarantine."""
+    """Write standing observations to a clean table or, with the `rules` they break, to a quarantine.
+
+    Observations stream past hash tables of the two narrow lookups. A merge join would sort them instead, whole, and
+    so hold all those of a catch-all person in one task's memory.
+    """
     births = records.person.where(F.col("birthdate").isNotNull()).select(*PERSON_KEY, "birthdate")
     voided = records.encounter.where(~stands()).select(*ENCOUNTER_KEY, F.lit(True).alias("encounter_voided"))
-    obs = skew_join(records.obs.where(stands()), voided, ENCOUNTER_KEY, "left")
-    checked = skew_join(obs, births, PERSON_KEY, "left").select(
+    obs = skew_join(records.obs.where(stands()), voided.hint("shuffle_hash"), ENCOUNTER_KEY, "left")
+    checked = skew_join(obs, births.hint("shuffle_hash"), PERSON_KEY, "left").select(
         *records.obs.columns, names_that_hold(_rules()).alias("rules")
     )
     return write_screened(checked, target, F.col("rules").isNotNull(), ["rules"])

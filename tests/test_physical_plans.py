@@ -15,6 +15,7 @@ from kintrace.operators.joins import skew_join
 from kintrace.operators.shape import conform
 from kintrace.plans.line_list import contact_line_list
 from kintrace.plans.report import report_rows
+from kintrace.quality import observations
 from tests.clinic import Clinic, write_records
 from tests.comparison import assert_matches_sql, rows_shuffled
 
@@ -127,3 +128,10 @@ def test_a_contact_of_many_patients_is_credited_without_pairing_spells_with_test
     credited = workers.tests_credited_to_workers(read_records(spark, folder), STANDARD_DATES)
     assert_matches_sql(credited, sql_definition("tests_credited_to_workers"), folder)
     assert max(row["count"] for joined, keys in joins for row in joined.groupBy(keys).count().collect()) <= 8
+
+
+def test_validation_never_sorts_the_observations(spark, messy_folder, tmp_path, as_if_large, plan_of, monkeypatch):
+    monkeypatch.setattr(observations, "write_screened", lambda rows, *_: rows)
+    plan = plan_of(observations.validate_obs(read_records(spark, messy_folder), str(tmp_path)))
+    assert plan.count("ShuffledHashJoin") == plan.count("BuildRight") == 2
+    assert "Sort" not in plan
