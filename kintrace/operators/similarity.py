@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kintrace.operators.joins import skew_join
-from kintrace.storage.workspace import materialize
+from kintrace.operators.key_filter import split_by_keys
+from kintrace.storage.workspace import materialize, size_of, tasks_for
 
 # A signature is crowded if more values than this have it.
 _CROWDED = 32
@@ -22,7 +23,7 @@ def similar_records(
 ) -> DataFrame:
     """The pairs of `record`s, `a` < `b`, whose `value`s match, with the `score` and one of the two values.
 
-    Copies of a value are collapsed first, so each value is signed and compared once. Equal values always match.
+    Copies of a value are collapsed first, so only distinct values are signed. Equal values always match.
     Other values are compared only if their `signatures`, an array of hashes computed from `value`, have an
     element in common.
 
@@ -34,10 +35,10 @@ def similar_records(
     values = materialize(
         records.groupBy("value")
         .agg(F.count("*").alias("copies"))
-        .withColumns({"value_id": F.monotonically_increasing_id(), "signatures": signatures})
+        .withColumn("value_id", F.monotonically_increasing_id())
     )
     described = F.struct("value", _tiles("copies", tile_size).alias("tiles"))
-    candidates = _pairs_within(_buckets(values, subkeys), tile_size)
+    candidates = _pairs_within(_buckets(values, signatures, subkeys), tile_size)
     for side in ("a", "b"):
         lookup = values.select(F.col("value_id").alias(f"id_{side}"), described.alias(f"value_{side}"))
         candidates = skew_join(candidates, lookup, [f"id_{side}"]).drop(f"id_{side}")
@@ -77,8 +78,23 @@ def _shared(signed: DataFrame) -> DataFrame:
     return materialize(skew_join(signed, sizes, ["signature"]))
 
 
-def _buckets(values: DataFrame, subkeys: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
-    shared = _shared(values.select("value_id", F.explode("signatures").alias("signature")))
+def _shared_signatures(values: DataFrame, signatures: Column) -> DataFrame:
+    """Like `_shared`, for the signatures of stored values.
+
+    They outweigh the values many times, and nearly all occur once. So they are computed twice rather than stored: first
+    to be counted, bare, and then to be screened, so that little more than the recurring ones enters the join.
+    """
+    signature = F.explode(signatures).alias("signature")
+    # A value has about as many signatures as bytes.
+    tasks = tasks_for(values.sparkSession, size_of(values))
+    bare = values.select("value").repartition(tasks, "value").select(signature).repartition(tasks, "signature")
+    sizes = materialize(bare.groupBy("signature").count().where(F.col("count") > 1))
+    recurring, _ = split_by_keys(values.select("value_id", signature), sizes, ["signature"])
+    return materialize(skew_join(recurring, sizes, ["signature"]))
+
+
+def _buckets(values: DataFrame, signatures: Column, subkeys: Callable[[DataFrame], DataFrame] | None) -> DataFrame:
+    shared = _shared_signatures(values, signatures)
     crowded = shared.where(F.col("count") > _CROWDED)
     if subkeys is None or crowded.isEmpty():
         return shared
@@ -106,6 +122,8 @@ def _pairs_within(buckets: DataFrame, tile_size: int) -> DataFrame:
 def _with_records(matches: DataFrame, records: DataFrame, values: DataFrame, tile_size: int) -> DataFrame:
     crowded = values.where(F.col("copies") > tile_size).select("value", "copies")
     own_tile = F.coalesce(F.pmod(F.xxhash64("record"), _tiles("copies", tile_size)), F.lit(0))
+    matched = matches.select(F.explode(F.array("value_a.value", "value_b.value")).alias("value"))
+    records, _ = split_by_keys(records, matched, ["value"])
     holders = skew_join(records, crowded, ["value"], "left").select("value", own_tile.alias("tile"), "record")
     for side in ("a", "b"):
         wanted = matches.withColumn("value", F.col(f"value_{side}.value")).withColumn(

@@ -13,6 +13,7 @@ from kintrace.storage.files import SharedPath
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _LEAST_TASK_BYTES = 4 << 20
+_NARROW_ROWS_PER_TASK = 1_500_000
 
 Keep = Callable[[DataFrame], DataFrame]
 
@@ -84,6 +85,11 @@ def in_few_tasks(stored: DataFrame) -> DataFrame:
     return stored.coalesce(1 + size_of(stored) // _LEAST_TASK_BYTES)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Enough tasks to keep all cores busy, and for each to group its share of so many narrow rows in memory."""
+    return max(spark.sparkContext.defaultParallelism, rows // _NARROW_ROWS_PER_TASK)
+
+
 @contextmanager
 def caching() -> Iterator[Keep]:
     """A function that computes rows once and keeps them on the executors, with a measured size, until the block ends.

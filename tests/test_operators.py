@@ -225,3 +225,17 @@ def test_rare_slips_are_corrected_but_common_and_short_words_are_not(spark):
 @pytest.mark.parametrize("copies", [1, 3])
 def test_equally_rare_spellings_both_stay_at_any_size(spark, copies):
     assert usual_spellings(table(spark, [("marta",), ("marte",), ("marte",)] * copies, "word string")).isEmpty()
+
+
+def test_signatures_that_nobody_shares_are_never_stored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("kintrace.storage.workspace.shared_folder", lambda _: str(tmp_path))
+    values, each = 3000, 40
+    own = [F.xxhash64("value", F.lit(number)) for number in range(each)]
+    pairs = similar_records(
+        spark.range(values).selectExpr("id AS record", "id AS value"),
+        signatures=F.array(*own, F.greatest("value", F.lit(1))),
+        score=lambda a, b: F.abs(a - b),
+        accept=lambda distance: distance <= 1,
+    )
+    assert rows_of(pairs.select("a", "b")) == Counter([(0, 1)])
+    assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 2 * values * each
