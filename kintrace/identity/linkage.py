@@ -22,12 +22,13 @@ from kintrace.functions.text import card_key, match_key
 from kintrace.identity.masters import with_identities
 from kintrace.identity.match_model import MatchModel, Pattern, exact_patterns, trust
 from kintrace.operators.joins import skew_join
+from kintrace.operators.key_filter import split_by_keys
 from kintrace.operators.shape import small_table, stack
 from kintrace.operators.spelling import usual_spellings
 from kintrace.plans.people import NAME_PARTS, current_names, phone_numbers
 from kintrace.schemas import PERSON_KEY
 from kintrace.sources.records import Records
-from kintrace.storage.workspace import materialize
+from kintrace.storage.workspace import materialize, tasks_for
 
 FIELDS = (*NAME_PARTS, "birthdate", "address", "phone", "card")
 
@@ -38,6 +39,8 @@ _TRAITS, _LOCATORS = FIELDS[:4], FIELDS[4:]
 _BIT = {field: 1 << number for number, field in enumerate(FIELDS)}
 
 _CLASS = ["block", "agreeing", "present"]
+# A block that may hold more records than this is counted in parts, rather than sent to one task.
+_LARGE_BLOCK = 100_000
 
 
 def _without_remark(text: str) -> Column:
@@ -54,25 +57,34 @@ def _name_texts(person_name: DataFrame) -> DataFrame:
     """The parts of current names in their usual spelling, so that a typing slip still agrees."""
     parts = _field_texts(current_names(person_name), **{part: match_key(part) for part in NAME_PARTS})
     words = materialize(parts.withColumnRenamed("text", "word"))
-    corrected = skew_join(words, materialize(usual_spellings(words)), ["word"], "left")
+    spellings = materialize(usual_spellings(words))
+    doubtful, sound = split_by_keys(words, spellings, ["word"])
+    corrected = stack([skew_join(doubtful, spellings, ["word"], "left"), sound])
     return corrected.select(*PERSON_KEY, "field", F.coalesce("usual", "word").alias("text"))
 
 
 def _field_values(records: Records) -> DataFrame:
-    """One row per person, `field` number and hashed `value`. Addresses, phones and cards may have several."""
+    """One row per registered person, `field` number and hashed `value`. Only locators may have several."""
     birthdate = F.nullif(F.col("birthdate").cast("string"), F.lit(_UNKNOWN_BIRTHDATE))
     addresses = records.person_address.where(stands() & F.col("person_id").isNotNull())
     street, neighbourhood = match_key("address1", "a-z0-9"), match_key("address6", "a-z0-9")
     phones, digits = phone_numbers(records.person_attribute), F.regexp_replace(_without_remark("phone"), "[^0-9]", "")
     cards = records.patient_identifier.where(stands()).withColumnRenamed("patient_id", "person_id")
-    texts = [
-        _name_texts(records.person_name),
-        _field_texts(records.person, birthdate=birthdate),
+    locators = [
         _field_texts(addresses, address=F.when(street != "", F.concat_ws("|", street, neighbourhood))),
         _field_texts(phones, phone=F.when(digits.rlike("[1-9][0-9]{4}"), digits)),
         _field_texts(cards, card=card_key(_without_remark("identifier"))),
     ]
-    return stack(texts).select(*PERSON_KEY, "field", F.xxhash64("field", "text").alias("value"))
+
+    def hashed(texts: DataFrame) -> DataFrame:
+        return texts.select(*PERSON_KEY, "field", F.xxhash64("field", "text").alias("value"))
+
+    def registered(texts: DataFrame) -> DataFrame:
+        return skew_join(hashed(texts), records.person.select(PERSON_KEY), PERSON_KEY, "left_semi")
+
+    births = hashed(_field_texts(records.person.dropna(subset=PERSON_KEY), birthdate=birthdate))
+    names = registered(_name_texts(records.person_name))
+    return stack([names, births.distinct(), registered(stack(locators)).distinct()])
 
 
 def _shared_values(held: DataFrame) -> DataFrame:
@@ -83,8 +95,9 @@ def _shared_values(held: DataFrame) -> DataFrame:
     """
     holders = F.xxhash64("field", F.bit_xor(F.xxhash64("node"))).alias("holder_set")
     values = held.groupBy("value", "field").agg(F.count("*").alias("holders"), holders).where(F.col("holders") > 1)
-    shared = skew_join(held, values, ["value", "field"])
-    return shared.select("node", "field", F.col("holder_set").alias("value"), "holders").distinct()
+    values = materialize(values.groupBy("holder_set", "field", "holders").agg(F.min("value").alias("value")))
+    shared = skew_join(split_by_keys(held, values, ["value"])[0], values, ["value", "field"])
+    return shared.select("node", "field", F.col("holder_set").alias("value"), "holders")
 
 
 def _profiles(held: DataFrame, shared: DataFrame) -> DataFrame:
@@ -154,13 +167,27 @@ def _memberships(held: DataFrame) -> DataFrame:
     )
 
 
-def _class_meetings(memberships: DataFrame) -> DataFrame:
+def _classes(memberships: DataFrame, tasks: int) -> DataFrame:
+    """Each class with its `size` and the most `locator_holders` of its block, partitioned by block.
+
+    No block is larger than its rarest value allows. Most hold a single record, so counting them before they are
+    brought together would only shuffle them twice.
+    """
+    columns = [*_CLASS, F.greatest(*_LOCATORS).alias("locator_holders")]
+    is_small = F.coalesce(F.least(*FIELDS) <= _LARGE_BLOCK, F.lit(False))
+    parts = [
+        memberships.where(is_small).select(*columns, F.lit(1).alias("size")),
+        memberships.where(~is_small).groupBy(*columns).agg(F.count("*").alias("size")),
+    ]
+    return stack(parts).repartition(tasks, "block").groupBy(*_CLASS, "locator_holders").agg(F.sum("size").alias("size"))
+
+
+def _class_meetings(classes: DataFrame) -> DataFrame:
     """Each class with each class of its block: the fields both have, and their number of ordered record pairs.
 
     A block has at most one class per subset of the fields, however many `records` it holds.
     """
-    classes = memberships.groupBy(*_CLASS, *FIELDS).agg(F.count("*").alias("size"))
-    blocks = classes.groupBy("block", "agreeing", *FIELDS).agg(
+    blocks = classes.groupBy("block", "agreeing", "locator_holders").agg(
         F.sum("size").alias("records"), F.collect_list(F.struct("present", "size")).alias("classes")
     )
     itself = (F.col("present") == F.col("other.present")).cast("long")
@@ -171,7 +198,7 @@ def _class_meetings(memberships: DataFrame) -> DataFrame:
         .where(F.col("other.size") > itself)
         .select(
             *_CLASS,
-            *FIELDS,
+            "locator_holders",
             "records",
             F.col("other.present").alias("other_present"),
             F.col("present").bitwiseAND(F.col("other.present")).alias("both_present"),
@@ -186,7 +213,7 @@ def _pair_counts(meetings: DataFrame) -> tuple[dict[Pattern, int], dict[Pattern,
     Strangers do share a single trait. But where a crowd shares several, or a locator, its pairs would teach the model
     that placeholders make one person. They count only as far as the crowd is trusted.
     """
-    trusted = F.col("pairs") * trust(F.greatest("records", *_LOCATORS))
+    trusted = F.col("pairs") * trust(F.greatest("records", "locator_holders"))
     totals = meetings.groupBy("agreeing", "both_present").agg(F.sum("pairs"), F.sum(trusted)).collect()
     at_least = {(agreeing, present): int(pairs) // 2 for agreeing, present, pairs, _ in totals}
     counts = exact_patterns(at_least, len(FIELDS))
@@ -200,10 +227,11 @@ class Linkage:
 
     def __init__(self, records: Records):
         self._people = records.person.select("us", "person_id")
-        values = skew_join(_field_values(records), self._people, PERSON_KEY, "left_semi")
-        held = materialize(values.select(F.struct("us", "person_id").alias("node"), "field", "value").distinct())
+        self._population = self._people.count()
+        held = materialize(_field_values(records).select(F.struct("us", "person_id").alias("node"), "field", "value"))
         self._memberships = _memberships(held)
-        self._meetings = materialize(_class_meetings(self._memberships))
+        tasks = tasks_for(held.sparkSession, self._population * 2 ** len(_TRAITS))
+        self._meetings = materialize(_class_meetings(_classes(self._memberships, tasks)))
         self.pairs_per_pattern, instructive = _pair_counts(self._meetings)
         self.model = MatchModel.fit(instructive, len(FIELDS))
 
@@ -216,21 +244,22 @@ class Linkage:
 
     def identities(self, threshold: float = 0.9) -> DataFrame:
         """Every person record with its identity, and the probability of its best link if it has one."""
-        holders, people = [F.col(field) for field in FIELDS], self._people.count()
-        probability = self.model.probability_in_block(holders, F.col("both_present"), F.col("records"), people)
-        matched = self._meetings.withColumn("probability", probability).drop(*FIELDS)
-        matched = matched.where((F.col("agreeing") > 0) & (F.col("probability") >= threshold))
-        best = materialize(matched.groupBy(_CLASS).agg(F.max("probability").alias("probability")))
-        members = materialize(skew_join(self._memberships.drop(*FIELDS), best, _CLASS))
-        heads = members.groupBy(_CLASS).agg(F.min("node").alias("neighbour"))
-        other_heads = heads.toDF("block", "agreeing", "other_present", "node")
-        links = stack(
-            pairs.select("node", "neighbour")
-            for pairs in (
-                skew_join(members, heads, _CLASS),
-                matched.join(heads, _CLASS).join(other_heads, ["block", "agreeing", "other_present"]),
-            )
-        )
+        # Values count most if nobody else has them. Classes that fall short even so need never be read again.
+        if_unique = [F.when(F.col("agreeing").bitwiseAND(_BIT[field]) > 0, 1) for field in FIELDS]
+        possible = self._meetings.where((F.col("agreeing") > 0) & (self._probability(if_unique) >= threshold))
+        possible = materialize(possible.select(*_CLASS, "other_present", "both_present", "records"))
+        candidates = materialize(split_by_keys(self._memberships, possible, ["block"])[0])
+        heads = materialize(candidates.groupBy(*_CLASS, *FIELDS).agg(F.min("node").alias("neighbour")))
+        weighed = possible.join(heads, _CLASS).withColumn("probability", self._probability([*map(F.col, FIELDS)]))
+        matched = materialize(weighed.where(F.col("probability") >= threshold).drop(*FIELDS, "both_present", "records"))
+        best = matched.groupBy(*_CLASS, "neighbour").agg(F.max("probability").alias("probability"))
+        members = materialize(skew_join(candidates, best, _CLASS).select("node", "neighbour", "probability"))
+        other_heads = heads.select(*_CLASS, "neighbour").toDF("block", "agreeing", "other_present", "node")
+        between_heads = matched.join(other_heads, ["block", "agreeing", "other_present"])
+        links = stack(pairs.select("node", "neighbour") for pairs in (members, between_heads))
         confidence = members.groupBy("node.person_id", "node.us").agg(F.max("probability").alias("match_probability"))
         identified = with_identities(self._people, links, "person_id")
         return identified.join(confidence, PERSON_KEY, "left").select(*identified.columns, "match_probability")
+
+    def _probability(self, holders: list[Column]) -> Column:
+        return self.model.probability_in_block(holders, F.col("both_present"), F.col("records"), self._population)

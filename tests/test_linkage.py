@@ -9,10 +9,11 @@ from string import ascii_lowercase
 import pytest
 
 from kintrace import codes, read_records
-from kintrace.identity.linkage import FIELDS, Linkage
+from kintrace.identity.linkage import FIELDS, Linkage, _class_meetings, _classes
 from kintrace.identity.match_model import trust
 from kintrace.plans.people import NAME_PARTS
 from tests.clinic import Clinic, write_records
+from tests.comparison import rows_of, rows_shuffled, table
 
 HUMANS, REGISTERED_AGAIN = 700, 150
 
@@ -173,3 +174,13 @@ def test_people_about_whom_nothing_is_known_stay_apart(spark, tmp_path):
     clinic = Clinic("a").person(1, None).person(2, "1900-01-01").person(3, "1900-01-01")
     identities = Linkage(read_records(spark, write_records(tmp_path, [clinic]))).identities()
     assert sorted(map(tuple, identities.collect())) == [("a", n, "a", n, 1, 1, None) for n in (1, 2, 3)]
+
+
+def test_a_small_block_is_shuffled_once_and_a_large_one_only_as_counts(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    blocks = [(number, 2) for number in (1, *range(1, 1001))] + [(0, 10**6)] * 5000
+    schema = ", ".join(["block bigint, agreeing int, present int", *(f"{field} bigint" for field in FIELDS)])
+    memberships = table(spark, [(block, 1, 1, holders, *[None] * 6) for block, holders in blocks], schema)
+    meetings = _class_meetings(_classes(memberships, tasks=4)).select("block", "pairs")
+    assert rows_shuffled(meetings) < 1100
+    assert rows_of(meetings) == Counter([(0, 5000 * 4999), (1, 2)])
