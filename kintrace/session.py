@@ -1,21 +1,28 @@
-"""The Spark session that the command line starts. The library itself works in any session."""
+"""The Spark session that the command line starts, and the settings that jobs prefer in any other."""
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Streaming state has a row per person, so it belongs on disk rather than on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of state costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 SETTINGS = {
     # Catch-all records make hot join keys, which adaptive execution splits over several tasks.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Joins skip their sorts once every partition of one side has been measured and found this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Streaming state has a row per person, so it belongs on disk rather than on the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_ON_DISK,
     # One line list generates more classes than the default cache holds, so each would be compiled repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down the building of wide plans.
@@ -35,6 +42,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+@contextmanager
+def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """In the block, these settings replace Spark's defaults. Whatever the session has set itself stays."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
     """A session on this machine alone, for tests and trial runs. It uses all cores unless told otherwise."""
     cores = cores or os.cpu_count()

@@ -7,6 +7,7 @@ under the day on which it falls *due*, and counts from then on. All earlier rows
 from abc import ABC, abstractmethod
 from collections import deque
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from datetime import date
 from threading import Lock
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kintrace.dates import ReportDates
 from kintrace.functions.observations import obs_day
+from kintrace.session import STATE_ON_DISK, preferring
 from kintrace.storage.bucketed import BucketedTable
 from kintrace.storage.files import SharedPath
 from kintrace.storage.workspace import materialize, scratch_scope
@@ -50,7 +52,10 @@ class ClockedJob(ABC):
     def follow(self) -> Iterator[DataFrame]:
         """Run the job, giving the stored table each time that it has caught up. Closing the iterator stops the job."""
         self._dates()
-        with self._target.running(self._changes(), self._absorb) as query:
+        with ExitStack() as running:
+            # A stream keeps the settings with which it was started.
+            with preferring(self._spark, STATE_ON_DISK):
+                query = running.enter_context(self._target.running(self._changes(), self._absorb))
             take_arrivals = query.processAllAvailable if self._target.every else query.awaitTermination
             while True:
                 take_arrivals()

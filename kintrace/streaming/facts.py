@@ -1,9 +1,10 @@
 """What the arriving rows of all record tables say, summed up in Spark's state store.
 
-Each row becomes an *entry* about one or more *subjects*: a person, a form, an allocation, an account or a link. One
+Each row becomes an *entry* about one or more *subjects*: a person, a form, an allocation or an account. One
 streaming aggregation keeps a row of *facts* per subject. That also joins a form to its answers and an allocation to its
 children, in whichever order they come. Every fact is a greatest or a least value, so entries are combined inside each
 task before the shuffle, repeats change nothing, and even a catch-all person takes one small row of state.
+A link is complete as it arrives, so it goes past the state.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -104,4 +105,14 @@ def fact_columns(first: ReportDates) -> list[Column]:
 
 def summarise(entries: DataFrame, facts: list[Column]) -> DataFrame:
     """The facts of each subject that is known to belong to a `person_id`. `entries` may stream."""
-    return entries.groupBy(*SUBJECT_KEY, "link").agg(*facts).where(F.col("person_id").isNotNull())
+    return entries.where(~is_link()).groupBy(SUBJECT_KEY).agg(*facts).where(F.col("person_id").isNotNull())
+
+
+def is_link() -> Column:
+    """The entry is a link between two people, rather than about a subject."""
+    return F.col("kind") == LINK
+
+
+def with_links(summaries: DataFrame, entries: DataFrame) -> DataFrame:
+    """Rows of facts, followed by the links among `entries`. A link may be repeated."""
+    return stack([summaries, entries.where(is_link()).select(*SUBJECT_KEY, "person_id", "link")])

@@ -82,7 +82,7 @@ class LiveLineList(ClockedJob):
         else:
             self._arrivals = corrections.corrected_entries(obs, changes, subjects, registrations)
             self._entries = target.table("entries", self._arrivals, corrections.ENTRY_KEY, SUBJECT_KEY)
-        self._summaries = facts.summarise(self._arrivals, self._fact_columns)
+        self._summaries = facts.with_links(facts.summarise(self._arrivals, self._fact_columns), registrations)
 
         self.shown, links = line_list_table(self._spark, target.folder, target.buckets), _links_in(self._summaries)
         self._facts = target.table("facts", self._summaries.drop("link"), ["person_id", *SUBJECT_KEY], PERSON_KEY)
@@ -122,15 +122,15 @@ class LiveLineList(ClockedJob):
     def _summed_up(self, changed: DataFrame) -> _Batch:
         emptied = None
         if self._entries:
-            entries = corrections.entries_of_touched_subjects(self._entries, changed)
+            entries = corrections.entries_of_touched_subjects(self._entries, changed.where(~facts.is_link()))
             emptied = changed.where("withdrawn AND person_id IS NOT NULL")
-            changed = materialize(facts.summarise(entries, self._fact_columns))
+            changed = materialize(facts.with_links(facts.summarise(entries, self._fact_columns), changed))
         changed = in_few_tasks(changed)
         return _Batch(changed, emptied, *changed.agg(F.count("link") > 0, F.count("is_staff") > 0).collect()[0])
 
     def _store_links(self, batch: _Batch) -> None:
         if batch.has_links:
-            self._links.update(_links_in(batch.changed))
+            self._links.update(_links_in(batch.changed).distinct())
 
     def _store_facts(self, batch: _Batch) -> None:
         self._facts.update(batch.changed.where("link IS NULL"), batch.emptied)

@@ -280,3 +280,15 @@ def test_results_are_matched_wherever_in_a_block_the_acceptance_falls(spark, tmp
         clinic.tested(str(tested), codes.POSITIVE, person)
         expected[("a", person, accepted, *((tested, True) if 0 <= wait <= 14 else (None, None)))] += 1
     assert rows_of(tracing.acceptance_outcomes(read_records(spark, write_records(tmp_path, [clinic])).obs)) == expected
+
+
+def test_state_is_kept_on_disk_in_any_session_and_holds_no_links(spark, tmp_path, configure):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    configure({provider: spark.conf.get(provider)})
+    spark.conf.unset(provider)
+    listed = follow(spark, "contact_line_list", Clinic("a").couple().link(INDEX, CONTACT), tmp_path)
+    assert listed("conviventePersonId") == Counter([(CONTACT,)])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "target/checkpoint/offsets/0").read_text()
+    assert spark.conf.get(provider, None) is None
+    state = spark.read.format("statestore").load(str(tmp_path / "target/checkpoint"))
+    assert {row.key.kind for row in state.collect()} == {"person", "form"}
