@@ -32,6 +32,16 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def as_declared(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Like `DataFrame.to` for nullable columns, but structs that already fit are not taken apart and built again."""
+    found = {name.lower(): kind for name, kind in rows.dtypes}
+    fits = all(found.get(field.name.lower()) in (None, field.dataType.simpleString()) for field in schema)
+    if not fits or not any(isinstance(field.dataType, StructType) for field in schema):
+        return rows.to(schema)
+    missing = {field.name: F.lit(None).cast(field.dataType) for field in schema if field.name.lower() not in found}
+    return rows.withColumns(missing).selectExpr(*[f"`{name}`" for name in schema.names])
+
+
 def _kind(data_type: DataType) -> str:
     if isinstance(data_type, NumericType | BooleanType):
         return "number"

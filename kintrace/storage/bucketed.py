@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from kintrace import schemas
-from kintrace.operators.shape import empty_table
+from kintrace.operators.shape import as_declared, empty_table
 from kintrace.storage.versioned import Version, VersionedTable
-from kintrace.storage.workspace import materialize, size_of
+from kintrace.storage.workspace import rereadable, size_of
 
 _BOOKKEEPING = schemas.columns(_cleared=BooleanType(), _version=schemas.INT, _salt=schemas.INT)
 # Spark ends the name of a bucket's file with the bucket's number.
@@ -79,7 +79,7 @@ class BucketedTable(VersionedTable):
         version = self.version()
         if not version.folders:
             return self.stage_replacement(rows, version)
-        changes = rows.to(self.schema)
+        changes = as_declared(rows, self.schema)
         if cleared is not None:
             markers = cleared.select(*self.key, F.lit(True).alias("_cleared"))
             changes = changes.unionByName(markers, allowMissingColumns=True)
@@ -89,7 +89,7 @@ class BucketedTable(VersionedTable):
 
     def stage_replacement(self, rows: DataFrame, after: Version | None = None) -> Version:
         may_crowd = self.index != self.key
-        rows = materialize(rows.to(self.schema)) if may_crowd else rows
+        rows = rereadable(as_declared(rows, self.schema)) if may_crowd else rows
         buckets = self._buckets or self._buckets_for(rows)
         crowds = self._crowds(rows, buckets) if may_crowd else []
         return super().stage_replacement(rows, (after or self.version()).noting(buckets=buckets, crowds=crowds))
@@ -125,7 +125,7 @@ class BucketedTable(VersionedTable):
             same_key = Window.partitionBy(*dict.fromkeys([*self._bucket_columns(version), *self.key]))
             stored = stored.withColumn("_age", F.rank().over(same_key.orderBy(F.desc("_version"))))
             stored = stored.where("_age = 1 AND _cleared IS NULL")
-        return stored.drop("_age", *_BOOKKEEPING.names).to(self.schema)
+        return as_declared(stored.drop("_age", *_BOOKKEEPING.names), self.schema)
 
     def _stored(self, version: Version, buckets: Collection[int] | None = None) -> DataFrame:
         if not version.folders or buckets == []:
@@ -147,7 +147,7 @@ class BucketedTable(VersionedTable):
     def _write(self, rows: DataFrame, staged: Version) -> list[str]:
         folder, buckets, columns = self._begin(staged), staged.notes["buckets"], self._bucket_columns(staged)
         salt = F.when(self._is_crowd(staged), F.pmod(F.hash(*self.key), F.lit(buckets))).otherwise(0)
-        rows = rows.to(self._stored_schema).withColumns({"_version": F.lit(staged.number), "_salt": salt})
+        rows = as_declared(rows, self._stored_schema).withColumns({"_version": F.lit(staged.number), "_salt": salt})
         writer = rows.repartition(buckets, *columns).write.format("parquet").bucketBy(buckets, *columns)
         with self._catalog_entry() as name:
             writer.sortBy(*columns).saveAsTable(name, path=self._path(folder))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kintrace.operators.shape import empty_table
+from kintrace.operators.shape import as_declared, empty_table
 from kintrace.storage.files import SharedPath
 from kintrace.storage.history import History, Journal
 
@@ -99,7 +99,7 @@ class VersionedTable:
     def stage_replacement(self, rows: DataFrame, after: Version | None = None) -> Version:
         """Write the whole table anew without showing it. Unless the returned version is committed, it never counts."""
         staged = (after or self.version()).successor(updates=[])
-        return replace(staged, base=self._write(rows.to(self.schema), staged))
+        return replace(staged, base=self._write(as_declared(rows, self.schema), staged))
 
     def stage_append(self, rows: DataFrame, after: Version | None = None) -> Version:
         """Like `stage_replacement`, for rows that are added."""

@@ -66,6 +66,14 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, unless the rows are merely picked from files, and so are as cheap to read as their copy."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter", "Repartition") and plan.deterministic():
+        plan = plan.child()
+    return rows if plan.nodeName() == "LogicalRelation" and rows.inputFiles() else materialize(rows)
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like `materialize`, for a large table that is needed only until the block ends, and is then removed."""

@@ -45,5 +45,6 @@ def corrected_entries(obs: DataFrame, changes: DataFrame, subjects: Column, regi
 
 def entries_of_touched_subjects(stored: BucketedTable, batch: DataFrame) -> DataFrame:
     """Store a batch of `corrected_entries`, and return all that its subjects now have."""
+    is_first = not stored.exists()
     stored.update(batch.where("NOT withdrawn"), cleared=batch.where("withdrawn"))
-    return stored.lookup(materialize(batch.select(SUBJECT_KEY).distinct()))
+    return stored.read() if is_first else stored.lookup(materialize(batch.select(SUBJECT_KEY).distinct()))

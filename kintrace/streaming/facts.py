@@ -44,14 +44,14 @@ def subjects_of_obs(first: ReportDates, due: Column) -> Column:
         named = {"subject": F.col(subject), "kind": F.lit(kind), "due": due, "person_id": owner}
         return F.struct(*[value.alias(name) for name, value in named.items()])
 
-    return F.array_compact(
-        F.array(
-            F.when(followup.bears_on(observed_facts(first)), about(PERSON, "person_id", due=due)),
-            F.when(answers_index_form(), about(FORM, "encounter_id", nobody)),
-            F.when(is_allocation() & on_days("obs_datetime", first.start), about(ALLOCATION, "obs_id")),
-            F.when(F.col("obs_group_id").isNotNull(), about(ALLOCATION, "obs_group_id", nobody)),
-        )
-    )
+    subjects = [
+        (followup.bears_on(observed_facts(first)), about(PERSON, "person_id", due=due)),
+        (answers_index_form(), about(FORM, "encounter_id", nobody)),
+        (is_allocation() & on_days("obs_datetime", first.start), about(ALLOCATION, "obs_id")),
+        (F.col("obs_group_id").isNotNull(), about(ALLOCATION, "obs_group_id", nobody)),
+    ]
+    # Spark compiles this. Filtering one array instead would have it interpret every condition for every row.
+    return F.concat(*[F.when(applies, F.array(subject)).otherwise(F.array()) for applies, subject in subjects])
 
 
 def obs_entries(obs: DataFrame, subjects: Column) -> DataFrame:

@@ -224,3 +224,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_stored_rows_are_bucketed_without_another_copy_or_rebuilt_structs(spark, tmp_path, monkeypatch, capsys):
+    spark.range(20).selectExpr("id", "id % 3 AS k", "struct(id AS n) AS fact").write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows")).where("id > 4")
+    stored = BucketedTable(spark, str(tmp_path / "table"), rows.schema, ["k", "id"], ["k"])
+    monkeypatch.setattr("kintrace.storage.workspace.scratch_folder", lambda *_: pytest.fail("the rows were copied"))
+    stored.replace(rows.select("fact", "k", "id"))
+    stored.read().explain()
+    assert "named_struct" not in capsys.readouterr().out
+    assert rows_of(stored.read()) == rows_of(rows)

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from kintrace import ReportDates, codes, read_records
 from kintrace.dates import STANDARD_DATES as DATES
@@ -20,7 +21,7 @@ from kintrace.definitions import sql_definition
 from kintrace.schemas import CLINICAL_TABLES
 from kintrace.storage.bucketed import BucketedTable
 from kintrace.storage.versioned import VersionedTable
-from kintrace.streaming import caseloads, episodes, followup, line_list, tracing
+from kintrace.streaming import caseloads, corrections, episodes, facts, followup, line_list, tracing
 from kintrace.streaming.runner import Target, read_change_stream, read_obs_stream, read_record_streams
 from tests.clinic import CONTACT, INDEX, Clinic, as_arrow, at, day, write_records
 from tests.comparison import assert_matches_sql, rows_of, rows_scanned, run_sql
@@ -292,3 +293,15 @@ def test_state_is_kept_on_disk_in_any_session_and_holds_no_links(spark, tmp_path
     assert spark.conf.get(provider, None) is None
     state = spark.read.format("statestore").load(str(tmp_path / "target/checkpoint"))
     assert {row.key.kind for row in state.collect()} == {"person", "form"}
+
+
+def test_a_first_load_of_entries_is_neither_interpreted_nor_looked_up(spark, tmp_path, monkeypatch, capsys):
+    obs = spark.createDataFrame(as_arrow("obs", Clinic("a").tested("2024-06-02", codes.POSITIVE).rows["obs"]))
+    entries = facts.obs_entries(obs.repartition(2), facts.subjects_of_obs(DATES, F.lit(DATES.monitoring)))
+    entries.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+    batch, subject = entries.withColumn("withdrawn", F.lit(False)), facts.SUBJECT_KEY
+    stored = Target(str(tmp_path), buckets=2).table("entries", batch, [*subject, "obs_id"], subject)
+    monkeypatch.setattr(stored, "lookup", lambda _: pytest.fail("all stored subjects are this batch's"))
+    touched = corrections.entries_of_touched_subjects(stored, batch)
+    assert rows_of(touched.select("kind", "subject")) == Counter([("person", CONTACT)])
