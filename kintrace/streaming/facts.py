@@ -89,13 +89,22 @@ def registration_entries(records: Records, first: ReportDates) -> DataFrame:
     return stack(entries).withColumn("due", F.lit(first.monitoring))
 
 
+def _registered_facts() -> list[Column]:
+    greatest = ("person_id", *REGISTERED, "is_staff", "account", "encounter_datetime")
+    return [*[F.max(name).alias(name) for name in greatest], F.min("enrolled_on").alias("enrolled_on")]
+
+
+def combined(registrations: DataFrame) -> DataFrame:
+    """Fixed `registration_entries` reduced to one per subject, which gives the same facts as all of them."""
+    return with_links(summarise(registrations, _registered_facts()), registrations)
+
+
 def fact_columns(first: ReportDates) -> list[Column]:
     """The aggregates that `summarise` takes."""
     is_person, is_allocated = F.col("kind") == PERSON, F.col("kind") == ALLOCATION
     allocation = F.struct("obs_datetime", "obs_id", F.col("value_text").alias("system_id"))
     return [
-        *[F.max(name).alias(name) for name in ("person_id", *REGISTERED, "is_staff", "account", "encounter_datetime")],
-        F.min("enrolled_on").alias("enrolled_on"),
+        *_registered_facts(),
         *[fact.pick(where=is_person & fact.where).alias(name) for name, fact in observed_facts(first).items()],
         *answer_facts(),
         F.max(F.when(is_allocated & F.col("person_id").isNotNull(), allocation)).alias("allocation"),

@@ -96,7 +96,7 @@ class LiveLineList(ClockedJob):
             return entries
         copy = VersionedTable(self._spark, f"{self._target.folder}/fixed_records", entries.schema)
         if not copy.exists():
-            copy.replace(entries)
+            copy.replace(facts.combined(entries))
         return read_stream(self._spark, *copy.paths(), copy.schema)
 
     def _changes(self) -> DataFrame:

@@ -305,3 +305,14 @@ def test_a_first_load_of_entries_is_neither_interpreted_nor_looked_up(spark, tmp
     monkeypatch.setattr(stored, "lookup", lambda _: pytest.fail("all stored subjects are this batch's"))
     touched = corrections.entries_of_touched_subjects(stored, batch)
     assert rows_of(touched.select("kind", "subject")) == Counter([("person", CONTACT)])
+
+
+def test_fixed_tables_enter_the_stream_as_one_entry_per_person(spark, tmp_path):
+    clinic = Clinic("a").couple()
+    for name in ("First", "Second", "Last"):
+        clinic.add("person_name", person_id=CONTACT, given_name=name)
+    folder, target = write_records(tmp_path / "records", [clinic]), Target(str(tmp_path / "target"))
+    line_list.LiveLineList(read_obs_stream(spark, f"{folder}/obs.parquet"), read_records(spark, folder), target, DATES)
+    entries = spark.read.parquet(*map(str, tmp_path.glob("target/fixed_records/data/*/*.parquet")))
+    of_contact = entries.where(f"kind = 'person' AND subject = {CONTACT}")
+    assert rows_of(of_contact.select("name.given_name")) == Counter([("Last",)])
