@@ -15,6 +15,8 @@ STATE_ON_DISK = {
     # Counting the rows of state costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Java never compiles a method of over 8000 bytes. Spark's fused code for wide rows is longer, and slower than unfused.
+WIDE_ROWS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 SETTINGS = {
     # Catch-all records make hot join keys, which adaptive execution splits over several tasks.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kintrace.dates import ReportDates
 from kintrace.functions.observations import obs_day
-from kintrace.session import STATE_ON_DISK, preferring
+from kintrace.session import STATE_ON_DISK, WIDE_ROWS, preferring
 from kintrace.storage.bucketed import BucketedTable
 from kintrace.storage.files import SharedPath
 from kintrace.storage.workspace import materialize, scratch_scope
@@ -59,7 +59,7 @@ class ClockedJob(ABC):
             take_arrivals = query.processAllAvailable if self._target.every else query.awaitTermination
             while True:
                 take_arrivals()
-                with self._writing, scratch_scope(self._spark):
+                with self._writing, preferring(self._spark, WIDE_ROWS), scratch_scope(self._spark):
                     if not self._shows(dates := self._dates()):
                         self._show_whole(dates)
                 yield self.shown.read()
@@ -97,7 +97,7 @@ class ClockedJob(ABC):
         return dates
 
     def _absorb(self, batch: DataFrame, _: int) -> None:
-        with self._writing:
+        with self._writing, preferring(self._spark, WIDE_ROWS):
             changed, dates = materialize(batch, self._spark), self._dates()
             if self._shows(dates):
                 self._apply(changed, dates)

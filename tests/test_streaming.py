@@ -316,3 +316,17 @@ def test_fixed_tables_enter_the_stream_as_one_entry_per_person(spark, tmp_path):
     entries = spark.read.parquet(*map(str, tmp_path.glob("target/fixed_records/data/*/*.parquet")))
     of_contact = entries.where(f"kind = 'person' AND subject = {CONTACT}")
     assert rows_of(of_contact.select("name.given_name")) == Counter([("Last",)])
+
+
+def test_every_day_is_shown_by_code_short_enough_to_be_compiled(spark, tmp_path, monkeypatch):
+    folder = write_records(tmp_path / "records", [Clinic("a").tested("2024-06-02", codes.POSITIVE)])
+    obs, target = read_obs_stream(spark, f"{folder}/obs.parquet"), Target(str(tmp_path / "live"), "1 second")
+    limit, limits, today = "spark.sql.codegen.hugeMethodLimit", [], day("2024-06-01")
+    live = followup.LiveSnapshot(obs, target, lambda: ReportDates.through(today))
+    whole = live._whole
+    monkeypatch.setattr(live, "_whole", lambda dates: limits.append(spark.conf.get(limit)) or whole(dates))
+    with closing(live.follow()) as caught_up:
+        for today in (day("2024-06-01"), day("2024-06-02")):
+            next(caught_up)
+    assert limits == ["8000", "8000"]
+    assert spark.conf.get(limit, None) is None
